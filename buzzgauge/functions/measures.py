@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 def engagement(item: Column) -> Column:
     """Comments plus likes plus shares of an `itemInfos` struct; null if one is null or the sum leaves 64 bits."""
-    comments, likes, shares = item["commentCount"], item["diggCount"], item["shareCount"]
-    # With a negative count, a partial sum can overflow although the total fits. The other order then succeeds.
-    return F.coalesce(F.try_add(F.try_add(comments, likes), shares), F.try_add(F.try_add(comments, shares), likes))
+    # Summed as decimals: with a negative count, a partial sum can overflow although the total fits.
+    return (item["commentCount"].cast("decimal(20,0)") + item["diggCount"] + item["shareCount"]).try_cast("bigint")
 
 
 def sample_deviation(size: Column, total: Column, squares: Column) -> Column:

@@ -10,6 +10,8 @@ from buzzgauge.operators.baselines import rolling_baselines
 from buzzgauge.operators.leaderboards import daily_engagement
 from buzzgauge.operators.mentions import daily_counts
 from buzzgauge.operators.posts import flatten_posts
+from buzzgauge.session import checkpointed
+from buzzgauge.sources.database import Database
 from buzzgauge.sources.lake import Lake
 from buzzgauge.sources.tables import BASELINES, LOADED_CHALLENGES, LOADED_WORD_COUNTS, POSTS
 
@@ -76,3 +78,20 @@ def run_nightly(
     """Load `days` and, once that has succeeded, rebuild the baselines. After any failure, just run it again."""
     load_days(archive, lake, days)
     refresh_baselines(count_history(lake, earlier_counts), lake)
+
+
+def copy_to_database(lake: Lake, database: Database, days: Sequence[dt.date] | None = None) -> None:
+    """Append loaded days, by default yesterday, and their baselines to database tables of the same names.
+
+    Only the rows that the database lacks are sent, so a failed copy can simply be run again. Nothing
+    is ever deleted there: a day that has changed in the lake since it was copied is refused.
+    """
+    for table in [*LOADED_MEASURES, BASELINES]:
+        [day] = table.folders
+        wanted = F.col(day).isin([yesterday()] if days is None else list(days))
+        rows = lake.read(table).where(wanted)
+        database.append(rows.limit(0), table.name)
+        copied = checkpointed(database.scan(lake.spark, table.name).where(wanted))
+        if not copied.exceptAll(rows).isEmpty():
+            raise RuntimeError(f"{table.name} holds an older version of these days; delete it there and copy again.")
+        database.append(rows.exceptAll(copied), table.name)

@@ -32,7 +32,7 @@ def hourly_profiles(posts: DataFrame, min_mentions: int = 20) -> DataFrame:
 def rhythm_clusters(posts: DataFrame, clusters: int = 6, min_mentions: int = 20, seed: int = 7) -> DataFrame:
     """Put words with similar hourly profiles into `clusters` groups by k-means, so that rare words can share one."""
     profiles = checkpointed(hourly_profiles(posts, min_mentions).sortWithinPartitions("words"))
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         return profiles.drop("profile").withColumn("cluster", F.lit(0))
     points = profiles.withColumn("profile", array_to_vector("profile"))
     k_means = KMeans(featuresCol="profile", predictionCol="cluster", k=clusters, maxIter=100, tol=1e-3, seed=seed)

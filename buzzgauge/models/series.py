@@ -47,7 +47,7 @@ def forecast_mentions(counts: DataFrame, today: Column, days: int = 7) -> DataFr
     """Each word's expected mentions on the `days` dates after `today`, learned from the counts up to it.
 
     The model is a straight trend times a factor per weekday. It is fitted twice so that spikes don't
-    bend it: first to counts capped by the median, then with the days far from that fit replaced by it.
+    bend it: first without the days far above the median, then with those far from that fit replaced by it.
     """
     series = (
         calendar_series(counts.where(F.col("date") <= today), until=F.date_add(today, days))
@@ -57,8 +57,7 @@ def forecast_mentions(counts: DataFrame, today: Column, days: int = 7) -> DataFr
         .withColumn("median", F.percentile("seen", 0.5).over(Window.partitionBy("words")))
     )
     seen, fitted = F.col("seen"), F.col("fitted")
-    cap = 2 * F.col("median") + _chance(F.col("median"))
-    rough = _fit(series, F.when(seen > cap, cap).otherwise(seen))
+    rough = _fit(series, F.when(seen <= 2 * F.col("median") + _chance(F.col("median")), seen))
     fine = _fit(rough, F.when(F.abs(seen - fitted) > 0.4 * fitted + _chance(fitted), fitted).otherwise(seen))
     return fine.where(F.col("day") > 0).select("words", "date", F.round(fitted, 6).alias("forecast_mentions"))
 

@@ -24,14 +24,14 @@ def rolling_baselines(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFrame
     Days on which the word has no row are skipped, so a rare word's frame reaches further back.
     """
     frame = _word_days().rowsBetween(1 - days, 0)
-    return daily_totals(counts).select("date", "words", *_per_window_stats(frame))
+    return _with_baseline(daily_totals(counts), frame).drop("total_mentions")
 
 
 def prior_baselines(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
     """Per date and word, the rolling baseline that was known when that day began; `stats_date` is its last day."""
     frame = _word_days().rowsBetween(-days, -1)
-    stats_date = F.max("date").over(frame).alias("stats_date")
-    return daily_totals(counts).select("date", "words", stats_date, *_per_window_stats(frame))
+    dated = daily_totals(counts).withColumn("stats_date", F.max("date").over(frame))
+    return _with_baseline(dated, frame).drop("total_mentions")
 
 
 def calendar_series(counts: DataFrame, until: Column | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def calendar_baselines(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFram
     `std_mentions_sqrt` scales the daily deviation as if the day's quarter hours were independent.
     """
     frame = _word_days().rowsBetween(1 - days, 0)
-    baselines = calendar_series(counts).select("*", *_per_window_stats(frame))
+    baselines = _with_baseline(calendar_series(counts), frame)
     return baselines.withColumn("std_mentions_sqrt", F.col("std_mentions") * math.sqrt(WINDOWS_PER_DAY))
 
 
@@ -67,23 +67,26 @@ def clipped_baselines(counts: DataFrame, factor: float = DEFAULT_RULE.factor) ->
     smallest = Window.partitionBy("words").orderBy("total_mentions").rowsBetween(Window.unboundedPreceding, 0)
     held = F.struct(
         F.count("*").over(smallest).alias("days"),
-        F.col("total_mentions").alias("largest"),
+        F.col("excess").alias("top_excess"),
+        F.avg("excess").over(smallest).alias("mean_excess"),
         F.avg("total_mentions").over(smallest).alias("mean"),
-        F.coalesce(F.stddev_samp("total_mentions").over(smallest), F.lit(0.0)).alias("deviation"),
+        F.zeroifnull(F.stddev_samp("excess").over(smallest)).alias("deviation"),
     )
 
     def too_large(candidate: Column, judged_by: Column) -> Column:
-        return candidate["largest"] - judged_by["mean"] > factor * (1 + _ROUNDING_SLACK) * judged_by["deviation"]
+        allowed = factor * (1 + _ROUNDING_SLACK) * judged_by["deviation"]
+        return candidate["top_excess"] - judged_by["mean_excess"] > allowed
 
     def clip(state: Column, candidate: Column) -> Column:
         # The first candidate that passes the current limit is what the current pass leaves behind.
         pass_ends = too_large(state["held"], state["held"]) & ~too_large(candidate, state["held"])
-        return F.when(pass_ends, F.struct(candidate.alias("held"), (state["rounds"] + 1).alias("rounds"))).otherwise(state)
+        next_pass = F.struct(candidate.alias("held"), (state["rounds"] + 1).alias("rounds"))
+        return F.when(pass_ends, next_pass).otherwise(state)
 
     everything = F.col("candidates")[0]
     at_rest = F.aggregate("candidates", F.struct(everything.alias("held"), F.lit(0).alias("rounds")), clip)
     return (
-        daily_totals(counts)
+        _above_least(daily_totals(counts))
         .select("words", held.alias("held"))
         .groupBy("words")
         .agg(F.sort_array(F.collect_list("held"), asc=False).alias("candidates"))
@@ -150,9 +153,16 @@ def _word_days() -> WindowSpec:
     return Window.partitionBy("words").orderBy("date")
 
 
-def _per_window_stats(frame: WindowSpec) -> list[Column]:
-    daily = {"avg_mentions": F.avg("total_mentions"), "std_mentions": F.stddev_samp("total_mentions")}
-    return [F.coalesce(stat.over(frame) / WINDOWS_PER_DAY, F.lit(0.0)).alias(name) for name, stat in daily.items()]
+def _above_least(daily: DataFrame) -> DataFrame:
+    """Add `excess`, a count minus its word's least. Deviations of these lose no digits when counts are large."""
+    least = F.min("total_mentions").over(Window.partitionBy("words"))
+    return daily.withColumn("excess", F.col("total_mentions") - least)
+
+
+def _with_baseline(daily: DataFrame, frame: WindowSpec) -> DataFrame:
+    per_day = {"avg_mentions": F.avg("total_mentions"), "std_mentions": F.stddev_samp("excess")}
+    per_window = {name: F.zeroifnull(stat.over(frame) / WINDOWS_PER_DAY) for name, stat in per_day.items()}
+    return _above_least(daily).withColumns(per_window).drop("excess")
 
 
 def _picked(pick: Pick) -> Column:

@@ -16,68 +16,59 @@ from buzzgauge.session import checkpointed
 WIDE_POST = 32
 
 
+@dataclass(frozen=True)
+class Hubs:
+    """The wide posts, whose pairs of challenges are not listed.
+
+    A challenge takes the widest of its wide posts as its *hub*, and is tied to the hub's other members
+    through it. So a post with a million challenges takes a million rows and not their square.
+    """
+
+    of_challenge: DataFrame  # challenge_id, hub, hub_size
+    members: DataFrame  # hub, other_id
+
+
 @dataclass(frozen=True)
 class ChallengeGraph:
-    """Which challenges share posts, without listing the pairs inside wide posts.
+    """Which challenges share posts.
 
-    Each challenge keeps the widest of its wide posts as its *hub*, and is tied to the hub's other
-    members only through that. So a post with a million challenges takes a million rows, not their square.
+    A tie's `weight` counts the posts that two challenges share, apart from the first one's hub;
+    `shares_hub` says whether the other one is in that as well. Ties are listed in both directions.
     """
 
     nodes: DataFrame  # challenge_id, posts
-    ties: DataFrame  # challenge_id, other_id, weight: the posts they share, apart from the first one's hub
-    hubs: DataFrame  # challenge_id, hub, hub_size
-    hub_members: DataFrame  # hub, other_id
+    ties: DataFrame  # challenge_id, other_id, weight, shares_hub
+    hubs: Hubs | None
 
 
 def build_graph(posts: DataFrame, wide_post: int = WIDE_POST) -> ChallengeGraph:
     """Read the posts once and checkpoint the graph of their challenges."""
     members = checkpointed(per_challenge(having(post_facts(posts), "id"), "id").distinct())
+    nodes = checkpointed(members.groupBy("challenge_id").agg(F.count("*").alias("posts")))
     wide_posts = checkpointed(members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") > wide_post))
     if wide_posts.isEmpty():
-        # A frame that is known to be empty lets the optimizer remove every step that deals with hubs.
-        narrow, wide = members, members.join(wide_posts, "id").limit(0)
-    else:
-        narrow = lookup_join(members, wide_posts, ["id"], "left_anti")
-        wide = checkpointed(lookup_join(members, wide_posts, ["id"]))
-
-    hubs = wide.groupBy("challenge_id").agg(
-        F.max_by("id", F.struct("size", "id")).alias("hub"), F.max("size").alias("hub_size")
-    )
-    hub_members = wide.select(F.col("id").alias("hub"), F.col("challenge_id").alias("other_id"))
-    in_narrow_posts = (
-        narrow.groupBy("id")
-        .agg(F.collect_list("challenge_id").alias("members"))
-        .select(F.explode("members").alias("challenge_id"), "members")
-        .select("challenge_id", F.explode("members").alias("other_id"))
-    )
-    further_wide_posts = (
-        wide.select("challenge_id", F.col("id").alias("hub"))
-        .join(hubs, ["challenge_id", "hub"], "left_anti")
-        .repartition(posts.sparkSession.sparkContext.defaultParallelism, "challenge_id", "hub")
-    )
-    in_wide_posts = lookup_join(further_wide_posts, hub_members, ["hub"]).drop("hub")
-    ties = (
-        in_narrow_posts.unionByName(in_wide_posts)
-        .where(F.col("challenge_id") != F.col("other_id"))
-        .groupBy("challenge_id", "other_id")
-        .agg(F.count("*").alias("weight"))
-    )
-    nodes = members.groupBy("challenge_id").agg(F.count("*").alias("posts"))
-    return ChallengeGraph(checkpointed(nodes), checkpointed(ties), hubs, hub_members)
+        ties = _count_ties(_narrow_pairs(members)).withColumn("shares_hub", F.lit(False))
+        return ChallengeGraph(nodes, checkpointed(ties), None)
+
+    wide = checkpointed(lookup_join(members, wide_posts, ["id"]))
+    widest = [F.max_by("id", F.struct("size", "id")).alias("hub"), F.max("size").alias("hub_size")]
+    hubs = Hubs(checkpointed(wide.groupBy("challenge_id").agg(*widest)), wide.drop("size").toDF("hub", "other_id"))
+    pairs = _narrow_pairs(lookup_join(members, wide_posts, ["id"], "left_anti")).unionByName(_wide_pairs(hubs))
+    with_hub = lookup_join(_count_ties(pairs), hubs.of_challenge, ["challenge_id"], "left")
+    ties = with_hub.join(hubs.members.withColumn("shares_hub", F.lit(True)), ["hub", "other_id"], "left")
+    return ChallengeGraph(nodes, checkpointed(ties.fillna(False, ["shares_hub"]).drop("hub", "hub_size")), hubs)
 
 
 def pair_affinity(graph: ChallengeGraph) -> DataFrame:
     """Each pair of challenges that shares at least two posts, with the Jaccard index of their posts.
 
-    At most one of two shared posts is a hub, so every such pair is among the listed ties.
+    At most one of two shared posts is the hub, so every such pair is among the listed ties.
     """
-    pairs = _ties_with_hub_flag(graph).select(
+    pairs = graph.ties.select(
         F.col("challenge_id").alias("challenge_a"),
         F.col("other_id").alias("challenge_b"),
         (F.col("weight") + F.col("shares_hub").cast("int")).alias("shared_posts"),
-    )
-    pairs = pairs.where((F.col("challenge_a") < F.col("challenge_b")) & (F.col("shared_posts") >= 2))
+    ).where((F.col("challenge_a") < F.col("challenge_b")) & (F.col("shared_posts") >= 2))
     small = fits_broadcast(graph.nodes)
     for side in "ab":
         sizes = graph.nodes.toDF(f"challenge_{side}", f"posts_{side}")
@@ -109,99 +100,104 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     links = checkpointed(links.where(F.col("node") != F.col("root")))
     # No step adds links, so what fits now keeps fitting.
     small = fits_broadcast(links)
+    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
 
     def least_neighbours(current: DataFrame) -> DataFrame:
         return current.groupBy("node").agg(F.min("root").alias("least"))
 
     while not _are_stars(links):
-        above = least_neighbours(links).withColumnRenamed("node", "root")
-        lifted = lookup_join(links, above, ["root"], "left", small)
-        links = checkpointed(lifted.select("node", F.coalesce("least", "root").alias("root")))
-        moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        gathered = lookup_join(links, least_neighbours(links), ["node"], small=small)
-        links = checkpointed(gathered.select(moved.alias("node"), F.col("least").alias("root")).distinct())
+        lifted = lookup_join(links, least_neighbours(links).toDF("root", "least"), ["root"], "left", small)
+        lifted = lifted.select("node", F.coalesce("least", "root").alias("root"))
+        gathered = lookup_join(lifted, least_neighbours(lifted), ["node"], small=small)
+        links = checkpointed(gathered.select(moved, "least").toDF("node", "root").distinct())
     return links
 
 
-def influence_rank(graph: ChallengeGraph, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def influence_rank(graph: ChallengeGraph, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Weighted PageRank of the challenges, each score within about `tolerance` of its limit, relatively."""
-    degrees = _ties_with_hub_flag(graph).select(
-        "challenge_id", "weight", (~F.col("shares_hub")).cast("bigint").alias("neighbours")
-    )
-    through_hub = graph.hubs.select("challenge_id", F.col("hub_size") - 1, F.col("hub_size") - 1)
-    untied = graph.nodes.select("challenge_id", F.lit(0), F.lit(0))
-    nodes = (
-        degrees.union(through_hub)
-        .union(untied)
-        .groupBy("challenge_id")
-        .agg(F.greatest(F.sum("weight"), F.lit(1)).alias("degree"), F.sum("neighbours").alias("neighbours"))
+    ends = graph.ties.select("challenge_id", "weight", (~F.col("shares_hub")).cast("bigint").alias("neighbours"))
+    ends = ends.union(graph.nodes.select("challenge_id", F.lit(0), F.lit(0)))
+    if graph.hubs:
+        ends = ends.union(graph.hubs.of_challenge.select("challenge_id", F.col("hub_size") - 1, F.col("hub_size") - 1))
+    # A node without ties is visited by jumps alone, whatever its degree; 1 avoids dividing by zero.
+    nodes = ends.groupBy("challenge_id").agg(
+        F.greatest(F.sum("weight"), F.lit(1)).alias("degree"), F.sum("neighbours").alias("neighbours")
     )
     visits = _solve_visits(graph, checkpointed(nodes), damping, tolerance)
     score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
     return visits.select("challenge_id", "neighbours", score.alias("score"))
 
 
+def _narrow_pairs(members: DataFrame) -> DataFrame:
+    """The pairs within posts that aren't wide: a bounded number for each row of `members`."""
+    lists = members.groupBy("id").agg(F.collect_list("challenge_id").alias("members"))
+    return lists.select(F.explode("members").alias("challenge_id"), "members").select(
+        "challenge_id", F.explode("members").alias("other_id")
+    )
+
+
+def _wide_pairs(hubs: Hubs) -> DataFrame:
+    """The pairs within the wide posts that a challenge has besides its hub, spread by challenge over all tasks."""
+    further = hubs.members.toDF("hub", "challenge_id").join(hubs.of_challenge, ["hub", "challenge_id"], "left_anti")
+    spread = further.repartition(further.sparkSession.sparkContext.defaultParallelism, "challenge_id")
+    return lookup_join(spread, hubs.members, ["hub"]).drop("hub")
+
+
+def _count_ties(pairs: DataFrame) -> DataFrame:
+    distinct_ends = pairs.where(F.col("challenge_id") != F.col("other_id"))
+    return distinct_ends.groupBy("challenge_id", "other_id").agg(F.count("*").alias("weight"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a root has just one, and is nobody's root itself."""
+    ends = links.select("node", F.lit(True).alias("has_root")).union(links.select("root", F.lit(False)))
+    roles = ends.groupBy("node").agg(F.bool_or("has_root").alias("has_root"), F.count("*").alias("links"))
+    return roles.where("has_root AND links > 1").isEmpty()
+
+
 def _solve_visits(graph: ChallengeGraph, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Add `visits`, to which PageRank is proportional.
 
     With tie weights W and degrees D, visits = D x where (D - damping W) x = 1. Ties go both ways,
     so that matrix is symmetric and conjugate gradients apply, which need a fraction of the passes
     of power iteration. This is the form with one reduction per pass (Chronopoulos and Gear, 1989).
-    The largest residual bounds the relative error of every node's visits.
+    An `image` is a vector times the matrix. The largest residual bounds every node's relative error.
     """
     state = nodes.withColumns({"x": F.lit(0.0), "residual": F.lit(1.0), "step": F.lit(0.0), "step_image": F.lit(0.0)})
     small = fits_broadcast(state)
-    guess, image, residual = F.col("guess"), F.col("image"), F.col("residual")
+    x, residual, image, step, step_image = map(F.col, ["x", "residual", "image", "step", "step_image"])
+    guess = residual / F.col("degree")
+    per_node = [F.sum(name).alias(name) for name in [*state.columns, "image"] if name != "challenge_id"]
+    totals = [F.max(F.abs(residual)), F.sum(guess * residual), F.sum(guess * image)]
     last_energy = length = None
     while True:
-        state = state.withColumn("guess", residual / F.col("degree"))
-        inflow = _weighted_neighbour_sums(graph, state.select("challenge_id", "guess"), small)
-        state = checkpointed(
-            state.join(inflow, "challenge_id", "left")
-            .withColumn("image", residual - damping * F.zeroifnull("inflow"))
-            .drop("inflow")
-        )
-        [(error, energy, curvature)] = state.agg(
-            F.max(F.abs(residual)), F.sum(guess * residual), F.sum(guess * image)
-        ).collect()
+        sent = _to_neighbours(graph, state.select("challenge_id", -damping * guess), small).toDF("challenge_id", "image")
+        # Only a node's own row has its other columns, so summing carries them along without a join.
+        terms = state.withColumn("image", residual).unionByName(sent, allowMissingColumns=True)
+        state = checkpointed(terms.groupBy("challenge_id").agg(*per_node))
+        [(error, energy, curvature)] = state.agg(*totals).collect()
         if error is None or error <= tolerance:
-            return state.withColumn("visits", F.col("x") * F.col("degree"))
+            return state.withColumn("visits", x * F.col("degree"))
         carry = energy / last_energy if last_energy else 0.0
         length = energy / (curvature - carry * energy / length) if length else energy / curvature
         last_energy = energy
-        state = state.withColumns(
-            {"step": guess + carry * F.col("step"), "step_image": image + carry * F.col("step_image")}
-        ).withColumns({"x": F.col("x") + length * F.col("step"), "residual": residual - length * F.col("step_image")})
+        state = state.withColumns({"step": guess + carry * step, "step_image": image + carry * step_image})
+        state = state.withColumns({"x": x + length * step, "residual": residual - length * step_image})
 
 
-def _weighted_neighbour_sums(graph: ChallengeGraph, values: DataFrame, small: bool) -> DataFrame:
-    """From (`challenge_id`, value) to `inflow`: the values of a node's neighbours, each times the posts they share."""
-    own, others = values.toDF("challenge_id", "value"), values.toDF("other_id", "value")
-    along_ties = lookup_join(graph.ties, others, ["other_id"], small=small).select(
-        "challenge_id", (F.col("weight") * F.col("value")).alias("inflow")
-    )
+def _to_neighbours(graph: ChallengeGraph, values: DataFrame, small: bool) -> DataFrame:
+    """From (node, value) to rows of (node, term) that add up to its neighbours' values times the posts they share."""
+    others = values.toDF("other_id", "value")
+    along_ties = lookup_join(graph.ties, others, ["other_id"], small=small).selectExpr("challenge_id", "weight * value")
+    if not graph.hubs:
+        return along_ties
+    # There are no more hubs in use than nodes, so their sums fit wherever the nodes do.
     hub_sums = (
-        lookup_join(graph.hub_members, others, ["other_id"], small=small)
+        lookup_join(graph.hubs.members, others, ["other_id"], small=small)
         .groupBy("hub")
         .agg(F.sum("value").alias("hub_sum"))
-        .join(graph.hubs.select("hub").distinct(), "hub", "left_semi")
+        .join(graph.hubs.of_challenge.select("hub").distinct(), "hub", "left_semi")
     )
-    # There are no more hubs than nodes, so their sums fit wherever the nodes do.
-    through_hubs = lookup_join(graph.hubs.join(own, "challenge_id"), hub_sums, ["hub"], small=small).select(
-        "challenge_id", (F.col("hub_sum") - F.col("value")).alias("inflow")
-    )
-    return along_ties.unionByName(through_hubs).groupBy("challenge_id").agg(F.sum("inflow").alias("inflow"))
-
-
-def _ties_with_hub_flag(graph: ChallengeGraph) -> DataFrame:
-    """The ties with `shares_hub`: whether the other challenge is also a member of the first one's hub."""
-    with_hub = lookup_join(graph.ties, graph.hubs.drop("hub_size"), ["challenge_id"], "left")
-    members = graph.hub_members.withColumn("shares_hub", F.lit(True))
-    return lookup_join(with_hub, members, ["hub", "other_id"], "left").fillna(False, ["shares_hub"]).drop("hub")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a root has just one, and is nobody's root itself."""
-    ends = links.select("node", F.lit(True).alias("has_root")).union(links.select("root", F.lit(False)))
-    roles = ends.groupBy("node").agg(F.bool_or("has_root").alias("has_root"), F.count("*").alias("links"))
-    return roles.where(F.col("has_root") & (F.col("links") > 1)).isEmpty()
+    own = graph.hubs.of_challenge.join(values.toDF("challenge_id", "value"), "challenge_id")
+    through_hubs = lookup_join(own, hub_sums, ["hub"], small=small).selectExpr("challenge_id", "hub_sum - value")
+    return along_ties.union(through_hubs)

@@ -3,6 +3,8 @@
 `posts` always means rows with the post record in `value`: the archive, or a decoded topic.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,20 +17,23 @@ _STATE_COLUMNS = ("digg_count", "comment_count", "share_count", "user_id")
 
 def post_facts(posts: DataFrame) -> DataFrame:
     """Add the fields that analyses share as plain columns. Spark reads only those that a query goes on to use."""
+    return posts.withColumns(_fact_columns())
+
+
+@cache
+def _fact_columns() -> dict[str, Column]:
     time = event_time(F.col("value.time_stamp"))
-    return posts.withColumns(
-        {
-            "id": F.col("value.itemInfos.id"),
-            "text": F.col("value.itemInfos.text"),
-            "user_id": F.col("value.authorInfos.userId"),
-            "music_id": F.col("value.musicInfos.musicId"),
-            "musician_name": F.col("value.musicInfos.authorName"),
-            "challenge_name": F.concat_ws("", "value.challengeInfoList.challengeName"),
-            "engagement": engagement(F.col("value.itemInfos")),
-            "event_time": time,
-            "date": utc_date(time),
-        }
-    )
+    return {
+        "id": F.col("value.itemInfos.id"),
+        "text": F.col("value.itemInfos.text"),
+        "user_id": F.col("value.authorInfos.userId"),
+        "music_id": F.col("value.musicInfos.musicId"),
+        "musician_name": F.col("value.musicInfos.authorName"),
+        "challenge_name": F.concat_ws("", "value.challengeInfoList.challengeName"),
+        "engagement": engagement(F.col("value.itemInfos")),
+        "event_time": time,
+        "date": utc_date(time),
+    }
 
 
 def timed_facts(posts: DataFrame) -> DataFrame:

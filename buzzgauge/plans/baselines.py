@@ -6,7 +6,7 @@ from buzzgauge.jobs.daily import refresh_baselines
 from buzzgauge.jobs.merges import import_baselines, upsert_baselines
 from buzzgauge.operators import baselines
 from buzzgauge.operators.mentions import window_counts, window_occurrences
-from buzzgauge.plans.shared_sql import rolling_stats_sql, with_shared
+from buzzgauge.plans.shared_sql import deviation_sql, rolling_stats_sql, with_shared
 from buzzgauge.sources.inputs import read_input
 from buzzgauge.sources.lake import Lake
 from buzzgauge.sources.tables import BASELINES
@@ -57,7 +57,7 @@ def rolling_word_stats(spark: SparkSession, data_dir: str, lake_dir: str | None
     return lake.read(BASELINES)
 
 
-ROLLING_WORD_STATS_SQL = with_shared(f"SELECT * EXCLUDE stats_date FROM ({rolling_stats_sql('stored_days')})")
+ROLLING_WORD_STATS_SQL = with_shared(rolling_stats_sql("stored_days"))
 
 
 def word_stats_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -84,11 +84,9 @@ def calendar_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.calendar_baselines(read_input(spark, data_dir, "word_counts"))
 
 
-CALENDAR_ROLLING_STATS_SQL = with_shared("""
-    SELECT *, avg(total_mentions) OVER week / 96 AS avg_mentions,
-        coalesce(stddev_samp(total_mentions) OVER week, 0) / 96 AS std_mentions,
-        coalesce(stddev_samp(total_mentions) OVER week, 0) / sqrt(96) AS std_mentions_sqrt
-    FROM calendar_days WINDOW week AS (PARTITION BY words ORDER BY date ROWS 6 PRECEDING)
+CALENDAR_ROLLING_STATS_SQL = with_shared(f"""
+    SELECT *, std_mentions * 96 / sqrt(96) AS std_mentions_sqrt
+    FROM calendar_days JOIN ({rolling_stats_sql("calendar_days")}) USING (date, words)
 """)
 
 
@@ -97,7 +95,7 @@ def clipped_word_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.clipped_baselines(read_input(spark, data_dir, "word_counts"))
 
 
-CLIPPED_WORD_BASELINE_SQL = with_shared("""
+CLIPPED_WORD_BASELINE_SQL = with_shared(f"""
     WITH RECURSIVE clipping AS (
         SELECT words, 0 AS rounds, count(*) AS days, list(total_mentions) AS held FROM stored_days GROUP BY words
         UNION ALL
@@ -109,7 +107,7 @@ CLIPPED_WORD_BASELINE_SQL = with_shared("""
         ) WHERE len(kept) < n
     )
     SELECT DISTINCT ON (words) words, rounds, len(held) AS days_kept, days - len(held) AS days_removed,
-        list_avg(held) / 96 AS avg_mentions, coalesce(list_stddev_samp(held), 0) / 96 AS std_mentions
+        list_avg(held) / 96 AS avg_mentions, {deviation_sql("held")} / 96 AS std_mentions
     FROM clipping ORDER BY rounds DESC
 """)
 

@@ -27,7 +27,7 @@ def outliers_asof_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OUTLIERS_ASOF_BACKTEST_SQL = with_shared(f"""
-    SELECT w.words, window_start, total_mentions, stats_date, coalesce(avg_mentions, 0) AS avg_mentions,
+    SELECT w.words, window_start, total_mentions, b.date AS stats_date, coalesce(avg_mentions, 0) AS avg_mentions,
         coalesce(std_mentions, 0) AS std_mentions, {IS_OUTLIER_SQL}::INTEGER AS outlier
     FROM (
         SELECT words, window_start, date, count(id) AS total_mentions

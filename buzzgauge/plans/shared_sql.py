@@ -30,13 +30,18 @@ def json_instant(path: str) -> str:
     return f"make_timestamp(epoch_us(try_cast({zoned} AS TIMESTAMPTZ)))"
 
 
-def rolling_stats_sql(daily: str, frame: str = "6 PRECEDING AND CURRENT ROW") -> str:
+def deviation_sql(counts: str) -> str:
+    """SQL for the sample standard deviation of a list of whole numbers, from exact sums; 0 for fewer than two."""
+    size, squares = f"len({counts})", f"list_sum([x::HUGEINT * x FOR x IN {counts}])"
+    spread = f"{size} * {squares} - list_sum({counts}) * list_sum({counts})"
+    return f"CASE WHEN {size} > 1 THEN sqrt(({spread}) / ({size} * ({size} - 1))) ELSE 0 END"
+
+
+def rolling_stats_sql(daily: str) -> str:
     """SQL for the rolling baselines of a table with one count per date and word."""
     return f"""
-        SELECT date, words, max(date) OVER days AS stats_date,
-            coalesce(avg(total_mentions) OVER days / 96, 0) AS avg_mentions,
-            coalesce(stddev_samp(total_mentions) OVER days / 96, 0) AS std_mentions
-        FROM {daily} WINDOW days AS (PARTITION BY words ORDER BY date ROWS BETWEEN {frame})
+        SELECT date, words, list_avg(week) / 96 AS avg_mentions, {deviation_sql("week")} / 96 AS std_mentions
+        FROM (SELECT *, list(total_mentions) OVER (PARTITION BY words ORDER BY date ROWS 6 PRECEDING) AS week FROM {daily})
     """
 
 

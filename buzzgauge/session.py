@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Results don't depend on any of these; they make long and large runs cheaper.
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,8 +27,18 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str = "buzzgauge", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, which `settings` override."""
-    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session. `settings` override everything here, and the cluster's own override `SQL_DEFAULTS`."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if not given.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
+
+
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with `prefix`, without it."""
+    return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}
 
 
 def shared_folder(spark: SparkSession) -> str:

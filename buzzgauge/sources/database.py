@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from buzzgauge.session import checkpointed
+from buzzgauge.session import checkpointed, settings_under
 
 SETTINGS_PREFIX = "spark.buzzgauge.jdbc."
 ROW_KEY = "row_key"
@@ -24,11 +24,7 @@ class Database:
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database | None":
         """The database named by `spark.buzzgauge.jdbc.url`, with all other settings of that prefix as options."""
-        options = {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
-        }
+        options = settings_under(spark, SETTINGS_PREFIX)
         if "url" not in options:
             return None
         return cls(options.pop("url"), options, int(options.pop("connections", cls.connections)))

@@ -1,6 +1,7 @@
 """Reading folders on whatever file system the cluster uses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -11,5 +12,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_parquet_or_empty(spark: SparkSession, path: str, columns: str) -> DataFrame:
     """A Parquet folder with `columns` (DDL) in their order. One that nothing has written yet has no rows."""
-    empty = spark.createDataFrame([], columns).limit(0)
-    return spark.read.schema(columns).parquet(path).select(empty.columns) if path_exists(spark, path) else empty
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], columns).limit(0)
+    return spark.read.schema(columns).parquet(path).select(StructType.fromDDL(columns).names)

@@ -84,5 +84,5 @@ def distinct_days(rows: DataFrame, column: str) -> list:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    declared = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.columns)]
-    return rows.select(declared).write.partitionBy(*table.folders)
+    declared = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in StructType.fromDDL(table.columns)]
+    return rows.selectExpr(declared).write.partitionBy(*table.folders)

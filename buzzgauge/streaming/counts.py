@@ -89,10 +89,12 @@ def report_late_data(query: StreamingQuery, lake: Lake) -> DataFrame:
         for p in query.recentProgress
         if "input" in p.observedMetrics
     ]
-    read = lake.spark.createDataFrame(batches, "batch_id bigint, watermark string, mentions bigint, open_windows bigint")
-    added = lake.read(WINDOW_COUNTS).withColumn("added", _increase()).groupBy("batch_id").agg(F.sum("added").alias("added"))
-    dropped = F.col("mentions") - F.zeroifnull("added")
-    lake.replace(LATE_DATA, read.join(added, "batch_id", "left").withColumn("dropped_mentions", dropped))
+    read = lake.spark.createDataFrame(batches, "batch_id long, watermark string, mentions long, open_windows long")
+    versions = lake.read(WINDOW_COUNTS).withColumn("added", _increase())
+    report = read.join(versions.groupBy("batch_id").agg(F.sum("added").alias("added")), "batch_id", "left").withColumns(
+        {"watermark": F.to_timestamp("watermark"), "dropped_mentions": F.col("mentions") - F.zeroifnull("added")}
+    )
+    lake.replace(LATE_DATA, report)
     return lake.read(LATE_DATA)
 
 

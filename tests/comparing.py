@@ -1,32 +1,23 @@
 """Getting results out of Spark and DuckDB in a form that can be compared."""
 
 import datetime as dt
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "post_archive",
-    "post_messages",
-    "count_messages",
-    "stats_messages",
-    "post_dump",
-    "word_counts",
-    "word_stats",
-    "keyword_subscriptions",
-)
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            if Path(data_dir, f"{name}.parquet").exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return database.execute(sql).to_arrow_table()
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
+        return database.sql(sql).to_arrow_table()
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
@@ -52,6 +43,13 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert len(actual_rows) == len(expected_rows)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text of `explain`."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
