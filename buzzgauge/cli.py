@@ -245,7 +245,8 @@ def _join_stats(args: Arguments) -> StreamingQuery:
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries of the `plans` package by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    listed = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in listed]
     return {
         name: function
         for module in modules

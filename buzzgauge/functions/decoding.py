@@ -1,121 +1,55 @@
 """Decoding message bytes that hold a JSON object or a Python dict literal.
 
-Spark's JSON reader is fast and takes single quotes, but it is lenient: it turns a number in a text
-field into text and ignores whatever follows the object. So a pattern derived from the schema first
-recognises the *regular* messages, on which the reader is known to be exact. Only the few others
+Regular messages (see `regular_form`), which are nearly all, are decoded in the JVM. Only the others
 (broken, wrongly typed, unusually escaped) are passed to Python. Both routes give the same values.
 """
 
 import json
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from buzzgauge.functions import literals
+from buzzgauge.functions.regular_form import regular_text
+from buzzgauge.schemas import only_fields
 
 # The helper travels inside the tasks, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(literals)
 
 
-class _Spelling(NamedTuple):
-    """Patterns for the tokens in which JSON and Python literals differ."""
-
-    quote: str
-    colon: str
-    text: str
-    boolean: str
-    null: str
-
-
-def _quoted(quote: str, escapes: str) -> str:
-    """A string that respelling the constants leaves alone, with only escapes that the reader resolves rightly."""
-    return (
-        rf"{quote}(?:[^{quote}\\:\x00-\x1f]++|:(?! (?:True|False|None))"
-        rf"|\\(?:[\\bfnrt{escapes}]|u\p{{XDigit}}{{4}}))*+{quote}"
-    )
-
-
-_JSON = _Spelling('"', ": ?", _quoted('"', '"/'), "true|false", "null")
-_PYTHON = _Spelling("'", ": ", _quoted("'", "'") + "|" + _quoted('"', '"'), "(?<=: )(?:True|False)", "(?<=: )None")
-_WHOLE = r"-?(?:0|[1-9]\d{0,17})"
-_REAL = _WHOLE + r"(?:\.\d{1,20})?"
-_CONSTANTS = {"True": "true", "False": "false", "None": "null"}
-_UNKNOWN_FIELD_DEPTH = 2
-
-
-def _listed(opening: str, item: str, closing: str) -> str:
-    return rf"\{opening}(?:(?:{item})(?:, ?+(?!\{closing})|(?=\{closing})))*+\{closing}"
-
-
-def _any_value(spelling: _Spelling, depth: int) -> str:
-    scalar = f"{spelling.text}|{_REAL}|{spelling.boolean}|{spelling.null}"
-    if depth == 0:
-        return scalar
-    inner = _any_value(spelling, depth - 1)
-    return "|".join([scalar, _listed("[", inner, "]"), _listed("{", _member(r"\w{1,99}", inner, spelling), "}")])
-
-
-def _member(name: str, value: str, spelling: _Spelling) -> str:
-    return f"{spelling.quote}{name}{spelling.quote}{spelling.colon}(?:{value})"
-
-
-def _typed_value(kind: DataType, spelling: _Spelling) -> str:
-    def nullable(part: DataType) -> str:
-        return f"{_typed_value(part, spelling)}|{spelling.null}"
-
-    if isinstance(kind, StructType):
-        other_name = rf"(?!(?:{'|'.join(kind.names)})\b)\w{{1,99}}"
-        members = [_member(field.name, nullable(field.dataType), spelling) for field in kind]
-        members.append(_member(other_name, _any_value(spelling, _UNKNOWN_FIELD_DEPTH), spelling))
-        return _listed("{", "|".join(members), "}")
-    if isinstance(kind, ArrayType):
-        return _listed("[", nullable(kind.elementType), "]")
-    return {StringType: spelling.text, BooleanType: spelling.boolean, LongType: _WHOLE, DoubleType: _REAL}[type(kind)]
-
-
-def is_regular(payload: Column, schema: StructType, python_literals: bool = True) -> Column:
-    """Whether the bytes are exactly one well-typed object that Spark's JSON reader decodes without help."""
-    spellings = (_PYTHON, _JSON) if python_literals else (_JSON,)
-    pattern = "|".join(_typed_value(schema, spelling) for spelling in spellings)
-    return F.coalesce(F.try_validate_utf8(payload.cast("string")).rlike(rf"^(?:{pattern})\z"), F.lit(False))
-
-
-def with_record(messages: DataFrame, schema: StructType, python_literals: bool = True) -> DataFrame:
+def with_record(
+    messages: DataFrame, schema: StructType, python_literals: bool = True, fields: Sequence[str] | None = None
+) -> DataFrame:
     """Decode the binary `value` of batch or streaming rows. Every row stays.
 
     Adds `record`, a struct of `schema` in which missing and wrongly typed fields are null, and
     `reason`, which is null if the value holds an object and otherwise says why it doesn't:
     `empty`, `not_utf8`, `unparsable` or `not_object`. Without `python_literals` only JSON counts.
+
+    Spark doesn't prune nested fields from its JSON reader, so a job that needs few should name them
+    in `fields`, as dotted paths. The whole message is checked all the same.
     """
-    regular = messages.withColumn("regular", _regular_text(schema, python_literals))
-    return _decode(regular, schema, python_literals, keep_whole=False).drop("whole")
+    regular = messages.withColumn("regular", regular_text(F.col("value"), schema, python_literals))
+    wanted = schema if fields is None else only_fields(schema, fields)
+    return _decode(regular, wanted, python_literals, keep_whole=False).drop("whole")
 
 
-def with_standard_json(messages: DataFrame, schema: StructType) -> DataFrame:
+def with_standard_json(messages: DataFrame, schema: StructType, fields: Sequence[str]) -> DataFrame:
     """As `with_record`, and add `json`: the object as strict JSON with every field, also the unknown ones."""
-    respelled = F.to_json(F.from_json(_regular_text(schema, python_literals=True), "variant"))
+    respelled = F.to_json(F.from_json(regular_text(F.col("value"), schema), "variant"))
     regular = messages.withColumn("json", respelled).withColumn("regular", F.col("json"))
-    decoded = _decode(regular, schema, python_literals=True, keep_whole=True)
+    decoded = _decode(regular, only_fields(schema, fields), python_literals=True, keep_whole=True)
     return decoded.withColumn("json", F.coalesce("json", "whole")).drop("whole")
 
 
-def _regular_text(schema: StructType, python_literals: bool) -> Column:
-    """The text of a regular message, ready for the JSON reader; null for any other."""
-    text = F.col("value").cast("string")
-    if python_literals:
-        for python_name, json_name in _CONSTANTS.items():
-            text = F.replace(text, F.lit(f": {python_name}"), F.lit(f": {json_name}"))
-    return F.when(is_regular(F.col("value"), schema, python_literals), text)
-
-
 def _decode(messages: DataFrame, schema: StructType, python_literals: bool, keep_whole: bool) -> DataFrame:
     """Parse the column `regular` where it is set, and elsewhere what Python makes of `value`."""
 
-    def repair(payload: bytes | None) -> dict:
+    def repair(payload: bytes) -> dict:
         found, reason = literals.parse_object(payload, python_literals)
         if reason:
             return {"reason": reason}
@@ -125,14 +59,12 @@ def _decode(messages: DataFrame, schema: StructType, python_literals: bool, keep
     @F.arrow_udf("conformed string, whole string, reason string")
     def repair_all(payloads: pa.Array) -> pa.Array:
         result_type = pa.struct({"conformed": pa.string(), "whole": pa.string(), "reason": pa.string()})
-        return pa.array([repair(payload) for payload in payloads.to_pylist()], result_type)
+        return pa.array([None if payload is None else repair(payload) for payload in payloads.to_pylist()], result_type)
 
-    irregular = F.col("regular").isNull()
+    irregular_bytes = F.when(F.col("regular").isNull(), F.coalesce("value", F.lit(b"")))
     # Later filters must not copy either parser and run it twice. They move below neither a
     # non-deterministic function nor a generator.
-    repaired = messages.withColumn("repaired", repair_all.asNondeterministic()(F.when(irregular, F.col("value"))))
+    repaired = messages.withColumn("repaired", repair_all.asNondeterministic()(irregular_bytes))
     record = F.explode(F.array(F.from_json(F.coalesce("regular", "repaired.conformed"), schema)))
-    reason = F.when(irregular, F.col("repaired.reason"))
-    return repaired.select("*", record.alias("record"), reason.alias("reason"), "repaired.whole").drop(
-        "regular", "repaired"
-    )
+    decoded = repaired.select("*", record.alias("record"), "repaired.reason", "repaired.whole")
+    return decoded.drop("regular", "repaired")

@@ -1,5 +1,6 @@
 """Cutting captions into words."""
 
+import string
 import unicodedata
 
 import pyarrow as pa
@@ -34,4 +35,6 @@ def _composed_lower_case(text: Column) -> Column:
         return pa.array([c and unicodedata.normalize("NFC", c).lower() for c in captions.to_pylist()], pa.string())
 
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(compose(F.when(~is_ascii, text)))
+    # `lower` would first make every executor build its Unicode case tables, which takes seconds.
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, lowered).otherwise(compose(F.when(~is_ascii, text)))

@@ -57,5 +57,5 @@ def quarantine_topic(topic: Topic, lake: Lake) -> None:
 
     Messages that were kept before stay, also once the topic has dropped them.
     """
-    rejected = rejected_messages(validate_posts(topic.read(lake.spark)))
+    rejected = rejected_messages(validate_posts(topic.read(lake.spark), facts=[]))
     lake.append(TOPIC_QUARANTINE, rejected.join(lake.read(TOPIC_QUARANTINE), list(POSITION), "left_anti"))

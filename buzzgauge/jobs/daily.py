@@ -2,8 +2,9 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzgauge.operators.baselines import rolling_baselines
@@ -29,7 +30,7 @@ def yesterday() -> dt.date:
 
 
 def load_posts(archive: DataFrame, lake: Lake) -> None:
-    """Write the flat post table for the archive days in `archive`. Both are filed by arrival, so nothing is shuffled."""
+    """Write the flat post table for the days in `archive`. Both are filed by arrival, so nothing is shuffled."""
     lake.replace(POSTS, flatten_posts(archive), rebalance=False)
 
 
@@ -39,7 +40,7 @@ def load_days(archive: DataFrame, lake: Lake, days: Sequence[dt.date] | None = N
     Each day is read from its own archive folder, counted on its own and written to folders of its
     own. So loading a day again replaces its rows only, and several days at once equal one after another.
     """
-    wanted = F.col("ingest_date").isin([yesterday()] if days is None else list(days))
+    wanted = _on_days("ingest_date", days)
     load_posts(archive.where(wanted), lake)
     posts = lake.read(POSTS).where(wanted).withColumnRenamed("engagement_count", "engagement")
     lake.replace(LOADED_WORD_COUNTS, daily_counts(posts, "ingest_date"))
@@ -48,13 +49,13 @@ def load_days(archive: DataFrame, lake: Lake, days: Sequence[dt.date] | None = N
 
 def load_report(lake: Lake) -> DataFrame:
     """What the daily tables hold: rows and the sum of their measure per table, archive day and event day."""
-    posts, words, challenges = (
-        lake.read(table).select(F.lit(table.name).alias("table_name"), "ingest_date", "date", F.col(name).alias("measure"))
-        for table, name in LOADED_MEASURES.items()
-    )
+    measured = [
+        lake.read(table).select(F.lit(table.name), "ingest_date", "date", measure)
+        for table, measure in LOADED_MEASURES.items()
+    ]
     return (
-        posts.unionByName(words)
-        .unionByName(challenges)
+        reduce(DataFrame.union, measured)
+        .toDF("table_name", "ingest_date", "date", "measure")
         .groupBy("table_name", "ingest_date", "date")
         .agg(F.count("*").alias("row_count"), F.try_sum("measure").alias("total"))
     )
@@ -75,9 +76,13 @@ def refresh_baselines(counts: DataFrame, lake: Lake, since: dt.date | None = Non
 def run_nightly(
     archive: DataFrame, lake: Lake, days: Sequence[dt.date] | None = None, earlier_counts: DataFrame | None = None
 ) -> None:
-    """Load `days` and, once that has succeeded, rebuild the baselines. After any failure, just run it again."""
+    """Load `days` and, once that has succeeded, rewrite the baselines from the first date that they touch.
+
+    After any failure, run it again for the same days. If `earlier_counts` have changed since the
+    last run, use `refresh_baselines` once to rewrite all dates.
+    """
     load_days(archive, lake, days)
-    refresh_baselines(count_history(lake, earlier_counts), lake)
+    refresh_baselines(count_history(lake, earlier_counts), lake, since=_first_stale_date(lake, days))
 
 
 def copy_to_database(lake: Lake, database: Database, days: Sequence[dt.date] | None = None) -> None:
@@ -88,10 +93,23 @@ def copy_to_database(lake: Lake, database: Database, days: Sequence[dt.date] | N
     """
     for table in [*LOADED_MEASURES, BASELINES]:
         [day] = table.folders
-        wanted = F.col(day).isin([yesterday()] if days is None else list(days))
+        wanted = _on_days(day, days)
         rows = lake.read(table).where(wanted)
         database.append(rows.limit(0), table.name)
         copied = checkpointed(database.scan(lake.spark, table.name).where(wanted))
         if not copied.exceptAll(rows).isEmpty():
             raise RuntimeError(f"{table.name} holds an older version of these days; delete it there and copy again.")
         database.append(rows.exceptAll(copied), table.name)
+
+
+def _on_days(column: str, days: Sequence[dt.date] | None) -> Column:
+    return F.col(column).isin([yesterday()] if days is None else list(days))
+
+
+def _first_stale_date(lake: Lake, days: Sequence[dt.date] | None) -> dt.date | None:
+    """The earliest event day among the counts of `days`, or the end of the baselines if that is earlier still."""
+    if not lake.exists(BASELINES):
+        return None
+    [(last_covered,)] = lake.read(BASELINES).agg(F.max("date")).collect()
+    [(first_loaded,)] = lake.read(LOADED_WORD_COUNTS).where(_on_days("ingest_date", days)).agg(F.min("date")).collect()
+    return min(last_covered, first_loaded) if last_covered and first_loaded else last_covered

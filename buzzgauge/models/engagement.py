@@ -9,13 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzgauge.functions.text import distinct_words
-from buzzgauge.operators.posts import having, post_facts
-from buzzgauge.operators.relational import lookup_join
-from buzzgauge.session import checkpointed
+from buzzgauge.operators.posts import post_facts
+from buzzgauge.operators.relational import having, lookup_join
+from buzzgauge.session import cached, written
 
 # Each kind of trait, with the number of average posts that are mixed into a value's own to steady it.
 TRAIT_PRIORS = {"author": 1, "sound": 10, "challenge": 20, "word": 50}
@@ -36,7 +36,7 @@ class EngagementModel:
         if self.regression is None:
             return examples.select("id", "label", F.lit(0.0).alias("prediction"))
         features = _features(examples.withColumn("fold", F.lit(_ALL_FOLDS)), self.effects)
-        return self.regression.transform(features).select("id", "label", "prediction")
+        return self.regression.transform(_as_vectors(features)).select("id", "label", "prediction")
 
 
 def post_examples(posts: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def post_examples(posts: DataFrame) -> DataFrame:
     def hashed(kind: str, values: Column) -> Column:
         return F.transform(F.coalesce(values, F.array()), lambda value: F.xxhash64(F.lit(kind), value)).alias(kind)
 
-    challenges = F.array_distinct("value.challengeInfoList.challengeId")
+    challenges = F.array_distinct("challenge_ids")
     traits = F.struct(
         hashed("author", F.array("user_id")),
         hashed("sound", F.array("music_id")),
@@ -74,12 +74,12 @@ def fit_engagement(examples: DataFrame) -> EngagementModel:
     An example's traits are described by the other folds only. Its own label would otherwise leak
     into its features, and the regression would trust rare traits far too much.
     """
-    examples = checkpointed(examples.withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(_FOLDS))))
+    examples = written(examples.withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(_FOLDS))))
     [(average,)] = examples.agg(F.avg("label")).collect()
     outside = [F.col("fold") != fold for fold in range(_ALL_FOLDS + 1)]
     deviation = F.col("label") - F.lit(average).cast("double")
     effect_by_fold = [F.sum(F.when(used, deviation)) / (F.count_if(used) + F.col("prior")) for used in outside]
-    effects = checkpointed(
+    effects = written(
         _per_trait(examples)
         .groupBy("trait", "prior")
         .agg(F.array(*effect_by_fold).alias("effects"))
@@ -88,7 +88,8 @@ def fit_engagement(examples: DataFrame) -> EngagementModel:
     if average is None:
         return EngagementModel(effects, None)
     regression = LinearRegression(regParam=1e-3, standardization=False, solver="normal")
-    return EngagementModel(effects, regression.fit(_features(examples, effects)))
+    with cached(_features(examples, effects).drop("id")) as features:
+        return EngagementModel(effects, regression.fit(_as_vectors(features)))
 
 
 def engagement_backtest(archive: DataFrame, test_days: int = 2) -> DataFrame:
@@ -101,6 +102,7 @@ def engagement_backtest(archive: DataFrame, test_days: int = 2) -> DataFrame:
 
 
 def _per_trait(examples: DataFrame) -> DataFrame:
+    """One row per example and `trait`, with the trait's `kind` and that kind's `prior`."""
     kinds = [
         F.struct(F.lit(kind).alias("kind"), F.lit(prior).alias("prior"), F.col("traits")[kind].alias("values"))
         for kind, prior in TRAIT_PRIORS.items()
@@ -109,11 +111,16 @@ def _per_trait(examples: DataFrame) -> DataFrame:
 
 
 def _features(examples: DataFrame, effects: DataFrame) -> DataFrame:
+    """Each example's mean effect for every kind of trait, followed by its `numbers`."""
     effect = F.zeroifnull(F.get("effects", F.col("fold").cast("int")))
     means = [F.zeroifnull(F.avg(F.when(F.col("kind") == kind, effect))) for kind in TRAIT_PRIORS]
     return (
         lookup_join(_per_trait(examples), effects, ["trait"], "left")
         .groupBy("id", "label", "numbers")
         .agg(F.array(*means).alias("means"))
-        .select("id", "label", array_to_vector(F.concat("means", "numbers")).alias("features"))
+        .select("id", "label", F.concat("means", "numbers").alias("features"))
     )
+
+
+def _as_vectors(features: DataFrame) -> DataFrame:
+    return features.withColumn("features", array_to_vector("features"))

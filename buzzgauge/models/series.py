@@ -11,7 +11,7 @@ from buzzgauge.functions.measures import DEFAULT_RULE
 from buzzgauge.operators.baselines import BASELINE_DAYS, calendar_series
 from buzzgauge.operators.mentions import daily_totals, last_date
 from buzzgauge.operators.relational import top_k
-from buzzgauge.session import checkpointed
+from buzzgauge.session import written
 
 # Below this error a series counts as fitted perfectly, and what remains is rounding.
 _PERFECT_FIT = 1e-6
@@ -64,7 +64,7 @@ def forecast_mentions(counts: DataFrame, today: Column, days: int = 7) -> DataFr
 
 def forecast_backtest(counts: DataFrame, days: int = 7) -> DataFrame:
     """Forecast the table's last `days` days from the ones before, beside what happened and the plain rolling mean."""
-    totals = checkpointed(daily_totals(counts))
+    totals = written(daily_totals(counts))
     today = F.date_sub(last_date(totals), days)
     rolling = (
         top_k(totals.where(F.col("date") <= today), BASELINE_DAYS, ["words"], [F.desc("date")])
@@ -75,9 +75,8 @@ def forecast_backtest(counts: DataFrame, days: int = 7) -> DataFrame:
         forecast_mentions(totals, today, days)
         .join(rolling, "words")
         .join(totals.where(F.col("date") > today), ["words", "date"], "left")
-        .select(
-            "words", "date", F.zeroifnull("total_mentions").alias("actual_mentions"), "rolling_mean", "forecast_mentions"
-        )
+        .withColumn("actual_mentions", F.zeroifnull("total_mentions"))
+        .select("words", "date", "actual_mentions", "rolling_mean", "forecast_mentions")
     )
 
 

@@ -1,8 +1,8 @@
 """Words that are used alike: those that stand among the same other words.
 
-A word is described by its positive pointwise mutual information with each neighbouring word (Levy,
-Goldberg and Dagan, "Improving Distributional Similarity", 2015). The vectors stay a sparse table, so
-the vocabulary needn't fit on one machine, and the result has no random element.
+A word is described by its pointwise mutual information with each word that it meets more often than
+chance explains (Levy, Goldberg and Dagan, "Improving Distributional Similarity", 2015). The vectors
+stay a sparse table, so the vocabulary needn't fit on one machine, and the result has no random element.
 """
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from buzzgauge.functions.text import words_in_order
 from buzzgauge.operators.keywords import watched_keywords
-from buzzgauge.operators.posts import having, post_facts
-from buzzgauge.operators.relational import fits_broadcast, lookup_join, top_k
-from buzzgauge.session import checkpointed
+from buzzgauge.operators.posts import post_facts
+from buzzgauge.operators.relational import fits_broadcast, having, lookup_join, top_k
+from buzzgauge.session import checkpointed, written
 
-# Flattens the frequencies of contexts, so that a chance meeting with a rare word counts for less.
-_CONTEXT_SMOOTHING = 0.75
+# Two words describe each other if they meet this many Poisson deviations more often than expected.
+# Words that stand everywhere thus describe none, and can't tie every word to every keyword.
+_BEYOND_CHANCE = 3.0
 
 
 def word_vectors(posts: DataFrame, reach: int = 4, min_meetings: int = 2) -> DataFrame:
@@ -24,29 +25,28 @@ def word_vectors(posts: DataFrame, reach: int = 4, min_meetings: int = 2) -> Dat
     Each word is paired with its next `reach` words only, so the work grows in step with a caption's
     length. Identical captions count once: a repost says nothing new about how words are used.
     """
-    captions = having(post_facts(posts), "text").select("text").distinct()
-    meetings = checkpointed(
-        captions.select(F.array_remove(words_in_order("text"), "").alias("words"))
-        .select("words", F.posexplode("words").alias("place", "first"))
-        .select("first", F.explode(F.slice("words", F.col("place") + 2, reach)).alias("second"))
-        .where(F.col("first") != F.col("second"))
-        .groupBy(F.least("first", "second").alias("word"), F.greatest("first", "second").alias("context"))
-        .agg(F.count("*").alias("meetings"))
-    )
-    both_ways = meetings.union(meetings.select("context", "word", "meetings"))
-    totals = checkpointed(both_ways.groupBy("word").agg(F.sum("meetings").alias("word_total")))
-    smoothed = F.pow("word_total", _CONTEXT_SMOOTHING)
-    chances = totals.select(F.col("word").alias("context"), (smoothed / totals.agg(F.sum(smoothed)).scalar()).alias("chance"))
+    captions = written(having(post_facts(posts), "text").select("text").distinct())
+    word_lists = captions.select(F.array_remove(words_in_order("text"), "").alias("words"))
+    placed = word_lists.select("words", F.posexplode("words").alias("place", "word"))
+    before, after = F.col("place"), F.array_size("words") - 1 - F.col("place")
+    neighbours = F.least(before, F.lit(reach)) + F.least(after, F.lit(reach))
+    totals = written(placed.groupBy("word").agg(F.sum(neighbours).cast("double").alias("word_total")))
+
+    meetings = _meetings(placed, reach).where(F.col("meetings") >= min_meetings)
     small = fits_broadcast(totals)
-    pairs = lookup_join(both_ways.where(F.col("meetings") >= min_meetings), totals, ["word"], small=small)
-    weight = F.log(F.col("meetings") / (F.col("word_total") * F.col("chance")))
-    weighted = lookup_join(pairs, chances, ["context"], small=small).select("word", "context", weight.alias("weight"))
-    return weighted.where(F.col("weight") > 0)
+    for side in ("word", "context"):
+        meetings = lookup_join(meetings, totals.toDF(side, f"{side}_total"), [side], small=small)
+    expected = F.col("word_total") * F.col("context_total") / totals.agg(F.sum("word_total")).scalar()
+    return (
+        meetings.withColumn("expected", expected)
+        .where(F.col("meetings") > F.col("expected") + _BEYOND_CHANCE * F.sqrt("expected"))
+        .select("word", "context", F.log(F.col("meetings") / F.col("expected")).alias("weight"))
+    )
 
 
 def suggest_keywords(posts: DataFrame, subscriptions: DataFrame, k: int = 10) -> DataFrame:
     """For each watched keyword, the `k` words with the most similar contexts, by cosine."""
-    vectors = checkpointed(word_vectors(posts))
+    vectors = written(word_vectors(posts))
     lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
     watched = watched_keywords(subscriptions).join(lengths, F.col("keyword") == F.col("word"))
     unit_vectors = checkpointed(
@@ -65,3 +65,18 @@ def suggest_keywords(posts: DataFrame, subscriptions: DataFrame, k: int = 10) ->
     return top_k(similar, k, ["keyword"], [F.desc("similarity"), "word"]).select(
         "keyword", "position", F.col("word").alias("suggestion"), "similarity", "shared_contexts"
     )
+
+
+def _meetings(placed: DataFrame, reach: int) -> DataFrame:
+    """How often each `word` and each other one, its `context`, stand within `reach` places, in both directions."""
+    both_ways = F.array(
+        F.struct(F.col("lesser").alias("word"), F.col("greater").alias("context")),
+        F.struct(F.col("greater").alias("word"), F.col("lesser").alias("context")),
+    )
+    return (
+        placed.select("word", F.explode(F.slice("words", F.col("place") + 2, reach)).alias("follower"))
+        .where(F.col("word") != F.col("follower"))
+        .groupBy(F.least("word", "follower").alias("lesser"), F.greatest("word", "follower").alias("greater"))
+        .agg(F.count("*").alias("meetings"))
+        .select(F.inline(both_ways), "meetings")
+    )

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzgauge.operators.posts import having, per_challenge, post_facts
-from buzzgauge.operators.relational import fits_broadcast, lookup_join
-from buzzgauge.session import checkpointed
+from buzzgauge.operators.posts import per_challenge, post_facts
+from buzzgauge.operators.relational import fits_broadcast, having, lookup_join
+from buzzgauge.session import checkpointed, written
 
 # A post with more challenges than this is wide. The number changes the plan, never the result.
 WIDE_POST = 32
@@ -42,13 +42,13 @@ class ChallengeGraph:
 
 
 def build_graph(posts: DataFrame, wide_post: int = WIDE_POST) -> ChallengeGraph:
-    """Read the posts once and checkpoint the graph of their challenges."""
-    members = checkpointed(per_challenge(having(post_facts(posts), "id"), "id").distinct())
+    """Read the posts once and store the graph of their challenges in the shared folder."""
+    members = written(per_challenge(having(post_facts(posts), "id"), "id").distinct())
     nodes = checkpointed(members.groupBy("challenge_id").agg(F.count("*").alias("posts")))
     wide_posts = checkpointed(members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") > wide_post))
     if wide_posts.isEmpty():
         ties = _count_ties(_narrow_pairs(members)).withColumn("shares_hub", F.lit(False))
-        return ChallengeGraph(nodes, checkpointed(ties), None)
+        return ChallengeGraph(nodes, written(ties), None)
 
     wide = checkpointed(lookup_join(members, wide_posts, ["id"]))
     widest = [F.max_by("id", F.struct("size", "id")).alias("hub"), F.max("size").alias("hub_size")]
@@ -56,7 +56,7 @@ def build_graph(posts: DataFrame, wide_post: int = WIDE_POST) -> ChallengeGraph:
     pairs = _narrow_pairs(lookup_join(members, wide_posts, ["id"], "left_anti")).unionByName(_wide_pairs(hubs))
     with_hub = lookup_join(_count_ties(pairs), hubs.of_challenge, ["challenge_id"], "left")
     ties = with_hub.join(hubs.members.withColumn("shares_hub", F.lit(True)), ["hub", "other_id"], "left")
-    return ChallengeGraph(nodes, checkpointed(ties.fillna(False, ["shares_hub"]).drop("hub", "hub_size")), hubs)
+    return ChallengeGraph(nodes, written(ties.fillna(False, ["shares_hub"]).drop("hub", "hub_size")), hubs)
 
 
 def pair_affinity(graph: ChallengeGraph) -> DataFrame:
@@ -171,7 +171,8 @@ def _solve_visits(graph: ChallengeGraph, nodes: DataFrame, damping: float, toler
     totals = [F.max(F.abs(residual)), F.sum(guess * residual), F.sum(guess * image)]
     last_energy = length = None
     while True:
-        sent = _to_neighbours(graph, state.select("challenge_id", -damping * guess), small).toDF("challenge_id", "image")
+        offered = state.select("challenge_id", -damping * guess)
+        sent = _to_neighbours(graph, offered, small).toDF("challenge_id", "image")
         # Only a node's own row has its other columns, so summing carries them along without a join.
         terms = state.withColumn("image", residual).unionByName(sent, allowMissingColumns=True)
         state = checkpointed(terms.groupBy("challenge_id").agg(*per_node))

@@ -7,8 +7,8 @@ from buzzgauge.functions.text import distinct_words, words_in_order
 from buzzgauge.functions.times import DAY, QUARTER_HOUR, plus_seconds
 from buzzgauge.operators.leaderboards import total_engagement
 from buzzgauge.operators.mentions import per_word, quarter_hour
-from buzzgauge.operators.posts import having, post_facts, timed_facts
-from buzzgauge.operators.relational import for_each_period, lookup_join, top_k
+from buzzgauge.operators.posts import post_facts, timed_facts
+from buzzgauge.operators.relational import for_each_period, having, lookup_join, top_k
 
 
 def active_subscriptions(subscriptions: DataFrame) -> DataFrame:

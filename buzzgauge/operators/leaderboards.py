@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzzgauge.operators.posts import having, per_challenge, timed_facts
-from buzzgauge.operators.relational import lookup_join, top_k
+from buzzgauge.operators.posts import per_challenge, timed_facts
+from buzzgauge.operators.relational import having, lookup_join, top_k
 from buzzgauge.session import checkpointed
 
 
@@ -28,7 +28,7 @@ def single_challenge_engagement(posts: DataFrame) -> DataFrame:
     lists = timed_facts(posts).select(
         "date",
         "engagement",
-        F.col("value.challengeInfoList.challengeId").alias("ids"),
+        F.col("challenge_ids").alias("ids"),
         F.col("value.challengeInfoList.challengeName").alias("names"),
         F.col("value.challengeInfoList.isCommerce").alias("sponsored"),
     )
@@ -94,7 +94,7 @@ def challenge_rank_movers(posts: DataFrame, k: int = 10) -> DataFrame:
     totals = checkpointed(
         daily_engagement(per_challenge(having(timed_facts(posts), "engagement"), "date", "engagement"), "challenge_id")
     )
-    day_before = totals.select(F.date_add("date", 1).alias("date"), "challenge_id", F.col("total_engagement").alias("was"))
+    day_before = totals.withColumn("date", F.date_add("date", 1)).withColumnRenamed("total_engagement", "was")
     leaders = checkpointed(top_challenges(totals, k, "date").join(day_before, ["date", "challenge_id"], "left"))
     rivals = day_before.withColumnsRenamed({"challenge_id": "rival_id", "was": "rival_was"})
     level_or_ahead = (F.col("rival_was") > F.col("was")) | (

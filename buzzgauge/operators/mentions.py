@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from buzzgauge.functions.text import clean_words, distinct_words
 from buzzgauge.functions.times import QUARTER_HOUR, calendar_parts, period_start, plus_seconds
-from buzzgauge.operators.posts import having, timed_facts
+from buzzgauge.operators.posts import timed_facts
+from buzzgauge.operators.relational import fits_broadcast, having
 
 
 def per_word(facts: DataFrame, *keep: Column | str) -> DataFrame:
@@ -46,12 +47,18 @@ def clean_daily_counts(posts: DataFrame) -> DataFrame:
 
 def window_counts(posts: DataFrame) -> DataFrame:
     """Mentions per word and quarter hour, for the pairs that have any."""
-    return (
-        mentions(posts, quarter_hour())
-        .groupBy("words", "window_start")
-        .agg(F.count("*").alias("total_mentions"))
-        .withColumn("window_end", plus_seconds("window_start", QUARTER_HOUR))
-    )
+    return _count_windows(mentions(posts, quarter_hour()))
+
+
+def window_counts_of(posts: DataFrame, listed: DataFrame) -> DataFrame:
+    """`window_counts` for the words in `listed`, which has one row per word, with its other columns.
+
+    A short list picks its words before the shuffle, which spares the long tail of all others. A long
+    one is joined to the finished counts, where even the most frequent word has only 96 rows a day.
+    """
+    if fits_broadcast(listed):
+        return _count_windows(mentions(posts, quarter_hour()).join(F.broadcast(listed), "words"))
+    return window_counts(posts).join(listed, "words")
 
 
 def window_occurrences(posts: DataFrame) -> DataFrame:
@@ -82,3 +89,8 @@ def daily_totals(counts: DataFrame) -> DataFrame:
 def last_date(counts: DataFrame) -> Column:
     """The last date of the whole table, as a scalar subquery."""
     return counts.agg(F.max("date")).scalar()
+
+
+def _count_windows(mentioned: DataFrame) -> DataFrame:
+    counts = mentioned.groupBy(mentioned.columns).agg(F.count("*").alias("total_mentions"))
+    return counts.withColumn("window_end", plus_seconds("window_start", QUARTER_HOUR))

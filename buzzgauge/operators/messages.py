@@ -1,10 +1,13 @@
 """From topic messages to typed rows and back. Everything here works on batches and on streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzgauge.functions.decoding import with_record, with_standard_json
 from buzzgauge.functions.times import calendar_parts, parse_instant, utc_date
+from buzzgauge.operators.posts import FACT_FIELDS
 from buzzgauge.schemas import COUNT_BODY, POST, STATS_BODY
 
 POSITION = ("msg_partition", "msg_offset")
@@ -16,9 +19,13 @@ _ISO_MILLIS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSX
 _ISO_MICROS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def validate_posts(messages: DataFrame) -> DataFrame:
-    """Every message of the post topic with its `ingest_date`, and either a `record` or a `reason`."""
-    return with_record(messages, POST).withColumn("ingest_date", utc_date("msg_time"))
+def validate_posts(messages: DataFrame, facts: Sequence[str] | None = None) -> DataFrame:
+    """Every message of the post topic with its `ingest_date`, and either a `record` or a `reason`.
+
+    The record is the whole post or, which is cheaper, only its time and what the named `facts` are made from.
+    """
+    fields = None if facts is None else [path for name in (*facts, "event_time") for path in FACT_FIELDS[name]]
+    return with_record(messages, POST, fields=fields).withColumn("ingest_date", utc_date("msg_time"))
 
 
 def accepted_posts(validated: DataFrame) -> DataFrame:
@@ -33,14 +40,14 @@ def rejected_messages(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select(*ARRIVAL_ORDER, "ingest_date", "value", "reason")
 
 
-def decode_posts(messages: DataFrame) -> DataFrame:
-    """The posts of the post topic; other messages are left out."""
-    return accepted_posts(validate_posts(messages))
+def decode_posts(messages: DataFrame, facts: Sequence[str] | None = None) -> DataFrame:
+    """The posts of the post topic, whole or as far as `facts` need them. Other messages are left out."""
+    return accepted_posts(validate_posts(messages, facts))
 
 
 def posts_as_json(messages: DataFrame) -> DataFrame:
     """Each decodable message as standard JSON with all its fields, for consumers that can't read Python literals."""
-    converted = with_standard_json(messages, POST).where(F.col("reason").isNull())
+    converted = with_standard_json(messages, POST, FACT_FIELDS["text"]).where(F.col("reason").isNull())
     return converted.select(
         *POSITION,
         "json",

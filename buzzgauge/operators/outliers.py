@@ -1,7 +1,6 @@
 """Finding unusual activity, and explaining it."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +13,12 @@ from buzzgauge.operators.mentions import (
     mentions,
     quarter_hour,
     window_counts,
+    window_counts_of,
     window_occurrences,
 )
-from buzzgauge.operators.posts import having, per_challenge, timed_facts
-from buzzgauge.operators.relational import lookup_join, top_k
-from buzzgauge.session import checkpointed
+from buzzgauge.operators.posts import per_challenge, timed_facts
+from buzzgauge.operators.relational import having, lookup_join, top_k
+from buzzgauge.session import checkpointed, written
 
 WORD_WINDOW = ("words", "window_start")
 
@@ -39,7 +39,8 @@ def flag_outliers(counts: DataFrame, baselines: DataFrame, rule: OutlierRule = D
 
 def find_outliers(posts: DataFrame, baselines: DataFrame, rule: OutlierRule = DEFAULT_RULE) -> DataFrame:
     """The words and quarter hours of `posts` that stand out, each with its baseline."""
-    return window_counts(posts).join(baselines, "words").where(rule.holds())
+    found = window_counts_of(posts, baselines.where(rule.eligible())).where(rule.holds())
+    return found.select(*WORD_WINDOW, "window_end", "total_mentions", *baselines.drop("words").columns)
 
 
 def backtest(posts: DataFrame, stored_counts: DataFrame, rule: OutlierRule = DEFAULT_RULE) -> DataFrame:
@@ -47,7 +48,7 @@ def backtest(posts: DataFrame, stored_counts: DataFrame, rule: OutlierRule = DEF
 
     Every day of a word in `posts` is also a day of its history, so the as-of lookup is an equi-join.
     """
-    counts = checkpointed(window_occurrences(posts).select(*WORD_WINDOW, "total_mentions"))
+    counts = written(window_occurrences(posts).select(*WORD_WINDOW, "total_mentions"))
     counts = counts.withColumn("date", utc_date("window_start"))
     history = counts.select(stored_counts.columns).unionByName(stored_counts)
     return counts.join(prior_baselines(history), ["words", "date"]).select(
@@ -112,27 +113,29 @@ def threshold_sweep(
     floors: Sequence[float] = SWEEP_FLOORS,
 ) -> DataFrame:
     """How many alerts each pair of deviation factor and mean floor would raise, all in one pass."""
-    hits = [F.count_if(F.col("total_mentions") >= OutlierRule(factor).threshold()) for factor in factors]
+
+    def for_each(rows: DataFrame, name: str, values: Sequence[float]) -> DataFrame:
+        return rows.withColumn(name, F.explode(F.lit([float(value) for value in values])))
+
+    counts = window_counts_of(posts, baselines.where(F.col("avg_mentions") >= min(floors)))
+    is_hit = F.col("total_mentions") >= F.col("avg_mentions") + F.col("factor") * F.col("std_mentions")
     per_word = (
-        window_counts(posts)
-        .join(baselines.where(F.col("avg_mentions") >= min(floors)), "words")
-        .groupBy("words", "avg_mentions")
-        .agg(F.count("*").alias("windows"), F.array(*hits).alias("hits"))
+        for_each(counts, "factor", factors)
+        .groupBy("factor", "words", "avg_mentions")
+        .agg(F.count("*").alias("windows"), F.count_if(is_hit).alias("hits"))
     )
-
-    def outcome(index: int, floor: float) -> Column:
-        eligible = F.col("avg_mentions") >= floor
-        word_hits = F.col("hits")[index]
-        return F.struct(
-            F.lit(float(factors[index])).alias("factor"),
-            F.lit(float(floor)).alias("min_avg"),
-            F.zeroifnull(F.sum(F.when(eligible, F.col("windows")))).alias("eligible_windows"),
-            F.zeroifnull(F.sum(F.when(eligible, word_hits))).alias("outlier_windows"),
-            F.count_if(eligible & (word_hits > 0)).alias("outlier_words"),
+    # A row without a word keeps the settings in the report that no word is eligible for.
+    no_word = for_each(posts.sparkSession.range(1, numPartitions=1), "factor", factors).select("factor")
+    eligible = F.col("avg_mentions") >= F.col("min_avg")
+    return (
+        for_each(per_word.unionByName(no_word, allowMissingColumns=True), "min_avg", floors)
+        .groupBy("factor", "min_avg")
+        .agg(
+            F.sum(F.when(eligible, F.col("windows")).otherwise(0)).alias("eligible_windows"),
+            F.sum(F.when(eligible, F.col("hits")).otherwise(0)).alias("outlier_windows"),
+            F.count_if(eligible & (F.col("hits") > 0)).alias("outlier_words"),
         )
-
-    outcomes = [outcome(index, floor) for index, floor in product(range(len(factors)), floors)]
-    return per_word.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    )
 
 
 def seasonal_outliers(archive: DataFrame, rule: OutlierRule = DEFAULT_RULE, days: int = BASELINE_DAYS) -> DataFrame:

@@ -10,26 +10,40 @@ from pyspark.sql import functions as F
 
 from buzzgauge.functions.measures import engagement
 from buzzgauge.functions.times import HOUR, event_time, is_valid_stamp, utc_date
+from buzzgauge.operators.relational import having
+from buzzgauge.schemas import has_field
+
+# The plain columns that analyses share, each with the fields of the post record that it is made from.
+FACT_FIELDS = {
+    "id": ["itemInfos.id"],
+    "text": ["itemInfos.text"],
+    "user_id": ["authorInfos.userId"],
+    "music_id": ["musicInfos.musicId"],
+    "musician_name": ["musicInfos.authorName"],
+    "challenge_ids": ["challengeInfoList.challengeId"],
+    "challenge_name": ["challengeInfoList.challengeName"],
+    "engagement": ["itemInfos.commentCount", "itemInfos.diggCount", "itemInfos.shareCount"],
+    "event_time": ["time_stamp"],
+    "date": ["time_stamp"],
+}
 
 # A sighting at the same second as another one wins by these columns, in this order.
 _STATE_COLUMNS = ("digg_count", "comment_count", "share_count", "user_id")
 
 
 def post_facts(posts: DataFrame) -> DataFrame:
-    """Add the fields that analyses share as plain columns. Spark reads only those that a query goes on to use."""
-    return posts.withColumns(_fact_columns())
+    """Add each column of `FACT_FIELDS` whose fields `value` has. Spark reads only those that a query goes on to use."""
+    record = posts.schema["value"].dataType
+    available = [name for name, fields in FACT_FIELDS.items() if all(has_field(record, path) for path in fields)]
+    return posts.withColumns({name: _fact_columns()[name] for name in available})
 
 
 @cache
 def _fact_columns() -> dict[str, Column]:
+    as_stored = {name: F.col(f"value.{fields[0]}") for name, fields in FACT_FIELDS.items()}
     time = event_time(F.col("value.time_stamp"))
-    return {
-        "id": F.col("value.itemInfos.id"),
-        "text": F.col("value.itemInfos.text"),
-        "user_id": F.col("value.authorInfos.userId"),
-        "music_id": F.col("value.musicInfos.musicId"),
-        "musician_name": F.col("value.musicInfos.authorName"),
-        "challenge_name": F.concat_ws("", "value.challengeInfoList.challengeName"),
+    return as_stored | {
+        "challenge_name": F.concat_ws("", as_stored["challenge_name"]),
         "engagement": engagement(F.col("value.itemInfos")),
         "event_time": time,
         "date": utc_date(time),
@@ -41,16 +55,9 @@ def timed_facts(posts: DataFrame) -> DataFrame:
     return post_facts(posts.where(is_valid_stamp(F.col("value.time_stamp"))))
 
 
-def having(facts: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of `columns` is null. Unlike `dropna`, this reaches the Parquet scan."""
-    for name in columns:
-        facts = facts.where(F.col(name).isNotNull())
-    return facts
-
-
 def per_challenge(facts: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per post and distinct `challenge_id`, with the columns in `keep`."""
-    challenge_id = F.explode(F.array_distinct("value.challengeInfoList.challengeId"))
+    challenge_id = F.explode(F.array_distinct("challenge_ids"))
     return having(facts.select(*keep, challenge_id.alias("challenge_id")), "challenge_id")
 
 
@@ -64,7 +71,7 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
     return post_facts(posts).select(
         F.col("value.authorInfos.uniqueId").alias("unique_id"),
         "user_id",
-        F.concat_ws("", "value.challengeInfoList.challengeId").alias("challenge_id"),
+        F.concat_ws("", "challenge_ids").alias("challenge_id"),
         "challenge_name",
         F.when(F.array_size(stated) == 1, F.get(stated, 0)).alias("is_commerce"),
         F.col("value.itemInfos.commentCount").alias("comment_count"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from buzzgauge.functions.times import HOUR, QUARTER_HOUR, event_time, period_start, plus_seconds
 from buzzgauge.operators.messages import ARRIVAL_ORDER, POSITION, decode_posts, validate_posts
-from buzzgauge.operators.posts import having, post_facts, timed_facts
-from buzzgauge.operators.relational import with_max_so_far
+from buzzgauge.operators.posts import post_facts, timed_facts
+from buzzgauge.operators.relational import having, with_max_so_far
 
 LATENESS_SECONDS = 15 * 60
 
@@ -39,7 +39,7 @@ def topic_health(messages: DataFrame, delay_limit: int = LATENESS_SECONDS) -> Da
     """Volume, undecodable messages and delay per topic partition and hour of arrival."""
     delay = F.unix_seconds("msg_time") - F.unix_seconds(event_time(F.col("record.time_stamp")))
     return (
-        validate_posts(messages)
+        validate_posts(messages, facts=[])
         .groupBy("msg_partition", period_start("msg_time", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),
@@ -58,7 +58,7 @@ def late_posts(messages: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFra
 
     A stream with that lateness limit may drop them, depending on where its batches end.
     """
-    arrivals = timed_facts(decode_posts(messages)).select(*ARRIVAL_ORDER, "id", "event_time")
+    arrivals = timed_facts(decode_posts(messages, ["id"])).select(*ARRIVAL_ORDER, "id", "event_time")
     return (
         with_max_so_far(arrivals, "event_time", ARRIVAL_ORDER, "front")
         .withColumn("window_end", plus_seconds(period_start("event_time"), QUARTER_HOUR))
@@ -72,7 +72,7 @@ def missing_sightings(messages: DataFrame, archive: DataFrame) -> DataFrame:
     """The pairs of post id and time that the topic holds and the archive lacks, each with its first message."""
     sighting = ["id", "event_time"]
     delivered = (
-        having(timed_facts(decode_posts(messages)), "id")
+        having(timed_facts(decode_posts(messages, ["id"])), "id")
         .groupBy(*sighting)
         .agg(F.count("*").alias("deliveries"), F.min(F.struct(*ARRIVAL_ORDER, "ingest_date")).alias("first"))
     )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzgauge.operators.mentions import mentions, per_word
-from buzzgauge.operators.posts import having, per_challenge, post_facts, timed_facts
+from buzzgauge.operators.posts import per_challenge, post_facts, timed_facts
+from buzzgauge.operators.relational import having
 
 # 2^14 registers give a standard error of 0.8%. Small sets take less room and are all but exact.
 HLL_LOG_REGISTERS = 14

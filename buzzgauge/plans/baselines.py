@@ -102,7 +102,8 @@ CLIPPED_WORD_BASELINE_SQL = with_shared(f"""
         SELECT words, rounds + 1, days, kept FROM (
             SELECT *, len(held) AS n, list_sum(held) AS total, list_sum([x::HUGEINT * x FOR x IN held]) AS squares,
                 [x FOR x IN held IF n * x <= total
-                    OR 4 * (n - 1) * (n * x - total) * (n * x - total) <= 25 * n * (n * squares - total * total)] AS kept
+                    OR 4 * (n - 1) * (n * x - total) * (n * x - total) <= 25 * n * (n * squares - total * total)
+                ] AS kept
             FROM clipping
         ) WHERE len(kept) < n
     )
@@ -119,8 +120,10 @@ def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BASELINE_DRIFT_SQL = with_shared("""
     SELECT words,
-        o.stats_date AS oldest_date, o.avg_mentions AS oldest_avg, o.avg_mentions + 2.5 * o.std_mentions AS oldest_threshold,
-        n.stats_date AS newest_date, n.avg_mentions AS newest_avg, n.avg_mentions + 2.5 * n.std_mentions AS newest_threshold,
+        o.stats_date AS oldest_date, o.avg_mentions AS oldest_avg,
+        o.avg_mentions + 2.5 * o.std_mentions AS oldest_threshold,
+        n.stats_date AS newest_date, n.avg_mentions AS newest_avg,
+        n.avg_mentions + 2.5 * n.std_mentions AS newest_threshold,
         (o.avg_mentions >= 1) <> (n.avg_mentions >= 1) AS eligibility_changed
     FROM oldest_baselines o JOIN newest_baselines n USING (words)
 """)

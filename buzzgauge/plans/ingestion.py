@@ -137,7 +137,8 @@ def late_post_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_POST_AUDIT_SQL = with_shared("""
-    SELECT msg_partition, msg_offset, id, event_time, window_end, date_diff('second', event_time, front) AS seconds_behind
+    SELECT msg_partition, msg_offset, id, event_time, window_end,
+        date_diff('second', event_time, front) AS seconds_behind
     FROM (
         SELECT *, max(event_time) OVER (
             ORDER BY msg_time, msg_partition, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING

@@ -37,7 +37,8 @@ def keyword_context_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEYWORD_CONTEXT_WORDS_SQL = with_shared("""
     WITH holding AS (SELECT words, count(id) AS posts FROM archived_words GROUP BY ALL)
-    SELECT keyword, row_number() OVER (PARTITION BY keyword ORDER BY shared_posts DESC, context_word)::INTEGER AS position,
+    SELECT keyword,
+        row_number() OVER (PARTITION BY keyword ORDER BY shared_posts DESC, context_word)::INTEGER AS position,
         context_word, shared_posts,
         shared_posts * (SELECT count(id) FROM archived WHERE text IS NOT NULL) / (k.posts * c.posts) AS lift
     FROM (

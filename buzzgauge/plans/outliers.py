@@ -48,7 +48,8 @@ OUTLIER_EPISODES_SQL = with_shared("""
     FROM (
         SELECT *, max(window_start) FILTER (opens) OVER (PARTITION BY words ORDER BY window_start) AS episode_start
         FROM (
-            SELECT *, window_start IS DISTINCT FROM lag(window_end) OVER (PARTITION BY words ORDER BY window_start) AS opens
+            SELECT *,
+                window_start IS DISTINCT FROM lag(window_end) OVER (PARTITION BY words ORDER BY window_start) AS opens
             FROM archived_outliers
         )
     ) o

@@ -10,7 +10,8 @@ def json_text(path: str) -> str:
 
 def json_texts(path: str) -> str:
     """SQL for the list of strings at `path`."""
-    items = f"[CASE WHEN json_type(item) = 'VARCHAR' THEN item ->> '$' END FOR item IN json_extract(doc, '$.{path}[*]')]"
+    text = "CASE WHEN json_type(item) = 'VARCHAR' THEN item ->> '$' END"
+    items = f"[{text} FOR item IN json_extract(doc, '$.{path}[*]')]"
     return f"CASE WHEN json_type(doc, '$.{path}') = 'ARRAY' THEN {items} END"
 
 
@@ -21,7 +22,8 @@ def json_whole(path: str) -> str:
 
 def json_real(path: str) -> str:
     """SQL for the number at `path`."""
-    return f"CASE WHEN json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '$.{path}')::DOUBLE END"
+    is_number = f"json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN (doc ->> '$.{path}')::DOUBLE END"
 
 
 def json_instant(path: str) -> str:
@@ -41,7 +43,10 @@ def rolling_stats_sql(daily: str) -> str:
     """SQL for the rolling baselines of a table with one count per date and word."""
     return f"""
         SELECT date, words, list_avg(week) / 96 AS avg_mentions, {deviation_sql("week")} / 96 AS std_mentions
-        FROM (SELECT *, list(total_mentions) OVER (PARTITION BY words ORDER BY date ROWS 6 PRECEDING) AS week FROM {daily})
+        FROM (
+            SELECT *, list(total_mentions) OVER (PARTITION BY words ORDER BY date ROWS 6 PRECEDING) AS week
+            FROM {daily}
+        )
     """
 
 
@@ -107,7 +112,8 @@ _NAMED_QUERIES = {
     "calendar_days": """
         SELECT date, words, coalesce(total_mentions, 0) AS total_mentions
         FROM (
-            SELECT words, unnest(generate_series(first, (SELECT max(date) FROM stored_days), INTERVAL 1 DAY))::DATE AS date
+            SELECT words,
+                unnest(generate_series(first, (SELECT max(date) FROM stored_days), INTERVAL 1 DAY))::DATE AS date
             FROM (SELECT words, min(date) AS first FROM stored_days GROUP BY ALL)
         ) LEFT JOIN stored_days USING (date, words)""",
     "all_days": """

@@ -1,5 +1,7 @@
 """The record formats that travel over the topics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -53,3 +55,26 @@ STATS_BODY = _record(latest_endtime=_TEXT, avg_mentions=_REAL, std_mentions=_REA
 
 # Columns of a topic, whatever carries it. Partition and offset together identify a message.
 MESSAGE = "msg_partition int, msg_offset bigint, msg_time timestamp, msg_key binary, value binary"
+
+
+def only_fields(kind: StructType | ArrayType, paths: Sequence[str]) -> StructType | ArrayType:
+    """`kind` cut down to the fields at the dotted `paths`. A path leads through lists to their elements."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(only_fields(kind.elementType, paths))
+    inner_paths: dict[str, list[str]] = {}
+    for path in paths:
+        name, _, rest = path.partition(".")
+        inner_paths.setdefault(name, []).append(rest)
+    fields = {
+        name: kind[name].dataType if "" in rests else only_fields(kind[name].dataType, rests)
+        for name, rests in inner_paths.items()
+    }
+    return _record(**fields)
+
+
+def has_field(kind: DataType, path: str) -> bool:
+    """Whether `kind` has a field at the dotted `path`."""
+    if isinstance(kind, ArrayType):
+        return has_field(kind.elementType, path)
+    name, _, rest = path.partition(".")
+    return isinstance(kind, StructType) and name in kind.names and (not rest or has_field(kind[name].dataType, rest))

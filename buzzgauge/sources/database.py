@@ -59,7 +59,8 @@ class Database:
         return whole if low is None else self._in_ranges(spark, table, column, low, high)
 
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
-        return spark.read.format("jdbc").option("fetchsize", 10_000).options(url=self.url, dbtable=table, **self.options)
+        reader = spark.read.format("jdbc").option("fetchsize", 10_000)
+        return reader.options(url=self.url, dbtable=table, **self.options)
 
     def _in_ranges(self, spark: SparkSession, table: str, column: str, low: object, high: object) -> DataFrame:
         ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}

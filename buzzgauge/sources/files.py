@@ -1,17 +1,43 @@
-"""Reading folders on whatever file system the cluster uses."""
+"""Looking at folders on whatever file system the cluster uses."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Shuffling up to this much for each core takes next to no time.
+_SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+class Location:
+    """A file or folder, seen through Hadoop's file system API, for which PySpark has no wrapper."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._cores = spark.sparkContext.defaultParallelism
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything is there."""
+        return self._files.exists(self._path)
+
+    def is_on_local_disk(self) -> bool:
+        """Whether the path belongs to the machine's own file system."""
+        return self._files.getUri().getScheme() == "file"
+
+    def numbers(self, column: str) -> list[int]:
+        """The numbers in the names of the sub-folders `column=NUMBER`, in order."""
+        entries = self._files.globStatus(self._path.suffix(f"/{column}=*"))
+        return sorted(int(entry.getPath().getName().removeprefix(f"{column}=")) for entry in entries)
+
+    def leaves_cores_idle(self) -> bool:
+        """Whether the files are too few and too small for a scan to give every core a share."""
+        if not self.exists():
+            return True
+        content = self._files.getContentSummary(self._path)
+        return content.getFileCount() < self._cores and content.getLength() < self._cores * _SMALL_BYTES_PER_CORE
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, columns: str) -> DataFrame:
     """A Parquet folder with `columns` (DDL) in their order. One that nothing has written yet has no rows."""
-    if not path_exists(spark, path):
+    if not Location(spark, path).exists():
         return spark.createDataFrame([], columns).limit(0)
     return spark.read.schema(columns).parquet(path).select(StructType.fromDDL(columns).names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buzzgauge.session import checkpointed, scratch_folder
-from buzzgauge.sources.files import path_exists, read_parquet_or_empty
+from buzzgauge.sources.files import Location, read_parquet_or_empty
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Lake:
 
     def exists(self, table: Table) -> bool:
         """Whether anything has begun to write the table."""
-        return path_exists(self.spark, self.path(table))
+        return Location(self.spark, self.path(table)).exists()
 
     def read(self, table: Table) -> DataFrame:
         """The rows that the table holds now; none if it was never written."""

@@ -77,7 +77,8 @@ SLIDING_COUNTS = _streamed("sliding_counts", f"{_WORD_WINDOW}, total_mentions bi
 UNIQUE_POST_COUNTS = _streamed("unique_post_counts", f"{_WORD_WINDOW}, unique_posts bigint")
 ALERTS = _streamed("alerts", "words string, window_start timestamp, total_mentions bigint")
 SUBSCRIBER_FEED = _streamed(
-    "subscriber_feed", "subscriber_id bigint, keyword string, window_start timestamp, total_mentions bigint, outlier int"
+    "subscriber_feed",
+    "subscriber_id bigint, keyword string, window_start timestamp, total_mentions bigint, outlier int",
 )
 KEYWORD_SPANS = _streamed(
     "keyword_spans", "keyword string, first_mention timestamp, last_mention timestamp, total_mentions bigint"

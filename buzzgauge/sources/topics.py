@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzgauge.schemas import MESSAGE
-from buzzgauge.sources.files import read_parquet_or_empty
+from buzzgauge.sources.files import Location, read_parquet_or_empty
 
 # Where a stream without a checkpoint begins: "earliest", "latest", or the first offset of each partition.
 Start = str | Mapping[int, int]
 
 # `monotonically_increasing_id` numbers the rows of a task in its lower 33 bits.
-_OFFSETS_PER_BATCH = 2**33
+_OFFSETS_PER_SEGMENT = 2**33
 
 
 class Topic(Protocol):
@@ -30,8 +30,8 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
         """The messages as a streaming DataFrame."""
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send rows of `msg_key` and `value`. A key's later batches come after its earlier ones."""
+    def publish(self, messages: DataFrame) -> None:
+        """Append rows of `msg_key` and `value`. A key's messages get greater offsets than those of earlier calls."""
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
         return from_kafka_columns(spark.readStream.format("kafka").options(**self.read_options(spark, start)).load())
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
+    def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), "value")
         records.write.format("kafka").options(**self.write_options()).save()
 
@@ -88,29 +88,35 @@ class FolderTopic:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_parquet_or_empty(spark, self.path, MESSAGE)
+        return self._spread(read_parquet_or_empty(spark, self.path, MESSAGE))
 
     def stream(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
-        messages = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self.path)
-        if start == "earliest":
-            return messages
-        if isinstance(start, str):
+        if isinstance(start, str) and start != "earliest":
             # A folder's end moves, so "latest" would skip whatever arrives while the job is down.
             raise ValueError(f"A folder starts at 'earliest' or at fixed offsets such as end_offsets(), not {start!r}.")
-        for partition, first_offset in start.items():
+        messages = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self.path)
+        for partition, first_offset in ({} if start == "earliest" else start).items():
             messages = messages.where((F.col("msg_partition") != partition) | (F.col("msg_offset") >= first_offset))
-        return messages
+        return self._spread(messages)
 
     def end_offsets(self, spark: SparkSession) -> dict[int, int]:
         """The start position that skips everything which is in the folder now."""
         return dict(self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        position = F.monotonically_increasing_id() % _OFFSETS_PER_BATCH
+    def publish(self, messages: DataFrame) -> None:
+        segment = max(Location(messages.sparkSession, self.path).numbers("segment"), default=-1) + 1
+        position = F.monotonically_increasing_id() % _OFFSETS_PER_SEGMENT
         messages.select(
             F.spark_partition_id().alias("msg_partition"),
-            (position + batch_id * _OFFSETS_PER_BATCH).alias("msg_offset"),
+            (position + segment * _OFFSETS_PER_SEGMENT).alias("msg_offset"),
             F.current_timestamp().alias("msg_time"),
             F.col("msg_key").cast("binary"),
             F.col("value").cast("binary"),
-        ).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        ).write.parquet(f"{self.path}/segment={segment}")
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Decoding a message costs far more than moving it, so a few small files are dealt out to all cores."""
+        spark = messages.sparkSession
+        if not Location(spark, self.path).leaves_cores_idle():
+            return messages
+        return messages.repartition(spark.sparkContext.defaultParallelism, "msg_partition", "msg_offset")

@@ -1,6 +1,7 @@
 """Backing up the post stream."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge.operators.messages import accepted_posts, rejected_messages, validate_posts
@@ -12,7 +13,7 @@ from buzzgauge.streaming.runtime import LIVE, StreamOptions, start_query
 
 
 def start_archive(topic: Topic, lake: Lake, options: StreamOptions = LIVE) -> StreamingQuery:
-    """Store every message exactly once, by day of arrival: whole posts in `ARCHIVE`, the rest in `STREAM_QUARANTINE`."""
+    """Store every message exactly once, by day of arrival: posts in `ARCHIVE`, the rest in `STREAM_QUARANTINE`."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -20,4 +21,6 @@ def start_archive(topic: Topic, lake: Lake, options: StreamOptions = LIVE) -> St
             lake.write_batch(STREAM_QUARANTINE, rejected_messages(batch), batch_id)
 
     validated = validate_posts(topic.stream(lake.spark, options.start))
+    # Only the quarantine needs the original bytes, so the others aren't cached.
+    validated = validated.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     return start_query(validated, store, lake, ARCHIVE.name, options, "append")

@@ -79,6 +79,8 @@ def read_counts_with_stats(lake: Lake, include_waiting: bool = True) -> DataFram
     return joined.unionByName(held.join(joined, _COUNT_MESSAGE, "left_anti"), allowMissingColumns=True)
 
 
-def _start_appending(rows: DataFrame, filed_by: str, table: Table, lake: Lake, options: StreamOptions) -> StreamingQuery:
+def _start_appending(
+    rows: DataFrame, filed_by: str, table: Table, lake: Lake, options: StreamOptions
+) -> StreamingQuery:
     filed = rows.withColumn("date", utc_date(filed_by))
     return start_query(filed, partial(lake.write_batch, table), lake, table.name, options, "append")

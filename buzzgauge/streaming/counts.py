@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from buzzgauge.functions.times import utc_date
 from buzzgauge.operators.mentions import mentions, per_word
 from buzzgauge.operators.posts import timed_facts
-from buzzgauge.operators.relational import latest_per_key
 from buzzgauge.sources.lake import Lake, Table
 from buzzgauge.sources.tables import LATE_DATA, SLIDING_COUNTS, UNIQUE_POST_COUNTS, WINDOW_COUNTS
 from buzzgauge.sources.topics import Topic
-from buzzgauge.streaming.runtime import LIVE, StreamOptions, allow_lateness, post_stream, start_query
+from buzzgauge.streaming.runtime import LIVE, StreamOptions, allow_lateness, post_stream, read_current, start_query
 
 WINDOW = "15 minutes"
 
@@ -75,7 +74,7 @@ def start_unique_post_counts(topic: Topic, lake: Lake, options: StreamOptions =
 
 def read_counts(lake: Lake, table: Table = WINDOW_COUNTS) -> DataFrame:
     """The last written version of each word and window of a stream's table."""
-    return latest_per_key(lake.read(table), ["words", "window_start"]).drop("date", "batch_id")
+    return read_current(lake, table, ["words", "window_start"])
 
 
 def report_late_data(query: StreamingQuery, lake: Lake) -> DataFrame:

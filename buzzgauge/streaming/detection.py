@@ -1,8 +1,11 @@
 """The live job: archive the post stream, count its words and flag counts far above their baseline."""
 
+import logging
 import threading
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,12 +21,15 @@ from buzzgauge.streaming.archive import start_archive
 from buzzgauge.streaming.counts import occurrence_counts, read_counts
 from buzzgauge.streaming.runtime import LIVE, StreamOptions, post_stream, start_query, supervise
 
+log = logging.getLogger(__name__)
+
 
 class Detector:
     """Judges batches of window counts by stored baselines, and notices when those are rewritten.
 
     `read_stats` opens the baseline table anew. Its whole history is reduced to one row per word
     only when its files have changed; a source without files, such as a database, is read every time.
+    A read that fails, say while the nightly job swaps the files, is tried again with the next batch.
     """
 
     def __init__(self, read_stats: Callable[[], DataFrame], pick: Pick = "newest", rule: OutlierRule = DEFAULT_RULE):
@@ -35,12 +41,20 @@ class Detector:
 
     def judge(self, counts: DataFrame) -> DataFrame:
         """Add each word's current baseline and `outlier`."""
+        try:
+            self._refresh()
+        except (Py4JJavaError, PySparkException):
+            if self._baselines is None:
+                raise
+            log.warning("Could not read the baselines; judging by the previous ones.", exc_info=True)
+        return flag_outliers(counts, self._baselines, self._rule)
+
+    def _refresh(self) -> None:
         stats = self._read_stats()
         files = set(stats.inputFiles())
         if not files or files != self._files:
             self._baselines = checkpointed(pick_baselines(stats, self._pick))
             self._files = files
-        return flag_outliers(counts, self._baselines, self._rule)
 
 
 def start_detection(

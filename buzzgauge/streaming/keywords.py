@@ -8,15 +8,23 @@ from buzzgauge.functions.text import distinct_words
 from buzzgauge.functions.times import QUARTER_HOUR
 from buzzgauge.operators.keywords import active_subscriptions, per_keyword, watched_keywords
 from buzzgauge.operators.mentions import quarter_hour
-from buzzgauge.operators.posts import having, timed_facts
-from buzzgauge.operators.relational import for_each_period, latest_per_key, lookup_join
+from buzzgauge.operators.posts import timed_facts
+from buzzgauge.operators.relational import for_each_period, having, lookup_join
 from buzzgauge.session import cached
 from buzzgauge.sources.lake import Lake, distinct_days
 from buzzgauge.sources.tables import KEYWORD_SPANS, SUBSCRIBER_FEED
 from buzzgauge.sources.topics import Topic
 from buzzgauge.streaming.counts import WINDOW, with_window_bounds
 from buzzgauge.streaming.detection import Detector
-from buzzgauge.streaming.runtime import LIVE, StreamOptions, allow_lateness, post_stream, show_batch, start_query
+from buzzgauge.streaming.runtime import (
+    LIVE,
+    StreamOptions,
+    allow_lateness,
+    post_stream,
+    read_current,
+    show_batch,
+    start_query,
+)
 
 _FEED_KEY = ["subscriber_id", "keyword", "window_start"]
 
@@ -49,7 +57,7 @@ def start_feed(
 
 def read_feed(lake: Lake) -> DataFrame:
     """The current count and flag of each subscription in each window."""
-    return latest_per_key(lake.read(SUBSCRIBER_FEED), _FEED_KEY).drop("date", "batch_id")
+    return read_current(lake, SUBSCRIBER_FEED, _FEED_KEY)
 
 
 def start_bursts(topic: Topic, subscriptions: DataFrame, lake: Lake, options: StreamOptions = LIVE) -> StreamingQuery:

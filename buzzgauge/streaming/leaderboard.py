@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge.operators.leaderboards import top_challenges, total_engagement
-from buzzgauge.operators.posts import having, per_challenge, timed_facts
-from buzzgauge.operators.relational import latest_per_key
+from buzzgauge.operators.posts import per_challenge, timed_facts
+from buzzgauge.operators.relational import having, latest_per_key
 from buzzgauge.sources.lake import Lake, distinct_days
 from buzzgauge.sources.tables import HOURLY_CHALLENGE_TOTALS, HOURLY_LEADERBOARD
 from buzzgauge.sources.topics import Topic
@@ -30,7 +30,7 @@ def start_leaderboard(topic: Topic, lake: Lake, options: StreamOptions = LIVE, k
         ranked = top_challenges(latest_per_key(affected, ["hour_start", "challenge_id"]), k, "hour_start")
         lake.upsert(HOURLY_LEADERBOARD, ranked, ["hour_start"])
 
-    facts = having(timed_facts(post_stream(topic, lake, options)), "engagement")
+    facts = having(timed_facts(post_stream(topic, lake, options, ["challenge_ids", "engagement"])), "engagement")
     hourly = (
         allow_lateness(per_challenge(facts, "event_time", "engagement"), "event_time", options)
         .groupBy("challenge_id", F.window("event_time", "1 hour"))

@@ -26,7 +26,7 @@ def load_post_state(archive: DataFrame, lake: Lake) -> None:
 
 def start_post_state(topic: Topic, lake: Lake, options: StreamOptions = HOURLY) -> StreamingQuery:
     """Upsert each batch into `POST_STATE` by post id. Late, repeated and replayed messages do no harm."""
-    sightings = sighting_states(post_stream(topic, lake, options))
+    sightings = sighting_states(post_stream(topic, lake, options, ["id", "user_id", "engagement"]))
     return start_query(sightings, lambda batch, _: _upsert(batch, lake), lake, POST_STATE.name, options, "append")
 
 

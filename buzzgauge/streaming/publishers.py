@@ -23,7 +23,7 @@ def start_count_publisher(
 ) -> StreamingQuery:
     """Publish each changed quarter-hour count of the post topic, keyed by its word."""
     changed = occurrence_counts(post_stream(posts, lake, options), options, keep_ids)
-    return start_query(encode_counts(changed), counts.publish, lake, "count_publisher", options)
+    return start_query(changed, lambda batch, _: counts.publish(encode_counts(batch)), lake, "count_publisher", options)
 
 
 def start_stats_publisher(counts: Topic, stats: Topic, lake: Lake, options: StreamOptions = LIVE) -> StreamingQuery:
@@ -33,10 +33,10 @@ def start_stats_publisher(counts: Topic, stats: Topic, lake: Lake, options: Stre
     current versions live in `COUNT_HISTORY`, not in stream state that could never be evicted.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, _batch_id: int) -> None:
         changed_words = _record_versions(batch, lake).select("word").distinct()
         history = lake.read(COUNT_HISTORY).join(changed_words, "word", "left_semi")
-        stats.publish(encode_stats(history_stats(history.withColumnRenamed("word", "words"))), batch_id)
+        stats.publish(encode_stats(history_stats(history.withColumnRenamed("word", "words"))))
 
     versions = usable_counts(counts.stream(lake.spark, options.start)).select(
         *_WORD_WINDOW, "total_mentions", *VERSION_ORDER, utc_date("window_end").alias("date")

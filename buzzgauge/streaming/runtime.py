@@ -6,13 +6,16 @@ import time
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge.operators.messages import decode_posts
+from buzzgauge.operators.relational import latest_per_key
 from buzzgauge.session import cached, session_settings
-from buzzgauge.sources.lake import Lake
+from buzzgauge.sources.files import Location
+from buzzgauge.sources.lake import Lake, Table
 from buzzgauge.sources.topics import Start, Topic
 
 log = logging.getLogger(__name__)
@@ -20,6 +23,20 @@ log = logging.getLogger(__name__)
 _POLL_SECONDS = 0.05
 _REPORT_SECONDS = 10
 
+# State lives in RocksDB, so that the executors' disks limit it and not their heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a local disk, Spark's usual way of committing a checkpoint file starts several processes per file.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -39,9 +56,9 @@ LIVE = StreamOptions()
 BACKLOG = StreamOptions(interval=None)
 
 
-def post_stream(topic: Topic, lake: Lake, options: StreamOptions) -> DataFrame:
-    """The decodable posts of the post topic as a stream."""
-    return decode_posts(topic.stream(lake.spark, options.start))
+def post_stream(topic: Topic, lake: Lake, options: StreamOptions, facts: Sequence[str] = ("id", "text")) -> DataFrame:
+    """The decodable posts of the post topic as a stream, with their time and what `facts` are made from."""
+    return decode_posts(topic.stream(lake.spark, options.start), facts)
 
 
 def allow_lateness(rows: DataFrame, time_column: str, options: StreamOptions) -> DataFrame:
@@ -59,9 +76,7 @@ def start_query(
 ) -> StreamingQuery:
     """Hand each batch of `rows` to `write_batch`, which after a failure may get the same batch again."""
     trigger = {"availableNow": True} if options.interval is None else {"processingTime": options.interval}
-    # In update mode a batch without input would only evict state, which the next real batch does anyway.
-    needs_empty_batches = str(output_mode == "append").lower()
-    with session_settings(lake.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": needs_empty_batches}):
+    with session_settings(lake.spark, _stream_settings(lake, output_mode)):
         return (
             rows.writeStream.foreachBatch(write_batch)
             .queryName(f"{name}_{zlib.crc32(lake.root.encode()):08x}")
@@ -79,6 +94,16 @@ def show_batch(batch: DataFrame, batch_id: int) -> None:
         batch.show(truncate=False)
 
 
+def read_current(lake: Lake, table: Table, key: Sequence[str]) -> DataFrame:
+    """The last written version of each key of a stream's table.
+
+    A batch writes a key once, so a backlog that went through in a single batch is read without a shuffle.
+    """
+    versions = lake.read(table)
+    batch_folders = {PurePosixPath(file).parent.name for file in versions.inputFiles()}
+    return (latest_per_key(versions, key) if len(batch_folders) > 1 else versions).drop(*table.folders)
+
+
 def read_state(lake: Lake, name: str, **source_options: str) -> DataFrame:
     """The `key` and `value` structs that a stream held after its last finished batch."""
     return lake.spark.read.format("statestore").options(**source_options).load(lake.checkpoint_path(name))
@@ -118,6 +143,15 @@ def stop_gracefully(query: StreamingQuery, patience_seconds: float = 600) -> Non
     query.stop()
 
 
+def _stream_settings(lake: Lake, output_mode: str) -> dict[str, str]:
+    """What a stream starts with, unless the session has made its own choice."""
+    # In update mode a batch without input would only evict state, which the next real batch does anyway.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append"), **_STATE_ON_DISK}
+    if Location(lake.spark, lake.root).is_on_local_disk():
+        settings |= _PLAIN_RENAMES
+    return {name: value for name, value in settings.items() if lake.spark.conf.get(name, None) is None}
+
+
 def _last_report_time(query: StreamingQuery) -> str | None:
     progress = query.lastProgress
     return progress.timestamp if progress else None

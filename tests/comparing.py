@@ -23,7 +23,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dicts, with times as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    naive = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    naive = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema
+    ]
     return table.cast(pa.schema(naive)).to_pylist()
 
 

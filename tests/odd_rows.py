@@ -22,11 +22,13 @@ from tests.building import (
 
 _LARGEST = 2**63 - 1
 _WIDE_LIST = [f"wide{n}" for n in range(40)]
+_MISSING_STAMPS = [None, -0.5, 2.0**31, 1e300]
+_SIGHTINGS = [(-DAY, 9), (50, 1), (50.5, 7), (60, 3), (DAY, 4)]
 
 POSTS = [
     {},
     {"itemInfos": None, "time_stamp": 1704067200.0},
-    *[{**post(f"time{n}", "odd timeless"), "time_stamp": stamp} for n, stamp in enumerate([None, -0.5, 2.0**31, 1e300])],
+    *[{**post(f"time{n}", "odd timeless"), "time_stamp": stamp} for n, stamp in enumerate(_MISSING_STAMPS)],
     post("edge1", "odd Holidays", -0.001),
     post("edge2", "odd Holidays", 899.999),
     post("edge3", "odd  Holidays ", 900),
@@ -43,7 +45,7 @@ POSTS = [
     post("twice", "odd", 40, challenges=[challenge("c1", "b", True), None, challenge("c1", "a", False)]),
     post("nameless", "odd", 40, challenges=[challenge(None)]),
     post("hollow", "odd", 40, challenges=[None]),
-    *[post("again", "odd", second, likes=likes) for second, likes in [(-DAY, 9), (50, 1), (50.5, 7), (60, 3), (DAY, 4)]],
+    *[post("again", "odd", second, likes=likes) for second, likes in _SIGHTINGS],
     *[post("copy", "odd copy", 70, likes=2)] * 3,
     post("wide1", "odd", 80, challenges=_WIDE_LIST),
     post("wide2", "odd", 80, challenges=[*_WIDE_LIST[5:], "c1"]),
@@ -53,7 +55,13 @@ POSTS = [
 _MISTYPED = {
     "authorInfos": "nobody",
     "challengeInfoList": [7, {"challengeId": 7}, {"challengeId": "c1"}],
-    "itemInfos": {"id": 7, "text": "odd typed", "diggCount": 1.0, "isActivityItem": 1, "video": {"url": ["a", 1, None]}},
+    "itemInfos": {
+        "id": 7,
+        "text": "odd typed",
+        "diggCount": 1.0,
+        "isActivityItem": 1,
+        "video": {"url": ["a", 1, None]},
+    },
     "time_stamp": 1704067300,
 }
 _BROKEN = [None, b"", b"  ", b"\xff{}", "{'a': 1} and more", "{'a': true}", "{'a': print(1)}", "[{}]", "None", "7"]

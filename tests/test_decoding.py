@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from buzzgauge.functions import literals
-from buzzgauge.functions.decoding import is_regular, with_record
+from buzzgauge.functions.decoding import with_record
+from buzzgauge.functions.regular_form import is_regular
 from buzzgauge.operators.messages import decode_counts, decode_stats, posts_as_json
 from buzzgauge.plans.ingestion import message_to_json
 from buzzgauge.schemas import POST
@@ -93,7 +94,9 @@ def test_nearly_all_sample_messages_stay_in_the_jvm(spark, sample_dir):
 def test_standard_json_keeps_every_value_and_converts_to_itself(data):
     messages = data.messages(*POST_MESSAGES, *TRICKY, *corrupted_copies(1000))
     parsed = {offset: literals.parse_object(payload)[0] for offset, payload in payloads(messages).items()}
-    expected = {offset: json.loads(literals.standard_json(found)) for offset, found in parsed.items() if found is not None}
+    expected = {
+        offset: json.loads(literals.standard_json(found)) for offset, found in parsed.items() if found is not None
+    }
 
     converted = rows(posts_as_json(messages), "msg_offset", "json", "field_count")
     again = rows(posts_as_json(data.messages(*[text for _, text, _ in converted])), "msg_offset", "json")
@@ -129,7 +132,12 @@ def test_any_dict_survives_both_spellings(value):
 
 
 def test_times_are_instants_whatever_their_offset(data):
-    spellings = ["2024-01-01T00:15:00Z", "2024-01-01T06:00:00.000+05:45", "2023-12-31T19:15-0500", "2024-01-01T01:15:00+01"]
+    spellings = [
+        "2024-01-01T00:15:00Z",
+        "2024-01-01T06:00:00.000+05:45",
+        "2023-12-31T19:15-0500",
+        "2024-01-01T01:15:00+01",
+    ]
     no_instants = ["2024-01-01T00:15:00", "2024-01-01", "2024-02-30T00:15:00Z", "now", 1704068100]
     messages = data.messages(*[json.dumps({"latest_endtime": text}) for text in spellings + no_instants])
     times = [time for _, time in rows(decode_stats(messages), "msg_offset", "latest_endtime")]

@@ -93,7 +93,8 @@ def test_rebuilding_adds_no_rows_and_leaderboards_come_in_order(data, lake):
     likes = {"few": 1, "unknown": None, "many": 9}
     archive = data.archive(*[post("1", "a", None if n == 9 else 0, user=user, likes=n) for user, n in likes.items()])
     for _ in range(2):
-        assert [row.user_id for row in rebuild_leaderboard(archive, lake, "user_id").collect()] == ["many", "few", "unknown"]
+        leaderboard = rebuild_leaderboard(archive, lake, "user_id")
+        assert [row.user_id for row in leaderboard.collect()] == ["many", "few", "unknown"]
         assert rows(rebuild_word_counts(archive, lake)) == [(None, "a", 1), (day(0), "a", 2)]
 
 

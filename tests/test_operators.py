@@ -156,7 +156,8 @@ def test_more_traffic_alone_is_no_volume_adjusted_outlier(data):
     yesterday = [*crowd("a", 1, 0), *crowd("b", 9, 0)]
     archive = data.archive(*yesterday, *crowd("a", 10, DAY), *crowd("b", 90, DAY), *crowd("a", 10, DAY + HOUR))
     judged = outliers.volume_adjusted_outliers(archive).where("words = 'a'")
-    assert [row[1:] for row in rows(judged, "window_start", "expected_mentions", "outlier")] == [(0, 0), (10, 0), (1, 1)]
+    found = rows(judged, "window_start", "expected_mentions", "outlier")
+    assert [row[1:] for row in found] == [(0, 0), (10, 0), (1, 1)]
 
 
 def test_the_sweep_reports_every_setting_even_without_baselines(data):
@@ -187,7 +188,9 @@ def test_growth_links_sightings_across_silent_days(data):
 
 def test_a_keyword_has_a_zero_for_every_window_without_it(data):
     archive = data.archive(post("1", "Sale", 0), post("2", "sale Sale!", QUARTER), post(None, None, DAY + QUARTER))
-    found, never = (rows(keywords.keyword_series(archive, word), "window_start", "total_mentions") for word in ("Sale", "x"))
+    found, never = (
+        rows(keywords.keyword_series(archive, word), "window_start", "total_mentions") for word in ("Sale", "x")
+    )
     assert found == [(at(n * QUARTER), int(n == 0)) for n in range(98)]
     assert never == [(at(n * QUARTER), 0) for n in range(98)]
 

@@ -213,7 +213,8 @@ def test_the_leaderboard_is_current_after_each_batch(lake, inbox):
 def test_post_state_ignores_order_and_replays_and_rewrites_only_affected_days(data, lake, inbox):
     post_state.load_post_state(data.archive(post("1", likes=5), post("old", second=-9 * DAY)), lake)
     untouched = set(Path(lake.path(tables.POST_STATE), f"date={day(-9)}").iterdir())
-    inbox.send(post("1", second=DAY, likes=None), post("1", second=-DAY, likes=99), post("2", likes=1), post("2", likes=2))
+    newer, older = post("1", second=DAY, likes=None), post("1", second=-DAY, likes=99)
+    inbox.send(newer, older, post("2", likes=1), post("2", likes=2))
     crash_then_run(lambda target: post_state.start_post_state(inbox.topic, target, BACKLOG), lake)
 
     assert rows(post_state.read_post_state(lake), "id", "first_seen", "last_seen", "digg_count") == [
