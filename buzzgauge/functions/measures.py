@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 def engagement(item: Column) -> Column:
     """Comments plus likes plus shares of an `itemInfos` struct; null if one is null or the sum leaves 64 bits."""
     comments, likes, shares = item["commentCount"], item["diggCount"], item["shareCount"]
-    # With a negative count, one order of adding can overflow although the total fits. The other then doesn't.
-    return F.coalesce(F.try_add(F.try_add(comments, likes), shares), F.try_add(F.try_add(comments, shares), likes))
+    # With a negative count, a partial sum can overflow although the total fits. Only such rows need decimals.
+    exact = (comments.cast("decimal(20,0)") + likes + shares).try_cast("bigint")
+    return F.coalesce(F.try_add(F.try_add(comments, likes), shares), exact)
 
 
 def sample_deviation(size: Column, total: Column, squares: Column) -> Column:
