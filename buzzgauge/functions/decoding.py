@@ -1,70 +1,66 @@
 """Decoding message bytes that hold a JSON object or a Python dict literal.
 
-Regular messages (see `regular_form`), which are nearly all, are decoded in the JVM. Only the others
-(broken, wrongly typed, unusually escaped) are passed to Python. Both routes give the same values.
+One Arrow function makes every message fit for Spark's JSON reader, which then builds the records.
+Regular messages (see `regular_form`), which are nearly all, are respelled a batch at a time. Only the
+others (broken, wrongly typed, unusually escaped) are read one by one. Both routes give the same values.
 """
 
 import json
-from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buzzgauge.functions import literals
-from buzzgauge.functions.regular_form import regular_text
-from buzzgauge.schemas import only_fields
+from buzzgauge.functions import literals, regular_form
 
-# The helper travels inside the tasks, so executors needn't have this package installed.
+# The helpers travel inside the tasks, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(literals)
+cloudpickle.register_pickle_by_value(regular_form)
+
+_RESPELLED = pa.struct({"readable": pa.string(), "reason": pa.string(), "json": pa.string(), "fields": pa.int32()})
 
 
 def with_record(
-    messages: DataFrame, schema: StructType, python_literals: bool = True, fields: Sequence[str] | None = None
+    messages: DataFrame, schema: StructType, python_literals: bool = True, keep_json: bool = False
 ) -> DataFrame:
     """Decode the binary `value` of batch or streaming rows. Every row stays.
 
     Adds `record`, a struct of `schema` in which missing and wrongly typed fields are null, and
     `reason`, which is null if the value holds an object and otherwise says why it doesn't:
     `empty`, `not_utf8`, `unparsable` or `not_object`. Without `python_literals` only JSON counts.
+    `keep_json` also adds `json`, the object as strict JSON with even its unknown fields, and its `field_count`.
 
-    Spark doesn't prune nested fields from its JSON reader, so a job that needs few should name them
-    in `fields`, as dotted paths. The whole message is checked all the same.
+    Spark doesn't prune nested fields from its JSON reader, so a job that needs few should leave the
+    others out of `schema`. The whole message is checked all the same.
     """
-    regular = messages.withColumn("regular", regular_text(F.col("value"), schema, python_literals))
-    wanted = schema if fields is None else only_fields(schema, fields)
-    return _decode(regular, wanted, python_literals, keep_whole=False).drop("whole")
-
-
-def with_standard_json(messages: DataFrame, schema: StructType, fields: Sequence[str]) -> DataFrame:
-    """As `with_record`, and add `json`: the object as strict JSON with every field, also the unknown ones."""
-    respelled = F.to_json(F.from_json(regular_text(F.col("value"), schema), "variant"))
-    regular = messages.withColumn("json", respelled).withColumn("regular", F.col("json"))
-    decoded = _decode(regular, only_fields(schema, fields), python_literals=True, keep_whole=True)
-    return decoded.withColumn("json", F.coalesce("json", "whole")).drop("whole")
-
+    patterns = regular_form.regular_patterns(schema, python_literals)
 
-def _decode(messages: DataFrame, schema: StructType, python_literals: bool, keep_whole: bool) -> DataFrame:
-    """Parse the column `regular` where it is set, and elsewhere what Python makes of `value`."""
-
-    def repair(payload: bytes) -> dict:
+    def repair(payload: bytes | None) -> dict:
         found, reason = literals.parse_object(payload, python_literals)
         if reason:
             return {"reason": reason}
-        whole = literals.standard_json(found) if keep_whole else None
-        return {"conformed": json.dumps(literals.conform(found, schema)), "whole": whole}
-
-    @F.arrow_udf("conformed string, whole string, reason string")
-    def repair_all(payloads: pa.Array) -> pa.Array:
-        result_type = pa.struct({"conformed": pa.string(), "whole": pa.string(), "reason": pa.string()})
-        return pa.array([None if payload is None else repair(payload) for payload in payloads.to_pylist()], result_type)
-
-    irregular_bytes = F.when(F.col("regular").isNull(), F.coalesce("value", F.lit(b"")))
-    # Later filters must not copy either parser and run it twice. They move below neither a
+        whole = literals.standard_json(found) if keep_json else None
+        return {"readable": json.dumps(literals.conform(found, schema)), "json": whole, "fields": len(found)}
+
+    @F.arrow_udf("readable string, reason string, json string, fields int")
+    def respell(payloads: pa.Array, is_utf8: pa.Array) -> pa.Array:
+        texts = regular_form.regular_texts(pc.if_else(is_utf8, payloads, None), patterns)
+        no_texts, no_numbers = pa.nulls(len(texts), pa.string()), pa.nulls(len(texts), pa.int32())
+        regular = [texts, no_texts, regular_form.double_quoted(texts) if keep_json else no_texts, no_numbers]
+        irregular = texts.is_null()
+        repaired = pa.array([repair(payload) for payload in payloads.filter(irregular).to_pylist()], _RESPELLED)
+        columns = [pc.replace_with_mask(most, irregular, rest) for most, rest in zip(regular, repaired.flatten())]
+        return pa.StructArray.from_arrays(columns, fields=list(_RESPELLED))
+
+    # Later filters must not copy either step and run it twice. They move below neither a
     # non-deterministic function nor a generator.
-    repaired = messages.withColumn("repaired", repair_all.asNondeterministic()(irregular_bytes))
-    record = F.explode(F.array(F.from_json(F.coalesce("regular", "repaired.conformed"), schema)))
-    decoded = repaired.select("*", record.alias("record"), "repaired.reason", "repaired.whole")
-    return decoded.drop("regular", "repaired")
+    respelled = respell.asNondeterministic()("value", F.is_valid_utf8(F.col("value").cast("string")))
+    record = F.explode(F.array(F.from_json("respelled.readable", schema))).alias("record")
+    added = [record, "respelled.reason"]
+    if keep_json:
+        names = F.array_distinct(F.json_object_keys("respelled.json"))
+        added += ["respelled.json", F.coalesce("respelled.fields", F.array_size(names)).alias("field_count")]
+    return messages.withColumn("respelled", respelled).select(*messages.columns, *added)

@@ -1,80 +1,96 @@
-"""Recognising the messages that Spark's JSON reader decodes exactly.
+"""Recognising the messages that Spark's JSON reader decodes exactly, a whole Arrow batch at a time.
 
 That reader is fast and takes single quotes, but it is lenient: it turns a number in a text field
 into text and ignores whatever follows the object. A message is *regular* if it is one object, spelled
 as `repr` or `json.dumps` would, whose known fields have the types of the schema. The check may turn
-down a sound message, which then only takes the slower way through Python. It must never pass an unsound one.
+down a sound message, which then only takes the slower way through `literals`. It must never pass an unsound one.
+
+Arrow matches a pattern in one step per byte. On a pattern of this size that is several times faster than `rlike`.
 """
 
+import re
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
 _WHOLE = r"-?(?:0|[1-9]\d{0,17})"
-_REAL = _WHOLE + r"(?:\.\d{1,20})?"
-_NAME = r"\w{1,99}"
-_UNKNOWN_FIELD_DEPTH = 2
+_REAL = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:e[+-]?\d\d?)?"
+# How deep lists and objects may be nested in a regular message, which is as deep as in a post.
+_DEPTH = 4
+
+# Python's constants and their spelling in JSON. No regular string holds a tab, so the tab gives
+# away a message in which a caption was respelled too.
+_CONSTANTS = {": True": ":\ttrue", ": False": ":\tfalse", ": None": ":\tnull"}
+# A tab of the message's own, or a name or number so long that the reader might refuse it.
+_SUSPECT = r"\t|\w{300}"
 
-# Python's constants and their names in JSON.
-_CONSTANTS = {"True": "true", "False": "false", "None": "null"}
+_STRING = re.compile(r"""'((?:[^'\\]+|\\.)*)'|"(?:[^"\\]+|\\.)*\"""")
 
 
 class _Spelling(NamedTuple):
     """Patterns for the tokens in which JSON and Python literals differ."""
 
     quote: str
-    colon: str
     text: str
     boolean: str
     null: str
 
 
 def _quoted(quote: str, escapes: str) -> str:
-    """A string that respelling the constants leaves alone, with only escapes that the reader resolves rightly."""
-    plain_run = rf"[^{quote}\\:\x00-\x1f]++"
-    harmless_colon = f":(?! (?:{'|'.join(_CONSTANTS)}))"
-    escape = rf"\\(?:[\\bfnrt{escapes}]|u\p{{XDigit}}{{4}})"
-    return f"{quote}(?:{plain_run}|{harmless_colon}|{escape})*+{quote}"
+    """A string with only such escapes as the reader resolves rightly."""
+    return rf"{quote}(?:[^{quote}\\\x00-\x1f]|\\[\\bfnrt{escapes}]|\\u[[:xdigit:]]{{4}})*{quote}"
 
 
-_JSON = _Spelling(quote='"', colon=": ?", text=_quoted('"', '"/'), boolean="true|false", null="null")
+_JSON = _Spelling(quote='"', text=_quoted('"', '"/'), boolean="true|false", null="null")
 _PYTHON = _Spelling(
-    quote="'",
-    colon=": ",
-    text=_quoted("'", "'") + "|" + _quoted('"', '"'),
-    boolean="(?<=: )(?:True|False)",
-    null="(?<=: )None",
+    quote="'", text=_quoted("'", "'") + "|" + _quoted('"', '"'), boolean=r"\ttrue|\tfalse", null=r"\tnull"
 )
 
 
-def is_regular(payload: Column, schema: StructType, python_literals: bool = True) -> Column:
-    """Whether the bytes are a regular message. All repeats are possessive, so the check takes linear time."""
+def regular_patterns(schema: StructType, python_literals: bool = True) -> list[str]:
+    """What `regular_texts` recognises the regular messages of a schema by: one pattern for each spelling."""
     spellings = (_PYTHON, _JSON) if python_literals else (_JSON,)
-    pattern = "|".join(_typed_value(schema, spelling) for spelling in spellings)
-    return F.coalesce(F.try_validate_utf8(payload.cast("string")).rlike(rf"^(?:{pattern})\z"), F.lit(False))
+    return [rf"\A{_typed_value(schema, spelling, _DEPTH)}\z" for spelling in spellings]
+
+
+def regular_texts(utf8_payloads: pa.Array, patterns: Sequence[str]) -> pa.Array:
+    """The text of each regular message, ready for the JSON reader; null for any other."""
+    texts = utf8_payloads
+    for python_spelling, json_spelling in _CONSTANTS.items():
+        texts = pc.replace_substring(texts, python_spelling, json_spelling)
+    # With a comma after the last item too, the pattern has to spell out each kind of item only once.
+    terminated = pc.replace_substring(pc.replace_substring(texts, "}", ",}"), "]", ",]")
+    well_formed = reduce(pc.or_, [pc.match_substring_regex(terminated, pattern) for pattern in patterns])
+    is_regular = pc.and_not(well_formed, pc.match_substring_regex(utf8_payloads, _SUSPECT))
+    return pc.if_else(is_regular, texts, None).cast(pa.string())
 
 
-def regular_text(payload: Column, schema: StructType, python_literals: bool = True) -> Column:
-    """The text of a regular message, ready for the JSON reader; null for any other."""
-    text = payload.cast("string")
-    if python_literals:
-        for python_name, json_name in _CONSTANTS.items():
-            text = F.replace(text, F.lit(f": {python_name}"), F.lit(f": {json_name}"))
-    return F.when(is_regular(payload, schema, python_literals), text)
+def double_quoted(texts: pa.Array) -> pa.Array:
+    """`regular_texts` as strict JSON. Only those with quotes inside their strings are looked at one by one."""
+    has_inner_quotes = pc.match_substring_regex(texts, r""""|\\'""").fill_null(False)
+    requoted = [_STRING.sub(_requote, text) for text in texts.filter(has_inner_quotes).to_pylist()]
+    swapped = pc.replace_substring(texts, "'", '"')
+    return pc.replace_with_mask(swapped, has_inner_quotes, pa.array(requoted, pa.string()))
 
 
-def _typed_value(kind: DataType, spelling: _Spelling) -> str:
+def _requote(string: re.Match) -> str:
+    content = string[1]
+    return string[0] if content is None else '"' + content.replace("\\'", "'").replace('"', '\\"') + '"'
+
+
+def _typed_value(kind: DataType, spelling: _Spelling, depth: int) -> str:
     """A value of `kind`. An object may lack fields, and may have unknown ones."""
 
     def nullable(part: DataType) -> str:
-        return f"{_typed_value(part, spelling)}|{spelling.null}"
+        return f"{_typed_value(part, spelling, depth - 1)}|{spelling.null}"
 
     if isinstance(kind, StructType):
-        unknown_name = rf"(?!(?:{'|'.join(kind.names)})\b){_NAME}"
         members = [_member(field.name, nullable(field.dataType), spelling) for field in kind]
-        members.append(_member(unknown_name, _any_value(spelling, _UNKNOWN_FIELD_DEPTH), spelling))
+        members.append(_member(_name_other_than(kind.names), _any_value(spelling, depth - 1), spelling))
         return _listed("{", "|".join(members), "}")
     if isinstance(kind, ArrayType):
         return _listed("[", nullable(kind.elementType), "]")
@@ -84,17 +100,24 @@ def _typed_value(kind: DataType, spelling: _Spelling) -> str:
 def _any_value(spelling: _Spelling, depth: int) -> str:
     """A value of any type, with lists and objects nested up to `depth` deep."""
     scalar = f"{spelling.text}|{_REAL}|{spelling.boolean}|{spelling.null}"
-    if depth == 0:
+    if depth <= 0:
         return scalar
     inner = _any_value(spelling, depth - 1)
-    return "|".join([scalar, _listed("[", inner, "]"), _listed("{", _member(_NAME, inner, spelling), "}")])
+    return "|".join([scalar, _listed("[", inner, "]"), _listed("{", _member(r"\w*", inner, spelling), "}")])
+
+
+def _name_other_than(names: Sequence[str]) -> str:
+    """A name that starts unlike all of `names`, or like some and then goes on unlike those."""
+    initials = "".join(sorted({name[:1] for name in names}))
+    alike = [initial + _name_other_than([name[1:] for name in names if name[:1] == initial]) for initial in initials]
+    unlike = rf"[^\W{initials}]\w*"
+    return f"(?:{'|'.join([unlike, *alike])})" + ("" if "" in names else "?")
 
 
 def _member(name: str, value: str, spelling: _Spelling) -> str:
-    return f"{spelling.quote}{name}{spelling.quote}{spelling.colon}(?:{value})"
+    return f"{spelling.quote}{name}{spelling.quote}: ?(?:{value})"
 
 
 def _listed(opening: str, item: str, closing: str) -> str:
-    """Items between brackets, with commas between them and none after the last."""
-    comma_or_end = rf"(?:, ?+(?!\{closing})|(?=\{closing}))"
-    return rf"\{opening}(?:(?:{item}){comma_or_end})*+\{closing}"
+    """Items between brackets, each followed by a comma. Empty brackets hold just the comma."""
+    return rf"\{opening}(?:,|(?:(?:{item}), ?)+)\{closing}"

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule
+from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule, sample_deviation
 from buzzgauge.functions.times import WINDOWS_PER_DAY
 from buzzgauge.operators.mentions import daily_totals, last_date
 
@@ -23,15 +23,13 @@ def rolling_baselines(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFrame
 
     Days on which the word has no row are skipped, so a rare word's frame reaches further back.
     """
-    frame = _word_days().rowsBetween(1 - days, 0)
-    return _with_baseline(daily_totals(counts), frame).drop("total_mentions")
+    return _with_baseline(daily_totals(counts), range(days)).drop("total_mentions")
 
 
 def prior_baselines(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
     """Per date and word, the rolling baseline that was known when that day began; `stats_date` is its last day."""
-    frame = _word_days().rowsBetween(-days, -1)
-    dated = daily_totals(counts).withColumn("stats_date", F.max("date").over(frame))
-    return _with_baseline(dated, frame).drop("total_mentions")
+    dated = daily_totals(counts).withColumn("stats_date", F.lag("date").over(_word_days()))
+    return _with_baseline(dated, range(1, days + 1)).drop("total_mentions")
 
 
 def calendar_series(counts: DataFrame, until: Column | None = None) -> DataFrame:
@@ -52,8 +50,7 @@ def calendar_baselines(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFram
 
     `std_mentions_sqrt` scales the daily deviation as if the day's quarter hours were independent.
     """
-    frame = _word_days().rowsBetween(1 - days, 0)
-    baselines = _with_baseline(calendar_series(counts), frame)
+    baselines = _with_baseline(calendar_series(counts), range(days))
     return baselines.withColumn("std_mentions_sqrt", F.col("std_mentions") * math.sqrt(WINDOWS_PER_DAY))
 
 
@@ -159,10 +156,24 @@ def _above_least(daily: DataFrame) -> DataFrame:
     return daily.withColumn("excess", F.col("total_mentions") - least)
 
 
-def _with_baseline(daily: DataFrame, frame: WindowSpec) -> DataFrame:
-    per_day = {"avg_mentions": F.avg("total_mentions"), "std_mentions": F.stddev_samp("excess")}
-    per_window = {name: F.zeroifnull(stat.over(frame) / WINDOWS_PER_DAY) for name, stat in per_day.items()}
-    return _above_least(daily).withColumns(per_window).drop("excess")
+def _with_baseline(daily: DataFrame, rows_back: range) -> DataFrame:
+    """Add the mean and deviation, per quarter hour, of the word's counts that lie `rows_back` rows before each one."""
+    in_order = _word_days()
+    frame = {f"back_{back}": F.lag("total_mentions", back).over(in_order) for back in rows_back}
+    newest = next(iter(frame))
+    # Sums of the differences from one of the counts lose no digits, however large the counts are.
+    differences = [f"double(coalesce({count} - {newest}, 0))" for count in frame]
+    sums = {
+        "size": F.expr(" + ".join(f"int({count} IS NOT NULL)" for count in frame)),
+        "total": F.expr(" + ".join(differences)),
+        "squares": F.expr(" + ".join(f"{difference} * {difference}" for difference in differences)),
+    }
+    size, total, squares = map(F.col, sums)
+    baseline = {
+        "avg_mentions": F.zeroifnull(F.try_divide(F.col(newest) * size.cast("double") + total, size) / WINDOWS_PER_DAY),
+        "std_mentions": sample_deviation(size, total, squares) / WINDOWS_PER_DAY,
+    }
+    return daily.withColumns(frame).withColumns(sums).withColumns(baseline).drop(*frame, *sums)
 
 
 def _picked(pick: Pick) -> Column:

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from buzzgauge.functions.decoding import with_record, with_standard_json
+from buzzgauge.functions.decoding import with_record
 from buzzgauge.functions.times import calendar_parts, parse_instant, utc_date
 from buzzgauge.operators.posts import FACT_FIELDS
-from buzzgauge.schemas import COUNT_BODY, POST, STATS_BODY
+from buzzgauge.schemas import COUNT_BODY, POST, STATS_BODY, only_fields
 
 POSITION = ("msg_partition", "msg_offset")
 ARRIVAL_ORDER = ("msg_time", "msg_partition", "msg_offset")
@@ -24,8 +25,8 @@ def validate_posts(messages: DataFrame, facts: Sequence[str] | None = None) -> D
 
     The record is the whole post or, which is cheaper, only its time and what the named `facts` are made from.
     """
-    fields = None if facts is None else [path for name in (*facts, "event_time") for path in FACT_FIELDS[name]]
-    return with_record(messages, POST, fields=fields).withColumn("ingest_date", utc_date("msg_time"))
+    schema = POST if facts is None else _fields_behind([*facts, "event_time"])
+    return with_record(messages, schema).withColumn("ingest_date", utc_date("msg_time"))
 
 
 def accepted_posts(validated: DataFrame) -> DataFrame:
@@ -47,13 +48,8 @@ def decode_posts(messages: DataFrame, facts: Sequence[str] | None = None) -> Dat
 
 def posts_as_json(messages: DataFrame) -> DataFrame:
     """Each decodable message as standard JSON with all its fields, for consumers that can't read Python literals."""
-    converted = with_standard_json(messages, POST, FACT_FIELDS["text"]).where(F.col("reason").isNull())
-    return converted.select(
-        *POSITION,
-        "json",
-        F.size(F.array_distinct(F.json_object_keys("json"))).alias("field_count"),
-        F.col("record.itemInfos.text").alias("post_text"),
-    )
+    converted = with_record(messages, _fields_behind(["text"]), keep_json=True).where(F.col("reason").isNull())
+    return converted.select(*POSITION, "json", "field_count", F.col("record.itemInfos.text").alias("post_text"))
 
 
 def decode_counts(messages: DataFrame) -> DataFrame:
@@ -116,6 +112,10 @@ def encode_stats(stats: DataFrame) -> DataFrame:
     return stats.select(F.col("words").alias("msg_key"), F.to_json(body, _ISO_MICROS).alias("value"))
 
 
+def _fields_behind(facts: Sequence[str]) -> StructType:
+    return only_fields(POST, [path for name in facts for path in FACT_FIELDS[name]])
+
+
 def _word() -> Column:
     return F.try_validate_utf8(F.col("msg_key").cast("string")).alias("word")
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from buzzgauge.session import checkpointed, settings_under
+from buzzgauge.session import checkpointed, is_single_process, settings_under
 
 SETTINGS_PREFIX = "spark.buzzgauge.jdbc."
 ROW_KEY = "row_key"
@@ -20,6 +20,7 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    single_writer: bool = False
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database | None":
@@ -32,11 +33,12 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new in-memory Derby database. Only this process sees it, so it serves local sessions alone."""
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_single_process(spark):
             raise RuntimeError(f"Executors can't reach an embedded database; set {SETTINGS_PREFIX}url.")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        # Its inserts take turns at the table's last page, so further writers only slow each other down.
+        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", single_writer=True)
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add `rows` to `table`, which is created if need be, with a further column `row_key`.
@@ -46,7 +48,8 @@ class Database:
         """
         key = F.xxhash64(F.lit(uuid.uuid4().hex), F.monotonically_increasing_id())
         keyed = checkpointed(rows.repartition(self.connections).withColumn(ROW_KEY, key))
-        keyed.write.format("jdbc").options(url=self.url, dbtable=table, **self.options).mode("append").save()
+        writer = keyed.write.format("jdbc").option("numPartitions", 1 if self.single_writer else self.connections)
+        writer.options(url=self.url, dbtable=table, **self.options).mode("append").save()
 
     def scan(self, spark: SparkSession, table: str) -> DataFrame:
         """What `append` has stored in `table`, each row once, read over all connections in disjoint key ranges."""

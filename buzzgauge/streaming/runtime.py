@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge.operators.messages import decode_posts
 from buzzgauge.operators.relational import latest_per_key
-from buzzgauge.session import cached, session_settings
+from buzzgauge.session import cached, is_single_process, session_settings
 from buzzgauge.sources.files import Location
 from buzzgauge.sources.lake import Lake, Table
 from buzzgauge.sources.topics import Start, Topic
@@ -149,6 +149,9 @@ def _stream_settings(lake: Lake, output_mode: str) -> dict[str, str]:
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append"), **_STATE_ON_DISK}
     if Location(lake.spark, lake.root).is_on_local_disk():
         settings |= _PLAIN_RENAMES
+    if is_single_process(lake.spark):
+        # Partitions of state are never merged at run time, and Spark's default of 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(lake.spark.sparkContext.defaultParallelism)
     return {name: value for name, value in settings.items() if lake.spark.conf.get(name, None) is None}
 
 

@@ -3,18 +3,17 @@
 import json
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from buzzgauge.functions import literals
 from buzzgauge.functions.decoding import with_record
-from buzzgauge.functions.regular_form import is_regular
+from buzzgauge.functions.regular_form import regular_patterns, regular_texts
 from buzzgauge.operators.messages import decode_counts, decode_stats, posts_as_json
 from buzzgauge.plans.ingestion import message_to_json
-from buzzgauge.schemas import POST
-from buzzgauge.sources.inputs import input_topic
+from buzzgauge.schemas import POST, only_fields
 from tests.building import at, challenge, message, post
 from tests.comparing import records, rows, run_sql
 from tests.odd_rows import POST_MESSAGES
@@ -31,6 +30,12 @@ TRICKY = [
     '{"itemInfos": {"text": "Python constants in JSON quotes", "isActivityItem": True}}',
     "{'itemInfos': {'text': 'a raw\nline break'}}",
     "{'itemInfos': {'diggCount': 007}}",
+    "{'a':\ttrue}",
+    '{"a":\tnull, "b": [1,]}',
+    "{'a': [,]}",
+    "{'itemInfos': {'i': 1, 'idx': 2, '': 3, 'tex': 4, 'text': ': None, ] } \\\\'}}",
+    "{'itemInfos': {'id': 'after a long name'}, '" + "n" * 60_000 + "': 1}",
+    "{'itemInfos': {'id': 'before a long number'}, 'time_stamp': " + "9" * 2000 + "}",
     "{}{}",
     "{}, {}",
     "[" * 5000,
@@ -55,6 +60,11 @@ def payloads(messages) -> dict[int, bytes]:
     return dict(rows(messages, "msg_offset", "value"))
 
 
+def regular_share(sent: list[bytes | None], schema=POST) -> float:
+    valid = [payload if payload and payload.decode(errors="ignore").encode() == payload else None for payload in sent]
+    return 1 - regular_texts(pa.array(valid, pa.binary()), regular_patterns(schema)).null_count / len(sent)
+
+
 def test_reasons(data):
     values = [None, b"", b"{'a': '\xff'}", "{'a': 1", "free text", "{'a': true}", "[1]", "null", "{}", '{"a": null}']
     reasons = [reason for _, reason in rows(with_record(data.messages(*values), POST), "msg_offset", "reason")]
@@ -74,21 +84,21 @@ def test_a_wrongly_typed_field_is_null_and_leaves_the_others(data):
     assert rows(item, "id", "text", "diggCount", "shareCount", "time_stamp") == [(None, "kept", None, 2, 9.0)] * 2
 
 
-def test_the_json_reader_and_python_agree(data):
+@pytest.mark.parametrize("python_literals", [True, False])
+@pytest.mark.parametrize("schema", [POST, only_fields(POST, ["itemInfos.text", "time_stamp"])], ids=["whole", "few"])
+def test_the_json_reader_and_python_agree(data, schema, python_literals):
     messages = data.messages(*POST_MESSAGES, *TRICKY, *corrupted_copies(4000))
     sent = payloads(messages)
-    decoded = records(with_record(messages, POST).withColumn("in_jvm", is_regular(F.col("value"), POST)))
+    decoded = records(with_record(messages, schema, python_literals))
 
-    assert 500 < sum(row["in_jvm"] for row in decoded) < len(decoded) - 500
+    assert len(decoded) == len(sent) and 0.125 < regular_share(list(sent.values()), schema) < 0.875
     for row in decoded:
-        found, reason = literals.parse_object(sent[row["msg_offset"]])
-        assert (row["record"], row["reason"]) == (literals.conform(found, POST), reason), sent[row["msg_offset"]]
+        found, reason = literals.parse_object(sent[row["msg_offset"]], python_literals)
+        assert (row["record"], row["reason"]) == (literals.conform(found, schema), reason), sent[row["msg_offset"]]
 
 
-def test_nearly_all_sample_messages_stay_in_the_jvm(spark, sample_dir):
-    messages = input_topic(sample_dir, "post_messages").read(spark)
-    [(share,)] = messages.agg(F.avg(is_regular(F.col("value"), POST).cast("int"))).collect()
-    assert share > 0.95
+def test_few_sample_messages_are_read_one_by_one(sample_dir):
+    assert regular_share(run_sql("SELECT value FROM post_messages", sample_dir)["value"].to_pylist()) > 0.95
 
 
 def test_standard_json_keeps_every_value_and_converts_to_itself(data):

@@ -39,7 +39,7 @@ def test_one_archive_day_is_read_from_its_own_folder(data, lake):
 
 def test_a_message_is_parsed_once_whatever_is_filtered_later(spark, sample_dir):
     plan = physical_plan(window_counts(decode_posts(input_topic(sample_dir, "post_messages").read(spark))))
-    assert (plan.count("from_json("), plan.count("RLIKE("), plan.count(") ArrowEvalPython")) == (1, 1, 1)
+    assert (plan.count("from_json("), plan.count("respell("), plan.count(") ArrowEvalPython")) == (1, 1, 1)
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
