@@ -10,24 +10,24 @@ import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge import plans
 from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule
-from buzzgauge.jobs import archive, daily, exports
+from buzzgauge.jobs import archive, daily, exports, merges, rebuilds
 from buzzgauge.session import build_session, settings_under
 from buzzgauge.sources.database import Database
 from buzzgauge.sources.lake import Lake
-from buzzgauge.sources.tables import ARCHIVE, BASELINES
+from buzzgauge.sources.tables import ARCHIVE, BASELINES, LEADERBOARDS
 from buzzgauge.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from buzzgauge.streaming import alerts, consumers, counts, keywords, leaderboard, post_state, publishers
 from buzzgauge.streaming.archive import start_archive
-from buzzgauge.streaming.detection import Detector, run_live
-from buzzgauge.streaming.runtime import LIVE, StreamOptions, supervise
+from buzzgauge.streaming.detection import Detector, compact_outliers, run_live
+from buzzgauge.streaming.runtime import LIVE, StreamOptions, post_stream, start_console, supervise
 
 KAFKA_SETTINGS_PREFIX = "spark.buzzgauge.kafka."
 
@@ -57,6 +57,7 @@ _OPTIONS = {
     "--archive": {"help": "Parquet table to read in place of the lake's archive"},
     "--days": {"type": dt.date.fromisoformat, "nargs": "+", "help": "days as YYYY-MM-DD (default: yesterday)"},
     "--earlier-counts": {"help": "Parquet table of daily word counts from before the archive"},
+    "--counts-table": {"help": "read the daily counts from this table of the configured database, not from the lake"},
     "--since": {"type": dt.date.fromisoformat, "help": "leave the baselines before this date as they are"},
     "--folder": {"required": True, "help": "folder of text files with one JSON post per line"},
     "--export": {"required": True, "help": "a name for this delivery"},
@@ -101,7 +102,9 @@ class Arguments(argparse.Namespace):
         return self.spark.read.parquet(path) if path else None
 
     def archived(self) -> DataFrame:
-        return self.table("archive") if self.archive else self.lake.read(ARCHIVE)
+        """The archive. A command that works on given days opens only their folders."""
+        days = daily.days_or_yesterday(self.days) if "days" in self else None
+        return self.table("archive") if self.archive else self.lake.read(ARCHIVE, days)
 
 
 Command = Callable[[Arguments], StreamingQuery | None]
@@ -137,10 +140,53 @@ def _load(args: Arguments) -> None:
     daily.load_days(args.archived(), args.lake, args.days)
 
 
-@_command("baselines", "--earlier-counts", "--since")
+@_command("baselines", "--earlier-counts", "--counts-table", "--since")
 def _baselines(args: Arguments) -> None:
     """Rebuild the baselines from the stored word counts."""
-    daily.refresh_baselines(daily.count_history(args.lake, args.table("earlier_counts")), args.lake, args.since)
+    if args.counts_table:
+        history = args.database().scan_by(args.spark, args.counts_table, "date")
+    else:
+        history = daily.count_history(args.lake, args.table("earlier_counts"))
+    daily.refresh_baselines(history, args.lake, args.since)
+
+
+@_command("leaderboards", "--archive")
+def _leaderboards(args: Arguments) -> None:
+    """Rebuild the daily leaderboards of challenges, authors, sounds and musicians."""
+    for key in LEADERBOARDS:
+        rebuilds.rebuild_leaderboard(args.archived(), args.lake, key)
+
+
+@_command("merge-counts", "--days", "--earlier-counts")
+def _merge_counts(args: Arguments) -> None:
+    """Merge archive days into the word count table that has one row per date and word."""
+    if args.earlier_counts:
+        merges.merge_earlier_counts(args.table("earlier_counts"), args.lake)
+    merges.merge_archive_days(args.lake.read(ARCHIVE, daily.days_or_yesterday(args.days)), args.lake)
+
+
+@_command("compact-outliers", "--days")
+def _compact_outliers(args: Arguments) -> None:
+    """Copy the last version of each judged window of finished days to a compact table."""
+    compact_outliers(args.lake, daily.days_or_yesterday(args.days))
+
+
+@_command("compact-counts", "--counts")
+def _compact_counts(args: Arguments) -> None:
+    """Write the current version of each word and window of the count topic."""
+    rebuilds.compact_counts(args.topic("counts"), args.lake)
+
+
+@_command("refile", "--archive")
+def _refile(args: Arguments) -> None:
+    """Copy the archive to folders by event day, without its exact copies."""
+    archive.refile_by_event_date(args.archived(), args.lake)
+
+
+@_command("quarantine", "--posts")
+def _quarantine(args: Arguments) -> None:
+    """Keep every undecodable message that the post topic holds, with its reason."""
+    archive.quarantine_topic(args.topic(), args.lake)
 
 
 @_command("to-database", "--days")
@@ -169,10 +215,17 @@ def _archive(args: Arguments) -> StreamingQuery:
 
 @_command("counts", "--posts", *_STREAM)
 def _counts(args: Arguments) -> None:
-    """Count words per quarter hour, and report at the end how many mentions came too late."""
+    """Count words per quarter hour, and record for each batch how many mentions came too late."""
     query = counts.start_word_counts(args.topic(), args.lake, args.options())
-    _watch(query)
-    counts.report_late_data(query, args.lake).orderBy(F.desc("batch_id")).show()
+    with _stop_on_signal() as stop:
+        supervise(query, stop=stop, on_progress=partial(counts.record_late_data, args.lake))
+
+
+@_command("print-counts", "--posts", *_STREAM)
+def _print_counts(args: Arguments) -> StreamingQuery:
+    """Print the quarter-hour word counts as they change."""
+    changed = counts.mention_counts(post_stream(args.topic(), args.lake, args.options()), args.options())
+    return start_console(changed, args.lake, "printed_counts", args.options())
 
 
 @_command("sliding-counts", "--posts", *_STREAM)
@@ -237,6 +290,18 @@ def _publish_stats(args: Arguments) -> StreamingQuery:
     return publishers.start_stats_publisher(args.topic("counts"), args.topic("stats"), args.lake, args.options())
 
 
+@_command("store-counts", "--counts", *_STREAM)
+def _store_counts(args: Arguments) -> StreamingQuery:
+    """Store every message of the count topic as typed columns."""
+    return consumers.start_count_consumer(args.topic("counts"), args.lake, args.options())
+
+
+@_command("store-stats", "--stats", *_STREAM)
+def _store_stats(args: Arguments) -> StreamingQuery:
+    """Store every message of the statistics topic as typed columns."""
+    return consumers.start_stats_consumer(args.topic("stats"), args.lake, args.options())
+
+
 @_command("join-stats", "--counts", "--stats", *_STREAM)
 def _join_stats(args: Arguments) -> StreamingQuery:
     """Pair each count with its word's statistics of the preceding 30 minutes."""
@@ -293,12 +358,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.lake = Lake(args.spark, args.lake_dir)
     run, _ = _COMMANDS[args.command]
     if stream := run(args):
-        _watch(stream)
-
-
-def _watch(stream: StreamingQuery) -> None:
-    with _stop_on_signal() as stop:
-        supervise(stream, stop=stop)
+        with _stop_on_signal() as stop:
+            supervise(stream, stop=stop)
 
 
 @contextmanager

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # One piece between Unicode white space that is no handle or link. The group is the span from
 # its first to its last letter or number.
 _CLEAN_WORD = r"(?U)(?<!\S)(?!@|https?://)[^\s\p{L}\p{N}]*+([\p{L}\p{N}](?:\S*[\p{L}\p{N}])?)"
+# Steps from word to word. The group is the word together with the next one.
+_WORD_PAIR = r"\G(?=([^ ]++ [^ ]+))[^ ]+ "
 
 
 def words_in_order(text: Column | str) -> Column:
@@ -22,9 +24,19 @@ def distinct_words(text: Column | str) -> Column:
     return F.array_distinct(words_in_order(text))
 
 
+def clean_words_in_order(text: Column) -> Column:
+    """The words of a caption without case, outer punctuation, links and handles."""
+    return F.regexp_extract_all(_composed_lower_case(text), F.lit(_CLEAN_WORD), 1)
+
+
 def clean_words(text: Column) -> Column:
-    """The distinct words of a caption without case, outer punctuation, links and handles."""
-    return F.array_distinct(F.regexp_extract_all(_composed_lower_case(text), F.lit(_CLEAN_WORD), 1))
+    """`clean_words_in_order`, each once."""
+    return F.array_distinct(clean_words_in_order(text))
+
+
+def word_pairs(words: Column) -> Column:
+    """The distinct pairs of neighbours in a list of non-empty words, each joined by a space."""
+    return F.array_distinct(F.regexp_extract_all(F.array_join(words, " "), F.lit(_WORD_PAIR), 1))
 
 
 def _composed_lower_case(text: Column) -> Column:

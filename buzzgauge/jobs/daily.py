@@ -4,7 +4,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzgauge.operators.baselines import rolling_baselines
@@ -29,6 +29,11 @@ def yesterday() -> dt.date:
     return dt.datetime.now(dt.UTC).date() - dt.timedelta(days=1)
 
 
+def days_or_yesterday(days: Sequence[dt.date] | None) -> list[dt.date]:
+    """The days that a scheduled job works on: the given ones, else yesterday."""
+    return [yesterday()] if days is None else list(days)
+
+
 def load_posts(archive: DataFrame, lake: Lake) -> None:
     """Write the flat post table for the days in `archive`. Both are filed by arrival, so nothing is shuffled."""
     lake.replace(POSTS, flatten_posts(archive), rebalance=False)
@@ -40,9 +45,9 @@ def load_days(archive: DataFrame, lake: Lake, days: Sequence[dt.date] | None = N
     Each day is read from its own archive folder, counted on its own and written to folders of its
     own. So loading a day again replaces its rows only, and several days at once equal one after another.
     """
-    wanted = _on_days("ingest_date", days)
-    load_posts(archive.where(wanted), lake)
-    posts = lake.read(POSTS).where(wanted).withColumnRenamed("engagement_count", "engagement")
+    days = days_or_yesterday(days)
+    load_posts(archive.where(F.col("ingest_date").isin(days)), lake)
+    posts = lake.read(POSTS, days).withColumnRenamed("engagement_count", "engagement")
     lake.replace(LOADED_WORD_COUNTS, daily_counts(posts, "ingest_date"))
     lake.replace(LOADED_CHALLENGES, daily_engagement(posts, "ingest_date", "challenge_name"))
 
@@ -91,25 +96,21 @@ def copy_to_database(lake: Lake, database: Database, days: Sequence[dt.date] | N
     Only the rows that the database lacks are sent, so a failed copy can simply be run again. Nothing
     is ever deleted there: a day that has changed in the lake since it was copied is refused.
     """
+    days = days_or_yesterday(days)
     for table in [*LOADED_MEASURES, BASELINES]:
         [day] = table.folders
-        wanted = _on_days(day, days)
-        rows = lake.read(table).where(wanted)
+        rows = lake.read(table, days)
         database.append(rows.limit(0), table.name)
-        copied = checkpointed(database.scan(lake.spark, table.name).where(wanted))
+        copied = checkpointed(database.scan(lake.spark, table.name).where(F.col(day).isin(days)))
         if not copied.exceptAll(rows).isEmpty():
             raise RuntimeError(f"{table.name} holds an older version of these days; delete it there and copy again.")
         database.append(rows.exceptAll(copied), table.name)
 
 
-def _on_days(column: str, days: Sequence[dt.date] | None) -> Column:
-    return F.col(column).isin([yesterday()] if days is None else list(days))
-
-
 def _first_stale_date(lake: Lake, days: Sequence[dt.date] | None) -> dt.date | None:
     """The earliest event day among the counts of `days`, or the end of the baselines if that is earlier still."""
     if not lake.exists(BASELINES):
         return None
     [(last_covered,)] = lake.read(BASELINES).agg(F.max("date")).collect()
-    [(first_loaded,)] = lake.read(LOADED_WORD_COUNTS).where(_on_days("ingest_date", days)).agg(F.min("date")).collect()
+    [(first_loaded,)] = lake.read(LOADED_WORD_COUNTS, days_or_yesterday(days)).agg(F.min("date")).collect()
     return min(last_covered, first_loaded) if last_covered and first_loaded else last_covered

@@ -63,7 +63,7 @@ def _merge_shares(offers: DataFrame, lake: Lake) -> None:
     merged = offers.select(*DATE_AND_WORD, "shares")
     if lake.exists(MERGED_WORD_COUNTS):
         offers = checkpointed(merged.withColumnRenamed("shares", "offered"))
-        stored = lake.read(MERGED_WORD_COUNTS).where(F.col("date").isin(distinct_days(offers, "date")))
+        stored = lake.read(MERGED_WORD_COUNTS, distinct_days(offers, "date"))
         others = F.map_filter("shares", lambda source, _: ~F.array_contains(F.map_keys("offered"), source))
         shares = F.coalesce(F.map_concat(others, F.col("offered")), "offered", "shares")
         merged = stored.join(offers, DATE_AND_WORD, "full").withColumn("shares", shares)

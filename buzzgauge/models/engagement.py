@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzgauge.functions.text import distinct_words
@@ -19,6 +19,7 @@ from buzzgauge.session import cached, written
 
 # Each kind of trait, with the number of average posts that are mixed into a value's own to steady it.
 TRAIT_PRIORS = {"author": 1, "sound": 10, "challenge": 20, "word": 50}
+_NUMBERS = ("log_challenges", "log_length", "log_duration", "is_sponsored", "is_activity")
 _FOLDS = 5
 # Stands for no fold: what new posts look up, learned from all examples.
 _ALL_FOLDS = _FOLDS
@@ -40,26 +41,14 @@ class EngagementModel:
 
 
 def post_examples(posts: DataFrame) -> DataFrame:
-    """One row per post id: its `traits` and `numbers`, and as `label` the log of its greatest engagement."""
-
-    def hashed(kind: str, values: Column) -> Column:
-        return F.transform(F.coalesce(values, F.array()), lambda value: F.xxhash64(F.lit(kind), value)).alias(kind)
-
+    """One row per post id: what describes the post, and as `label` the log of its greatest engagement."""
     challenges = F.array_distinct("challenge_ids")
-    traits = F.struct(
-        hashed("author", F.array("user_id")),
-        hashed("sound", F.array("music_id")),
-        hashed("challenge", challenges),
-        hashed("word", distinct_words("text")),
-    )
     sizes = [F.array_size(challenges), F.length("text"), F.col("value.itemInfos.video.videoMeta.Duration")]
     flags = [F.array_contains("value.challengeInfoList.isCommerce", True), F.col("value.itemInfos.isActivityItem")]
-    numbers = F.array(
-        *[F.log1p(F.greatest(size, F.lit(0))) for size in sizes],
-        *[flag.eqNullSafe(True).cast("double") for flag in flags],
-    )
+    values = [F.log1p(F.greatest(size, F.lit(0))) for size in sizes] + [flag.eqNullSafe(True) for flag in flags]
+    numbers = [value.cast("double").alias(name) for name, value in zip(_NUMBERS, values, strict=True)]
     # Which sighting describes a post must not depend on its counts.
-    description = F.max(F.struct(traits.alias("traits"), numbers.alias("numbers")))
+    description = F.max(F.struct("user_id", "music_id", challenges.alias("challenge_ids"), "text", *numbers))
     return (
         having(post_facts(posts), "id")
         .groupBy("id")
@@ -79,12 +68,8 @@ def fit_engagement(examples: DataFrame) -> EngagementModel:
     outside = [F.col("fold") != fold for fold in range(_ALL_FOLDS + 1)]
     deviation = F.col("label") - F.lit(average).cast("double")
     effect_by_fold = [F.sum(F.when(used, deviation)) / (F.count_if(used) + F.col("prior")) for used in outside]
-    effects = written(
-        _per_trait(examples)
-        .groupBy("trait", "prior")
-        .agg(F.array(*effect_by_fold).alias("effects"))
-        .drop("prior")
-    )
+    per_trait = _per_trait(examples, "fold", "label").groupBy("trait", "prior")
+    effects = written(per_trait.agg(F.array(*effect_by_fold).alias("effects")).drop("prior"))
     if average is None:
         return EngagementModel(effects, None)
     regression = LinearRegression(regParam=1e-3, standardization=False, solver="normal")
@@ -101,24 +86,35 @@ def engagement_backtest(archive: DataFrame, test_days: int = 2) -> DataFrame:
     return fit_engagement(post_examples(earlier)).predict(new_posts)
 
 
-def _per_trait(examples: DataFrame) -> DataFrame:
-    """One row per example and `trait`, with the trait's `kind` and that kind's `prior`."""
+def _per_trait(examples: DataFrame, *keep: str) -> DataFrame:
+    """One row per example and `trait`, with the number of the trait's `kind` and that kind's `prior`."""
+    values = {
+        "author": F.array("user_id"),
+        "sound": F.array("music_id"),
+        "challenge": F.col("challenge_ids"),
+        "word": distinct_words("text"),
+    }
     kinds = [
-        F.struct(F.lit(kind).alias("kind"), F.lit(prior).alias("prior"), F.col("traits")[kind].alias("values"))
-        for kind, prior in TRAIT_PRIORS.items()
+        F.struct(F.lit(number).alias("kind"), F.lit(prior).alias("prior"), values[kind].alias("values"))
+        for number, (kind, prior) in enumerate(TRAIT_PRIORS.items())
     ]
-    return examples.select("*", F.inline(F.array(*kinds))).withColumn("trait", F.explode("values"))
+    return (
+        examples.select(*keep, F.inline(F.array(*kinds)))
+        .withColumn("trait", F.explode("values"))
+        .select(*keep, "kind", "prior", F.xxhash64("kind", "trait").alias("trait"))
+    )
 
 
 def _features(examples: DataFrame, effects: DataFrame) -> DataFrame:
-    """Each example's mean effect for every kind of trait, followed by its `numbers`."""
+    """Each example's mean effect for every kind of trait, followed by its plain numbers."""
     effect = F.zeroifnull(F.get("effects", F.col("fold").cast("int")))
-    means = [F.zeroifnull(F.avg(F.when(F.col("kind") == kind, effect))) for kind in TRAIT_PRIORS]
+    means = [F.zeroifnull(F.avg(F.when(F.col("kind") == kind, effect))) for kind in range(len(TRAIT_PRIORS))]
+    example = ["id", "label", *_NUMBERS]
     return (
-        lookup_join(_per_trait(examples), effects, ["trait"], "left")
-        .groupBy("id", "label", "numbers")
-        .agg(F.array(*means).alias("means"))
-        .select("id", "label", F.concat("means", "numbers").alias("features"))
+        lookup_join(_per_trait(examples, "fold", *example), effects, ["trait"], "left")
+        .groupBy(example)
+        .agg(F.array(*means, *_NUMBERS).alias("features"))
+        .select("id", "label", "features")
     )
 
 

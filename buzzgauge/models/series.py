@@ -43,6 +43,43 @@ def trend_outliers(counts: DataFrame, factor: float = DEFAULT_RULE.factor, min_d
     )
 
 
+def level_shifts(counts: DataFrame, min_days: int = BASELINE_DAYS, min_score: float = 5.0) -> DataFrame:
+    """The words whose daily mentions moved to a new level and stayed there, which makes their older baselines wrong.
+
+    A word's series is cut at the date where two levels fit it best, with `min_days` on either side.
+    It has shifted if the levels lie `min_score` standard errors apart, and the step explains the series
+    better than a steady trend does. The scatter is taken as at least that of a Poisson count.
+    """
+    word = Window.partitionBy("words")
+    earlier = word.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    count, day = F.col("total_mentions").cast("double"), F.unix_date("date")
+    days, days_before, total, step = map(F.col, ["days", "days_before", "total", "explained_by_step"])
+    sums = {
+        "days": F.count("*").over(word),
+        "total": F.sum(count).over(word),
+        "variation": F.regr_syy(count, day).over(word),
+        "trend_fit": F.regr_r2(count, day).over(word),
+        "days_before": F.count("*").over(earlier),
+        "total_before": F.sum(count).over(earlier),
+    }
+    rise = F.col("level_after") - F.col("level_before")
+    cuts = (
+        calendar_series(counts)
+        .withColumns(sums)
+        .where(days_before.between(min_days, days - min_days))
+        .withColumn("level_before", F.col("total_before") / days_before)
+        .withColumn("level_after", (total - F.col("total_before")) / (days - days_before))
+        .withColumn("explained_by_step", rise * rise * days_before * (days - days_before) / days)
+    )
+    scatter = F.greatest((F.col("variation") - step) / (days - 2), total / days)
+    return (
+        top_k(cuts, 1, ["words"], [step.desc(), "date"])
+        .withColumn("score", F.sqrt(F.try_divide(step, scatter)))
+        .where((F.col("score") >= min_score) & (step > F.col("trend_fit") * F.col("variation")))
+        .select("words", F.col("date").alias("shift_date"), "level_before", "level_after", "score")
+    )
+
+
 def forecast_mentions(counts: DataFrame, today: Column, days: int = 7) -> DataFrame:
     """Each word's expected mentions on the `days` dates after `today`, learned from the counts up to it.
 

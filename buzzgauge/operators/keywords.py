@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzzgauge.functions.text import distinct_words, words_in_order
+from buzzgauge.functions.text import clean_words_in_order, distinct_words, words_in_order
 from buzzgauge.functions.times import DAY, QUARTER_HOUR, plus_seconds
 from buzzgauge.operators.leaderboards import total_engagement
 from buzzgauge.operators.mentions import per_word, quarter_hour
 from buzzgauge.operators.posts import post_facts, timed_facts
 from buzzgauge.operators.relational import for_each_period, having, lookup_join, top_k
+from buzzgauge.session import checkpointed
 
 
 def active_subscriptions(subscriptions: DataFrame) -> DataFrame:
@@ -51,6 +52,35 @@ def keyword_series(posts: DataFrame, keyword: str) -> DataFrame:
     )
 
 
+def missed_posts(posts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """How many posts each subscription misses because keywords match exactly.
+
+    `phrase` is the keyword without case, outer punctuation and padding, and may be several words.
+    `posts` counts the captions that hold it once they are cleaned in the same way, and `missed_posts`
+    those of them without the keyword as typed. Keywords that cleaning leaves nothing of get no row.
+    """
+    parts = F.col("parts")
+    phrases = checkpointed(
+        watched_keywords(subscriptions)
+        .withColumn("parts", clean_words_in_order(F.col("keyword")))
+        .select("keyword", F.array_join(parts, " ").alias("phrase"), F.get(parts, 0).alias("first_word"))
+    )
+    caption_words = (
+        having(post_facts(posts), "id", "text")
+        .select("text", clean_words_in_order(F.col("text")).alias("parts"))
+        .withColumn("first_word", F.explode(F.array_distinct(parts)))
+    )
+    whole_phrase = F.format_string(" %s ", F.array_join(parts, " ")).contains(F.format_string(" %s ", "phrase"))
+    as_typed = F.array_contains(words_in_order("text"), F.col("keyword"))
+    found = (
+        lookup_join(caption_words, phrases, ["first_word"])
+        .where((F.col("phrase") == F.col("first_word")) | whole_phrase)
+        .groupBy("keyword")
+        .agg(F.count("*").alias("posts"), F.count_if(~as_typed).alias("missed_posts"))
+    )
+    return having(phrases, "first_word").drop("first_word").join(found, "keyword", "left").fillna(0)
+
+
 def context_words(posts: DataFrame, subscriptions: DataFrame, k: int = 10) -> DataFrame:
     """The `k` words most often posted with each watched keyword.
 

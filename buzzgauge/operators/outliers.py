@@ -1,31 +1,19 @@
-"""Finding unusual activity, and explaining it."""
-
-from collections.abc import Sequence
+"""Finding unusual activity."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule, sample_deviation
-from buzzgauge.functions.times import QUARTER_HOUR, second_of_day, utc_date
+from buzzgauge.functions.text import clean_words_in_order, word_pairs
+from buzzgauge.functions.times import second_of_day, utc_date
 from buzzgauge.operators.baselines import BASELINE_DAYS, prior_baselines
-from buzzgauge.operators.mentions import (
-    last_date,
-    mentions,
-    quarter_hour,
-    window_counts,
-    window_counts_of,
-    window_occurrences,
-)
+from buzzgauge.operators.mentions import last_date, window_counts, window_counts_of, window_occurrences, window_volumes
 from buzzgauge.operators.posts import per_challenge, timed_facts
-from buzzgauge.operators.relational import having, lookup_join, top_k
-from buzzgauge.session import checkpointed, written
+from buzzgauge.operators.relational import having, run_number, top_k
+from buzzgauge.session import written
 
 WORD_WINDOW = ("words", "window_start")
 
-# The settings that `threshold_sweep` tries unless told otherwise.
-SWEEP_FACTORS = (1.5, 2.0, 2.5, 3.0, 4.0)
-SWEEP_FLOORS = (0.25, 0.5, 1.0, 2.0)
-
 
 def flag_outliers(counts: DataFrame, baselines: DataFrame, rule: OutlierRule = DEFAULT_RULE) -> DataFrame:
     """Add each word's baseline (one row per word) and `outlier` to window counts.
@@ -58,9 +46,8 @@ def backtest(posts: DataFrame, stored_counts: DataFrame, rule: OutlierRule = DEF
 
 def episodes(outliers: DataFrame) -> DataFrame:
     """Merge a word's back-to-back outlier windows into incidents with start, end and peak."""
-    rank = F.row_number().over(Window.partitionBy("words").orderBy("window_start"))
     return (
-        outliers.withColumn("episode", F.floor(F.unix_seconds("window_start") / QUARTER_HOUR) - rank)
+        outliers.withColumn("episode", run_number("words"))
         .groupBy("words", "episode")
         .agg(
             F.min("window_start").alias("episode_start"),
@@ -74,70 +61,6 @@ def episodes(outliers: DataFrame) -> DataFrame:
     )
 
 
-def top_posts_of_outliers(posts: DataFrame, outliers: DataFrame, k: int = 3) -> DataFrame:
-    """The `k` posts with the most engagement behind each outlier."""
-    best = (
-        _mentions_behind(posts, outliers, "id", "engagement")
-        .groupBy(*WORD_WINDOW, "id")
-        .agg(F.max("engagement").alias("engagement"))
-    )
-    ranked = top_k(best, k, WORD_WINDOW, [F.desc("engagement"), "id"])
-    return ranked.select(*WORD_WINDOW, "position", "id", "engagement")
-
-
-def author_concentration(posts: DataFrame, outliers: DataFrame) -> DataFrame:
-    """How each outlier's mentions spread over authors. A `top_share` near 1 means that one account made it."""
-    per_author = _mentions_behind(posts, outliers, "user_id").groupBy(*WORD_WINDOW, "user_id").count()
-    known_author = F.when(F.col("user_id").isNotNull(), F.struct(-F.col("count"), "user_id", "count"))
-    return (
-        per_author.groupBy(*WORD_WINDOW)
-        .agg(
-            F.sum("count").alias("total_mentions"),
-            F.count("user_id").alias("authors"),
-            F.min(known_author).alias("top"),
-        )
-        .withColumns(
-            {
-                "top_user_id": F.col("top.user_id"),
-                "top_share": F.coalesce(F.col("top.count") / F.col("total_mentions"), F.lit(0.0)),
-            }
-        )
-        .drop("top")
-    )
-
-
-def threshold_sweep(
-    posts: DataFrame,
-    baselines: DataFrame,
-    factors: Sequence[float] = SWEEP_FACTORS,
-    floors: Sequence[float] = SWEEP_FLOORS,
-) -> DataFrame:
-    """How many alerts each pair of deviation factor and mean floor would raise, all in one pass."""
-
-    def for_each(rows: DataFrame, name: str, values: Sequence[float]) -> DataFrame:
-        return rows.withColumn(name, F.explode(F.lit([float(value) for value in values])))
-
-    counts = window_counts_of(posts, baselines.where(F.col("avg_mentions") >= min(floors)))
-    is_hit = F.col("total_mentions") >= F.col("avg_mentions") + F.col("factor") * F.col("std_mentions")
-    per_word = (
-        for_each(counts, "factor", factors)
-        .groupBy("factor", "words", "avg_mentions")
-        .agg(F.count("*").alias("windows"), F.count_if(is_hit).alias("hits"))
-    )
-    # A row without a word keeps the settings in the report that no word is eligible for.
-    no_word = for_each(posts.sparkSession.range(1, numPartitions=1), "factor", factors).select("factor")
-    eligible = F.col("avg_mentions") >= F.col("min_avg")
-    return (
-        for_each(per_word.unionByName(no_word, allowMissingColumns=True), "min_avg", floors)
-        .groupBy("factor", "min_avg")
-        .agg(
-            F.sum(F.when(eligible, F.col("windows")).otherwise(0)).alias("eligible_windows"),
-            F.sum(F.when(eligible, F.col("hits")).otherwise(0)).alias("outlier_windows"),
-            F.count_if(eligible & (F.col("hits") > 0)).alias("outlier_words"),
-        )
-    )
-
-
 def seasonal_outliers(archive: DataFrame, rule: OutlierRule = DEFAULT_RULE, days: int = BASELINE_DAYS) -> DataFrame:
     """Judge each window against the same quarter hour of the `days` days before, silent ones as 0.
 
@@ -178,7 +101,7 @@ def volume_adjusted_outliers(
         window_counts(posts)
         .withColumn("past_mentions", F.sum("total_mentions").over(days_before))
         # Three numbers per quarter hour, of which the valid range of time stamps holds 2.4 million.
-        .join(F.broadcast(_window_volumes(posts, days)), "window_start")
+        .join(F.broadcast(_volumes_with_past(posts, days)), "window_start")
         .withColumn("expected_mentions", F.coalesce(expected, F.lit(0.0)))
         .withColumn("deviation", F.sqrt("expected_mentions"))
         .select(
@@ -247,22 +170,49 @@ def rising_words(counts: DataFrame, k: int = 100, days: int = 7) -> DataFrame:
     )
 
 
+def trending_phrases(posts: DataFrame, k: int = 20, days: int = BASELINE_DAYS, min_score: float = 3.0) -> DataFrame:
+    """Each day's `k` two-word phrases whose share of the captions rose most clearly over the `days` days before.
+
+    A phrase can be new although both its words are common, which no count of single words shows.
+    `score` is the rise in standard errors, so a day with little history behind it reports little.
+    """
+    cleaned = clean_words_in_order(F.col("text")).alias("cleaned")
+    captions = having(timed_facts(posts), "id", "text")
+    # A number per day, of which the valid range of time stamps holds 25,000.
+    volumes = _with_days_before(captions.groupBy("date").agg(F.count("*").alias("captions")), "captions", days)
+    counts = (
+        captions.select("date", cleaned)
+        .select("date", F.explode(word_pairs(F.col("cleaned"))).alias("phrase"))
+        .groupBy("date", "phrase")
+        .agg(F.count("*").alias("posts"))
+    )
+    now, past, all_now, all_past = map(F.col, ["posts", "past_posts", "captions", "past_captions"])
+    error = F.sqrt((now + past) / (all_now + all_past) * (1 / all_now + F.try_divide(F.lit(1), all_past)))
+    scored = (
+        _with_days_before(counts, "posts", days, "phrase")
+        .join(F.broadcast(volumes), "date")
+        .withColumn("score", (now / all_now - F.try_divide(past, all_past)) / error)
+        .where(F.col("score") >= min_score)
+    )
+    ranked = top_k(scored, k, ["date"], [F.desc("score"), "phrase"])
+    return ranked.select("date", "position", "phrase", "posts", "past_posts", "score")
+
+
+def _with_days_before(daily: DataFrame, count: str, days: int, *key: str) -> DataFrame:
+    """Add `past_COUNT`, the sum of `count` over the `days` calendar days before each `date`."""
+    before = Window.partitionBy(*key).orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    return daily.withColumn(f"past_{count}", F.zeroifnull(F.sum(count).over(before)))
+
+
 def _first_peak() -> Column:
     """Aggregate: the start of the earliest window with the greatest count."""
     return F.min_by("window_start", F.struct(-F.col("total_mentions"), "window_start"))
 
 
-def _mentions_behind(posts: DataFrame, outliers: DataFrame, *keep: str) -> DataFrame:
-    """The single mentions that make up the outliers. Reading the posts again spares shuffling all the others."""
-    windows = checkpointed(outliers.select(*WORD_WINDOW))
-    return lookup_join(mentions(posts, quarter_hour(), *keep), windows, WORD_WINDOW, "left_semi")
-
-
-def _window_volumes(posts: DataFrame, days: int) -> DataFrame:
+def _volumes_with_past(posts: DataFrame, days: int) -> DataFrame:
     """Per quarter hour, its posts and the posts of the `days` days before its own."""
-    volumes = having(timed_facts(posts), "id").groupBy(quarter_hour()).agg(F.count("*").alias("window_posts"))
     # Each window is repeated on the following days, where it counts as their past.
-    repeated = volumes.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    repeated = window_volumes(posts).withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days))))
     day = Window.partitionBy(F.date_add(utc_date("window_start"), F.col("days_later")))
     past_posts = F.sum(F.when(F.col("days_later") > 0, F.col("window_posts"))).over(day)
     return repeated.withColumn("past_posts", past_posts).where(F.col("days_later") == 0).drop("days_later")

@@ -1,12 +1,16 @@
 """Checks on the archive and the post topic, for faults that would distort results without failing a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzgauge.functions.times import HOUR, QUARTER_HOUR, event_time, period_start, plus_seconds
+from buzzgauge.functions.measures import DEFAULT_RULE
+from buzzgauge.functions.times import DAY, HOUR, QUARTER_HOUR, event_time, period_start, plus_seconds, utc_date
+from buzzgauge.operators.baselines import BASELINE_DAYS
+from buzzgauge.operators.mentions import window_volumes
 from buzzgauge.operators.messages import ARRIVAL_ORDER, POSITION, decode_posts, validate_posts
 from buzzgauge.operators.posts import post_facts, timed_facts
-from buzzgauge.operators.relational import having, with_max_so_far
+from buzzgauge.operators.relational import having, run_number, with_max_so_far
+from buzzgauge.session import checkpointed
 
 LATENESS_SECONDS = 15 * 60
 
@@ -35,6 +39,37 @@ def archive_quality(archive: DataFrame) -> DataFrame:
     )
 
 
+def archive_outages(archive: DataFrame, max_share: float = 0.25, days: int = BASELINE_DAYS) -> DataFrame:
+    """The stretches of time for which the archive holds far fewer posts than usual, and which need a backfill.
+
+    A quarter hour's usual volume is the median of the same quarter hour on the `days` days before,
+    which an earlier outage or surge doesn't move. It is part of an outage if it holds less than
+    `max_share` of that, and less than chance explains. Left alone, such a gap lowers a week of baselines.
+    """
+    posts, usual, days_later = F.col("posts"), F.col("usual_posts"), F.col("days_later")
+    # Each window is repeated on the following days, which also gives rows to the windows without any post.
+    repeated = window_volumes(archive).withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    earlier_volumes = F.sort_array(F.collect_list(F.when(days_later > 0, F.col("window_posts"))), asc=False)
+    return (
+        repeated.groupBy(F.timestamp_seconds(F.unix_seconds("window_start") + days_later * DAY).alias("window_start"))
+        .agg(
+            F.sum(F.when(days_later == 0, F.col("window_posts")).otherwise(0)).alias("posts"),
+            F.zeroifnull(F.get(earlier_volumes, days // 2)).alias("usual_posts"),
+        )
+        .where(utc_date("window_start") <= archive.agg(F.max("ingest_date")).scalar())
+        .where((posts < max_share * usual) & (posts <= usual - DEFAULT_RULE.factor * F.sqrt(usual)))
+        .withColumn("outage", run_number())
+        .groupBy("outage")
+        .agg(
+            F.min("window_start").alias("outage_start"),
+            plus_seconds(F.max("window_start"), QUARTER_HOUR).alias("outage_end"),
+            F.sum(posts).alias("posts"),
+            F.sum(usual).alias("usual_posts"),
+        )
+        .drop("outage")
+    )
+
+
 def topic_health(messages: DataFrame, delay_limit: int = LATENESS_SECONDS) -> DataFrame:
     """Volume, undecodable messages and delay per topic partition and hour of arrival."""
     delay = F.unix_seconds("msg_time") - F.unix_seconds(event_time(F.col("record.time_stamp")))
@@ -53,6 +88,17 @@ def topic_health(messages: DataFrame, delay_limit: int = LATENESS_SECONDS) -> Da
     )
 
 
+def with_front(arrivals: DataFrame) -> DataFrame:
+    """Add each post's `window_end`, and `front`: the newest event time among the posts that arrived ahead of it."""
+    window_end = plus_seconds(period_start("event_time"), QUARTER_HOUR)
+    return with_max_so_far(arrivals, "event_time", ARRIVAL_ORDER, "front").withColumn("window_end", window_end)
+
+
+def is_late(lateness: int) -> Column:
+    """Whether a row of `with_front` came when its window had been over for `lateness` seconds."""
+    return plus_seconds("window_end", lateness) <= F.col("front")
+
+
 def late_posts(messages: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
     """The posts whose window had ended `lateness` seconds or more before the newest post that arrived ahead of them.
 
@@ -60,23 +106,29 @@ def late_posts(messages: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFra
     """
     arrivals = timed_facts(decode_posts(messages, ["id"])).select(*ARRIVAL_ORDER, "id", "event_time")
     return (
-        with_max_so_far(arrivals, "event_time", ARRIVAL_ORDER, "front")
-        .withColumn("window_end", plus_seconds(period_start("event_time"), QUARTER_HOUR))
-        .where(plus_seconds("window_end", lateness) <= F.col("front"))
+        with_front(arrivals)
+        .where(is_late(lateness))
         .withColumn("seconds_behind", F.unix_seconds("front") - F.unix_seconds("event_time"))
         .select(*POSITION, "id", "event_time", "window_end", "seconds_behind")
     )
 
 
 def missing_sightings(messages: DataFrame, archive: DataFrame) -> DataFrame:
-    """The pairs of post id and time that the topic holds and the archive lacks, each with its first message."""
+    """The pairs of post id and time that the topic holds and the archive lacks, each with its first message.
+
+    A topic reaches back days and the archive years, so only the archived posts of the topic's hours are shuffled.
+    """
     sighting = ["id", "event_time"]
-    delivered = (
+    hour = period_start("event_time", HOUR).alias("hour")
+    delivered = checkpointed(
         having(timed_facts(decode_posts(messages, ["id"])), "id")
         .groupBy(*sighting)
         .agg(F.count("*").alias("deliveries"), F.min(F.struct(*ARRIVAL_ORDER, "ingest_date")).alias("first"))
     )
-    archived = having(timed_facts(archive), "id").select(*sighting).distinct()
+    # The valid range of time stamps holds 600,000 hours.
+    hours = F.broadcast(delivered.select(hour).distinct())
+    in_those_hours = having(timed_facts(archive), "id").select(*sighting, hour).join(hours, "hour", "left_semi")
+    archived = in_those_hours.select(sighting).distinct()
     return delivered.join(archived, sighting, "left_anti").select(
         *sighting, "deliveries", "first.msg_partition", "first.msg_offset", "first.ingest_date"
     )

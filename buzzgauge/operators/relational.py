@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buzzgauge.functions.times import QUARTER_HOUR
 from buzzgauge.session import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.buzzgauge.broadcastLimitBytes"
@@ -39,6 +40,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = (
     return latest.select(*key, "latest.*").select(rows.columns)
 
 
+def run_number(*key: str) -> Column:
+    """A number that a key's back-to-back quarter hours share, in rows with one `window_start` each."""
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy("window_start"))
+    return F.floor(F.unix_seconds("window_start") / QUARTER_HOUR) - rank
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` against `spark.buzzgauge.broadcastLimitBytes`."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from buzzgauge.jobs.archive import backfill, import_archive, quarantine_topic, refile_by_event_date
 from buzzgauge.operators.messages import POSITION, posts_as_json
 from buzzgauge.operators.posts import post_facts
-from buzzgauge.operators.quality import archive_quality, late_posts, topic_health
+from buzzgauge.operators.quality import archive_outages, archive_quality, late_posts, topic_health
+from buzzgauge.operators.tuning import lateness_sweep
 from buzzgauge.plans.shared_sql import json_text, json_texts, json_whole, with_shared
 from buzzgauge.sources.inputs import input_topic, read_input
 from buzzgauge.sources.lake import Lake
@@ -114,6 +115,32 @@ ARCHIVE_QUALITY_REPORT_SQL = with_shared("""
 """)
 
 
+def archive_outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches of time for which the archive holds far fewer posts than usual, and which need a backfill."""
+    return archive_outages(read_input(spark, data_dir, "post_archive"))
+
+
+ARCHIVE_OUTAGE_REPORT_SQL = with_shared("""
+    WITH volumes AS (
+        SELECT window_start, count(id) AS posts
+        FROM (
+            SELECT unnest(range(min(date) - 7, max(ingest_date) + 1, INTERVAL 15 MINUTES)) AS window_start FROM archived
+        ) LEFT JOIN archived USING (window_start) GROUP BY ALL
+    ),
+    judged AS (
+        SELECT *, median(posts) OVER same_time AS usual,
+            coalesce(posts < usual / 4 AND posts <= usual - 2.5 * sqrt(usual), false) AS is_low
+        FROM volumes WINDOW same_time AS (
+            PARTITION BY window_start::TIME ORDER BY window_start ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+        )
+    )
+    SELECT min(window_start) AS outage_start, max(window_start) + INTERVAL 15 MINUTES AS outage_end,
+        sum(posts)::BIGINT AS posts, sum(usual)::BIGINT AS usual_posts
+    FROM (SELECT *, count(*) FILTER (NOT is_low) OVER (ORDER BY window_start) AS sound_windows FROM judged)
+    WHERE is_low GROUP BY sound_windows
+""")
+
+
 def topic_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor ingestion: volume, undecodable messages and delay per topic partition and hour."""
     return topic_health(input_topic(data_dir, "post_messages").read(spark))
@@ -139,13 +166,24 @@ def late_post_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_POST_AUDIT_SQL = with_shared("""
     SELECT msg_partition, msg_offset, id, event_time, window_end,
         date_diff('second', event_time, front) AS seconds_behind
+    FROM streamed_arrivals WHERE window_end + INTERVAL 15 MINUTES <= front
+""")
+
+
+def lateness_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the lateness limit: how many posts and mentions each limit from zero to three days can lose."""
+    return lateness_sweep(input_topic(data_dir, "post_messages").read(spark))
+
+
+LATENESS_LIMIT_SWEEP_SQL = with_shared("""
+    SELECT lateness_minutes, count(*) FILTER (late) AS late_posts,
+        coalesce(sum(len(post_words)) FILTER (late AND id IS NOT NULL), 0)::BIGINT AS late_mentions,
+        late_posts / count(*) AS late_share
     FROM (
-        SELECT *, max(event_time) OVER (
-            ORDER BY msg_time, msg_partition, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        ) AS front
-        FROM streamed
+        SELECT *, window_end + to_minutes(lateness_minutes) <= front AS late
+        FROM (SELECT *, unnest([0, 5, 15, 30, 60, 180, 360, 1440, 4320]) AS lateness_minutes FROM streamed_arrivals)
     )
-    WHERE window_end + INTERVAL 15 MINUTES <= front
+    GROUP BY lateness_minutes
 """)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buzzgauge.operators import keywords
-from buzzgauge.plans.shared_sql import IS_OUTLIER_SQL, with_shared
+from buzzgauge.plans.shared_sql import IS_OUTLIER_SQL, clean_words_sql, with_shared
 from buzzgauge.sources.inputs import input_topic, read_input
 from buzzgauge.sources.lake import Lake
 from buzzgauge.streaming.detection import Detector
@@ -30,6 +30,23 @@ KEYWORD_LOOKUP_SQL = with_shared("""
 """)
 
 
+def keyword_missed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts each watched keyword misses through case, punctuation, padding or being several words."""
+    return keywords.missed_posts(read_input(spark, data_dir, "post_archive"), _subscriptions(spark, data_dir))
+
+
+KEYWORD_MISSED_POSTS_SQL = with_shared(f"""
+    SELECT keyword, phrase, count(text) AS posts,
+        count(*) FILTER (NOT list_contains(post_words, keyword)) AS missed_posts
+    FROM (SELECT keyword, array_to_string({clean_words_sql("keyword")}, ' ') AS phrase FROM keywords)
+    LEFT JOIN (
+        SELECT text, post_words, array_to_string({clean_words_sql("text")}, ' ') AS cleaned
+        FROM archived WHERE id IS NOT NULL
+    ) ON contains(' ' || cleaned || ' ', ' ' || phrase || ' ')
+    WHERE phrase <> '' GROUP BY ALL
+""")
+
+
 def keyword_context_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is said around each watched keyword: the ten words most often posted with it."""
     return keywords.context_words(read_input(spark, data_dir, "post_archive"), _subscriptions(spark, data_dir))

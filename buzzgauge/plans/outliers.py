@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule
-from buzzgauge.operators import outliers
-from buzzgauge.operators.baselines import Pick, pick_baselines
-from buzzgauge.plans.shared_sql import IS_OUTLIER_SQL, rolling_stats_sql, with_shared
+from buzzgauge.operators import explanations, outliers, tuning
+from buzzgauge.operators.baselines import pick_baselines
+from buzzgauge.plans.shared_sql import IS_OUTLIER_SQL, clean_words_sql, rolling_stats_sql, with_shared
 from buzzgauge.sources.inputs import read_input
 
 
-def _archive_and_baselines(spark: SparkSession, data_dir: str, pick: Pick = "newest") -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "post_archive"), pick_baselines(read_input(spark, data_dir, "word_stats"), pick)
+def _archive_and_baselines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, data_dir, "post_archive"), pick_baselines(read_input(spark, data_dir, "word_stats"))
 
 
 def outliers_latest_baseline(spark: SparkSession, data_dir: str, rule: OutlierRule = DEFAULT_RULE) -> DataFrame:
@@ -60,7 +60,7 @@ OUTLIER_EPISODES_SQL = with_shared("""
 def outlier_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill down from each outlier to the three posts behind it with the most engagement."""
     archive, baselines = _archive_and_baselines(spark, data_dir)
-    return outliers.top_posts_of_outliers(archive, outliers.find_outliers(archive, baselines))
+    return explanations.top_posts_of_outliers(archive, outliers.find_outliers(archive, baselines))
 
 
 OUTLIER_TOP_POSTS_SQL = with_shared("""
@@ -78,7 +78,7 @@ OUTLIER_TOP_POSTS_SQL = with_shared("""
 def outlier_author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell broad surges from those made by one account, by how each outlier's mentions spread over authors."""
     archive, baselines = _archive_and_baselines(spark, data_dir)
-    return outliers.author_concentration(archive, outliers.find_outliers(archive, baselines))
+    return explanations.author_concentration(archive, outliers.find_outliers(archive, baselines))
 
 
 OUTLIER_AUTHOR_CONCENTRATION_SQL = with_shared("""
@@ -93,9 +93,50 @@ OUTLIER_AUTHOR_CONCENTRATION_SQL = with_shared("""
 """)
 
 
+def outlier_leading_challenges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trend is behind each outlier: the three challenges that brought the most mentions beyond their size."""
+    archive, baselines = _archive_and_baselines(spark, data_dir)
+    return explanations.leading_challenges(archive, outliers.find_outliers(archive, baselines))
+
+
+OUTLIER_LEADING_CHALLENGES_SQL = with_shared("""
+    WITH brought AS (
+        SELECT words, window_start, challenge_id, count(*) AS mentions
+        FROM (SELECT *, unnest(list_distinct(challenge_ids)) AS challenge_id FROM archived_mentions) GROUP BY ALL
+    ),
+    contributions AS (
+        SELECT *, mentions - total_mentions * challenge_posts / window_posts AS excess_mentions
+        FROM brought JOIN archived_outliers USING (words, window_start)
+        JOIN (SELECT window_start, challenge_id, count(id) AS challenge_posts FROM archived_challenges GROUP BY ALL)
+            USING (window_start, challenge_id)
+        JOIN (SELECT window_start, count(id) AS window_posts FROM archived GROUP BY ALL) USING (window_start)
+    )
+    SELECT words, window_start, row_number() OVER ranking::INTEGER AS position,
+        challenge_id, total_mentions, mentions, excess_mentions
+    FROM contributions WHERE mentions >= 2 AND excess_mentions > 0
+    WINDOW ranking AS (PARTITION BY words, window_start ORDER BY excess_mentions DESC, challenge_id)
+    QUALIFY position <= 3
+""")
+
+
+def outlier_crossing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early each outlier could be known: the second at which its running count reached the threshold."""
+    archive, baselines = _archive_and_baselines(spark, data_dir)
+    return explanations.crossing_times(archive, outliers.find_outliers(archive, baselines))
+
+
+OUTLIER_CROSSING_TIMES_SQL = with_shared("""
+    SELECT words, window_start, total_mentions, avg_mentions + 2.5 * std_mentions AS threshold,
+        times[ceil(threshold)::BIGINT] AS crossed_at, date_diff('second', crossed_at, window_end) AS seconds_early
+    FROM archived_outliers JOIN (
+        SELECT words, window_start, list_sort(list(event_time)) AS times FROM archived_mentions GROUP BY ALL
+    ) USING (words, window_start)
+""")
+
+
 def outlier_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the detector: how many alerts each deviation factor and mean floor would raise on the archive."""
-    return outliers.threshold_sweep(*_archive_and_baselines(spark, data_dir))
+    return tuning.threshold_sweep(*_archive_and_baselines(spark, data_dir))
 
 
 OUTLIER_THRESHOLD_SWEEP_SQL = with_shared("""
@@ -110,6 +151,27 @@ OUTLIER_THRESHOLD_SWEEP_SQL = with_shared("""
 """)
 
 
+def baseline_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each word's baseline with its real quarter hours, and give the threshold that alerts in 1% of them."""
+    return tuning.calibration(*_archive_and_baselines(spark, data_dir))
+
+
+BASELINE_CALIBRATION_SQL = with_shared(f"""
+    WITH every_window AS (
+        SELECT *, unnest((SELECT list_distinct(list(window_start)) FROM archived WHERE id IS NOT NULL)) AS window_start
+        FROM newest_baselines WHERE avg_mentions >= 1
+    )
+    SELECT words, avg_mentions, std_mentions, avg(n) AS observed_avg, coalesce(stddev_samp(n), 0) AS observed_std,
+        avg_mentions + 2.5 * std_mentions AS threshold, avg({IS_OUTLIER_SQL}::INTEGER) AS alert_share,
+        list(n ORDER BY n DESC)[count(*) // 100 + 1] + 1 AS calibrated_threshold
+    FROM (
+        SELECT *, coalesce(total_mentions, 0) AS n
+        FROM every_window LEFT JOIN archived_counts USING (words, window_start)
+    )
+    GROUP BY words, avg_mentions, std_mentions
+""")
+
+
 def seasonal_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect outliers against the same time of day in the past week, so that rush hours raise no alarm."""
     return outliers.seasonal_outliers(read_input(spark, data_dir, "post_archive"))
@@ -200,3 +262,34 @@ RISING_WORDS_SQL = with_shared("""
     )
     WHERE recent_mentions > earlier_mentions QUALIFY position <= 100
 """)
+
+
+def trending_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's 20 two-word phrases that rose most clearly over the week before, even if their words are common."""
+    return outliers.trending_phrases(read_input(spark, data_dir, "post_archive"))
+
+
+TRENDING_PHRASES_SQL = with_shared(f"""
+    WITH captions AS (
+        SELECT date + days_later::INTEGER AS date, days_later > 0 AS is_past,
+            list_distinct([cleaned[n] || ' ' || cleaned[n + 1] FOR n IN range(1, len(cleaned))]) AS phrases
+        FROM (
+            SELECT date, {clean_words_sql("text")} AS cleaned, unnest(range(8)) AS days_later
+            FROM archived WHERE id IS NOT NULL AND text IS NOT NULL
+        )
+    ),
+    counted AS (
+        SELECT date, phrase, count(*) FILTER (NOT is_past) AS posts, count(*) FILTER (is_past) AS past_posts
+        FROM (SELECT date, is_past, unnest(phrases) AS phrase FROM captions) GROUP BY ALL
+    ),
+    scored AS (
+        SELECT *, (posts / n - past_posts / m) / sqrt((posts + past_posts) / (n + m) * (1 / n + 1 / m)) AS score
+        FROM counted JOIN (
+            SELECT date, count(*) FILTER (NOT is_past) AS n, count(*) FILTER (is_past) AS m FROM captions GROUP BY ALL
+        ) USING (date)
+        WHERE n > 0 AND m > 0
+    )
+    SELECT date, row_number() OVER (PARTITION BY date ORDER BY score DESC, phrase)::INTEGER AS position,
+        phrase, posts, past_posts, score
+    FROM scored WHERE score >= 3 QUALIFY position <= 20
+""")

@@ -50,6 +50,15 @@ def rolling_stats_sql(daily: str) -> str:
     """
 
 
+def clean_words_sql(text: str) -> str:
+    """SQL for the list of a text's words without case, outer punctuation, links and handles."""
+    return rf"""list_filter([
+        regexp_replace(piece, '^[^\pL\pN]+|[^\pL\pN]+$', '', 'g')
+        FOR piece IN string_split_regex(lower(nfc_normalize({text})), '[\pZ\x09-\x0d\x85]')
+        IF NOT regexp_matches(piece, '^(@|https?://)')
+    ], lambda word: word <> '')"""
+
+
 IS_OUTLIER_SQL = "coalesce(total_mentions >= avg_mentions + 2.5 * std_mentions AND avg_mentions >= 1, false)"
 
 _DERIVED_POST_COLUMNS = """
@@ -151,6 +160,11 @@ _NAMED_QUERIES = {
                     AS challenge_ids
             FROM checked_messages WHERE reason IS NULL
         )""",
+    "streamed_arrivals": """
+        SELECT *, max(event_time) OVER (
+            ORDER BY msg_time, msg_partition, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS front
+        FROM streamed WHERE date IS NOT NULL""",
     "streamed_words": "SELECT *, unnest(post_words) AS words FROM streamed WHERE date IS NOT NULL",
     "streamed_mentions": "FROM streamed_words WHERE id IS NOT NULL",
     "streamed_counts": """

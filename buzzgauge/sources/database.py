@@ -56,8 +56,13 @@ class Database:
         return self._in_ranges(spark, table, ROW_KEY, -(2**63), 2**63 - 1).distinct().drop(ROW_KEY)
 
     def scan_by(self, spark: SparkSession, table: str, column: str) -> DataFrame:
-        """Any table, read in disjoint ranges of a number, date or time column. Nulls come with the first range."""
+        """Any table, read in disjoint ranges of a number, date or time column. Nulls come with the first range.
+
+        A table that `append` has filled is read by its keys instead, so that each row comes once.
+        """
         whole = self._reader(spark, table).load()
+        if ROW_KEY in whole.columns:
+            return self.scan(spark, table)
         [(low, high)] = whole.agg(F.min(column).cast("string"), F.max(column).cast("string")).collect()
         return whole if low is None else self._in_ranges(spark, table, column, low, high)
 

@@ -1,5 +1,7 @@
 """Looking at folders on whatever file system the cluster uses."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,7 +13,7 @@ class Location:
     """A file or folder, seen through Hadoop's file system API, for which PySpark has no wrapper."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._cores = spark.sparkContext.defaultParallelism
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -23,21 +25,40 @@ class Location:
         """Whether the path belongs to the machine's own file system."""
         return self._files.getUri().getScheme() == "file"
 
-    def numbers(self, column: str) -> list[int]:
-        """The numbers in the names of the sub-folders `column=NUMBER`, in order."""
-        entries = self._files.globStatus(self._path.suffix(f"/{column}=*"))
-        return sorted(int(entry.getPath().getName().removeprefix(f"{column}=")) for entry in entries)
+    def holds(self, pattern: str) -> bool:
+        """Whether anything in the folder matches the glob `pattern`."""
+        return bool(self._files.globStatus(self._path.suffix(f"/{pattern}")))
+
+    def folder_values(self, pattern: str) -> list[dict[str, str]]:
+        """The sub-folders that match a glob such as `date=*/batch_id=*`, each as the values that its path names."""
+        entries = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+        levels = pattern.count("/") + 1
+        paths = [entry.getPath().toString().split("/")[-levels:] for entry in entries]
+        return [dict(name.split("=", 1) for name in names) for names in paths]
 
     def leaves_cores_idle(self) -> bool:
         """Whether the files are too few and too small for a scan to give every core a share."""
         if not self.exists():
             return True
-        content = self._files.getContentSummary(self._path)
-        return content.getFileCount() < self._cores and content.getLength() < self._cores * _SMALL_BYTES_PER_CORE
+        content, cores = self._files.getContentSummary(self._path), self._spark.sparkContext.defaultParallelism
+        return content.getFileCount() < cores and content.getLength() < cores * _SMALL_BYTES_PER_CORE
+
+
+@cache
+def parse_columns(columns: str) -> StructType:
+    """The schema that the DDL text `columns` describes."""
+    return StructType.fromDDL(columns)
+
 
+def read_parquet_or_empty(spark: SparkSession, path: str, columns: str, folders: str | None = None) -> DataFrame:
+    """A Parquet folder with `columns` (DDL) in their order. One that nothing has written yet has no rows.
 
-def read_parquet_or_empty(spark: SparkSession, path: str, columns: str) -> DataFrame:
-    """A Parquet folder with `columns` (DDL) in their order. One that nothing has written yet has no rows."""
-    if not Location(spark, path).exists():
-        return spark.createDataFrame([], columns).limit(0)
-    return spark.read.schema(columns).parquet(path).select(StructType.fromDDL(columns).names)
+    With the glob `folders`, only the matching sub-folders are read, and the files of the others aren't even listed.
+    """
+    location = Location(spark, path)
+    if not (location.holds(folders) if folders else location.exists()):
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in parse_columns(columns)]
+        return spark.range(0).selectExpr(nulls).limit(0)
+    reader = spark.read.schema(columns)
+    rows = reader.option("basePath", path).parquet(f"{path}/{folders}") if folders else reader.parquet(path)
+    return rows.selectExpr([f"`{name}`" for name in parse_columns(columns).names])

@@ -1,14 +1,14 @@
 """The lake: one root folder with the Parquet tables that the jobs write and their stream checkpoints."""
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from buzzgauge.session import checkpointed, scratch_folder
-from buzzgauge.sources.files import Location, read_parquet_or_empty
+from buzzgauge.sources.files import Location, parse_columns, read_parquet_or_empty
 
 
 @dataclass(frozen=True)
@@ -43,9 +43,25 @@ class Lake:
         """Whether anything has begun to write the table."""
         return Location(self.spark, self.path(table)).exists()
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows that the table holds now; none if it was never written."""
-        return read_parquet_or_empty(self.spark, self.path(table), table.columns)
+    def read(self, table: Table, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """The rows that the table holds now; none if it was never written.
+
+        `days` picks top-level folders. A filter would give the same rows, but only after all files
+        of the table were listed, which takes longer with every day that a stream has been running.
+        """
+        folders = None if days is None else _any_folder_of(table.folders[0], days)
+        return read_parquet_or_empty(self.spark, self.path(table), table.columns, folders)
+
+    def days_written(self, table: Table, batch_ids: Iterable[int]) -> list[dt.date]:
+        """The days to which the given batches of a stream added rows, known from the folder names alone."""
+        day = table.folders[0]
+        pattern = f"{day}=[0-9]*/{_any_folder_of('batch_id', batch_ids)}"
+        folders = Location(self.spark, self.path(table)).folder_values(pattern)
+        return sorted({dt.date.fromisoformat(folder[day]) for folder in folders})
+
+    def has_later_batches(self, table: Table) -> bool:
+        """Whether any but its stream's first batch wrote to the table, so that a row can have several versions."""
+        return Location(self.spark, self.path(table)).holds(f"{table.folders[0]}=*/batch_id=[1-9]*")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows and leave the existing ones alone."""
@@ -72,17 +88,22 @@ class Lake:
         """
         [day] = table.folders
         rows = checkpointed(rows)
-        stored = self.read(table).where(F.col(day).isin(distinct_days(rows, day)))
+        stored = self.read(table, distinct_days(rows, day) if self.exists(table) else [])
         kept = stored.join(rows, list(key), "left_anti")
         self.replace(table, kept.unionByName(rows.select(stored.columns)))
         return rows
 
 
-def distinct_days(rows: DataFrame, column: str) -> list:
+def distinct_days(rows: DataFrame, column: str) -> list[dt.date]:
     """The non-null values of a date column in order. The calendar bounds their number."""
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
 
 
+def _any_folder_of(column: str, values: Iterable[object]) -> str:
+    """A glob such as `date={2024-01-01,2024-01-02}`."""
+    return f"{column}={{{','.join(map(str, values))}}}"
+
+
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    declared = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in StructType.fromDDL(table.columns)]
+    declared = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in parse_columns(table.columns)]
     return rows.selectExpr(declared).write.partitionBy(*table.folders)

@@ -14,6 +14,7 @@ _REJECTED = f"ingest_date date, {_POSITION}, msg_time timestamp, value binary, r
 _WORD_COUNT = "date date, words string, total_mentions bigint"
 _WORD_WINDOW = "words string, window_start timestamp, window_end timestamp"
 _BASELINE = "avg_mentions double, std_mentions double"
+_JUDGED = f"{_WORD_WINDOW}, ids array<string>, total_mentions bigint, stats_date date, {_BASELINE}, outlier int"
 
 
 def _by_date(name: str, columns: str) -> Table:
@@ -62,6 +63,7 @@ LEADERBOARDS = {
         ("musician", "musician_name"),
     ]
 }
+COMPACTED_OUTLIERS = _by_date("compacted_outliers", f"{_JUDGED}, date date")
 COMPACTED_COUNTS = _by_date(
     "compacted_counts",
     "word string, window_end timestamp, window_start timestamp, ids array<string>, total_mentions bigint, "
@@ -69,9 +71,7 @@ COMPACTED_COUNTS = _by_date(
 )
 
 # Written by streams, batch by batch.
-OUTLIERS = _streamed(
-    "outliers", f"{_WORD_WINDOW}, ids array<string>, total_mentions bigint, stats_date date, {_BASELINE}, outlier int"
-)
+OUTLIERS = _streamed("outliers", _JUDGED)
 WINDOW_COUNTS = _streamed("window_counts", f"{_WORD_WINDOW}, total_mentions bigint")
 SLIDING_COUNTS = _streamed("sliding_counts", f"{_WORD_WINDOW}, total_mentions bigint")
 UNIQUE_POST_COUNTS = _streamed("unique_post_counts", f"{_WORD_WINDOW}, unique_posts bigint")

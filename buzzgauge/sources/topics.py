@@ -104,7 +104,8 @@ class FolderTopic:
         return dict(self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
 
     def publish(self, messages: DataFrame) -> None:
-        segment = max(Location(messages.sparkSession, self.path).numbers("segment"), default=-1) + 1
+        earlier = Location(messages.sparkSession, self.path).folder_values("segment=*")
+        segment = max((int(folder["segment"]) for folder in earlier), default=-1) + 1
         position = F.monotonically_increasing_id() % _OFFSETS_PER_SEGMENT
         messages.select(
             F.spark_partition_id().alias("msg_partition"),

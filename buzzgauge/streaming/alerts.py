@@ -30,8 +30,9 @@ def start_alerts(
     """
 
     def store(closed: DataFrame, batch_id: int) -> None:
-        raised = lake.read(ALERTS).where(F.col("batch_id") != batch_id)
-        lake.write_batch(ALERTS, _new_alerts(detector.judge(closed), raised, cooldown), batch_id)
+        alerts = _new_alerts(detector.judge(closed), lake, cooldown, rewritten_batch=batch_id)
+        if alerts is not None:
+            lake.write_batch(ALERTS, alerts, batch_id)
 
     counts = mention_counts(post_stream(topic, lake, options), options)
     return start_query(counts, store, lake, ALERTS.name, options, "append")
@@ -43,8 +44,9 @@ def flush_open_windows(detector: Detector, lake: Lake, cooldown: int = HOUR) ->
     Should the stream go on after all, it doesn't raise these alerts again.
     """
     state = read_state(lake, ALERTS.name).select("key.*", F.col("value.count").alias("total_mentions"))
-    alerts = _new_alerts(detector.judge(with_window_bounds(state)), lake.read(ALERTS), cooldown)
-    lake.append(ALERTS, alerts.withColumn("batch_id", F.lit(_FLUSH_BATCH)))
+    alerts = _new_alerts(detector.judge(with_window_bounds(state)), lake, cooldown)
+    if alerts is not None:
+        lake.append(ALERTS, alerts.withColumn("batch_id", F.lit(_FLUSH_BATCH)))
 
 
 def read_alerts(lake: Lake) -> DataFrame:
@@ -52,11 +54,17 @@ def read_alerts(lake: Lake) -> DataFrame:
     return lake.read(ALERTS).drop("date", "batch_id")
 
 
-def _new_alerts(judged: DataFrame, raised: DataFrame, cooldown: int) -> DataFrame:
-    """Walk through each word's new outliers, at most one per quarter hour, from its last alert on."""
+def _new_alerts(judged: DataFrame, lake: Lake, cooldown: int, rewritten_batch: int | None = None) -> DataFrame | None:
+    """Walk through each word's new outliers, at most one per quarter hour, from its last alert on.
+
+    Most batches close no window and so have no outliers. They give None, and the stored alerts aren't read.
+    """
     outliers = checkpointed(judged.where(F.col("outlier") == 1))
-    first_day = min(distinct_days(outliers, "date"), default=dt.date.max)
-    recent = raised.where(F.col("date") >= first_day - dt.timedelta(days=math.ceil(cooldown / DAY)))
+    days = distinct_days(outliers, "date")
+    if not days:
+        return None
+    within_reach = {day - dt.timedelta(days=back) for day in days for back in range(math.ceil(cooldown / DAY) + 1)}
+    recent = lake.read(ALERTS, within_reach).where(~F.col("batch_id").eqNullSafe(rewritten_batch))
     last_alerts = recent.groupBy("words").agg(F.max("window_start").alias("last_alert"))
 
     def admit(alerts: Column, outlier: Column) -> Column:

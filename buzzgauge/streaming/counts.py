@@ -1,10 +1,13 @@
 """Streaming word counts: per quarter hour, per sliding hour, and over distinct posts."""
 
+import datetime as dt
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from buzzgauge.functions.times import utc_date
 from buzzgauge.operators.mentions import mentions, per_word
@@ -72,29 +75,29 @@ def start_unique_post_counts(topic: Topic, lake: Lake, options: StreamOptions =
     return _start_storing(with_window_bounds(counts), UNIQUE_POST_COUNTS, lake, options)
 
 
-def read_counts(lake: Lake, table: Table = WINDOW_COUNTS) -> DataFrame:
-    """The last written version of each word and window of a stream's table."""
-    return read_current(lake, table, ["words", "window_start"])
+def read_counts(lake: Lake, table: Table = WINDOW_COUNTS, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The last written version of each word and window of a stream's table, on all days or the given ones."""
+    return read_current(lake, table, ["words", "window_start"], days)
 
 
-def report_late_data(query: StreamingQuery, lake: Lake) -> DataFrame:
-    """Record how many mentions each recent batch of `start_word_counts` dropped as late, and return the record.
+def record_late_data(lake: Lake, batches: Sequence[StreamingQueryProgress]) -> None:
+    """Write to `LATE_DATA` how many mentions each of these batches of `start_word_counts` dropped as late.
 
     Spark's own figure counts rows that are already summed. The exact loss is what a batch read
     minus what it added to the stored counts.
     """
-    batches = [
-        (p.batchId, p.eventTime.get("watermark"), p.observedMetrics["input"].mentions, p.stateOperators[0].numRowsTotal)
-        for p in query.recentProgress
-        if "input" in p.observedMetrics
+    figures = [
+        (b.batchId, b.eventTime.get("watermark"), b.observedMetrics["input"].mentions, b.stateOperators[0].numRowsTotal)
+        for b in batches
+        if "input" in b.observedMetrics
     ]
-    read = lake.spark.createDataFrame(batches, "batch_id long, watermark string, mentions long, open_windows long")
-    versions = lake.read(WINDOW_COUNTS).withColumn("added", _increase())
+    read = lake.spark.createDataFrame(figures, "batch_id long, watermark string, mentions long, open_windows long")
+    days = lake.days_written(WINDOW_COUNTS, [batch.batchId for batch in batches])
+    versions = lake.read(WINDOW_COUNTS, days).withColumn("added", _increase())
     report = read.join(versions.groupBy("batch_id").agg(F.sum("added").alias("added")), "batch_id", "left").withColumns(
         {"watermark": F.to_timestamp("watermark"), "dropped_mentions": F.col("mentions") - F.zeroifnull("added")}
     )
     lake.replace(LATE_DATA, report)
-    return lake.read(LATE_DATA)
 
 
 def _increase() -> Column:

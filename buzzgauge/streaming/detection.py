@@ -1,8 +1,9 @@
 """The live job: archive the post stream, count its words and flag counts far above their baseline."""
 
+import datetime as dt
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule
-from buzzgauge.functions.times import calendar_parts
+from buzzgauge.functions.times import calendar_parts, utc_date
 from buzzgauge.operators.baselines import Pick, pick_baselines
 from buzzgauge.operators.outliers import flag_outliers
 from buzzgauge.session import checkpointed
 from buzzgauge.sources.lake import Lake
-from buzzgauge.sources.tables import OUTLIERS
+from buzzgauge.sources.tables import COMPACTED_OUTLIERS, OUTLIERS
 from buzzgauge.sources.topics import Topic
 from buzzgauge.streaming.archive import start_archive
 from buzzgauge.streaming.counts import occurrence_counts, read_counts
@@ -85,9 +86,14 @@ def run_live(
         archive.stop()
 
 
-def read_outliers(lake: Lake) -> DataFrame:
+def read_outliers(lake: Lake, days: Sequence[dt.date] | None = None) -> DataFrame:
     """The last version of each judged word and window, with the `year`, `month` and `day` on which it ends."""
-    judged = read_counts(lake, OUTLIERS)
+    judged = read_counts(lake, OUTLIERS, days)
     verdict = ["stats_date", "avg_mentions", "std_mentions", "outlier"]
     calendar = [part.alias(name) for name, part in calendar_parts("window_end").items()]
     return judged.select(*judged.drop(*verdict).columns, *calendar, *verdict)
+
+
+def compact_outliers(lake: Lake, days: Sequence[dt.date]) -> None:
+    """Copy the last versions of finished days to `COMPACTED_OUTLIERS`: a few large files for 1,440 small folders."""
+    lake.replace(COMPACTED_OUTLIERS, read_counts(lake, OUTLIERS, days).withColumn("date", utc_date("window_start")))

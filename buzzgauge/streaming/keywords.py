@@ -45,11 +45,11 @@ def start_feed(
 
     def store(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
-            in_batch_days = F.col("date").isin(distinct_days(changed, "date"))
-            sent = lake.read(SUBSCRIBER_FEED).where(in_batch_days & (F.col("batch_id") < batch_id))
+            days = distinct_days(changed, "date")
+            sent = lake.read(SUBSCRIBER_FEED, days).where(F.col("batch_id") < batch_id)
             lake.write_batch(SUBSCRIBER_FEED, _feed_changes(detector.judge(changed), subscriptions, sent), batch_id)
         if console:
-            show_batch(lake.read(SUBSCRIBER_FEED).where(F.col("batch_id") == batch_id), batch_id)
+            show_batch(lake.read(SUBSCRIBER_FEED, days).where(F.col("batch_id") == batch_id), batch_id)
 
     counts = _watched_counts(post_stream(topic, lake, options), subscriptions, options)
     return start_query(counts, store, lake, SUBSCRIBER_FEED.name, options)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from buzzgauge.operators.leaderboards import top_challenges, total_engagement
 from buzzgauge.operators.posts import per_challenge, timed_facts
 from buzzgauge.operators.relational import having, latest_per_key
-from buzzgauge.sources.lake import Lake, distinct_days
+from buzzgauge.sources.lake import Lake
 from buzzgauge.sources.tables import HOURLY_CHALLENGE_TOTALS, HOURLY_LEADERBOARD
 from buzzgauge.sources.topics import Topic
 from buzzgauge.streaming.counts import with_window_bounds
@@ -22,11 +22,10 @@ def start_leaderboard(topic: Topic, lake: Lake, options: StreamOptions = LIVE, k
 
     def store(changed: DataFrame, batch_id: int) -> None:
         lake.write_batch(HOURLY_CHALLENGE_TOTALS, changed, batch_id)
-        totals = lake.read(HOURLY_CHALLENGE_TOTALS)
+        totals = lake.read(HOURLY_CHALLENGE_TOTALS, lake.days_written(HOURLY_CHALLENGE_TOTALS, [batch_id]))
         written = totals.where(F.col("batch_id") == batch_id)
         # The valid range of time stamps holds 600,000 hours.
-        hours = F.broadcast(written.select("hour_start").distinct())
-        affected = totals.where(F.col("date").isin(distinct_days(written, "date"))).join(hours, "hour_start")
+        affected = totals.join(F.broadcast(written.select("hour_start").distinct()), "hour_start")
         ranked = top_challenges(latest_per_key(affected, ["hour_start", "challenge_id"]), k, "hour_start")
         lake.upsert(HOURLY_LEADERBOARD, ranked, ["hour_start"])
 

@@ -1,7 +1,6 @@
 """Streams that feed the count and statistics topics. A batch may be sent twice; a key's last message counts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge.functions.times import utc_date
@@ -18,12 +17,19 @@ from buzzgauge.streaming.runtime import LIVE, StreamOptions, post_stream, start_
 _WORD_WINDOW = ["word", "window_end"]
 
 
+def start_publisher(
+    messages: DataFrame, topic: Topic, lake: Lake, name: str, options: StreamOptions = LIVE, output_mode: str = "update"
+) -> StreamingQuery:
+    """Send any stream of `msg_key` and `value` to a topic, at the interval of `options`."""
+    return start_query(messages, lambda batch, _: topic.publish(batch), lake, name, options, output_mode)
+
+
 def start_count_publisher(
     posts: Topic, counts: Topic, lake: Lake, options: StreamOptions = LIVE, keep_ids: bool = True
 ) -> StreamingQuery:
     """Publish each changed quarter-hour count of the post topic, keyed by its word."""
     changed = occurrence_counts(post_stream(posts, lake, options), options, keep_ids)
-    return start_query(changed, lambda batch, _: counts.publish(encode_counts(batch)), lake, "count_publisher", options)
+    return start_publisher(encode_counts(changed), counts, lake, "count_publisher", options)
 
 
 def start_stats_publisher(counts: Topic, stats: Topic, lake: Lake, options: StreamOptions = LIVE) -> StreamingQuery:
@@ -46,6 +52,9 @@ def start_stats_publisher(counts: Topic, stats: Topic, lake: Lake, options: Stre
 
 def _record_versions(versions: DataFrame, lake: Lake) -> DataFrame:
     incoming = checkpointed(latest_per_key(versions, _WORD_WINDOW, VERSION_ORDER))
-    stored = lake.read(COUNT_HISTORY).where(F.col("date").isin(distinct_days(incoming, "date")))
+    if not lake.exists(COUNT_HISTORY):
+        lake.replace(COUNT_HISTORY, incoming)
+        return incoming
+    stored = lake.read(COUNT_HISTORY, distinct_days(incoming, "date"))
     rivals = stored.join(incoming, _WORD_WINDOW, "left_semi").unionByName(incoming)
     return lake.upsert(COUNT_HISTORY, latest_per_key(rivals, _WORD_WINDOW, VERSION_ORDER), _WORD_WINDOW)

@@ -1,15 +1,16 @@
 """Starting, watching and stopping streams."""
 
+import datetime as dt
 import logging
 import threading
 import time
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from buzzgauge.operators.messages import decode_posts
 from buzzgauge.operators.relational import latest_per_key
@@ -94,14 +95,20 @@ def show_batch(batch: DataFrame, batch_id: int) -> None:
         batch.show(truncate=False)
 
 
-def read_current(lake: Lake, table: Table, key: Sequence[str]) -> DataFrame:
-    """The last written version of each key of a stream's table.
+def start_console(
+    rows: DataFrame, lake: Lake, name: str, options: StreamOptions = LIVE, output_mode: str = "update"
+) -> StreamingQuery:
+    """Print each batch of any stream, at the interval of `options`."""
+    return start_query(rows, show_batch, lake, name, options, output_mode)
+
+
+def read_current(lake: Lake, table: Table, key: Sequence[str], days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The last written version of each key of a stream's table, on all days or the given ones.
 
     A batch writes a key once, so a backlog that went through in a single batch is read without a shuffle.
     """
-    versions = lake.read(table)
-    batch_folders = {PurePosixPath(file).parent.name for file in versions.inputFiles()}
-    return (latest_per_key(versions, key) if len(batch_folders) > 1 else versions).drop(*table.folders)
+    versions = lake.read(table, days)
+    return (latest_per_key(versions, key) if lake.has_later_batches(table) else versions).drop(*table.folders)
 
 
 def read_state(lake: Lake, name: str, **source_options: str) -> DataFrame:
@@ -109,29 +116,48 @@ def read_state(lake: Lake, name: str, **source_options: str) -> DataFrame:
     return lake.spark.read.format("statestore").options(**source_options).load(lake.checkpoint_path(name))
 
 
-def supervise(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
+def supervise(
+    *queries: StreamingQuery,
+    stop: threading.Event | None = None,
+    on_progress: Callable[[list[StreamingQueryProgress]], None] | None = None,
+) -> None:
     """Wait until all queries have ended, one has failed or `stop` is set. Then stop the rest and raise any failure.
 
-    Batches that dropped late rows are logged meanwhile.
+    Every few seconds, and at the end, the batches that have finished since are handed to
+    `on_progress`, and those that dropped late rows are logged.
     """
     stop = stop or threading.Event()
-    reported = {query.runId: -1 for query in queries}
+    last_reported = {query.runId: -1 for query in queries}
+
+    def report() -> None:
+        for query in queries:
+            if batches := finished_batches(query, after=last_reported[query.runId]):
+                last_reported[query.runId] = batches[-1].batchId
+                _log_late_rows(batches)
+                if on_progress:
+                    on_progress(batches)
+
     next_report = time.monotonic() + _REPORT_SECONDS
     try:
         while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
             if stop.wait(_POLL_SECONDS):
                 break
             if time.monotonic() >= next_report:
-                _log_late_rows(queries, reported)
-                next_report += _REPORT_SECONDS
+                report()
+                next_report = time.monotonic() + _REPORT_SECONDS
     finally:
         for query in queries:
             stop_gracefully(query)
-    _log_late_rows(queries, reported)
+    report()
     for query in queries:
         query.awaitTermination()
 
 
+def finished_batches(query: StreamingQuery, after: int = -1) -> list[StreamingQueryProgress]:
+    """Spark's reports on the query's recent batches. An idle query reports too, under its next batch's number."""
+    return [report for report in query.recentProgress if report.batchId > after and "addBatch" in report.durationMs]
+
+
 def stop_gracefully(query: StreamingQuery, patience_seconds: float = 600) -> None:
     """Let the batch in hand finish, then stop. A batch that is cut short all the same runs again at the next start."""
     deadline = time.monotonic() + patience_seconds
@@ -160,10 +186,7 @@ def _last_report_time(query: StreamingQuery) -> str | None:
     return progress.timestamp if progress else None
 
 
-def _log_late_rows(queries: Sequence[StreamingQuery], reported: dict[str, int]) -> None:
-    for query in queries:
-        for progress in query.recentProgress:
-            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            if dropped and progress.batchId > reported[query.runId]:
-                log.warning("%s dropped %d late updates in batch %d", query.name, dropped, progress.batchId)
-                reported[query.runId] = progress.batchId
+def _log_late_rows(batches: Sequence[StreamingQueryProgress]) -> None:
+    for batch in batches:
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            log.warning("%s dropped %d late updates in batch %d", batch.name, dropped, batch.batchId)

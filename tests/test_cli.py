@@ -5,6 +5,8 @@ import pytest
 
 from buzzgauge.cli import Arguments, build_parser, main
 from buzzgauge.session import session_settings
+from buzzgauge.sources import tables
+from buzzgauge.sources.database import SETTINGS_PREFIX, Database
 from buzzgauge.sources.topics import KafkaTopic
 from buzzgauge.streaming.detection import read_outliers
 from buzzgauge.streaming.runtime import LIVE, StreamOptions
@@ -29,6 +31,25 @@ def test_one_days_archive_becomes_the_next_days_baseline(spark, lake, inbox):
         (96, None, None, 0.0, 0),
     ]
 
+    inbox.send(post("last", "sale", DAY), second=DAY)
+    main(live)
+    main(["compact-outliers", "--lake", lake.root, "--days", str(day(1))])
+    assert rows(lake.read(tables.COMPACTED_OUTLIERS), "date", "total_mentions") == [(day(1), 2)]
+
+
+def test_baselines_can_be_made_from_a_database_table(spark, data, lake):
+    database = Database.embedded(spark)
+    database.append(data.series(a=[96, 96]), "wordcount")
+    with session_settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+        main(["baselines", "--lake", lake.root, "--counts-table", "wordcount"])
+    assert rows(lake.read(tables.BASELINES)) == [(day(0), "a", 1.0, 0.0), (day(1), "a", 1.0, 0.0)]
+
+
+def test_counts_are_printed(spark, lake, inbox, capsys):
+    inbox.send(post("1", "sale now"))
+    main(["print-counts", "--lake", lake.root, "--posts", inbox.topic.path, "--once"])
+    assert "Batch 0: 2 rows" in capsys.readouterr().out
+
 
 def test_stream_options_and_kafka_addresses(spark):
     plain = parse("archive", "--lake", "x", "--posts", "kafka://a.example:9092,b.example:9092/posts")

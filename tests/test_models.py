@@ -10,7 +10,7 @@ import pytest
 
 from buzzgauge.models.engagement import engagement_backtest
 from buzzgauge.models.rhythms import rhythm_clusters
-from buzzgauge.models.series import forecast_backtest
+from buzzgauge.models.series import forecast_backtest, level_shifts
 from buzzgauge.models.similarity import suggest_keywords
 from buzzgauge.models.topics import emerging_topics
 from buzzgauge.plans import learning
@@ -57,6 +57,40 @@ def test_trend_outliers_equal_those_of_a_least_squares_fit(spark, odd_dir):
     assert np.allclose([row[3:] for row in found], [row[3:] for row in sorted(expected)])
 
 
+def test_level_shifts_equal_those_found_by_trying_every_cut(spark, odd_dir):
+    series = daily_series(odd_dir)
+    last = max(max(counts) for counts in series.values())
+    expected = []
+    for word, counts in series.items():
+        dates = [min(counts) + dt.timedelta(days=n) for n in range((last - min(counts)).days + 1)]
+        actual, days = np.array([counts.get(date, 0) for date in dates], dtype=float), np.arange(len(dates))
+        errors = {cut: sum(part.var() * len(part) for part in np.split(actual, [cut])) for cut in days[7:-6]}
+        if not errors or not actual.any():
+            continue
+        cut = min(errors, key=errors.get)
+        trend_error = ((actual - np.polyval(np.polyfit(days, actual, 1), days)) ** 2).sum()
+        explained = actual.var() * len(days) - errors[cut]
+        if errors[cut] < trend_error and explained >= 25 * max(errors[cut] / (len(days) - 2), actual.mean()):
+            expected.append((word, dates[cut], pytest.approx(actual[:cut].mean()), pytest.approx(actual[cut:].mean())))
+
+    found = rows(learning.word_level_shifts(spark, odd_dir), "words", "shift_date", "level_before", "level_after")
+    assert found == sorted(expected) != []
+
+
+def test_a_step_is_a_shift_but_a_ramp_a_spike_or_a_short_series_is_not(data):
+    counts = data.series(
+        step=[50] * 10 + [200] * 10,
+        gone=[50] * 8,
+        ramp=range(0, 400, 20),
+        spike=[50] * 10 + [900] + [50] * 9,
+        flat=[50] * 20,
+        zero=[0] * 20,
+        short=[None] * 10 + [1] * 5 + [900] * 5,
+    )
+    found = rows(level_shifts(counts), "words", "shift_date", "level_before", "level_after")
+    assert found == [("gone", day(8), 50.0, 0.0), ("step", day(10), 50.0, 200.0)]
+
+
 def test_the_forecast_beats_the_rolling_mean(spark, sample_dir):
     series = daily_series(sample_dir)
     today = max(max(counts) for counts in series.values()) - dt.timedelta(days=7)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buzzgauge.functions.measures import OutlierRule
-from buzzgauge.operators import baselines, keywords, leaderboards, outliers, quality
+from buzzgauge.operators import baselines, explanations, keywords, leaderboards, outliers, quality, tuning
 from buzzgauge.operators.mentions import clean_daily_counts, daily_counts, window_counts, window_occurrences
 from buzzgauge.operators.posts import engagement_growth, flatten_posts, post_facts
 from buzzgauge.operators.relational import with_max_so_far
@@ -161,7 +161,7 @@ def test_more_traffic_alone_is_no_volume_adjusted_outlier(data):
 
 
 def test_the_sweep_reports_every_setting_even_without_baselines(data):
-    swept = rows(outliers.threshold_sweep(data.archive(post()), newest(data), factors=[1, 2], floors=[0.5]))
+    swept = rows(tuning.threshold_sweep(data.archive(post()), newest(data), factors=[1, 2], floors=[0.5]))
     assert swept == [(1.0, 0.5, 0, 0, 0), (2.0, 0.5, 0, 0, 0)]
 
 
@@ -206,3 +206,63 @@ def test_the_running_maximum_carries_over_from_range_to_range(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = rows(with_max_so_far(numbers, "value", ["id"], "front"))
     assert [front for *_, front in found] == [None, *accumulate((value for _, value, _ in found[:-1]), max)]
+
+
+def test_an_outlier_is_known_from_the_second_in_which_it_reaches_its_threshold(data):
+    archive = data.archive(*[post("1", "a", second) for second in (700, 5, 60, 60.9, QUARTER)], post(None, "a", 1))
+    found = outliers.find_outliers(archive, newest(data, a=(1.0, 0.5)))
+    assert rows(explanations.crossing_times(archive, found)) == [("a", at(0), 4, 2.25, at(60), QUARTER - 60)]
+
+
+def test_a_challenge_that_is_in_every_post_explains_no_outlier(data):
+    surge = crowd("a", 4, 0, challenges=["everywhere", "cause", "cause", None])
+    archive = data.archive(*surge, *crowd("b", 4, 0, challenges=["everywhere"]), post(None, "a", challenges=["cause"]))
+    found = outliers.find_outliers(archive, newest(data, a=(1.0, 0.0)))
+    assert rows(explanations.leading_challenges(archive, found)) == [("a", at(0), 1, "cause", 4, 4, 2.0)]
+
+
+def test_calibration_counts_silent_windows_and_silent_words(data):
+    mentions = [6, 2, 2, 0]
+    posts = [one for n, size in enumerate(mentions) for one in crowd("a", size, n * QUARTER)]
+    archive = data.archive(*posts, post("quiet", None, 3 * QUARTER))
+    stored = newest(data, a=(1.0, 0.0), rare=(0.5, 0.0), silent=(3.0, 2.0))
+    assert rows(tuning.calibration(archive, stored, windows_per_alert=4)) == [
+        ("a", 1.0, 0.0, 2.5, pytest.approx(statistics.stdev(mentions)), 1.0, 0.75, 3),
+        ("silent", 3.0, 2.0, 0.0, 0.0, 8.0, 0.0, 1),
+    ]
+
+
+def test_a_longer_lateness_limit_loses_less(data):
+    arrivals = [post("1", "a", HOUR), post("2", "a b a", 0), post(None, "a", 2 * QUARTER), post("3", "a", HOUR)]
+    swept = tuning.lateness_sweep(data.messages(*arrivals, post(second=None), "cut {"), minutes=[15, 45, 46])
+    assert rows(swept) == [(15, 2, 2, 0.5), (45, 1, 2, 0.25), (46, 0, 0, 0.0)]
+
+
+def test_an_outage_is_found_across_midnight_and_an_earlier_one_does_not_hide_it(data):
+    volumes = {number * DAY + second: 9 for number in range(5) for second in (-QUARTER, 0)}
+    volumes |= {2 * DAY: 0, 4 * DAY - QUARTER: 1, 4 * DAY: 0}
+    archive = data.archive(*[one for second, size in volumes.items() for one in crowd("a", size, second)], ingested=4)
+    assert rows(quality.archive_outages(archive, days=3))[:2] == [
+        (at(2 * DAY), at(2 * DAY + QUARTER), 0, 9),
+        (at(4 * DAY - QUARTER), at(4 * DAY + QUARTER), 1, 18),
+    ]
+
+
+def test_missed_posts_are_those_that_only_cleaning_would_match(data):
+    keywords_as_typed = ["sale", " sale", "Big Sale", "unposted", "\U0001f389", None]
+    subscriptions = data.table("keyword_subscriptions", [(1, keyword) for keyword in keywords_as_typed * 2])
+    captions = ["sale SALE", "#Sale!", "big,  sale", "big salesman", "sale big", "@sale", None]
+    archive = data.archive(*[post("1", text) for text in captions], post(None, "sale"))
+    assert rows(keywords.missed_posts(archive, subscriptions)) == [
+        (" sale", "sale", 4, 4),
+        ("Big Sale", "big sale", 1, 1),
+        ("sale", "sale", 4, 1),
+        ("unposted", "unposted", 0, 0),
+    ]
+
+
+def test_a_phrase_trends_although_its_words_are_as_common_as_ever(data):
+    before = crowd("red car", 30, 0) + crowd("big alert", 30, 0)
+    today = crowd("Red ALERT! red alert", 30, DAY) + crowd("car", 15, DAY) + crowd("", 15, DAY)
+    found = rows(outliers.trending_phrases(data.archive(*before, *today, post(text=None)), k=5))
+    assert [row[:5] for row in found] == [(day(1), 1, "alert red", 30, 0), (day(1), 2, "red alert", 30, 0)]

@@ -8,6 +8,7 @@ import pytest
 from buzzgauge.schemas import MESSAGE
 from buzzgauge.session import CHECKPOINT_DIR, scratch_folder, session_settings, shared_folder
 from buzzgauge.sources.database import SETTINGS_PREFIX, Database
+from buzzgauge.sources.lake import Table
 from buzzgauge.sources.topics import KafkaTopic, from_kafka_columns
 from tests.building import day
 from tests.comparing import physical_plan, rows
@@ -38,6 +39,21 @@ def test_a_folder_has_no_latest_position(spark, inbox):
         inbox.topic.stream(spark, "latest")
 
 
+def test_the_lake_opens_only_the_folders_of_the_days_asked_for(data, lake):
+    table = Table("counts", "date date, words string, batch_id bigint", ("date", "batch_id"))
+    assert rows(lake.read(table, [day(0)])) == lake.days_written(table, [0]) == []
+
+    lake.write_batch(table, data.table("word_counts", [(day(0), "a", 1), (day(1), "b", 1), (None, "c", 1)]), 0)
+    assert not lake.has_later_batches(table)
+    lake.write_batch(table, data.series(d=[1]), 10)
+
+    chosen = lake.read(table, [day(0), day(7)])
+    assert rows(chosen) == [(day(0), "a", 0), (day(0), "d", 10)] and len(chosen.inputFiles()) == 2
+    assert lake.read(table, []).dtypes == chosen.dtypes and rows(lake.read(table, [])) == []
+    assert (lake.days_written(table, [0]), lake.days_written(table, [1, 10])) == ([day(0), day(1)], [day(0)])
+    assert lake.has_later_batches(table)
+
+
 def test_a_database_returns_equal_rows_but_not_those_of_a_repeated_task(spark, data):
     database = Database.embedded(spark)
     counts = data.table("word_counts", [(None, "", 1), (day(0), "a ", 2), (day(0), "a ", 2), (day(90), "A", 3)])

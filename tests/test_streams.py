@@ -4,6 +4,7 @@ import json
 import threading
 import time
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -85,10 +86,10 @@ def test_closed_windows_are_forgotten_and_their_late_mentions_reported(lake, inb
         query.processAllAvailable()
     stop = threading.Event()
     stop.set()
-    supervise(query, stop=stop)
+    supervise(query, stop=stop, on_progress=partial(counts.record_late_data, lake))
 
     assert [n for _, n in rows(counts.read_counts(lake), "window_start", "total_mentions")] == [1, 1, 2]
-    report = rows(counts.report_late_data(query, lake), "batch_id", "mentions", "dropped_mentions", "open_windows")
+    report = rows(lake.read(tables.LATE_DATA), "batch_id", "mentions", "dropped_mentions", "open_windows")
     assert report == [(0, 1, 0, 1), (1, 1, 0, 2), (2, 1, 0, 1), (3, 4, 3, 2)]
     assert "late updates in batch 3" in caplog.text
 
