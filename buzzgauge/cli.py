@@ -47,6 +47,7 @@ _OPTIONS = {
     "--interval": {"default": LIVE.interval, "help": "time between batches (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "work off the backlog and stop"},
     "--lateness": {"default": LIVE.lateness, "help": "how late a row may come, or 'none' (default: %(default)s)"},
+    "--max-lead": {"type": int, "metavar": "SECONDS", "help": "don't count posts stamped this far ahead of arrival"},
     "--baseline": {"choices": ["newest", "oldest"], "default": "newest", "help": "which stored baseline judges a word"},
     "--baseline-table": {"help": "read baselines from this table of the configured database, not from the lake"},
     "--factor": {"type": float, "default": DEFAULT_RULE.factor, "help": "deviations above the mean that stand out"},
@@ -62,7 +63,7 @@ _OPTIONS = {
     "--folder": {"required": True, "help": "folder of text files with one JSON post per line"},
     "--export": {"required": True, "help": "a name for this delivery"},
 }
-_STREAM = ("--start", "--interval", "--once", "--lateness")
+_STREAM = ("--start", "--interval", "--once", "--lateness", "--max-lead")
 _DETECTOR = ("--baseline", "--baseline-table", "--factor", "--min-avg")
 
 
@@ -81,7 +82,7 @@ class Arguments(argparse.Namespace):
 
     def options(self) -> StreamOptions:
         lateness = None if self.lateness == "none" else self.lateness
-        return StreamOptions(self.start, None if self.once else self.interval, lateness)
+        return StreamOptions(self.start, None if self.once else self.interval, lateness, self.max_lead)
 
     def detector(self) -> Detector:
         def read_stats() -> DataFrame:

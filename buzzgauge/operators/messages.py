@@ -52,11 +52,16 @@ def posts_as_json(messages: DataFrame) -> DataFrame:
     return converted.select(*POSITION, "json", "field_count", F.col("record.itemInfos.text").alias("post_text"))
 
 
+def key_word() -> Column:
+    """A message's key as `word`; null if it has none or it isn't UTF-8."""
+    return F.try_validate_utf8(F.col("msg_key").cast("string")).alias("word")
+
+
 def decode_counts(messages: DataFrame) -> DataFrame:
     """One row per message of the count topic. What a message lacks, or gets wrong, is null."""
     counts = with_record(messages, COUNT_BODY, python_literals=False).select(
         *ARRIVAL_ORDER,
-        _word(),
+        key_word(),
         parse_instant(F.col("record.window.start")).alias("window_start"),
         parse_instant(F.col("record.window.end")).alias("window_end"),
         F.col("record.ids").alias("ids"),
@@ -86,7 +91,7 @@ def decode_stats(messages: DataFrame) -> DataFrame:
     """One row per message of the statistics topic. What a message lacks, or gets wrong, is null."""
     return with_record(messages, STATS_BODY, python_literals=False).select(
         *ARRIVAL_ORDER,
-        _word(),
+        key_word(),
         parse_instant(F.col("record.latest_endtime")).alias("latest_endtime"),
         "record.avg_mentions",
         "record.std_mentions",
@@ -116,9 +121,5 @@ def _fields_behind(facts: Sequence[str]) -> StructType:
     return only_fields(POST, [path for name in facts for path in FACT_FIELDS[name]])
 
 
-def _word() -> Column:
-    return F.try_validate_utf8(F.col("msg_key").cast("string")).alias("word")
-
-
 def _body() -> Column:
     return F.try_validate_utf8(F.col("value").cast("string")).alias("msg_value")

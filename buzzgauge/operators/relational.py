@@ -57,7 +57,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", small: bool | None = None
 ) -> DataFrame:
-    """Join rows whose keys are skewed with a lookup table; `how` is `inner` or one of the left joins.
+    """Join batch rows whose keys are skewed with a lookup table; `how` is `inner` or one of the left joins.
 
     A lookup that is measured to be small is broadcast, and a larger one goes through `salted_join`.
     A loop can measure once with `fits_broadcast` and pass the answer as `small`.
@@ -71,10 +71,10 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """A shuffle join that spreads each hot key of `facts` over all tasks.
 
     Only the lookup rows of hot keys are repeated. A fact takes its salt from the task that reads it,
-    which also splits exact copies. A stream can't be probed beforehand, so all its keys count as hot.
+    which also splits exact copies.
     """
     key = F.xxhash64(*on)
-    is_hot = F.lit(True) if facts.isStreaming else key.isin(_hot_values(facts, key))
+    is_hot = key.isin(_hot_values(facts, key))
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(is_hot, 4 * tasks).otherwise(1)
     salted_facts = facts.withColumn("salt", F.spark_partition_id() % salts)

@@ -10,9 +10,14 @@ from buzzgauge.operators.baselines import Pick
 from buzzgauge.plans.shared_sql import IS_OUTLIER_SQL, rolling_stats_sql, with_shared
 from buzzgauge.sources.inputs import input_topic, read_input
 from buzzgauge.sources.lake import Lake
-from buzzgauge.sources.tables import BASELINES, SLIDING_COUNTS, UNIQUE_POST_COUNTS
+from buzzgauge.sources.tables import BASELINES, SLIDING_COUNTS
 from buzzgauge.streaming.alerts import flush_open_windows, read_alerts, start_alerts
-from buzzgauge.streaming.counts import read_counts, start_sliding_counts, start_unique_post_counts
+from buzzgauge.streaming.counts import (
+    read_counts,
+    read_unique_post_counts,
+    start_sliding_counts,
+    start_unique_post_counts,
+)
 from buzzgauge.streaming.detection import Detector, read_outliers, run_live
 from buzzgauge.streaming.leaderboard import read_leaderboard, start_leaderboard
 from buzzgauge.streaming.runtime import BACKLOG, supervise
@@ -64,7 +69,7 @@ def stream_unique_post_mentions(spark: SparkSession, data_dir: str, lake_dir: st
     """Streaming word counts that redelivered and re-seen posts can't inflate."""
     lake = Lake(spark, lake_dir)
     supervise(start_unique_post_counts(input_topic(data_dir, "post_messages"), lake, BACKLOG))
-    return read_counts(lake, UNIQUE_POST_COUNTS).drop("window_end")
+    return read_unique_post_counts(lake)
 
 
 STREAM_UNIQUE_POST_MENTIONS_SQL = with_shared("""

@@ -39,6 +39,10 @@ class Lake:
         """The folder in which a stream keeps its read positions and state."""
         return f"{self.root}/checkpoints/{stream_name}"
 
+    def has_checkpoint(self, stream_name: str) -> bool:
+        """Whether the stream was ever started."""
+        return Location(self.spark, self.checkpoint_path(stream_name)).exists()
+
     def exists(self, table: Table) -> bool:
         """Whether anything has begun to write the table."""
         return Location(self.spark, self.path(table)).exists()

@@ -74,7 +74,7 @@ COMPACTED_COUNTS = _by_date(
 OUTLIERS = _streamed("outliers", _JUDGED)
 WINDOW_COUNTS = _streamed("window_counts", f"{_WORD_WINDOW}, total_mentions bigint")
 SLIDING_COUNTS = _streamed("sliding_counts", f"{_WORD_WINDOW}, total_mentions bigint")
-UNIQUE_POST_COUNTS = _streamed("unique_post_counts", f"{_WORD_WINDOW}, unique_posts bigint")
+UNIQUE_POST_COUNTS = _streamed("unique_post_counts", f"{_WORD_WINDOW}, new_posts bigint")
 ALERTS = _streamed("alerts", "words string, window_start timestamp, total_mentions bigint")
 SUBSCRIBER_FEED = _streamed(
     "subscriber_feed",
@@ -97,7 +97,7 @@ COUNTS_WITH_STATS = _streamed(
     "count_partition int, count_offset bigint, stats_partition int, stats_offset bigint, word string, "
     f"window_end timestamp, total_mentions bigint, latest_endtime timestamp, {_BASELINE}",
 )
-
+JOIN_SPREAD = Table("join_spread", "word string, tasks int", ())
 LATE_DATA = Table(
     "late_data",
     "batch_id bigint, watermark timestamp, mentions bigint, dropped_mentions bigint, open_windows bigint",

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge.functions.times import utc_date
-from buzzgauge.operators.messages import decode_counts, decode_stats, usable_counts, usable_stats
+from buzzgauge.operators.messages import decode_counts, decode_stats, key_word, usable_counts, usable_stats
 from buzzgauge.sources.lake import Lake, Table
-from buzzgauge.sources.tables import COUNTS_WITH_STATS, DECODED_COUNTS, DECODED_STATS
+from buzzgauge.sources.tables import COUNTS_WITH_STATS, DECODED_COUNTS, DECODED_STATS, JOIN_SPREAD
 from buzzgauge.sources.topics import Topic
-from buzzgauge.streaming.runtime import LIVE, StreamOptions, allow_lateness, read_state, start_query
+from buzzgauge.streaming.runtime import LIVE, StreamOptions, allow_lateness, read_state, start_query, state_partitions
 
 STATS_VALID_SECONDS = 30 * 60
 
@@ -37,8 +37,10 @@ def start_stats_join(
 
     Pairs go to `COUNTS_WITH_STATS` at once; a count without any follows when none can come any more.
     The join key holds a time slot beside the word. That spreads a frequent word over tasks, and
-    compares a count only with the statistics near it in time.
+    compares a count only with the statistics near it in time. The counts of a word that floods the
+    topic are also salted, and its statistics repeated for every salt.
     """
+    salts = _salts_by_word(counts, lake)
 
     def slot(time: str) -> Column:
         return F.floor(F.unix_seconds(time) / valid_for)
@@ -50,8 +52,11 @@ def start_stats_join(
         "window_end",
         "total_mentions",
         slot("window_end").alias("slot"),
+        F.pmod(F.hash("msg_partition", "msg_offset"), salts).alias("salt"),
     )
-    right = usable_stats(stats.stream(lake.spark, options.start)).select(
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    repeated = usable_stats(stats.stream(lake.spark, options.start)).withColumn("stats_salt", every_salt)
+    right = repeated.select(
         F.col("msg_partition").alias("stats_partition"),
         F.col("msg_offset").alias("stats_offset"),
         F.col("word").alias("stats_word"),
@@ -59,9 +64,10 @@ def start_stats_join(
         "avg_mentions",
         "std_mentions",
         F.explode(F.array(slot("latest_endtime"), slot("latest_endtime") + 1)).alias("stats_slot"),
+        "stats_salt",
     )
     matches = F.expr(
-        "word = stats_word AND slot = stats_slot AND latest_endtime <= window_end "
+        "word = stats_word AND slot = stats_slot AND salt = stats_salt AND latest_endtime <= window_end "
         f"AND latest_endtime >= window_end - INTERVAL {valid_for} SECONDS"
     )
     joined = allow_lateness(left, "window_end", options).join(
@@ -75,10 +81,25 @@ def read_counts_with_stats(lake: Lake, include_waiting: bool = True) -> DataFram
     joined = lake.read(COUNTS_WITH_STATS).drop("date", "batch_id")
     if not include_waiting:
         return joined
-    held = read_state(lake, COUNTS_WITH_STATS.name, joinSide="left").select("value.*").drop("slot")
+    held = read_state(lake, COUNTS_WITH_STATS.name, joinSide="left").select("value.*").drop("slot", "salt")
     return joined.unionByName(held.join(joined, _COUNT_MESSAGE, "left_anti"), allowMissingColumns=True)
 
 
+def _salts_by_word(counts: Topic, lake: Lake) -> Column:
+    """Over how many tasks each `word` is spread: as many as its share of the retained messages would fill.
+
+    The stream's state is keyed by salt, so the numbers are worked out at its first start and then kept.
+    Fewer words than there are tasks can need more than one.
+    """
+    if not lake.has_checkpoint(COUNTS_WITH_STATS.name):
+        keys = counts.read(lake.spark).select(key_word())
+        tasks = F.ceil(F.col("count") * state_partitions(lake.spark) / keys.agg(F.count("*")).scalar())
+        sizes = keys.groupBy("word").count().withColumn("tasks", tasks)
+        lake.replace(JOIN_SPREAD, sizes.where("tasks > 1 AND word IS NOT NULL"), rebalance=False)
+    entries = [F.lit(part) for row in lake.read(JOIN_SPREAD).collect() for part in row]
+    return F.coalesce(F.try_element_at(F.create_map(entries), "word"), F.lit(1)) if entries else F.lit(1)
+
+
 def _start_appending(
     rows: DataFrame, filed_by: str, table: Table, lake: Lake, options: StreamOptions
 ) -> StreamingQuery:

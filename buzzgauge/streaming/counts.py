@@ -4,6 +4,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,19 +61,32 @@ def start_sliding_counts(
 
 
 def start_unique_post_counts(topic: Topic, lake: Lake, options: StreamOptions = LIVE) -> StreamingQuery:
-    """Keep the distinct posts per word and quarter hour in `UNIQUE_POST_COUNTS`.
+    """Write to `UNIQUE_POST_COUNTS` how many posts of each word and quarter hour every batch saw for the first time.
 
     Each triple of window, word and id is a state entry of its own, which spreads a frequent word
-    over all tasks, and is forgotten when its window closes.
+    over all tasks, and is forgotten when its window closes. The triples are aggregated because
+    `dropDuplicates` would send every copy of a post through the shuffle, all to the same task.
     """
-    seen = allow_lateness(mentions(post_stream(topic, lake, options), "event_time", "id"), "event_time", options)
-    counts = (
-        seen.select(F.window("event_time", WINDOW), "words", "id")
-        .dropDuplicates()
-        .groupBy("words", "window")
-        .agg(F.count("*").alias("unique_posts"))
+    # In a stream this is the time of the batch, which stays the same when a batch is run again.
+    batch_time = F.current_timestamp().alias("batch_time")
+    seen = mentions(post_stream(topic, lake, options), "event_time", "id", batch_time)
+    triples = (
+        allow_lateness(seen, "event_time", options)
+        .groupBy(F.window("event_time", WINDOW), "words", "id")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return _start_storing(with_window_bounds(counts), UNIQUE_POST_COUNTS, lake, options)
+
+    def store(in_batch: DataFrame, batch_id: int) -> None:
+        added = in_batch.where("is_new").groupBy("words", "window").agg(F.count("*").alias("new_posts"))
+        lake.write_batch(UNIQUE_POST_COUNTS, with_window_bounds(added), batch_id)
+
+    return start_query(triples, store, lake, UNIQUE_POST_COUNTS.name, options)
+
+
+def read_unique_post_counts(lake: Lake, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The distinct posts of each word and quarter hour so far, on all days or the given ones."""
+    added = lake.read(UNIQUE_POST_COUNTS, days)
+    return added.groupBy("words", "window_start").agg(F.sum("new_posts").alias("unique_posts"))
 
 
 def read_counts(lake: Lake, table: Table = WINDOW_COUNTS, days: Sequence[dt.date] | None = None) -> DataFrame:
@@ -86,13 +100,17 @@ def record_late_data(lake: Lake, batches: Sequence[StreamingQueryProgress]) -> N
     Spark's own figure counts rows that are already summed. The exact loss is what a batch read
     minus what it added to the stored counts.
     """
-    figures = [
-        (b.batchId, b.eventTime.get("watermark"), b.observedMetrics["input"].mentions, b.stateOperators[0].numRowsTotal)
-        for b in batches
-        if "input" in b.observedMetrics
-    ]
-    read = lake.spark.createDataFrame(figures, "batch_id long, watermark string, mentions long, open_windows long")
-    days = lake.days_written(WINDOW_COUNTS, [batch.batchId for batch in batches])
+    batches = [batch for batch in batches if "input" in batch.observedMetrics]
+    if not batches:
+        return
+    figures = {
+        "batch_id": [batch.batchId for batch in batches],
+        "watermark": pa.array([batch.eventTime.get("watermark") for batch in batches], pa.string()),
+        "mentions": [batch.observedMetrics["input"].mentions for batch in batches],
+        "open_windows": [batch.stateOperators[0].numRowsTotal for batch in batches],
+    }
+    read = lake.spark.createDataFrame(pa.table(figures))
+    days = lake.days_written(WINDOW_COUNTS, figures["batch_id"])
     versions = lake.read(WINDOW_COUNTS, days).withColumn("added", _increase())
     report = read.join(versions.groupBy("batch_id").agg(F.sum("added").alias("added")), "batch_id", "left").withColumns(
         {"watermark": F.to_timestamp("watermark"), "dropped_mentions": F.col("mentions") - F.zeroifnull("added")}

@@ -1,4 +1,8 @@
-"""Live views of watched keywords. Subscriptions are read when a stream starts."""
+"""Live views of watched keywords. Subscriptions are read when a stream starts.
+
+Keywords that are few enough to broadcast pick their mentions before any shuffle. Otherwise all words
+are summed per window first, which leaves no key hot, and the keywords are joined to the sums.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge.functions.text import distinct_words
 from buzzgauge.functions.times import QUARTER_HOUR
-from buzzgauge.operators.keywords import active_subscriptions, per_keyword, watched_keywords
-from buzzgauge.operators.mentions import quarter_hour
+from buzzgauge.operators.keywords import active_subscriptions, watched_keywords
+from buzzgauge.operators.mentions import mentions, quarter_hour
 from buzzgauge.operators.posts import timed_facts
-from buzzgauge.operators.relational import for_each_period, having, lookup_join
+from buzzgauge.operators.relational import fits_broadcast, for_each_period, lookup_join
 from buzzgauge.session import cached
 from buzzgauge.sources.lake import Lake, distinct_days
 from buzzgauge.sources.tables import KEYWORD_SPANS, SUBSCRIBER_FEED
@@ -66,6 +70,8 @@ def start_bursts(topic: Topic, subscriptions: DataFrame, lake: Lake, options: St
     No quiet quarter hour fits inside such a span, so bursts can be put together from spans alone.
     That needs neither state nor a lateness limit, and a frequent keyword is summed before any shuffle.
     """
+    watched = watched_keywords(subscriptions)
+    few = fits_broadcast(watched)
 
     def store(found: DataFrame, batch_id: int) -> None:
         spans = found.groupBy("keyword", "date", quarter_hour()).agg(
@@ -73,10 +79,10 @@ def start_bursts(topic: Topic, subscriptions: DataFrame, lake: Lake, options: St
             F.max("event_time").alias("last_mention"),
             F.count("*").alias("total_mentions"),
         )
-        lake.write_batch(KEYWORD_SPANS, spans, batch_id)
+        lake.write_batch(KEYWORD_SPANS, spans if few else spans.join(watched, "keyword"), batch_id)
 
-    facts = having(timed_facts(post_stream(topic, lake, options)), "id")
-    found = per_keyword(facts, watched_keywords(subscriptions), "event_time", "date")
+    words = mentions(post_stream(topic, lake, options), "event_time", "date").withColumnRenamed("words", "keyword")
+    found = words.join(F.broadcast(watched), "keyword") if few else words
     return start_query(found, store, lake, KEYWORD_SPANS.name, options, "append")
 
 
@@ -106,8 +112,9 @@ def _watched_counts(posts: DataFrame, subscriptions: DataFrame, options: StreamO
         "event_time", F.explode(F.coalesce(F.concat(mentioned, no_word), no_word)).alias("words")
     )
     watched = watched_keywords(subscriptions).select(F.col("keyword").alias("words"), F.lit(True).alias("watched"))
-    wanted = lookup_join(words, watched, ["words"], "left").where(F.col("watched") | F.col("words").isNull())
-    windowed = allow_lateness(wanted, "event_time", options).groupBy("words", F.window("event_time", WINDOW))
+    if fits_broadcast(watched):
+        words = words.join(F.broadcast(watched), "words", "left").where(F.col("watched") | F.col("words").isNull())
+    windowed = allow_lateness(words, "event_time", options).groupBy("words", F.window("event_time", WINDOW))
     return with_window_bounds(windowed.agg(F.count("*").alias("total_mentions")))
 
 

@@ -8,7 +8,8 @@ import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.05
 _REPORT_SECONDS = 10
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State lives in RocksDB, so that the executors' disks limit it and not their heaps.
 _STATE_ON_DISK = {
@@ -46,11 +48,15 @@ class StreamOptions:
     `start` applies to the first run only; later ones resume from the checkpoint. Without an
     `interval` the stream works off what is there and stops. Without a `lateness` no window ever
     closes: nothing is dropped, and the state keeps growing.
+
+    One post that is stamped a year ahead would close every window until then. With `max_lead`, the
+    counting streams ignore posts stamped more than that many seconds after their arrival; the archive keeps them.
     """
 
     start: Start = "earliest"
     interval: str | None = "1 minute"
     lateness: str | None = "15 minutes"
+    max_lead: int | None = None
 
 
 LIVE = StreamOptions()
@@ -59,7 +65,10 @@ BACKLOG = StreamOptions(interval=None)
 
 def post_stream(topic: Topic, lake: Lake, options: StreamOptions, facts: Sequence[str] = ("id", "text")) -> DataFrame:
     """The decodable posts of the post topic as a stream, with their time and what `facts` are made from."""
-    return decode_posts(topic.stream(lake.spark, options.start), facts)
+    posts = decode_posts(topic.stream(lake.spark, options.start), facts)
+    if options.max_lead is None:
+        return posts
+    return posts.where(F.col("value.time_stamp") <= F.unix_seconds("msg_time") + options.max_lead)
 
 
 def allow_lateness(rows: DataFrame, time_column: str, options: StreamOptions) -> DataFrame:
@@ -67,6 +76,13 @@ def allow_lateness(rows: DataFrame, time_column: str, options: StreamOptions) ->
     return rows if options.lateness is None else rows.withWatermark(time_column, options.lateness)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The tasks that share a new stream's state. Spark never merges them, so its default would swamp one machine."""
+    if is_single_process(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
+
+
 def start_query(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -175,9 +191,7 @@ def _stream_settings(lake: Lake, output_mode: str) -> dict[str, str]:
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append"), **_STATE_ON_DISK}
     if Location(lake.spark, lake.root).is_on_local_disk():
         settings |= _PLAIN_RENAMES
-    if is_single_process(lake.spark):
-        # Partitions of state are never merged at run time, and Spark's default of 200 would swamp one machine.
-        settings["spark.sql.shuffle.partitions"] = str(lake.spark.sparkContext.defaultParallelism)
+    settings[_PARTITIONS] = str(state_partitions(lake.spark))
     return {name: value for name, value in settings.items() if lake.spark.conf.get(name, None) is None}
 
 

@@ -94,15 +94,20 @@ def test_closed_windows_are_forgotten_and_their_late_mentions_reported(lake, inb
     assert "late updates in batch 3" in caplog.text
 
 
+def test_a_post_stamped_far_ahead_need_not_close_the_windows_before_it(lake, inbox):
+    for batch in ([post("1", "a", 365 * DAY)], [post("2", "a", HOUR)], [post("3", "a", HOUR)]):
+        inbox.send(*batch)
+        supervise(counts.start_word_counts(inbox.topic, lake, replace(BACKLOG, max_lead=HOUR)))
+    assert rows(counts.read_counts(lake), "window_start", "total_mentions") == [(at(HOUR), 2)]
+
+
 def test_a_redelivered_post_counts_once_and_its_id_is_forgotten_with_its_window(lake, inbox):
     for batch in ([post("1", "a")], [post("1", "a b", 5), post("1", "a", HOUR)], [post("1", "a", HOUR)]):
         inbox.send(*batch)
-        query = counts.start_unique_post_counts(inbox.topic, lake, BACKLOG)
-        supervise(query)
+        crash_then_run(lambda target: counts.start_unique_post_counts(inbox.topic, target, BACKLOG), lake)
 
-    found = rows(counts.read_counts(lake, tables.UNIQUE_POST_COUNTS), "words", "window_start", "unique_posts")
-    assert found == [("a", at(0), 1), ("a", at(HOUR), 1), ("b", at(0), 1)]
-    assert {operator.numRowsTotal for operator in query.lastProgress.stateOperators} == {1}
+    assert rows(counts.read_unique_post_counts(lake)) == [("a", at(0), 1), ("a", at(HOUR), 1), ("b", at(0), 1)]
+    assert rows(read_state(lake, tables.UNIQUE_POST_COUNTS.name).select("key.window.start")) == [(at(HOUR),)]
 
 
 def test_the_live_job_picks_up_new_baselines_and_stops_when_asked(spark, data, lake, inbox):
@@ -199,6 +204,12 @@ def test_a_delayed_mention_joins_two_bursts(data, lake, inbox):
         assert rows(keywords.read_bursts(lake)) == [("a", at(first), at(last), n) for first, last, n in bursts]
 
 
+def test_bursts_of_more_keywords_than_can_be_broadcast(data, lake, inbox, no_broadcasts):
+    inbox.send(post("1", "a unwatched"), post("2", "a", 5), post(None, "a", 9))
+    supervise(keywords.start_bursts(inbox.topic, data.table("keyword_subscriptions", [(1, "a")] * 2), lake, BACKLOG))
+    assert rows(keywords.read_bursts(lake)) == [("a", at(0), at(5), 2)]
+
+
 def test_the_leaderboard_is_current_after_each_batch(lake, inbox):
     batches = [
         [post(likes=5, challenges=["x"]), post(likes=3, challenges=["y"]), post(second=-1, challenges=["z"])],
@@ -274,3 +285,18 @@ def test_a_count_waits_for_statistics_until_none_can_come(lake, inbox, tmp_path)
     assert joined(include_waiting=False) == joined() == [("a", 1.0), ("a", 2.0), ("lonely", None)]
     held = read_state(lake, tables.COUNTS_WITH_STATS.name, joinSide="right").select("value.stats_word")
     assert set(rows(held)) == {("clock",)}
+
+
+def test_copies_of_one_count_are_spread_over_tasks_and_still_find_later_statistics(lake, inbox, tmp_path):
+    stats = Inbox(tmp_path / "stats")
+    inbox.send(*[count_body(HOUR, 1)] * 400, key="flood")
+    stats.send(stats_body(HOUR, 1.0), key="flood")
+    supervise(consumers.start_stats_join(inbox.topic, stats.topic, lake, BACKLOG))
+    held = read_state(lake, tables.COUNTS_WITH_STATS.name, joinSide="left").groupBy("partition_id").count()
+    assert max(size for _, size in rows(held)) <= 200
+
+    # By now the word is a small part of the topic, which mustn't change how it is salted.
+    inbox.send(*["{}"] * 4000, key="other")
+    stats.send(stats_body(HOUR, 2.0), key="flood")
+    supervise(consumers.start_stats_join(inbox.topic, stats.topic, lake, BACKLOG))
+    assert rows(consumers.read_counts_with_stats(lake).groupBy("avg_mentions").count()) == [(1.0, 400), (2.0, 400)]
