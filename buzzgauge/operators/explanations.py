@@ -71,6 +71,28 @@ def leading_challenges(posts: DataFrame, outliers: DataFrame, k: int = 3) -> Dat
     return ranked.select(*WORD_WINDOW, "position", "challenge_id", "total_mentions", "mentions", "excess_mentions")
 
 
+def followers(posts: DataFrame, outliers: DataFrame, rule: OutlierRule = DEFAULT_RULE) -> DataFrame:
+    """The outliers that ride along with a stronger one, so that one event needs only one alert.
+
+    Each post is credited to its strongest outlier, the one furthest above its threshold. An outlier
+    `follows` another if more than half of its mentions come from the posts credited to that one.
+    The words of a post are thus never paired with each other, only with their strongest.
+    """
+    strengths = outliers.withColumn("strength", F.try_divide("total_mentions", rule.threshold()))
+    outlier = [*WORD_WINDOW, "total_mentions"]
+    strongest = F.first("words").over(Window.partitionBy("window_start", "id").orderBy(F.desc("strength"), "words"))
+    return (
+        _mentions_behind(posts, strengths.select(*outlier, "strength"), "id")
+        .groupBy(*outlier, "strength", "id")
+        .count()
+        .withColumn("follows", strongest)
+        .where(F.col("follows") != F.col("words"))
+        .groupBy(*outlier, "follows")
+        .agg(F.sum("count").alias("shared_mentions"))
+        .where(2 * F.col("shared_mentions") > F.col("total_mentions"))
+    )
+
+
 def crossing_times(posts: DataFrame, outliers: DataFrame, rule: OutlierRule = DEFAULT_RULE) -> DataFrame:
     """The second at which each outlier reached its threshold, and how long that was before its window ended.
 

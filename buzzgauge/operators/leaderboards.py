@@ -116,6 +116,30 @@ def challenge_rank_movers(posts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def challenge_adoption(posts: DataFrame) -> DataFrame:
+    """Per day and challenge: its authors, how many of them are new to it, and how many it has had so far.
+
+    `retention` is the share of the previous day's authors who posted again. Together these tell a
+    trend that is spreading from one that the same few accounts keep alive.
+    """
+    own_days = Window.partitionBy("challenge_id", "user_id").orderBy("date")
+    calendar = Window.partitionBy("challenge_id").orderBy(F.unix_date("date"))
+    return (
+        per_challenge(having(timed_facts(posts), "user_id"), "date", "user_id")
+        .distinct()
+        .withColumn("days_away", F.datediff("date", F.lag("date").over(own_days)))
+        .groupBy("date", "challenge_id")
+        .agg(
+            F.count("*").alias("authors"),
+            F.count_if(F.col("days_away").isNull()).alias("new_authors"),
+            F.count_if(F.col("days_away") == 1).alias("retained"),
+        )
+        .withColumn("authors_so_far", F.sum("new_authors").over(calendar))
+        .withColumn("retention", F.col("retained") / F.sum("authors").over(calendar.rangeBetween(-1, -1)))
+        .drop("retained")
+    )
+
+
 def musician_momentum(posts: DataFrame, days: int = 3) -> DataFrame:
     """For each active day of a musician, the engagement of the last `days` days against the `days` before them."""
     calendar = Window.partitionBy("musician_name").orderBy(F.unix_date("date"))

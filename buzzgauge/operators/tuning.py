@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule, sample_deviation
 from buzzgauge.functions.text import distinct_words
-from buzzgauge.operators.mentions import window_counts_of, window_volumes
+from buzzgauge.operators.mentions import per_word, quarter_hour, window_counts_of, window_volumes
 from buzzgauge.operators.messages import ARRIVAL_ORDER, decode_posts
 from buzzgauge.operators.posts import timed_facts
-from buzzgauge.operators.quality import is_late, with_front
+from buzzgauge.operators.quality import LATENESS_SECONDS, is_late, with_front
 
 # The settings that the sweeps try unless told otherwise.
 SWEEP_FACTORS = (1.5, 2.0, 2.5, 3.0, 4.0)
@@ -114,3 +114,22 @@ def lateness_sweep(messages: DataFrame, minutes: Sequence[int] = SWEEP_LATENESS_
         .withColumn("late_share", F.try_divide("late_posts", "posts"))
         .drop("posts")
     )
+
+
+def outliers_lost_to_lateness(
+    messages: DataFrame, baselines: DataFrame, rule: OutlierRule = DEFAULT_RULE, lateness: int = LATENESS_SECONDS
+) -> DataFrame:
+    """The outliers of the post topic that reach their threshold only with posts which a `lateness` limit can drop."""
+    caption = F.when(F.col("id").isNotNull(), F.col("text")).alias("text")
+    arrivals = timed_facts(decode_posts(messages, ["id", "text"])).select(*ARRIVAL_ORDER, "event_time", caption)
+    counts = (
+        per_word(with_front(arrivals), quarter_hour(), is_late(lateness).alias("is_late"))
+        .groupBy("words", "window_start")
+        .agg(F.count("*").alias("total_mentions"), F.count_if("is_late").alias("late_mentions"))
+    )
+    return (
+        counts.where(F.col("late_mentions") > 0)
+        .join(baselines, "words")
+        .where(rule.holds() & (F.col("total_mentions") - F.col("late_mentions") < rule.threshold()))
+        .select(*counts.columns, rule.threshold().alias("threshold"))
+    )

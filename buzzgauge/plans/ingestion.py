@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzgauge.jobs.archive import backfill, import_archive, quarantine_topic, refile_by_event_date
+from buzzgauge.operators.baselines import pick_baselines
 from buzzgauge.operators.messages import POSITION, posts_as_json
 from buzzgauge.operators.posts import post_facts
 from buzzgauge.operators.quality import archive_outages, archive_quality, late_posts, topic_health
-from buzzgauge.operators.tuning import lateness_sweep
+from buzzgauge.operators.tuning import lateness_sweep, outliers_lost_to_lateness
 from buzzgauge.plans.shared_sql import json_text, json_texts, json_whole, with_shared
 from buzzgauge.sources.inputs import input_topic, read_input
 from buzzgauge.sources.lake import Lake
@@ -187,6 +188,22 @@ LATENESS_LIMIT_SWEEP_SQL = with_shared("""
 """)
 
 
+def late_post_missed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late posts cost: the outliers that a stream with a 15-minute lateness limit can fail to flag."""
+    baselines = pick_baselines(read_input(spark, data_dir, "word_stats"))
+    return outliers_lost_to_lateness(input_topic(data_dir, "post_messages").read(spark), baselines)
+
+
+LATE_POST_MISSED_OUTLIERS_SQL = with_shared("""
+    SELECT words, window_start, count(id) AS total_mentions,
+        count(id) FILTER (window_end + INTERVAL 15 MINUTES <= front) AS late_mentions,
+        avg_mentions + 2.5 * std_mentions AS threshold
+    FROM (SELECT *, unnest(post_words) AS words FROM streamed_arrivals) JOIN newest_baselines USING (words)
+    WHERE avg_mentions >= 1
+    GROUP BY ALL HAVING total_mentions >= threshold AND total_mentions - late_mentions < threshold
+""")
+
+
 def post_latest_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep each post's current counts: start from the archive and upsert newer sightings from the stream."""
     lake = Lake(spark, lake_dir)

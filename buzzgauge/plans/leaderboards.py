@@ -112,6 +112,25 @@ CHALLENGE_RANK_MOVERS_SQL = with_shared("""
 """)
 
 
+def challenge_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell spreading challenges from those that a few accounts keep alive, by their new and returning authors."""
+    return leaderboards.challenge_adoption(read_input(spark, data_dir, "post_archive"))
+
+
+CHALLENGE_ADOPTION_SQL = with_shared("""
+    WITH crowds AS (
+        SELECT date, challenge_id, list(DISTINCT user_id) AS users,
+            len(list_distinct(flatten(list(users) OVER (PARTITION BY challenge_id ORDER BY date)))) AS authors_so_far
+        FROM archived_challenges WHERE date IS NOT NULL AND user_id IS NOT NULL GROUP BY date, challenge_id
+    )
+    SELECT now.date, now.challenge_id, len(now.users) AS authors,
+        now.authors_so_far - lag(now.authors_so_far, 1, 0) OVER days AS new_authors, now.authors_so_far,
+        len(list_intersect(past.users, now.users)) / len(past.users) AS retention
+    FROM crowds now LEFT JOIN crowds past ON past.challenge_id = now.challenge_id AND past.date = now.date - 1
+    WINDOW days AS (PARTITION BY now.challenge_id ORDER BY now.date)
+""")
+
+
 def musician_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending musicians: engagement in the last three days against the three days before, for every day."""
     return leaderboards.musician_momentum(read_input(spark, data_dir, "post_archive"))

@@ -119,6 +119,25 @@ OUTLIER_LEADING_CHALLENGES_SQL = with_shared("""
 """)
 
 
+def outlier_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold alerts that share a cause: the outliers whose mentions mostly come from the posts of a stronger one."""
+    archive, baselines = _archive_and_baselines(spark, data_dir)
+    return explanations.followers(archive, outliers.find_outliers(archive, baselines))
+
+
+OUTLIER_FOLLOWERS_SQL = with_shared("""
+    WITH behind AS (
+        SELECT words, window_start, id, total_mentions, total_mentions / (avg_mentions + 2.5 * std_mentions) AS strength
+        FROM archived_mentions JOIN archived_outliers USING (words, window_start)
+    )
+    SELECT words, window_start, total_mentions, follows, count(*) AS shared_mentions
+    FROM behind JOIN (
+        SELECT DISTINCT ON (window_start, id) window_start, id, words AS follows FROM behind ORDER BY -strength, words
+    ) USING (window_start, id)
+    WHERE follows <> words GROUP BY ALL HAVING shared_mentions > total_mentions / 2
+""")
+
+
 def outlier_crossing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early each outlier could be known: the second at which its running count reached the threshold."""
     archive, baselines = _archive_and_baselines(spark, data_dir)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from buzzgauge.schemas import MESSAGE
 from buzzgauge.sources.files import Location, read_parquet_or_empty
 
+KAFKA_FORMAT = "kafka"
+
 # Where a stream without a checkpoint begins: "earliest", "latest", or the first offset of each partition.
 Start = str | Mapping[int, int]
 
@@ -46,14 +48,14 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_columns(spark.read.format("kafka").options(**self.read_options(spark, "earliest")).load())
+        return from_kafka_columns(spark.read.load(format=KAFKA_FORMAT, **self.read_options(spark, "earliest")))
 
     def stream(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
-        return from_kafka_columns(spark.readStream.format("kafka").options(**self.read_options(spark, start)).load())
+        return from_kafka_columns(spark.readStream.load(format=KAFKA_FORMAT, **self.read_options(spark, start)))
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), "value")
-        records.write.format("kafka").options(**self.write_options()).save()
+        records.write.format(KAFKA_FORMAT).options(**self.write_options()).mode("append").save()
 
     def read_options(self, spark: SparkSession, start: Start) -> dict[str, str]:
         """Connector options for reading. A topic with few partitions is still spread over all cores."""

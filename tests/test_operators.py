@@ -266,3 +266,26 @@ def test_a_phrase_trends_although_its_words_are_as_common_as_ever(data):
     today = crowd("Red ALERT! red alert", 30, DAY) + crowd("car", 15, DAY) + crowd("", 15, DAY)
     found = rows(outliers.trending_phrases(data.archive(*before, *today, post(text=None)), k=5))
     assert [row[:5] for row in found] == [(day(1), 1, "alert red", 30, 0), (day(1), 2, "red alert", 30, 0)]
+
+
+def test_an_outlier_follows_the_stronger_one_that_most_of_its_posts_hold(data):
+    archive = data.archive(*crowd("lead tag half", 3, 0), *crowd("lead", 9, 0), *crowd("half", 3, 0), post(text="tag"))
+    found = outliers.find_outliers(archive, newest(data, lead=(1.0, 0.0), tag=(1.0, 0.0), half=(1.0, 0.0)))
+    assert rows(explanations.followers(archive, found)) == [("tag", at(0), 4, "lead", 3)]
+
+
+def test_an_outlier_is_at_risk_only_if_it_needs_its_late_posts(data):
+    arrivals = [post("1", "needs safe"), post("2", "safe"), post(None, "", HOUR), post("3", "needs safe few")]
+    stored = newest(data, needs=(2.0, 0.0), safe=(2.0, 0.0), few=(2.0, 0.0))
+    at_risk = tuning.outliers_lost_to_lateness(data.messages(*arrivals, post(None, "few")), stored)
+    assert rows(at_risk) == [("needs", at(0), 2, 1, 2.0)]
+
+
+def test_an_author_is_new_to_a_challenge_once_and_retained_only_from_the_day_before(data):
+    visits = [(0, "a"), (0, "a"), (0, "b"), (1, "a"), (1, "c"), (1, None), (3, "b")]
+    archive = data.archive(*[post(second=number * DAY, user=user, challenges=["x", "x"]) for number, user in visits])
+    assert rows(leaderboards.challenge_adoption(archive)) == [
+        (day(0), "x", 2, 2, 2, None),
+        (day(1), "x", 2, 1, 3, 0.5),
+        (day(3), "x", 1, 0, 3, None),
+    ]

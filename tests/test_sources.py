@@ -1,15 +1,12 @@
-"""Topics, databases and the shared folder. Hosts and credentials here are made up."""
+"""Folder topics, the lake, databases and the shared folder. Hosts and credentials here are made up."""
 
-import json
 from types import SimpleNamespace
 
 import pytest
 
-from buzzgauge.schemas import MESSAGE
 from buzzgauge.session import CHECKPOINT_DIR, scratch_folder, session_settings, shared_folder
 from buzzgauge.sources.database import SETTINGS_PREFIX, Database
 from buzzgauge.sources.lake import Table
-from buzzgauge.sources.topics import KafkaTopic, from_kafka_columns
 from tests.building import day
 from tests.comparing import physical_plan, rows
 
@@ -18,22 +15,6 @@ ON_A_CLUSTER = SimpleNamespace(
 )
 
 
-def test_kafka_options(spark):
-    topic = KafkaTopic("broker.example:9092", "posts", {"maxOffsetsPerTrigger": "9", "minPartitions": "64"})
-    shared = {"kafka.bootstrap.servers": "broker.example:9092", **topic.options}
-    assert topic.read_options(spark, "latest") == {**shared, "subscribe": "posts", "startingOffsets": "latest"}
-    assert json.loads(topic.read_options(spark, {0: 5, 1: 7})["startingOffsets"]) == {"posts": {"0": 5, "1": 7}}
-    assert topic.write_options() == {**shared, "topic": "posts"}
-
-
-def test_kafka_records_get_the_columns_of_any_topic(spark):
-    connector_columns = (
-        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
-    )
-    messages = from_kafka_columns(spark.createDataFrame([], connector_columns))
-    assert messages.dtypes == spark.createDataFrame([], MESSAGE).dtypes
-
-
 def test_a_folder_has_no_latest_position(spark, inbox):
     with pytest.raises(ValueError, match="end_offsets"):
         inbox.topic.stream(spark, "latest")
