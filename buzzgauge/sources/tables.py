@@ -97,7 +97,7 @@ COUNTS_WITH_STATS = _streamed(
     "count_partition int, count_offset bigint, stats_partition int, stats_offset bigint, word string, "
     f"window_end timestamp, total_mentions bigint, latest_endtime timestamp, {_BASELINE}",
 )
-JOIN_SPREAD = Table("join_spread", "word string, tasks int", ())
+COUNT_VERSIONS = _streamed("count_versions", f"word string, window_end timestamp, total_mentions bigint, {_POSITION}")
 LATE_DATA = Table(
     "late_data",
     "batch_id bigint, watermark timestamp, mentions bigint, dropped_mentions bigint, open_windows bigint",
@@ -110,10 +110,16 @@ POST_STATE = _by_date(
     "id string, first_seen timestamp, last_seen timestamp, digg_count bigint, comment_count bigint, "
     "share_count bigint, user_id string, date date",
 )
-COUNT_HISTORY = _by_date(
-    "count_history", f"word string, window_end timestamp, total_mentions bigint, {_POSITION}, date date"
+WORD_SUMS = Table(
+    "word_sums",
+    "words string, latest_endtime timestamp, windows bigint, total decimal(38,0), squares decimal(38,0), "
+    "has_news boolean, turn int",
+    ("turn",),
 )
 HOURLY_LEADERBOARD = _by_date(
     "hourly_leaderboard",
     "hour_start timestamp, position int, challenge_id string, posts bigint, total_engagement bigint, date date",
 )
+
+# Written once, when the join of counts and statistics first starts.
+JOIN_SPREAD = Table("join_spread", "word string, tasks int", ())

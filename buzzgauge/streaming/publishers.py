@@ -1,15 +1,14 @@
 """Streams that feed the count and statistics topics. A batch may be sent twice; a key's last message counts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge.functions.times import utc_date
-from buzzgauge.operators.baselines import history_stats
 from buzzgauge.operators.messages import VERSION_ORDER, encode_counts, encode_stats, usable_counts
 from buzzgauge.operators.relational import latest_per_key
-from buzzgauge.session import checkpointed
-from buzzgauge.sources.lake import Lake, distinct_days
-from buzzgauge.sources.tables import COUNT_HISTORY
+from buzzgauge.sources.lake import Lake
+from buzzgauge.sources.tables import COUNT_VERSIONS, WORD_SUMS
 from buzzgauge.sources.topics import Topic
 from buzzgauge.streaming.counts import occurrence_counts
 from buzzgauge.streaming.runtime import LIVE, StreamOptions, post_stream, start_query
@@ -36,25 +35,64 @@ def start_stats_publisher(counts: Topic, stats: Topic, lake: Lake, options: Stre
     """Publish the whole-history mean and deviation of each word that has news on the count topic.
 
     A count can be revised at any later time and must then replace its earlier version. So the
-    current versions live in `COUNT_HISTORY`, not in stream state that could never be evicted.
+    versions live in `COUNT_VERSIONS`, not in stream state that could never be evicted. A batch reads
+    only its own days of them, and corrects one row of running sums per word. Batches write those sums
+    to two folders in turn, so that one which is run again still finds the sums from before it.
     """
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        changed_words = _record_versions(batch, lake).select("word").distinct()
-        history = lake.read(COUNT_HISTORY).join(changed_words, "word", "left_semi")
-        stats.publish(encode_stats(history_stats(history.withColumnRenamed("word", "words"))))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        lake.write_batch(COUNT_VERSIONS, latest_per_key(batch, _WORD_WINDOW, VERSION_ORDER), batch_id)
+        versions = lake.read(COUNT_VERSIONS, lake.days_written(COUNT_VERSIONS, [batch_id]))
+        turn = batch_id % 2
+        before = lake.read(WORD_SUMS).where(F.col("turn") != turn).drop("turn").withColumn("has_news", F.lit(False))
+        sums = _added_up(before.unionByName(_corrections(versions, batch_id)))
+        lake.replace(WORD_SUMS, sums.withColumn("turn", F.lit(turn)), rebalance=False)
+        changed = lake.read(WORD_SUMS).where((F.col("turn") == turn) & F.col("has_news"))
+        stats.publish(encode_stats(_mean_and_deviation(changed)))
 
-    versions = usable_counts(counts.stream(lake.spark, options.start)).select(
+    usable = usable_counts(counts.stream(lake.spark, options.start)).select(
         *_WORD_WINDOW, "total_mentions", *VERSION_ORDER, utc_date("window_end").alias("date")
     )
-    return start_query(versions, publish, lake, "stats_publisher", options, "append")
+    return start_query(usable, publish, lake, "stats_publisher", options, "append")
 
 
-def _record_versions(versions: DataFrame, lake: Lake) -> DataFrame:
-    incoming = checkpointed(latest_per_key(versions, _WORD_WINDOW, VERSION_ORDER))
-    if not lake.exists(COUNT_HISTORY):
-        lake.replace(COUNT_HISTORY, incoming)
-        return incoming
-    stored = lake.read(COUNT_HISTORY, distinct_days(incoming, "date"))
-    rivals = stored.join(incoming, _WORD_WINDOW, "left_semi").unionByName(incoming)
-    return lake.upsert(COUNT_HISTORY, latest_per_key(rivals, _WORD_WINDOW, VERSION_ORDER), _WORD_WINDOW)
+def _corrections(versions: DataFrame, batch_id: int) -> DataFrame:
+    """What each window of a batch adds to its word's sums. Decimals keep these exact through any number of changes."""
+    count, order = F.col("total_mentions").cast("decimal(19,0)"), F.struct(*VERSION_ORDER)
+    now, was = F.col("now"), F.zeroifnull("was")
+    return (
+        versions.groupBy(_WORD_WINDOW)
+        .agg(
+            F.max_by(count, order).alias("now"),
+            F.max_by(count, F.when(F.col("batch_id") < batch_id, order)).alias("was"),
+            F.bool_or(F.col("batch_id") == batch_id).alias("has_news"),
+        )
+        .where("has_news")
+        .select(
+            F.col("word").alias("words"),
+            F.col("window_end").alias("latest_endtime"),
+            F.col("was").isNull().cast("bigint").alias("windows"),
+            (now - was).alias("total"),
+            (now * now - was * was).alias("squares"),
+            "has_news",
+        )
+    )
+
+
+def _added_up(terms: DataFrame) -> DataFrame:
+    """One row of sums per word. Squares that once left 38 digits stay unknown."""
+    return terms.groupBy("words").agg(
+        F.max("latest_endtime").alias("latest_endtime"),
+        F.sum("windows").alias("windows"),
+        F.sum("total").alias("total"),
+        F.when(F.every(F.col("squares").isNotNull()), F.try_sum("squares")).alias("squares"),
+        F.bool_or("has_news").alias("has_news"),
+    )
+
+
+def _mean_and_deviation(sums: DataFrame) -> DataFrame:
+    """Add `avg_mentions` and `std_mentions`, which is null for a single window."""
+    windows = F.col("windows")
+    spread = F.try_subtract(F.try_multiply(windows, "squares"), F.try_multiply("total", "total")).cast("double")
+    deviation = F.sqrt(F.try_divide(spread, windows * (windows - 1)))
+    return sums.withColumns({"avg_mentions": F.col("total").cast("double") / windows, "std_mentions": deviation})

@@ -26,6 +26,9 @@ _POLL_SECONDS = 0.05
 _REPORT_SECONDS = 10
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A stream copies the session's settings when it starts, so streams with different ones must start in turn.
+_STARTING = threading.Lock()
+
 # State lives in RocksDB, so that the executors' disks limit it and not their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -93,7 +96,7 @@ def start_query(
 ) -> StreamingQuery:
     """Hand each batch of `rows` to `write_batch`, which after a failure may get the same batch again."""
     trigger = {"availableNow": True} if options.interval is None else {"processingTime": options.interval}
-    with session_settings(lake.spark, _stream_settings(lake, output_mode)):
+    with _STARTING, session_settings(lake.spark, _stream_settings(lake, output_mode)):
         return (
             rows.writeStream.foreachBatch(write_batch)
             .queryName(f"{name}_{zlib.crc32(lake.root.encode()):08x}")

@@ -21,10 +21,10 @@ def crowded_dir(spark, odd_dir, tmp_path_factory) -> str:
         .withField("itemInfos.diggCount", salt)
         .withField("musicInfos.musicId", F.lit("hit"))
     )
-    archive = read_input(spark, odd_dir, "post_archive")
+    archive = read_input(spark, odd_dir, "post_archive").repartition(8)
     copies = archive.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(24)))).select("ingest_date", varied)
     folder = tmp_path_factory.mktemp("crowded")
-    archive.union(copies).repartition(4).write.parquet(str(folder / "post_archive.parquet"))
+    archive.union(copies).write.parquet(str(folder / "post_archive.parquet"))
     return str(folder)
 
 

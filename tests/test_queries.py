@@ -1,6 +1,8 @@
 """Every query that has a DuckDB statement returns what that statement returns, and has a plan that scales."""
 
 import sys
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -11,12 +13,26 @@ QUERIES = ready_made_queries()
 STATEMENTS = {name: vars(sys.modules[query.__module__]).get(f"{name.upper()}_SQL") for name, query in QUERIES.items()}
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, odd_dir) -> Iterator[dict[str, Future]]:
+    """The selected queries, run side by side in one session. On tables this small each keeps only one core busy."""
+
+    def run(name: str) -> tuple:
+        result = QUERIES[name](spark, odd_dir)
+        return result, result.toArrow()
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_query_agrees_with_its_sql(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    plan = physical_plan(result)
+def test_query_agrees_with_its_sql(runs, odd_dir, name):
     expected = run_sql(STATEMENTS[name], odd_dir)
+    result, found = runs[name].result()
+    plan = physical_plan(result)
 
     assert expected.num_rows > 0
-    assert_same(result, expected)
+    assert_same(found, expected)
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]

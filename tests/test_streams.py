@@ -259,6 +259,27 @@ def test_an_older_version_that_comes_later_does_not_revise_the_statistics(spark,
     assert sent == [(at(QUARTER), 4.0), (at(DAY), 6.0)]
 
 
+def test_running_sums_stay_exact_when_a_batch_is_published_twice(spark, lake, inbox, tmp_path):
+    class UnsteadyTopic(FolderTopic):
+        def publish(self, messages):
+            super().publish(messages)
+            raise OSError("made-up crash")
+
+    path = str(tmp_path / "stats")
+    inbox.send(count_body(QUARTER, 2**50), count_body(DAY, 5), key="a")
+    inbox.send(*[count_body(n * QUARTER, 2**63 - 1) for n in range(3)], key="absurd")
+    supervise(publishers.start_stats_publisher(inbox.topic, FolderTopic(path), lake, BACKLOG))
+    inbox.send("cut off on purpose {", key="a")
+    supervise(publishers.start_stats_publisher(inbox.topic, FolderTopic(path), lake, BACKLOG))
+    inbox.send(count_body(QUARTER, 3), key="a")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        supervise(publishers.start_stats_publisher(inbox.topic, UnsteadyTopic(path), lake, BACKLOG))
+    supervise(publishers.start_stats_publisher(inbox.topic, FolderTopic(path), lake, BACKLOG))
+
+    sent = rows(decode_stats(FolderTopic(path).read(spark)), "word", "msg_offset", "avg_mentions", "std_mentions")
+    assert [row[2:] for row in sent[1:]] == [(4.0, 2**0.5), (4.0, 2**0.5), (2.0**63, None)]
+
+
 def test_published_statistics_of_the_sample(spark, odd_dir):
     published = topics.stats_topic_publish(spark, odd_dir)
     assert_same(published.drop("msg_value"), run_sql(topics.PUBLISHED_STATS_SQL, odd_dir))
