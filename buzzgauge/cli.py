@@ -103,9 +103,12 @@ class Arguments(argparse.Namespace):
         return self.spark.read.parquet(path) if path else None
 
     def archived(self) -> DataFrame:
-        """The archive. A command that works on given days opens only their folders."""
+        """The archive. A command that works on given days gets only those."""
         days = daily.days_or_yesterday(self.days) if "days" in self else None
-        return self.table("archive") if self.archive else self.lake.read(ARCHIVE, days)
+        if not self.archive:
+            return self.lake.read(ARCHIVE, days)
+        given = self.table("archive")
+        return given if days is None else given.where(given.ingest_date.isin(days))
 
 
 Command = Callable[[Arguments], StreamingQuery | None]
@@ -158,12 +161,12 @@ def _leaderboards(args: Arguments) -> None:
         rebuilds.rebuild_leaderboard(args.archived(), args.lake, key)
 
 
-@_command("merge-counts", "--days", "--earlier-counts")
+@_command("merge-counts", "--days", "--archive", "--earlier-counts")
 def _merge_counts(args: Arguments) -> None:
     """Merge archive days into the word count table that has one row per date and word."""
     if args.earlier_counts:
         merges.merge_earlier_counts(args.table("earlier_counts"), args.lake)
-    merges.merge_archive_days(args.lake.read(ARCHIVE, daily.days_or_yesterday(args.days)), args.lake)
+    merges.merge_archive_days(args.archived(), args.lake)
 
 
 @_command("compact-outliers", "--days")

@@ -7,6 +7,7 @@ import ast
 import json
 import math
 import warnings
+from contextlib import suppress
 
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StructType
 
@@ -45,6 +46,8 @@ def conform(value: object, kind: DataType) -> object:
 
 def standard_json(value: object) -> str:
     """Any literal as strict JSON. Tuples and sets become lists; what JSON has no type for becomes its text."""
+    with suppress(TypeError, ValueError):
+        return json.dumps(value, allow_nan=False)
     if isinstance(value, dict):
         members = [f"{json.dumps(_key_text(key))}:{standard_json(item)}" for key, item in value.items()]
         return "{" + ",".join(members) + "}"

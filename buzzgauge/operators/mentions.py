@@ -55,15 +55,15 @@ def window_volumes(posts: DataFrame) -> DataFrame:
     return having(timed_facts(posts), "id").groupBy(quarter_hour()).agg(F.count("*").alias("window_posts"))
 
 
-def window_counts_of(posts: DataFrame, listed: DataFrame) -> DataFrame:
-    """`window_counts` for the words in `listed`, which has one row per word, with its other columns.
+def window_counts_of(posts: DataFrame, listed: DataFrame, how: str = "inner") -> DataFrame:
+    """`window_counts` joined with `listed`, which has one row per word; `how` is `inner` or `left_anti`.
 
-    A short list picks its words before the shuffle, which spares the long tail of all others. A long
+    A short list picks the words before the shuffle, which spares counting all the others. A long
     one is joined to the finished counts, where even the most frequent word has only 96 rows a day.
     """
     if fits_broadcast(listed):
-        return _count_windows(mentions(posts, quarter_hour()).join(F.broadcast(listed), "words"))
-    return window_counts(posts).join(listed, "words")
+        return _count_windows(mentions(posts, quarter_hour()).join(F.broadcast(listed), "words", how))
+    return window_counts(posts).join(listed, "words", how)
 
 
 def window_occurrences(posts: DataFrame) -> DataFrame:

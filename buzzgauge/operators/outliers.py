@@ -137,7 +137,7 @@ def challenge_outliers(posts: DataFrame, rule: OutlierRule = DEFAULT_RULE, days:
 def new_word_surges(posts: DataFrame, known_words: DataFrame, min_peak: int = 3) -> DataFrame:
     """Words outside `known_words` that reach `min_peak` mentions in a window. No baseline can flag these."""
     return (
-        window_counts(posts)
+        window_counts_of(posts, known_words.select("words").distinct(), "left_anti")
         .groupBy("words")
         .agg(
             F.min("window_start").alias("first_window"),
@@ -146,7 +146,6 @@ def new_word_surges(posts: DataFrame, known_words: DataFrame, min_peak: int = 3)
             F.sum("total_mentions").alias("total_mentions"),
         )
         .where(F.col("peak_mentions") >= min_peak)
-        .join(known_words.select("words").distinct(), "words", "left_anti")
     )
 
 

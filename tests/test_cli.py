@@ -10,7 +10,7 @@ from buzzgauge.sources.database import SETTINGS_PREFIX, Database
 from buzzgauge.sources.topics import KafkaTopic
 from buzzgauge.streaming.detection import read_outliers
 from buzzgauge.streaming.runtime import LIVE, StreamOptions
-from tests.building import DAY, day, post
+from tests.building import DAY, HOUR, Inbox, count_body, day, post, stats_body
 from tests.comparing import rows
 
 
@@ -51,6 +51,43 @@ def test_counts_are_printed(spark, lake, inbox, capsys):
     assert "Batch 0: 2 rows" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "size"),
+    [
+        ("load --archive ARCHIVE --days 2024-01-01", tables.LOADED_WORD_COUNTS, 2),
+        ("leaderboards --archive ARCHIVE", tables.LEADERBOARDS["musician_name"], 1),
+        ("merge-counts --archive ARCHIVE --days 2024-01-01", tables.MERGED_WORD_COUNTS, 2),
+        ("refile --archive ARCHIVE", tables.ARCHIVE_BY_EVENT_DATE, 2),
+        ("load-post-state --archive ARCHIVE", tables.POST_STATE, 2),
+        ("backfill --posts POSTS", tables.ARCHIVE, 1),
+        ("quarantine --posts POSTS", tables.TOPIC_QUARANTINE, 1),
+        ("counts --posts POSTS --once", tables.LATE_DATA, 1),
+        ("sliding-counts --posts POSTS --once", tables.SLIDING_COUNTS, 8),
+        ("feed --posts POSTS --subscriptions SUBSCRIPTIONS --once", tables.SUBSCRIBER_FEED, 1),
+        ("compact-counts --counts COUNTS", tables.COMPACTED_COUNTS, 1),
+        ("store-counts --counts COUNTS --once", tables.DECODED_COUNTS, 2),
+        ("store-stats --stats STATS --once", tables.DECODED_STATS, 1),
+    ],
+    ids=lambda value: value.split()[0] if isinstance(value, str) else "",
+)
+def test_a_command_fills_its_table(data, lake, tmp_path, command, table, size):
+    messages = {
+        "POSTS": [post("1", "sale now"), "cut off on purpose {"],
+        "COUNTS": [count_body(HOUR, 1), count_body(HOUR, 2)],
+        "STATS": [stats_body(HOUR, 1.0)],
+    }
+    for name, values in messages.items():
+        Inbox(tmp_path / name).send(*values, key="sale")
+    archive = data.table("post_archive", [(day(0), post("1", "sale now")), (day(1), post("2", "later"))])
+    paths = {name: str(tmp_path / name) for name in messages} | {
+        "ARCHIVE": archive.inputFiles()[0],
+        "SUBSCRIPTIONS": data.table("keyword_subscriptions", [(1, "sale")]).inputFiles()[0],
+    }
+
+    main([*[paths.get(word, word) for word in command.split()], "--lake", lake.root])
+    assert lake.read(table).count() == size
+
+
 def test_stream_options_and_kafka_addresses(spark):
     plain = parse("archive", "--lake", "x", "--posts", "kafka://a.example:9092,b.example:9092/posts")
     tuned = parse("archive", "--lake", "x", "--posts", "y", "--start", "0:5,2:9", "--once", "--lateness", "none")

@@ -116,6 +116,11 @@ def test_standard_json_keeps_every_value_and_converts_to_itself(data):
     assert [json.loads(text) for _, text in again] == list(expected.values())
 
 
+def test_a_deeply_nested_message_does_not_stop_the_conversion(data):
+    nested = '{"a": ' + "[" * 1500 + "]" * 1500 + "}"
+    assert rows(posts_as_json(data.messages(nested)), "json", "field_count") == [(nested, 1)]
+
+
 def test_the_sample_topic_converts_to_json(spark, odd_dir):
     sent = run_sql("SELECT msg_partition, msg_offset, value FROM post_messages", odd_dir)
     parsed = {(partition, offset): literals.parse_object(value)[0] for partition, offset, value in rows(sent)}
