@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzgauge.functions.text import distinct_words
+from buzzgauge.operators.lookups import lookup_join
 from buzzgauge.operators.posts import post_facts
-from buzzgauge.operators.relational import having, lookup_join
+from buzzgauge.operators.relational import having
 from buzzgauge.session import cached, written
 
 # Each kind of trait, with the number of average posts that are mixed into a value's own to steady it.

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from buzzgauge.functions.text import words_in_order
 from buzzgauge.operators.keywords import watched_keywords
+from buzzgauge.operators.lookups import fits_broadcast, lookup_join
 from buzzgauge.operators.posts import post_facts
-from buzzgauge.operators.relational import fits_broadcast, having, lookup_join, top_k
+from buzzgauge.operators.relational import having, top_k
 from buzzgauge.session import checkpointed, written
 
 # Two words describe each other if they meet this many Poisson deviations more often than expected.

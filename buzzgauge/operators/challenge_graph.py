@@ -3,18 +3,23 @@
 Here a post is a distinct id, and its challenges are those of all its sightings.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buzzgauge.operators.lookups import fits_broadcast, lookup_join, repeated_lookups
 from buzzgauge.operators.posts import per_challenge, post_facts
-from buzzgauge.operators.relational import fits_broadcast, having, lookup_join
+from buzzgauge.operators.relational import having
 from buzzgauge.session import checkpointed, written
 
 # A post with more challenges than this is wide. The number changes the plan, never the result.
 WIDE_POST = 32
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Hubs:
@@ -123,7 +128,11 @@ def influence_rank(graph: ChallengeGraph, damping: float = 0.85, tolerance: floa
     nodes = ends.groupBy("challenge_id").agg(
         F.greatest(F.sum("weight"), F.lit(1)).alias("degree"), F.sum("neighbours").alias("neighbours")
     )
-    visits = _solve_visits(graph, checkpointed(nodes), damping, tolerance)
+    nodes = checkpointed(nodes)
+    # Every pass looks up one number per node, which takes less room than the nodes themselves.
+    small = fits_broadcast(nodes)
+    with repeated_lookups(graph.ties.drop("shares_hub"), ["other_id"], small) as join_ties:
+        visits = _solve_visits(nodes, partial(_to_neighbours, join_ties, graph.hubs, small), damping, tolerance)
     score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
     return visits.select("challenge_id", "neighbours", score.alias("score"))
 
@@ -155,7 +164,7 @@ def _are_stars(links: DataFrame) -> bool:
     return roles.where("has_root AND links > 1").isEmpty()
 
 
-def _solve_visits(graph: ChallengeGraph, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _solve_visits(nodes: DataFrame, to_neighbours: Step, damping: float, tolerance: float) -> DataFrame:
     """Add `visits`, to which PageRank is proportional.
 
     With tie weights W and degrees D, visits = D x where (D - damping W) x = 1. Ties go both ways,
@@ -164,7 +173,6 @@ def _solve_visits(graph: ChallengeGraph, nodes: DataFrame, damping: float, toler
     An `image` is a vector times the matrix. The largest residual bounds every node's relative error.
     """
     state = nodes.withColumns({"x": F.lit(0.0), "residual": F.lit(1.0), "step": F.lit(0.0), "step_image": F.lit(0.0)})
-    small = fits_broadcast(state)
     x, residual, image, step, step_image = map(F.col, ["x", "residual", "image", "step", "step_image"])
     guess = residual / F.col("degree")
     per_node = [F.sum(name).alias(name) for name in [*state.columns, "image"] if name != "challenge_id"]
@@ -172,7 +180,7 @@ def _solve_visits(graph: ChallengeGraph, nodes: DataFrame, damping: float, toler
     last_energy = length = None
     while True:
         offered = state.select("challenge_id", -damping * guess)
-        sent = _to_neighbours(graph, offered, small).toDF("challenge_id", "image")
+        sent = to_neighbours(offered).toDF("challenge_id", "image")
         # Only a node's own row has its other columns, so summing carries them along without a join.
         terms = state.withColumn("image", residual).unionByName(sent, allowMissingColumns=True)
         state = checkpointed(terms.groupBy("challenge_id").agg(*per_node))
@@ -186,19 +194,19 @@ def _solve_visits(graph: ChallengeGraph, nodes: DataFrame, damping: float, toler
         state = state.withColumns({"x": x + length * step, "residual": residual - length * step_image})
 
 
-def _to_neighbours(graph: ChallengeGraph, values: DataFrame, small: bool) -> DataFrame:
+def _to_neighbours(join_ties: Step, hubs: Hubs | None, small: bool, values: DataFrame) -> DataFrame:
     """From (node, value) to rows of (node, term) that add up to its neighbours' values times the posts they share."""
     others = values.toDF("other_id", "value")
-    along_ties = lookup_join(graph.ties, others, ["other_id"], small=small).selectExpr("challenge_id", "weight * value")
-    if not graph.hubs:
+    along_ties = join_ties(others).selectExpr("challenge_id", "weight * value")
+    if not hubs:
         return along_ties
     # There are no more hubs in use than nodes, so their sums fit wherever the nodes do.
     hub_sums = (
-        lookup_join(graph.hubs.members, others, ["other_id"], small=small)
+        lookup_join(hubs.members, others, ["other_id"], small=small)
         .groupBy("hub")
         .agg(F.sum("value").alias("hub_sum"))
-        .join(graph.hubs.of_challenge.select("hub").distinct(), "hub", "left_semi")
+        .join(hubs.of_challenge.select("hub").distinct(), "hub", "left_semi")
     )
-    own = graph.hubs.of_challenge.join(values.toDF("challenge_id", "value"), "challenge_id")
+    own = hubs.of_challenge.join(values.toDF("challenge_id", "value"), "challenge_id")
     through_hubs = lookup_join(own, hub_sums, ["hub"], small=small).selectExpr("challenge_id", "hub_sum - value")
     return along_ties.union(through_hubs)

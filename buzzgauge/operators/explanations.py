@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule
 from buzzgauge.functions.times import QUARTER_HOUR
+from buzzgauge.operators.lookups import lookup_join
 from buzzgauge.operators.mentions import mentions, quarter_hour, window_volumes
 from buzzgauge.operators.outliers import WORD_WINDOW
 from buzzgauge.operators.posts import per_challenge, timed_facts
-from buzzgauge.operators.relational import having, lookup_join, top_k
+from buzzgauge.operators.relational import having, top_k
 from buzzgauge.session import checkpointed
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from buzzgauge.functions.text import clean_words_in_order, distinct_words, words_in_order
 from buzzgauge.functions.times import DAY, QUARTER_HOUR, plus_seconds
 from buzzgauge.operators.leaderboards import total_engagement
+from buzzgauge.operators.lookups import lookup_join
 from buzzgauge.operators.mentions import per_word, quarter_hour
 from buzzgauge.operators.posts import post_facts, timed_facts
-from buzzgauge.operators.relational import for_each_period, having, lookup_join, top_k
+from buzzgauge.operators.relational import for_each_period, having, top_k
 from buzzgauge.session import checkpointed
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buzzgauge.operators.lookups import lookup_join
 from buzzgauge.operators.posts import per_challenge, timed_facts
-from buzzgauge.operators.relational import having, lookup_join, top_k
+from buzzgauge.operators.relational import having, top_k
 from buzzgauge.session import checkpointed
 
 

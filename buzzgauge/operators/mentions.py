@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from buzzgauge.functions.text import clean_words, distinct_words
 from buzzgauge.functions.times import QUARTER_HOUR, calendar_parts, period_start, plus_seconds
+from buzzgauge.operators.lookups import fits_broadcast
 from buzzgauge.operators.posts import timed_facts
-from buzzgauge.operators.relational import fits_broadcast, having
+from buzzgauge.operators.relational import having
 
 
 def per_word(facts: DataFrame, *keep: Column | str) -> DataFrame:

@@ -8,14 +8,6 @@ from pyspark.sql import functions as F
 from buzzgauge.functions.times import QUARTER_HOUR
 from buzzgauge.session import checkpointed
 
-BROADCAST_LIMIT_SETTING = "spark.buzzgauge.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-# A key is hot if it holds this share of the rows, so there are at most 200 hot keys.
-HOT_SHARE = 0.005
-# The share of the rows that is looked at to find them. It changes the plan, never a result.
-_PROBED_SHARE = 0.01
-
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of `columns` is null. Unlike `dropna`, this reaches the Parquet scan."""
@@ -46,42 +38,6 @@ def run_number(*key: str) -> Column:
     return F.floor(F.unix_seconds("window_start") / QUARTER_HOUR) - rank
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure `rows` against `spark.buzzgauge.broadcastLimitBytes`."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * (len(rows.columns) + 2)
-    [(size,)] = rows.agg(F.sum(row_bytes)).collect()
-    return (size or 0) <= limit
-
-
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", small: bool | None = None
-) -> DataFrame:
-    """Join batch rows whose keys are skewed with a lookup table; `how` is `inner` or one of the left joins.
-
-    A lookup that is measured to be small is broadcast, and a larger one goes through `salted_join`.
-    A loop can measure once with `fits_broadcast` and pass the answer as `small`.
-    """
-    if small is None:
-        small = fits_broadcast(lookup)
-    return facts.join(F.broadcast(lookup), list(on), how) if small else salted_join(facts, lookup, on, how)
-
-
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each hot key of `facts` over all tasks.
-
-    Only the lookup rows of hot keys are repeated. A fact takes its salt from the task that reads it,
-    which also splits exact copies.
-    """
-    key = F.xxhash64(*on)
-    is_hot = key.isin(_hot_values(facts, key))
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, 4 * tasks).otherwise(1)
-    salted_facts = facts.withColumn("salt", F.spark_partition_id() % salts)
-    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_facts.join(salted_lookup, [*on, "salt"], how).drop("salt")
-
-
 def for_each_period(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Repeat each row once per value of the single column of `periods`, to report silent periods too.
 
@@ -112,9 +68,3 @@ def with_max_so_far(rows: DataFrame, value: str, order: Sequence[str], name: str
         .withColumn(name, F.greatest(within_range, F.col("carried")))
         .drop("range", "carried")
     )
-
-
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    """The values that hold `HOT_SHARE` of the probed rows, and perhaps a few others, from one pass in fixed memory."""
-    [(values,)] = rows.select(value.alias("value")).sample(_PROBED_SHARE, 0).freqItems(["value"], HOT_SHARE).collect()
-    return values

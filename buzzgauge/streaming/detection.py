@@ -8,11 +8,13 @@ from collections.abc import Callable, Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule
 from buzzgauge.functions.times import calendar_parts, utc_date
 from buzzgauge.operators.baselines import Pick, pick_baselines
+from buzzgauge.operators.lookups import fits_broadcast, kept_by_key
 from buzzgauge.operators.outliers import flag_outliers
 from buzzgauge.session import checkpointed
 from buzzgauge.sources.lake import Lake
@@ -31,6 +33,7 @@ class Detector:
     `read_stats` opens the baseline table anew. Its whole history is reduced to one row per word
     only when its files have changed; a source without files, such as a database, is read every time.
     A read that fails, say while the nightly job swaps the files, is tried again with the next batch.
+    Baselines that are too many to broadcast stay partitioned by word, so a batch shuffles only its own counts.
     """
 
     def __init__(self, read_stats: Callable[[], DataFrame], pick: Pick = "newest", rule: OutlierRule = DEFAULT_RULE):
@@ -53,9 +56,13 @@ class Detector:
     def _refresh(self) -> None:
         stats = self._read_stats()
         files = set(stats.inputFiles())
-        if not files or files != self._files:
-            self._baselines = checkpointed(pick_baselines(stats, self._pick))
-            self._files = files
+        if files and files == self._files:
+            return
+        picked, outdated = checkpointed(pick_baselines(stats, self._pick)), self._baselines
+        self._baselines = F.broadcast(picked) if fits_broadcast(picked) else kept_by_key(picked, ["words"])
+        self._files = files
+        if outdated is not None:
+            outdated.unpersist()
 
 
 def start_detection(

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from buzzgauge.functions.text import distinct_words
 from buzzgauge.functions.times import QUARTER_HOUR
 from buzzgauge.operators.keywords import active_subscriptions, watched_keywords
+from buzzgauge.operators.lookups import fits_broadcast, lookup_join
 from buzzgauge.operators.mentions import mentions, quarter_hour
 from buzzgauge.operators.posts import timed_facts
-from buzzgauge.operators.relational import fits_broadcast, for_each_period, lookup_join
+from buzzgauge.operators.relational import for_each_period
 from buzzgauge.session import cached
 from buzzgauge.sources.lake import Lake, distinct_days
 from buzzgauge.sources.tables import KEYWORD_SPANS, SUBSCRIBER_FEED

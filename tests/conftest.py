@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from buzzgauge.operators.relational import BROADCAST_LIMIT_SETTING
+from buzzgauge.operators.lookups import BROADCAST_LIMIT_SETTING
 from buzzgauge.session import build_session, session_settings
 from buzzgauge.sources.lake import Lake
 from tests.building import DataFolder, Inbox

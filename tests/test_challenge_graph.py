@@ -44,6 +44,12 @@ def test_page_rank_through_overlapping_hubs_and_lone_nodes(data):
     assert_page_rank(influence_rank(build_graph(archive, wide_post=2)), posts)
 
 
+def test_page_rank_of_more_challenges_than_can_be_broadcast(data, no_broadcasts):
+    posts = [{"centre", f"c{n}"} for n in range(400)] + [{"c0", "c1"}]
+    archive = data.archive(*[post(str(n), challenges=sorted(members)) for n, members in enumerate(posts)])
+    assert_page_rank(influence_rank(build_graph(archive)), posts)
+
+
 def test_pairs_are_exact_whichever_posts_count_as_wide(data, no_broadcasts):
     chance = random.Random(5)
     posts = [set(chance.sample("abcdefghijklmnop", chance.randint(1, 9))) for _ in range(25)]

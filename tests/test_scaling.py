@@ -6,16 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from buzzgauge.jobs.archive import import_archive
+from buzzgauge.operators.lookups import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join, repeated_lookups
 from buzzgauge.operators.mentions import window_counts, window_occurrences
 from buzzgauge.operators.messages import decode_posts
 from buzzgauge.operators.posts import flatten_posts
-from buzzgauge.operators.relational import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
 from buzzgauge.plans import keywords, leaderboards, outliers
 from buzzgauge.session import session_settings
 from buzzgauge.sources.inputs import input_topic, read_input
 from buzzgauge.sources.tables import ARCHIVE
+from buzzgauge.streaming.detection import Detector
 from tests.building import day, post
-from tests.comparing import assert_same, physical_plan, run_sql
+from tests.comparing import assert_same, physical_plan, rows, run_sql
+
+
+def shuffles_for_joins(result) -> int:
+    return physical_plan(result).count("ENSURE_REQUIREMENTS")
 
 
 def test_counting_words_reads_three_fields_and_sums_before_its_one_shuffle(spark, sample_dir):
@@ -60,12 +65,28 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, no
     assert sum(per_task) == 3200 and max(per_task) <= 3200 / 4
 
 
+def test_a_loop_shuffles_only_its_changing_lookup(spark, no_broadcasts):
+    facts = spark.range(0, 3000, numPartitions=4).select((F.col("id") % 3).alias("key"))
+    with repeated_lookups(facts, ["key"], small=False) as join:
+        for size in (1, 2):
+            joined = join(spark.range(0, size, numPartitions=2).toDF("key"))
+            assert shuffles_for_joins(joined) == 1 and joined.count() == 1000 * size
+
+
+def test_baselines_too_large_to_broadcast_are_not_shuffled_for_each_batch(data, no_broadcasts):
+    stats = data.table("word_stats", [(day(0), "a", 1.0, 0.0)])
+    judged = Detector(lambda: stats).judge(data.series(a=[1], b=[1]))
+    assert shuffles_for_joins(judged) == 1
+    assert rows(judged, "words", "outlier") == [("a", 1), ("b", 0)]
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
         (keywords.keyword_context_words, keywords.KEYWORD_CONTEXT_WORDS_SQL),
         (keywords.subscriber_daily_digest, keywords.SUBSCRIBER_DAILY_DIGEST_SQL),
         (leaderboards.challenge_rank_movers, leaderboards.CHALLENGE_RANK_MOVERS_SQL),
+        (outliers.new_word_surges, outliers.NEW_WORD_SURGES_SQL),
         (outliers.outlier_top_posts, outliers.OUTLIER_TOP_POSTS_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
