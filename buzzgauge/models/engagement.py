@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzgauge.functions.text import distinct_words
-from buzzgauge.operators.lookups import lookup_join
+from buzzgauge.operators.lookups import fits_broadcast, lookup_join
 from buzzgauge.operators.posts import post_facts
 from buzzgauge.operators.relational import having
 from buzzgauge.session import cached, written
 
 # Each kind of trait, with the number of average posts that are mixed into a value's own to steady it.
 TRAIT_PRIORS = {"author": 1, "sound": 10, "challenge": 20, "word": 50}
+# A value with fewer posts than this share of its prior would come out all but average, so it isn't stored.
+_MIN_SUPPORT = 0.1
 _NUMBERS = ("log_challenges", "log_length", "log_duration", "is_sponsored", "is_activity")
 _FOLDS = 5
 # Stands for no fold: what new posts look up, learned from all examples.
@@ -31,13 +33,16 @@ class EngagementModel:
     """Predicts ln(1 + engagement). Without any example to learn from, it predicts 0."""
 
     effects: DataFrame  # trait, effects: one per fold left out, and last the one from all folds
+    is_small: bool  # whether `effects` can be broadcast
     regression: LinearRegressionModel | None
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """The `id`, `label` and `prediction` of each of `post_examples`. Unknown traits count as average."""
         if self.regression is None:
             return examples.select("id", "label", F.lit(0.0).alias("prediction"))
-        features = _features(examples.withColumn("fold", F.lit(_ALL_FOLDS)), self.effects)
+        # A shuffle join first looks for hot traits, and so reads the examples twice.
+        examples = examples if self.is_small else written(examples)
+        features = _features(examples.withColumn("fold", F.lit(_ALL_FOLDS)), self.effects, self.is_small)
         return self.regression.transform(_as_vectors(features)).select("id", "label", "prediction")
 
 
@@ -69,13 +74,19 @@ def fit_engagement(examples: DataFrame) -> EngagementModel:
     outside = [F.col("fold") != fold for fold in range(_ALL_FOLDS + 1)]
     deviation = F.col("label") - F.lit(average).cast("double")
     effect_by_fold = [F.sum(F.when(used, deviation)) / (F.count_if(used) + F.col("prior")) for used in outside]
-    per_trait = _per_trait(examples, "fold", "label").groupBy("trait", "prior")
-    effects = written(per_trait.agg(F.array(*effect_by_fold).alias("effects")).drop("prior"))
+    effects = written(
+        _per_trait(examples, "fold", "label")
+        .groupBy("trait", "prior")
+        .agg(F.array(*effect_by_fold).cast("array<float>").alias("effects"), F.count("*").alias("posts"))
+        .where(F.col("posts") >= _MIN_SUPPORT * F.col("prior"))
+        .select("trait", "effects")
+    )
+    is_small = fits_broadcast(effects)
     if average is None:
-        return EngagementModel(effects, None)
+        return EngagementModel(effects, is_small, None)
     regression = LinearRegression(regParam=1e-3, standardization=False, solver="normal")
-    with cached(_features(examples, effects).drop("id")) as features:
-        return EngagementModel(effects, regression.fit(_as_vectors(features)))
+    with cached(_features(examples, effects, is_small).drop("id")) as features:
+        return EngagementModel(effects, is_small, regression.fit(_as_vectors(features)))
 
 
 def engagement_backtest(archive: DataFrame, test_days: int = 2) -> DataFrame:
@@ -106,13 +117,13 @@ def _per_trait(examples: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _features(examples: DataFrame, effects: DataFrame) -> DataFrame:
+def _features(examples: DataFrame, effects: DataFrame, is_small: bool) -> DataFrame:
     """Each example's mean effect for every kind of trait, followed by its plain numbers."""
     effect = F.zeroifnull(F.get("effects", F.col("fold").cast("int")))
     means = [F.zeroifnull(F.avg(F.when(F.col("kind") == kind, effect))) for kind in range(len(TRAIT_PRIORS))]
     example = ["id", "label", *_NUMBERS]
     return (
-        lookup_join(_per_trait(examples, "fold", *example), effects, ["trait"], "left")
+        lookup_join(_per_trait(examples, "fold", *example), effects, ["trait"], "left", is_small)
         .groupBy(example)
         .agg(F.array(*means, *_NUMBERS).alias("features"))
         .select("id", "label", "features")

@@ -12,6 +12,7 @@ from buzzgauge.functions.times import QUARTER_HOUR, calendar_parts, period_start
 from buzzgauge.operators.lookups import fits_broadcast
 from buzzgauge.operators.posts import timed_facts
 from buzzgauge.operators.relational import having
+from buzzgauge.session import checkpointed
 
 
 def per_word(facts: DataFrame, *keep: Column | str) -> DataFrame:
@@ -62,6 +63,7 @@ def window_counts_of(posts: DataFrame, listed: DataFrame, how: str = "inner") ->
     A short list picks the words before the shuffle, which spares counting all the others. A long
     one is joined to the finished counts, where even the most frequent word has only 96 rows a day.
     """
+    listed = checkpointed(listed)
     if fits_broadcast(listed):
         return _count_windows(mentions(posts, quarter_hour()).join(F.broadcast(listed), "words", how))
     return window_counts(posts).join(listed, "words", how)

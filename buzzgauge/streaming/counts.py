@@ -49,7 +49,9 @@ def with_window_bounds(rows: DataFrame) -> DataFrame:
 
 def start_word_counts(topic: Topic, lake: Lake, options: StreamOptions = LIVE) -> StreamingQuery:
     """Keep the mentions per word and quarter hour in `WINDOW_COUNTS`."""
-    return _start_storing(mention_counts(post_stream(topic, lake, options), options), WINDOW_COUNTS, lake, options)
+    counts = mention_counts(post_stream(topic, lake, options), options)
+    store = partial(lake.write_batch, WINDOW_COUNTS)
+    return start_query(counts, store, lake, WINDOW_COUNTS.name, options, report_state_size=True)
 
 
 def start_sliding_counts(
@@ -57,7 +59,7 @@ def start_sliding_counts(
 ) -> StreamingQuery:
     """Keep each word's mentions over overlapping windows in `SLIDING_COUNTS`, so that no border splits a surge."""
     counts = mention_counts(post_stream(topic, lake, options), options, length)
-    return _start_storing(counts, SLIDING_COUNTS, lake, options)
+    return start_query(counts, partial(lake.write_batch, SLIDING_COUNTS), lake, SLIDING_COUNTS.name, options)
 
 
 def start_unique_post_counts(topic: Topic, lake: Lake, options: StreamOptions = LIVE) -> StreamingQuery:
@@ -121,7 +123,3 @@ def record_late_data(lake: Lake, batches: Sequence[StreamingQueryProgress]) -> N
 def _increase() -> Column:
     versions = Window.partitionBy("words", "window_start").orderBy("batch_id")
     return F.col("total_mentions") - F.lag("total_mentions", default=0).over(versions)
-
-
-def _start_storing(counts: DataFrame, table: Table, lake: Lake, options: StreamOptions) -> StreamingQuery:
-    return start_query(counts, partial(lake.write_batch, table), lake, table.name, options)

@@ -93,10 +93,14 @@ def start_query(
     name: str,
     options: StreamOptions,
     output_mode: str = "update",
+    report_state_size: bool = False,
 ) -> StreamingQuery:
-    """Hand each batch of `rows` to `write_batch`, which after a failure may get the same batch again."""
+    """Hand each batch of `rows` to `write_batch`, which after a failure may get the same batch again.
+
+    With `report_state_size` the progress reports count the rows of the state, at the price of a lookup for each write.
+    """
     trigger = {"availableNow": True} if options.interval is None else {"processingTime": options.interval}
-    with _STARTING, session_settings(lake.spark, _stream_settings(lake, output_mode)):
+    with _STARTING, session_settings(lake.spark, _stream_settings(lake, output_mode, report_state_size)):
         return (
             rows.writeStream.foreachBatch(write_batch)
             .queryName(f"{name}_{zlib.crc32(lake.root.encode()):08x}")
@@ -188,13 +192,17 @@ def stop_gracefully(query: StreamingQuery, patience_seconds: float = 600) -> Non
     query.stop()
 
 
-def _stream_settings(lake: Lake, output_mode: str) -> dict[str, str]:
+def _stream_settings(lake: Lake, output_mode: str, report_state_size: bool) -> dict[str, str]:
     """What a stream starts with, unless the session has made its own choice."""
-    # In update mode a batch without input would only evict state, which the next real batch does anyway.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append"), **_STATE_ON_DISK}
+    settings = {
+        **_STATE_ON_DISK,
+        _PARTITIONS: str(state_partitions(lake.spark)),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(report_state_size),
+        # In update mode a batch without input would only evict state, which the next real batch does anyway.
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append"),
+    }
     if Location(lake.spark, lake.root).is_on_local_disk():
         settings |= _PLAIN_RENAMES
-    settings[_PARTITIONS] = str(state_partitions(lake.spark))
     return {name: value for name, value in settings.items() if lake.spark.conf.get(name, None) is None}
 
 
