@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buzzgauge.operators.components import connected_components
 from buzzgauge.operators.lookups import fits_broadcast, lookup_join, repeated_lookups
 from buzzgauge.operators.posts import per_challenge, post_facts
 from buzzgauge.operators.relational import having
@@ -95,29 +96,6 @@ def communities(graph: ChallengeGraph, min_jaccard: float = 0.05) -> DataFrame:
     )
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
-    """From two columns of linked nodes to (`node`, `root`), where the root is the least node of the component.
-
-    Roots themselves get no row. Large-star and small-star steps alternate (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014), so a chain of n nodes takes about log n passes.
-    """
-    links = pairs.select(F.greatest(*pairs.columns).alias("node"), F.least(*pairs.columns).alias("root"))
-    links = checkpointed(links.where(F.col("node") != F.col("root")))
-    # No step adds links, so what fits now keeps fitting.
-    small = fits_broadcast(links)
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-
-    def least_neighbours(current: DataFrame) -> DataFrame:
-        return current.groupBy("node").agg(F.min("root").alias("least"))
-
-    while not _are_stars(links):
-        lifted = lookup_join(links, least_neighbours(links).toDF("root", "least"), ["root"], "left", small)
-        lifted = lifted.select("node", F.coalesce("least", "root").alias("root"))
-        gathered = lookup_join(lifted, least_neighbours(lifted), ["node"], small=small)
-        links = checkpointed(gathered.select(moved, "least").toDF("node", "root").distinct())
-    return links
-
-
 def influence_rank(graph: ChallengeGraph, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Weighted PageRank of the challenges, each score within about `tolerance` of its limit, relatively."""
     ends = graph.ties.select("challenge_id", "weight", (~F.col("shares_hub")).cast("bigint").alias("neighbours"))
@@ -157,13 +135,6 @@ def _count_ties(pairs: DataFrame) -> DataFrame:
     return distinct_ends.groupBy("challenge_id", "other_id").agg(F.count("*").alias("weight"))
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a root has just one, and is nobody's root itself."""
-    ends = links.select("node", F.lit(True).alias("has_root")).union(links.select("root", F.lit(False)))
-    roles = ends.groupBy("node").agg(F.bool_or("has_root").alias("has_root"), F.count("*").alias("links"))
-    return roles.where("has_root AND links > 1").isEmpty()
-
-
 def _solve_visits(nodes: DataFrame, to_neighbours: Step, damping: float, tolerance: float) -> DataFrame:
     """Add `visits`, to which PageRank is proportional.
 

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buzzgauge.session import shuffle_tasks
+
 BROADCAST_LIMIT_SETTING = "spark.buzzgauge.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -65,19 +67,15 @@ def kept_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Lost parts are computed again. Call `unpersist` on the result after its last join.
     """
-    kept = rows.repartition(_shuffle_tasks(rows), *key).sortWithinPartitions(*key).persist()
+    kept = rows.repartition(shuffle_tasks(rows.sparkSession), *key).sortWithinPartitions(*key).persist()
     # Spark relies on the partitioning of a cache only once it is filled.
     kept.count()
     return kept
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
     key = F.xxhash64(*on)
-    return F.when(key.isin(_hot_values(facts, key)), 4 * _shuffle_tasks(facts)).otherwise(1)
+    return F.when(key.isin(_hot_values(facts, key)), 4 * shuffle_tasks(facts.sparkSession)).otherwise(1)
 
 
 def _with_one_salt(facts: DataFrame, salts: Column) -> DataFrame:

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buzzgauge.sources.files import Location
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Results don't depend on any of these; they make long and large runs cheaper.
@@ -21,6 +23,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_WHILE_WRITING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def build_session(app_name: str = "buzzgauge", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,6 +49,11 @@ def is_single_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
@@ -66,14 +77,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """As `checkpointed`, but as a Parquet table, which is far smaller and faster to read again.
 
-    Spark never cleans such a table away, so this is for the large steps of batch jobs, not for loops or streams.
+    The shuffle files behind it are freed at once, and the table itself when the application ends. So this is
+    for the large steps of batch jobs, not for loops or streams. `options` go to the Parquet writer.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    with session_settings(spark, _WHILE_WRITING):
+        rows.write.options(compression="zstd", **(options or {})).parquet(folder)
+    Location(spark, folder).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

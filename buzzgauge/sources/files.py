@@ -25,6 +25,10 @@ class Location:
         """Whether the path belongs to the machine's own file system."""
         return self._files.getUri().getScheme() == "file"
 
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this application made removed when it ends."""
+        self._files.deleteOnExit(self._path)
+
     def holds(self, pattern: str) -> bool:
         """Whether anything in the folder matches the glob `pattern`."""
         return bool(self._files.globStatus(self._path.suffix(f"/{pattern}")))
