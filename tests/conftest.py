@@ -32,8 +32,20 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def test_data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data_dir) -> str:
+    return os.path.join(test_data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(test_data_dir) -> str:
+    return os.path.join(test_data_dir, "sf0.1")
 
 
 @pytest.fixture(scope="session")
