@@ -38,6 +38,11 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def as_strings(encoded: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    """The runs of UTF-8 bytes between the offsets as an Arrow array of strings."""
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(encoded))
+
+
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into slices whose sizes add up to at most `limit`. A larger item gets a slice of its own."""
     offsets, start = offsets_of(sizes), 0

@@ -10,18 +10,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 
-from buzzgauge.llm.arrays import as_lists, pack
+from buzzgauge.llm.arrays import as_lists, offsets_of, pack
 from buzzgauge.llm.columns import plain_text
 from buzzgauge.llm.words import Words, portions, text_sizes
 from buzzgauge.session import written
 
-# A task needs about fifteen times a block's text in memory. The size changes the plan, never a result.
-BLOCK_BYTES = 12 * 1024 * 1024
-
 # Parquet readers hold a row group at once, and writers check its size only every 100 rows unless told otherwise.
 LARGE_ROWS = {
     "parquet.block.size": str(8 * 1024 * 1024),
@@ -33,8 +31,8 @@ LARGE_ROWS = {
 Splitter = Callable[[pa.Array], pa.ListArray]
 
 
-def coded_blocks(docs: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Split every `text` into words and store the blocks in the shared folder, so that they stay as they are.
+def coded_blocks(docs: DataFrame, split: Splitter, block_bytes: int) -> DataFrame:
+    """Split every `text` into words, and store blocks of about `block_bytes` of text in the shared folder.
 
     A row has the `block` number, its documents' other columns in `rows`, their numbers of words in `lengths`, the
     `vocabulary`, and the packed `codes` of all words.
@@ -51,23 +49,38 @@ def coded_blocks(docs: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTE
     return written(blocks.withColumn("block", F.monotonically_increasing_id()), LARGE_ROWS)
 
 
+def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows of a task, one at a time."""
+    return (block for batch in batches for block in batch.to_struct_array())
+
+
 def _code_blocks(split: Splitter, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, lists, size = [], [], 0
+    rows, parts, size = [], [], 0
     for portion in portions(batches):
-        rows.append(portion["row"])
-        lists.append(split(portion["text"]))
+        # A copy, since a slice would keep its whole batch of texts in memory.
+        rows.append(pa.concat_arrays([portion["row"]]))
+        parts.append(Words.from_lists(split(portion["text"])))
         size += text_sizes(portion["text"]).sum()
         if size >= block_bytes:
-            yield _block(pa.concat_arrays(rows), Words.from_lists(pa.concat_arrays(lists)))
-            rows, lists, size = [], [], 0
+            yield _block(rows, parts)
+            rows, parts, size = [], [], 0
     if rows:
-        yield _block(pa.concat_arrays(rows), Words.from_lists(pa.concat_arrays(lists)))
+        yield _block(rows, parts)
 
 
-def _block(rows: pa.Array, words: Words) -> pa.RecordBatch:
-    """Frequent words get the small codes, which pack best."""
-    by_frequency = np.argsort(-np.bincount(words.codes))
-    codes = np.argsort(by_frequency).astype(np.int32)[words.codes]
-    lists = {"rows": rows, "lengths": words.lengths, "vocabulary": words.vocabulary.take(by_frequency)}
+def _block(rows: list[pa.Array], parts: list[Words]) -> pa.RecordBatch:
+    """Merge the portions' vocabularies. Frequent words get the small codes and equals are sorted, which packs best."""
+    merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+    counts = np.bincount(merged.indices, np.concatenate([np.bincount(part.codes) for part in parts]))
+    listed = pa.table({"count": counts, "word": merged.dictionary})
+    order = pc.sort_indices(listed, [("count", "descending"), ("word", "ascending")])
+    new_codes = np.argsort(order.to_numpy()).astype(np.uint32)[merged.indices.to_numpy()]
+    starts = offsets_of(np.array([len(part.vocabulary) for part in parts]))
+    codes = np.concatenate([new_codes[start + part.codes] for start, part in zip(starts, parts, strict=False)])
+    lists = {
+        "rows": pa.concat_arrays(rows),
+        "lengths": np.concatenate([part.lengths for part in parts]),
+        "vocabulary": merged.dictionary.take(order),
+    }
     columns = {name: as_lists(values, np.array([len(values)])) for name, values in lists.items()}
     return pa.record_batch({**columns, "codes": [pack(codes)]})

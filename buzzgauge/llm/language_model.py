@@ -20,12 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzgauge.llm.arrays import mixed, offsets_of, pack, run_sums, unpack
-from buzzgauge.llm.blocks import BLOCK_BYTES, LARGE_ROWS, coded_blocks
+from buzzgauge.llm.blocks import LARGE_ROWS, coded_blocks, each_block
 from buzzgauge.llm.columns import doc_id, plain_text
 from buzzgauge.llm.interpolation import Totals, estimates, fit_weights, grid_cells
 from buzzgauge.llm.words import hashes_of, split_at_spaces
 from buzzgauge.session import written
 
+# A task needs about fifteen times a block's text in memory. The size changes the plan, never a result.
+BLOCK_BYTES = 12 * 1024 * 1024
+
 _DELETED_ONE_IN = 10
 _BYTES_PER_TOKEN = 6
 # What stands for the hash of a text's start and of its end token.
@@ -141,7 +144,7 @@ def _corpus_counts(blocks: DataFrame, n: int, shards: int) -> DataFrame:
 def _ask(n: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shards own ranges of hashes, so a block's sorted hashes travel as small differences."""
     lowest = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
-    for block in (_Block(stored) for batch in batches for stored in batch.to_struct_array()):
+    for block in map(_Block, each_block(batches)):
         grams, places = _ranked(next(islice(block.grams(), n - 1, None)))
         cuts = np.append(np.searchsorted(grams, lowest), len(grams))
         asked = np.flatnonzero(np.diff(cuts))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from buzzgauge.llm.arrays import as_lists, offsets_of, owners_of, ranges, spans
+from buzzgauge.llm.arrays import as_lists, as_strings, offsets_of, owners_of, ranges, spans
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # How the models write a space.
@@ -22,6 +22,11 @@ LONGEST_WORD = 1024
 _IDS_AT_ONCE = 500_000
 
 
+def default_model_path() -> str:
+    """`DEFAULT_MODEL` in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+
+
 class PieceModel:
     """The pieces of a unigram or BPE model with their costs.
 
@@ -50,8 +55,8 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
-        """Read a `.model` file, by default `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names."""
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+        """Read a `.model` file. Executors get the model with their tasks and don't need the file."""
+        return cls(Path(path or default_model_path()).read_bytes())
 
     def piece_table(self) -> pa.Table:
         """`piece`, `id` and `cost` of every piece that encoding can produce."""
@@ -76,8 +81,7 @@ class PieceModel:
         cuts = _with_long_words_cut(np.flatnonzero(is_cut))
 
         encoded = np.frombuffer(joined.encode() + b" ", np.uint8)
-        byte_cuts = np.flatnonzero(encoded & 0xC0 != 0x80)[cuts].astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(byte_cuts), pa.py_buffer(encoded))
+        words = as_strings(encoded, np.flatnonzero(encoded & 0xC0 != 0x80)[cuts])
         return as_lists(words, np.diff(np.searchsorted(cuts, text_starts)))
 
     def join(self, ids: pa.ListArray) -> pa.Array:

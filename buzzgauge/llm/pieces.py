@@ -1,7 +1,8 @@
 """SentencePiece encoding through a relational lattice, and decoding.
 
 Each distinct word of the corpus is segmented once. Its substrings are joined to the piece table, the resulting edges
-are grouped by word, and the Viterbi recursion is folded over them with Spark's `aggregate`.
+are grouped by word, and the Viterbi recursion is folded over them with Spark's `aggregate`. The words are dealt to
+shards by hash; each block of documents asks every shard for its words, and spells its texts out from the answers.
 
 For a unigram model a path costs the sum of its pieces' costs. For a BPE model it costs the sorted list of all merges
 inside its pieces, and lists compare like words in a dictionary. BPE always applies the best-ranked, leftmost merge
@@ -9,23 +10,32 @@ that is possible, so its result is the path with the least such list, and the sa
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from buzzgauge.llm.arrays import as_lists, offsets_of, pack, ranges, run_sums, spans, unpack
-from buzzgauge.llm.blocks import BLOCK_BYTES, LARGE_ROWS, coded_blocks
+from buzzgauge.llm.arrays import as_lists, as_strings, offsets_of, pack, ranges, run_sums, spans, unpack
+from buzzgauge.llm.blocks import LARGE_ROWS, coded_blocks, each_block
 from buzzgauge.llm.columns import doc_id
 from buzzgauge.llm.piece_model import PieceModel
+from buzzgauge.llm.words import hashes_of
 from buzzgauge.session import shuffle_tasks, written
 
+# A task needs about four times a block's text in memory. The size changes the plan, never a result.
+BLOCK_BYTES = 48 * 1024 * 1024
+
 # Ends every list of merges, so that a path with one more merge beats the path that stops short of it.
 _NO_MORE_MERGES = 2**63 - 1
 _WORDS_AT_ONCE = 200_000
 
+_QUESTIONS = "shard bigint, block bigint, codes binary, lengths binary, letters binary"
+_ANSWERS = "block bigint, codes binary, sizes binary, pieces binary"
+
 
 def encode(
     docs: DataFrame, model: PieceModel, carry: Sequence[Column] = (), block_bytes: int = BLOCK_BYTES
@@ -37,12 +47,16 @@ def encode(
     `LONGEST_WORD` characters, where they still decode to the same text.
     """
     blocks = coded_blocks(docs.select(doc_id(), *carry, "text"), model.split, block_bytes)
-    wanted = blocks.select("block", F.posexplode("vocabulary").alias("code", "word"))
-    answers = wanted.join(written(segment_words(wanted, model)), "word").drop("word")
-    glossaries = answers.groupBy("block").applyInArrow(_glossary, "block bigint, sizes binary, pieces binary")
-    glossed = blocks.drop("vocabulary").join(written(glossaries, LARGE_ROWS), "block")
+    [(asked_words,)] = blocks.agg(F.sum(F.size("vocabulary"))).collect()
+    shards = (asked_words or 0) // _WORDS_AT_ONCE + 1
+    questions = blocks.select("block", "vocabulary").mapInArrow(partial(_ask, shards), _QUESTIONS).groupBy("shard")
+    words = questions.applyInArrow(_distinct_words, "shard bigint, word string")
+    segmented = written(segment_words(words, model, max(shards, shuffle_tasks(docs.sparkSession))))
+    answers = written(questions.cogroup(segmented.groupBy("shard")).applyInArrow(_answer, _ANSWERS), LARGE_ROWS)
+    glossaries = answers.repartition("block").groupBy("block").agg(F.collect_list(F.struct("*")).alias("answers"))
+    glossed = blocks.drop("vocabulary").join(glossaries, "block", "left")
     schema = StructType().add("row", blocks.schema["rows"].dataType.elementType).add("ids", ArrayType(IntegerType()))
-    return glossed.mapInArrow(_apply_glossaries, schema).select("row.*", "ids")
+    return glossed.mapInArrow(_spell_out, schema).select("row.*", "ids")
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -59,51 +73,57 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return F.make_valid_utf8(joined_pieces(ids).cast("string"))
 
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Each distinct non-empty `word` with the `ids` on the best path through its lattice.
+def segment_words(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
+    """Add to distinct rows with a non-empty `word` the `ids` on the best path through its lattice.
 
-    The words are shuffled once. Their edges stay in the same task, where the length of a word bounds their number.
+    The words are shuffled once. Their edges stay in the same task, and the length of a word bounds their number.
     """
-    spark, length = words.sparkSession, F.length("word")
-    longest_piece = max(map(len, model.ids))
+    start, end, longest_piece = F.col("start"), F.col("end"), max(map(len, model.ids))
     substrings = (
-        words.select("word")
-        .repartition(shuffle_tasks(spark), "word")
-        .distinct()
-        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest_piece), length - F.col("start")))))
-        .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
+        words.repartition(tasks, "word")
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest_piece, F.lit(0)), end - 1)))
+        .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     # The model file bounds the piece table.
-    matched = substrings.join(F.broadcast(spark.createDataFrame(model.piece_table())), "piece", "left")
-    edges = matched.where(F.col("id").isNotNull() | (F.col("size") == 1))
-    edge = F.struct("start", (F.col("start") + F.col("size")).alias("end"), "id", "cost")
-    lattices = edges.groupBy("word").agg(F.collect_list(edge).alias("edges"))
-    return lattices.select("word", _best_path(model).alias("ids"))
+    matched = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.piece_table())), "piece", "left")
+    edges = matched.where(F.col("id").isNotNull() | (end - start == 1))
+    # A character that is no piece is an edge too, with its negative position for an id.
+    edge = F.struct(end, start, (end - start).alias("size"), F.coalesce("id", -end).alias("id"), "cost")
+    lattices = edges.groupBy(words.columns).agg(
+        F.sort_array(F.collect_list(edge)).alias("edges"), F.max(end - start).alias("longest_edge")
+    )
+
+    def spelled(piece: Column) -> Column:
+        return F.when(piece >= 0, F.array(piece)).otherwise(_fallback(F.substring("word", -piece, 1), model))
+
+    return lattices.select(*words.columns, F.flatten(F.transform(_best_path(model), spelled)).alias("ids"))
 
 
 def _best_path(model: PieceModel) -> Column:
-    """The Viterbi recursion over `edges`: the best path to each position of `word`, from those to earlier ones."""
+    """The Viterbi recursion over `edges` in the order of their ends, of which the single character comes last.
+
+    Element n of the state is the best path so far to the position n before the current end. Spark copies the state
+    at every step, so it reaches back no further than the longest edge.
+    """
 
     def path(cost: Column, start: Column, ids: Column) -> Column:
         return F.struct(cost.alias("cost"), start.alias("start"), ids.alias("ids"))
 
-    def extended(before: Column, edge: Column) -> Column:
+    def relax(best: Column, edge: Column) -> Column:
+        before = best[edge.size]
         if model.is_unigram:
             cost = before.cost + F.coalesce(edge.cost, F.lit(0.0))
         else:
-            merges = F.transform(edge.cost, lambda merge: merge + edge.start)
-            cost = F.when(F.size(edge.cost) > 0, F.sort_array(F.concat(before.cost, merges))).otherwise(before.cost)
-        ids = F.when(edge.id.isNotNull(), F.array(edge.id)).otherwise(_fallback(F.substring("word", edge.end, 1), model))
-        return path(cost, edge.start, F.concat(before.ids, ids))
-
-    def step(best: Column, end: Column) -> Column:
-        arriving = F.filter("edges", lambda edge: edge.end == end)
-        return F.concat(best, F.array(F.array_min(F.transform(arriving, lambda edge: extended(best[edge.start], edge)))))
+            merges = F.sort_array(F.concat(before.cost, F.transform(edge.cost, lambda merge: merge + edge.start)))
+            cost = F.when(edge.size > 1, merges).otherwise(before.cost)
+        leader = F.least(best[0], path(cost, edge.start, F.array_append(before.ids, edge.id)))
+        front = F.when(edge.size > 1, F.array(leader)).otherwise(F.array(F.lit(None), leader))
+        return F.concat(front, F.slice(best, 2, F.col("longest_edge") - (edge.size == 1).cast("int")))
 
     no_cost, cost_type = (F.lit(0.0), "double") if model.is_unigram else (F.lit([_NO_MORE_MERGES]), "array<bigint>")
-    start = F.array(path(no_cost, F.lit(0), F.array())).cast(f"array<struct<cost:{cost_type},start:int,ids:array<int>>>")
-    return F.aggregate(F.sequence(F.lit(1), F.length("word")), start, step, lambda best: F.element_at(best, -1).ids)
+    paths = f"array<struct<cost: {cost_type}, start: int, ids: array<int>>>"
+    return F.aggregate("edges", F.array(F.lit(None), path(no_cost, F.lit(0), F.array())).cast(paths), relax)[1].ids
 
 
 def _fallback(character: Column, model: PieceModel) -> Column:
@@ -114,19 +134,55 @@ def _fallback(character: Column, model: PieceModel) -> Column:
     return F.transform(hex_bytes, lambda digits: F.conv(digits, 16, 10).cast("int") + model.byte_ids[0])
 
 
-def _glossary(answers: pa.Table) -> pa.Table:
-    """The ids of a block's words as one packed row, in the order of its vocabulary."""
-    ids = answers.sort_by("code")["ids"].combine_chunks()
-    sizes, pieces = pack(ids.value_lengths().to_numpy()), pack(ids.flatten().to_numpy())
-    return pa.table({"block": answers["block"][:1], "sizes": [sizes], "pieces": [pieces]})
-
-
-def _apply_glossaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (block for batch in batches for block in batch.to_struct_array()):
+def _ask(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One compressed row for the words of a block that belong to a shard, with the steps between their codes."""
+    for block in each_block(batches):
+        vocabulary = block["vocabulary"].values
+        shard_of = hashes_of(vocabulary) % np.uint64(shards)
+        asked, counts = np.unique(shard_of, return_counts=True)
+        questions = []
+        for shard, codes in zip(asked, np.split(np.argsort(shard_of, kind="stable"), np.cumsum(counts)), strict=False):
+            words = vocabulary.take(codes)
+            lengths = pc.binary_length(words).to_numpy()
+            letters = np.frombuffer(words.buffers()[2], np.uint8, lengths.sum())
+            packed = {"codes": pack(np.diff(codes, prepend=0)), "lengths": pack(lengths), "letters": pack(letters)}
+            questions.append({"shard": int(shard), "block": block["block"].as_py(), **packed})
+        if questions:
+            yield pa.RecordBatch.from_pylist(questions)
+
+
+def _asked_words(questions: pa.Table) -> pa.ChunkedArray:
+    """The words of each question as one chunk."""
+    chunks = []
+    for question in questions.to_pylist():
+        offsets, letters = offsets_of(unpack(question["lengths"])), unpack(question["letters"], np.uint8)
+        chunks.append(as_strings(letters, offsets))
+    return pa.chunked_array(chunks)
+
+
+def _distinct_words(questions: pa.Table) -> pa.Table:
+    words = _asked_words(questions).unique()
+    return pa.table({"shard": pa.repeat(questions["shard"][0], len(words)), "word": words})
+
+
+def _answer(questions: pa.Table, segmented: pa.Table) -> pa.Table:
+    asked, ids = _asked_words(questions), segmented["ids"].combine_chunks()
+    cuts = np.cumsum([len(words) for words in asked.chunks])[:-1]
+    found = [ids.take(places) for places in np.split(pc.index_in(asked, segmented["word"]).to_numpy(), cuts)]
+    sizes = [pack(lists.value_lengths().to_numpy()) for lists in found]
+    pieces = [pack(lists.flatten().to_numpy()) for lists in found]
+    return pa.table({"block": questions["block"], "codes": questions["codes"], "sizes": sizes, "pieces": pieces})
+
+
+def _spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in each_block(batches):
         rows, lengths = block["rows"].values, block["lengths"].values.to_numpy()
-        codes, sizes, pieces = (unpack(block[name].as_py(), np.int32) for name in ["codes", "sizes", "pieces"])
-        word_starts, piece_starts = offsets_of(lengths), offsets_of(sizes)
+        answers = block["answers"].as_py() or [dict.fromkeys(["codes", "sizes", "pieces"], pack(lengths[:0]))]
+        sizes, pieces = (np.concatenate([unpack(a[name], np.int32) for a in answers]) for name in ["sizes", "pieces"])
+        by_code = np.argsort(np.concatenate([np.cumsum(unpack(answer["codes"])) for answer in answers]))
+        starts, sizes = offsets_of(sizes)[by_code], sizes[by_code]
+        codes, text_starts = unpack(block["codes"].as_py(), np.uint32), offsets_of(lengths)
         for span in spans(lengths + 1, _WORDS_AT_ONCE):
-            words = codes[word_starts[span.start] : word_starts[span.stop]]
-            ids = pieces[ranges(piece_starts[words], sizes[words])]
+            words = codes[text_starts[span.start] : text_starts[span.stop]]
+            ids = pieces[ranges(starts[words], sizes[words])]
             yield pa.record_batch({"row": rows[span], "ids": as_lists(ids, run_sums(sizes[words], lengths[span]))})
