@@ -23,7 +23,7 @@ _LEAST_SPREAD = 0.05
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Everything that scoring needs. It takes 8 MB, whatever the corpus."""
+    """Everything that scoring needs. It takes 2 MB, whatever the corpus."""
 
     contexts: np.ndarray
     mean: np.ndarray

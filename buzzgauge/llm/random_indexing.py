@@ -18,6 +18,8 @@ from buzzgauge.llm.words import Words, hashes_of
 
 DIMENSIONS = 64
 CONTEXT_ROWS = 2**15
+# Context vectors are whole numbers, so that their sums are the same in any order.
+CONTEXT_LENGTH = 127
 # Mean index vector, mean context vector, and the two measures of repetition.
 POOLED_FEATURES = 2 * DIMENSIONS + 2
 
@@ -27,9 +29,9 @@ _LONG_WORD = 16
 
 
 def context_vectors(docs: DataFrame) -> np.ndarray:
-    """The table of context vectors from all texts of `docs`, each scaled to length 1."""
+    """The table of context vectors from all texts of `docs`, each scaled to `CONTEXT_LENGTH`."""
     sums = corpus_sums(docs, _add_neighbours, CONTEXT_ROWS * DIMENSIONS).reshape(CONTEXT_ROWS, DIMENSIONS)
-    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.float32)
+    return np.rint(CONTEXT_LENGTH * sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).astype(np.int8)
 
 
 def pooled(texts: pa.Array, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,9 +45,10 @@ def pooled(texts: pa.Array, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     sums = np.zeros((len(texts), POOLED_FEATURES))
     for place, sign in zip(places, signs, strict=True):
         np.add.at(sums.ravel(), owners * POOLED_FEATURES + place[codes], (sign[codes] * counts).astype(float))
-    starts, weights = np.searchsorted(owners, np.arange(len(texts) + 1)), counts.astype(np.float32)
+    starts, weights = np.searchsorted(owners, np.arange(len(texts) + 1)), counts.astype(float)
     for text, span in enumerate(map(slice, starts, starts[1:])):
-        sums[text, DIMENSIONS:-2] = np.einsum("w,wd->d", weights[span], contexts[rows[codes[span]]])
+        sums[text, DIMENSIONS:-2] = np.einsum("w,wd->d", weights[span], contexts[rows[codes[span]]].astype(float))
+    sums[:, DIMENSIONS:-2] /= CONTEXT_LENGTH
 
     text_of = words.owners()
     stutters = (words.codes[1:] == words.codes[:-1]) & (text_of[1:] == text_of[:-1])
