@@ -8,7 +8,7 @@ import numpy as np
 from buzzgauge.llm.arrays import offsets_of
 
 # Context counts are bucketed by powers of two, and the last bucket is open.
-_LEVELS = 20
+LEVELS = 20
 # For fitting, a token's estimates are rounded to half powers of two below the greatest; the last step stands for 0.
 _STEPS = 32
 _TOKENS_AT_ONCE = 250_000
@@ -40,9 +40,9 @@ def estimates(
         contexts = np.stack([np.full(len(at), totals.tokens), *contexts])
         seen = np.count_nonzero(contexts, axis=0)
         contexts = np.maximum(contexts, 1)
-        level = np.minimum(np.log2(contexts[seen - 1, at - start]).astype(int), _LEVELS - 1)
+        level = np.minimum(np.log2(contexts[seen - 1, at - start]).astype(int), LEVELS - 1)
         relative = np.stack([count[at] for count in counts]) / contexts
-        yield seen * _LEVELS + level, np.vstack([np.full(len(at), 1 / (totals.distinct_tokens + 1)), relative])
+        yield seen * LEVELS + level, np.vstack([np.full(len(at), 1 / (totals.distinct_tokens + 1)), relative])
 
 
 def grid_cells(buckets: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -59,7 +59,7 @@ def fit_weights(cells: np.ndarray, tokens: np.ndarray, order: int, passes: int =
     bucket_count = _grid(order)[0]
     buckets, *steps = np.unravel_index(cells, _grid(order))
     ratios = np.where(np.array(steps) == _STEPS - 1, 0, 2 ** (np.array(steps) / -2))
-    usable = np.arange(order + 1)[:, None] <= np.arange(bucket_count) // _LEVELS
+    usable = np.arange(order + 1)[:, None] <= np.arange(bucket_count) // LEVELS
     weights = usable / usable.sum(axis=0)
     for _ in range(passes):
         shares = weights[:, buckets] * ratios
@@ -72,4 +72,4 @@ def fit_weights(cells: np.ndarray, tokens: np.ndarray, order: int, passes: int =
 
 
 def _grid(order: int) -> tuple[int, ...]:
-    return (order + 1) * _LEVELS, *[_STEPS] * (order + 1)
+    return (order + 1) * LEVELS, *[_STEPS] * (order + 1)
