@@ -11,15 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from buzzgauge.llm.arrays import as_lists, as_strings, offsets_of, owners_of, ranges, spans
+from buzzgauge.llm.arrays import as_lists, as_strings, offsets_of, owners_of, ranges, run_sums
+from buzzgauge.llm.words import positions_in
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # How the models write a space.
 SPACE_MARK = "▁"
 # The cost of a lattice grows with the square of its word's length, so longer words are cut into parts of this length.
 LONGEST_WORD = 1024
-
-_IDS_AT_ONCE = 500_000
+# In a path, a number from here on records a piece as `id * LONGEST_WORD + start`. Those below are costs.
+PIECE_MARK = 2**60
 
 
 def default_model_path() -> str:
@@ -30,8 +31,9 @@ def default_model_path() -> str:
 class PieceModel:
     """The pieces of a unigram or BPE model with their costs.
 
-    A unigram piece costs its negative log probability. A BPE piece costs the list of the merges that build it, each
-    as `rank * LONGEST_WORD + position`. User-defined symbols aren't supported.
+    Single characters cost nothing. A longer unigram piece costs what it adds to their negative log probability. A BPE
+    piece costs the list of the merges that build it, each as `rank * LONGEST_WORD + position`.
+    User-defined symbols aren't supported.
     """
 
     def __init__(self, serialized: bytes):
@@ -39,11 +41,10 @@ class PieceModel:
         ids = range(processor.get_piece_size())
         special = [processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused]
         self.ids = {processor.id_to_piece(i): i for i in ids if not any(is_kind(i) for is_kind in special)}
-        self.byte_ids = [i for i in ids if processor.is_byte(i)]
+        self._byte_ids = [i for i in ids if processor.is_byte(i)]
         self.unknown_id = processor.unk_id()
         self.is_unigram = _offers_alternatives(processor)
-        self._adds_space = processor.normalize("a").startswith(SPACE_MARK)
-        self._surfaces = pa.array([self._surface(i) for i in ids], pa.binary())
+        self.adds_space = processor.normalize("a").startswith(SPACE_MARK)
 
         pairs = np.array([(ord(a), ord(b)) for piece in self.ids for a, b in pairwise(piece)], int).reshape(-1, 2)
         alphabet = np.unique(pairs)
@@ -59,15 +60,19 @@ class PieceModel:
         return cls(Path(path or default_model_path()).read_bytes())
 
     def piece_table(self) -> pa.Table:
-        """`piece`, `id` and `cost` of every piece that encoding can produce."""
-        costs = {piece: -self._processor.get_score(i) for piece, i in self.ids.items()}
-        if not self.is_unigram:
-            rank_of = {cost: rank for rank, cost in enumerate(sorted(set(costs.values())))}
-            ranks = {piece: rank_of[cost] for piece, cost in costs.items()}
-            costs = {piece: merges for piece in ranks if (merges := _merges(piece, ranks)) is not None}
-        cost_type = pa.float64() if self.is_unigram else pa.list_(pa.int64())
-        ids = pa.array([self.ids[piece] for piece in costs], pa.int32())
-        return pa.table({"piece": list(costs), "id": ids, "cost": pa.array(costs.values(), cost_type)})
+        """Every `piece` of several characters that encoding can produce, with the `step` that it adds to a path.
+
+        That is its cost and then its record, both as if it started the word.
+        """
+        costs = {piece: round(-self._processor.get_score(i) * 2**24) for piece, i in self.ids.items()}
+        rank_of = {cost: rank for rank, cost in enumerate(sorted(set(costs.values())))}
+        ranks = {piece: rank_of[cost] for piece, cost in costs.items()}
+        steps = {}
+        for piece in (piece for piece in costs if len(piece) > 1):
+            cost = [costs[piece] - sum(map(costs.get, piece))] if self.is_unigram else _merges(piece, ranks)
+            if cost is not None:
+                steps[piece] = [*cost, PIECE_MARK + self.ids[piece] * LONGEST_WORD]
+        return pa.table({"piece": list(steps), "step": list(steps.values())})
 
     def split(self, texts: pa.Array) -> pa.ListArray:
         """Normalise the texts and cut them into words, between any two characters that no piece has side by side."""
@@ -84,18 +89,30 @@ class PieceModel:
         words = as_strings(encoded, np.flatnonzero(encoded & 0xC0 != 0x80)[cuts])
         return as_lists(words, np.diff(np.searchsorted(cuts, text_starts)))
 
-    def join(self, ids: pa.ListArray) -> pa.Array:
-        """The UTF-8 bytes that each list of ids stands for. An id that is null or not in the model is unknown."""
-        lengths = ids.value_lengths().fill_null(0).to_numpy()
-        parts = []
-        for span in spans(lengths, _IDS_AT_ONCE):
-            flat = ids[span].flatten().fill_null(self.unknown_id).to_numpy()
-            known = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self.unknown_id)
-            parts.append(pc.binary_join(as_lists(self._surfaces.take(known), lengths[span]), b""))
-        texts = pa.concat_arrays(parts)
-        if self._adds_space:
-            texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
-        return pc.if_else(ids.is_null(), None, texts)
+    def spell(self, words: pa.Array, paths: pa.ListArray) -> pa.ListArray:
+        """The ids of each word: the pieces that its path records, and single characters or their bytes between them."""
+        lengths, joined = pc.utf8_length(words).to_numpy(), "".join(words.to_numpy(zero_copy_only=False))
+        encoded = np.frombuffer(joined.encode(), np.uint8)
+        firsts = np.append(np.flatnonzero(encoded & 0xC0 != 0x80), len(encoded))
+        sizes = np.ones(self._processor.get_piece_size(), int)
+        sizes[list(self.ids.values())] = [len(piece) for piece in self.ids]
+
+        ids = np.array([*self.ids.values(), self.unknown_id], np.int32)[positions_in(as_strings(encoded, firsts), self.ids)]
+        steps, owners = paths.flatten().to_numpy(), paths.value_parent_indices().to_numpy()
+        pieces, starts = np.divmod(steps[steps >= PIECE_MARK] - PIECE_MARK, LONGEST_WORD)
+        starts += offsets_of(lengths)[owners[steps >= PIECE_MARK]]
+        ids[starts] = pieces
+
+        as_bytes = (ids == self.unknown_id) & bool(self._byte_ids)
+        counts = np.where(as_bytes, np.diff(firsts), 1)
+        counts[ranges(starts + 1, sizes[pieces] - 1)] = 0
+        spelled = np.repeat(ids, counts)
+        spelled[np.repeat(as_bytes, counts)] = np.take(self._byte_ids, encoded[np.repeat(as_bytes, np.diff(firsts))])
+        return as_lists(spelled, run_sums(counts, lengths))
+
+    def surfaces(self) -> list[bytes]:
+        """By id, the UTF-8 bytes that each piece stands for."""
+        return [self._surface(i) for i in range(self._processor.get_piece_size())]
 
     def _surface(self, piece_id: int) -> bytes:
         piece = self._processor.id_to_piece(piece_id)

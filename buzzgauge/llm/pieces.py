@@ -7,6 +7,7 @@ shards by hash; each block of documents asks every shard for its words, and spel
 For a unigram model a path costs the sum of its pieces' costs. For a BPE model it costs the sorted list of all merges
 inside its pieces, and lists compare like words in a dictionary. BPE always applies the best-ranked, leftmost merge
 that is possible, so its result is the path with the least such list, and the same recursion finds it exactly.
+Single characters cost nothing in either case, so the lattice needs no edges for them.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -22,7 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from buzzgauge.llm.arrays import as_lists, as_strings, offsets_of, pack, ranges, run_sums, spans, unpack
 from buzzgauge.llm.blocks import LARGE_ROWS, coded_blocks, each_block
 from buzzgauge.llm.columns import doc_id
-from buzzgauge.llm.piece_model import PieceModel
+from buzzgauge.llm.piece_model import PIECE_MARK, PieceModel
 from buzzgauge.llm.words import hashes_of
 from buzzgauge.session import shuffle_tasks, written
 
@@ -30,8 +31,10 @@ from buzzgauge.session import shuffle_tasks, written
 BLOCK_BYTES = 48 * 1024 * 1024
 
 # Ends every list of merges, so that a path with one more merge beats the path that stops short of it.
-_NO_MORE_MERGES = 2**63 - 1
-_WORDS_AT_ONCE = 200_000
+_NO_MORE_MERGES = PIECE_MARK - 1
+_WORDS_AT_ONCE = 100_000
+# A character that Latin-1 lacks.
+_SEPARATOR = "‖"
 
 _QUESTIONS = "shard bigint, block bigint, codes binary, lengths binary, letters binary"
 _ANSWERS = "block bigint, codes binary, sizes binary, pieces binary"
@@ -43,16 +46,17 @@ def encode(
     """`doc_id`, the small columns in `carry`, and the piece `ids` of every whole text.
 
     A null or empty text has no ids. A character without a piece becomes its bytes, or one unknown id if the model has
-    no byte pieces. The ids are those of the SentencePiece library, except near the cuts in a word of more than
-    `LONGEST_WORD` characters, where they still decode to the same text.
+    no byte pieces. The ids are those of the SentencePiece library, except where two unigram paths tie and near
+    the cuts in a word of more than `LONGEST_WORD` characters. There they still decode to the same text.
     """
     blocks = coded_blocks(docs.select(doc_id(), *carry, "text"), model.split, block_bytes)
     [(asked_words,)] = blocks.agg(F.sum(F.size("vocabulary"))).collect()
     shards = (asked_words or 0) // _WORDS_AT_ONCE + 1
     questions = blocks.select("block", "vocabulary").mapInArrow(partial(_ask, shards), _QUESTIONS).groupBy("shard")
     words = questions.applyInArrow(_distinct_words, "shard bigint, word string")
-    segmented = written(segment_words(words, model, max(shards, shuffle_tasks(docs.sparkSession))))
-    answers = written(questions.cogroup(segmented.groupBy("shard")).applyInArrow(_answer, _ANSWERS), LARGE_ROWS)
+    segmented = written(best_paths(words, model, max(shards, shuffle_tasks(docs.sparkSession))))
+    paired = questions.cogroup(segmented.groupBy("shard"))
+    answers = written(paired.applyInArrow(lambda asked, paths: _answer(model, asked, paths), _ANSWERS), LARGE_ROWS)
     glossaries = answers.repartition("block").groupBy("block").agg(F.collect_list(F.struct("*")).alias("answers"))
     glossed = blocks.drop("vocabulary").join(glossaries, "block", "left")
     schema = StructType().add("row", blocks.schema["rows"].dataType.elementType).add("ids", ArrayType(IntegerType()))
@@ -65,73 +69,59 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     Control ids stand for nothing, and bytes that aren't UTF-8 become U+FFFD. Decoding undoes encoding but for what
     the model's normalisation changes; like the library, it reads a "▁" in the text as a space.
     """
+    # As Latin-1, one character per byte, the pieces can be joined as text although some are half a character.
+    surfaces = [surface.decode("latin-1") for surface in model.surfaces()]
+    listed = F.split(F.lit(_SEPARATOR.join(surfaces)), _SEPARATOR)
+    joined = F.array_join(F.transform(ids, lambda piece: F.get(listed, piece)), "", surfaces[model.unknown_id])
+    text = F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string"))
+    return F.regexp_replace(text, "^ ", "") if model.adds_space else text
 
-    @F.arrow_udf("binary")
-    def joined_pieces(lists: pa.Array) -> pa.Array:
-        return model.join(lists)
 
-    return F.make_valid_utf8(joined_pieces(ids).cast("string"))
-
-
-def segment_words(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
-    """Add to distinct rows with a non-empty `word` the `ids` on the best path through its lattice.
+def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
+    """Add to distinct rows with a `word` of several characters the best `path` through its lattice.
 
     The words are shuffled once. Their edges stay in the same task, and the length of a word bounds their number.
     """
     start, end, longest_piece = F.col("start"), F.col("end"), max(map(len, model.ids))
     substrings = (
-        words.repartition(tasks, "word")
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest_piece, F.lit(0)), end - 1)))
+        words.where(F.length("word") > 1)
+        .repartition(tasks, "word")
+        .withColumn("end", F.explode(F.sequence(F.lit(2), F.length("word"))))
+        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest_piece, F.lit(0)), end - 2)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     # The model file bounds the piece table.
     matched = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.piece_table())), "piece", "left")
-    edges = matched.where(F.col("id").isNotNull() | (end - start == 1))
-    # A character that is no piece is an edge too, with its negative position for an id.
-    edge = F.struct(end, start, (end - start).alias("size"), F.coalesce("id", -end).alias("id"), "cost")
+    # Every pair of neighbours is an edge, with or without a piece, so that the recursion visits every end.
+    edges = matched.withColumn("size", end - start).where("step IS NOT NULL OR size = 2")
     lattices = edges.groupBy(words.columns).agg(
-        F.sort_array(F.collect_list(edge)).alias("edges"), F.max(end - start).alias("longest_edge")
+        F.sort_array(F.collect_list(F.struct(end, start, "size", "step"))).alias("edges"),
+        F.max("size").alias("longest_edge"),
     )
-
-    def spelled(piece: Column) -> Column:
-        return F.when(piece >= 0, F.array(piece)).otherwise(_fallback(F.substring("word", -piece, 1), model))
-
-    return lattices.select(*words.columns, F.flatten(F.transform(_best_path(model), spelled)).alias("ids"))
+    return lattices.select(*words.columns, _viterbi(model.is_unigram).alias("path"))
 
 
-def _best_path(model: PieceModel) -> Column:
-    """The Viterbi recursion over `edges` in the order of their ends, of which the single character comes last.
+def _viterbi(is_unigram: bool) -> Column:
+    """The recursion over `edges` in the order of their ends, with the pair of neighbours last at each end.
 
+    A path is an array of its cost and then the records of its pieces, so the least array is the best path.
     Element n of the state is the best path so far to the position n before the current end. Spark copies the state
     at every step, so it reaches back no further than the longest edge.
     """
 
-    def path(cost: Column, start: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), start.alias("start"), ids.alias("ids"))
-
     def relax(best: Column, edge: Column) -> Column:
         before = best[edge.size]
-        if model.is_unigram:
-            cost = before.cost + F.coalesce(edge.cost, F.lit(0.0))
+        if is_unigram:
+            records = F.array_append(F.slice(before, 2, F.size(before)), edge.step[1] + edge.start)
+            extended = F.array_prepend(records, before[0] + edge.step[0])
         else:
-            merges = F.sort_array(F.concat(before.cost, F.transform(edge.cost, lambda merge: merge + edge.start)))
-            cost = F.when(edge.size > 1, merges).otherwise(before.cost)
-        leader = F.least(best[0], path(cost, edge.start, F.array_append(before.ids, edge.id)))
-        front = F.when(edge.size > 1, F.array(leader)).otherwise(F.array(F.lit(None), leader))
-        return F.concat(front, F.slice(best, 2, F.col("longest_edge") - (edge.size == 1).cast("int")))
-
-    no_cost, cost_type = (F.lit(0.0), "double") if model.is_unigram else (F.lit([_NO_MORE_MERGES]), "array<bigint>")
-    paths = f"array<struct<cost: {cost_type}, start: int, ids: array<int>>>"
-    return F.aggregate("edges", F.array(F.lit(None), path(no_cost, F.lit(0), F.array())).cast(paths), relax)[1].ids
-
+            extended = F.sort_array(F.concat(before, F.transform(edge.step, lambda entry: entry + edge.start)))
+        leader = F.least(best[0], F.when(edge.step.isNotNull(), extended))
+        moves_on = (edge.size == 2).cast("int")
+        return F.concat(F.array_repeat(leader, 1 + moves_on), F.slice(best, 2, F.col("longest_edge") - moves_on))
 
-def _fallback(character: Column, model: PieceModel) -> Column:
-    """The ids of a character that is no piece."""
-    if not model.byte_ids:
-        return F.lit([model.unknown_id])
-    hex_bytes = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.transform(hex_bytes, lambda digits: F.conv(digits, 16, 10).cast("int") + model.byte_ids[0])
+    no_pieces = F.lit([0 if is_unigram else _NO_MORE_MERGES])
+    return F.aggregate("edges", F.array_repeat(no_pieces, 3).cast("array<array<bigint>>"), relax)[0]
 
 
 def _ask(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,10 +155,11 @@ def _distinct_words(questions: pa.Table) -> pa.Table:
     return pa.table({"shard": pa.repeat(questions["shard"][0], len(words)), "word": words})
 
 
-def _answer(questions: pa.Table, segmented: pa.Table) -> pa.Table:
-    asked, ids = _asked_words(questions), segmented["ids"].combine_chunks()
-    cuts = np.cumsum([len(words) for words in asked.chunks])[:-1]
-    found = [ids.take(places) for places in np.split(pc.index_in(asked, segmented["word"]).to_numpy(), cuts)]
+def _answer(model: PieceModel, questions: pa.Table, segmented: pa.Table) -> pa.Table:
+    asked = _asked_words(questions).dictionary_encode()
+    words = asked.chunks[-1].dictionary
+    ids = model.spell(words, segmented["path"].take(pc.index_in(words, segmented["word"])).combine_chunks())
+    found = [ids.take(chunk.indices) for chunk in asked.chunks]
     sizes = [pack(lists.value_lengths().to_numpy()) for lists in found]
     pieces = [pack(lists.flatten().to_numpy()) for lists in found]
     return pa.table({"block": questions["block"], "codes": questions["codes"], "sizes": sizes, "pieces": pieces})

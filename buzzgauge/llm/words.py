@@ -72,7 +72,7 @@ def hashes_of(strings: pa.Array) -> np.ndarray:
 
 def positions_in(strings: pa.Array, listed: Iterable[str]) -> np.ndarray:
     """Each string's position in `listed`, or -1."""
-    return pc.index_in(strings, pa.array(listed, strings.type)).fill_null(-1).to_numpy()
+    return pc.index_in(strings, pa.array(list(listed), strings.type)).fill_null(-1).to_numpy()
 
 
 def text_sizes(texts: pa.Array) -> np.ndarray:
