@@ -20,8 +20,6 @@ from buzzgauge.session import cached, written
 
 # Each kind of trait, with the number of average posts that are mixed into a value's own to steady it.
 TRAIT_PRIORS = {"author": 1, "sound": 10, "challenge": 20, "word": 50}
-# A value with fewer posts than this share of its prior would come out all but average, so it isn't stored.
-_MIN_SUPPORT = 0.1
 _NUMBERS = ("log_challenges", "log_length", "log_duration", "is_sponsored", "is_activity")
 _FOLDS = 5
 # Stands for no fold: what new posts look up, learned from all examples.
@@ -77,8 +75,7 @@ def fit_engagement(examples: DataFrame) -> EngagementModel:
     effects = written(
         _per_trait(examples, "fold", "label")
         .groupBy("trait", "prior")
-        .agg(F.array(*effect_by_fold).cast("array<float>").alias("effects"), F.count("*").alias("posts"))
-        .where(F.col("posts") >= _MIN_SUPPORT * F.col("prior"))
+        .agg(F.array(*effect_by_fold).cast("array<float>").alias("effects"))
         .select("trait", "effects")
     )
     is_small = fits_broadcast(effects)

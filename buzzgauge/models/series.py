@@ -4,7 +4,7 @@ Every word gets a model of its own. The fits are closed formulas over windows by
 are fitted at once, in the JVM, after a single shuffle of their daily totals.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from buzzgauge.functions.measures import DEFAULT_RULE
@@ -16,7 +16,10 @@ from buzzgauge.session import written
 # Below this error a series counts as fitted perfectly, and what remains is rounding.
 _PERFECT_FIT = 1e-6
 
-_LEARNING_DAYS = 56
+# A forecast learns from the whole history, in which a day's weight halves with every this many days of age.
+HALF_LIFE_DAYS = 28
+# A day is a spike if it stands far above the median of the days up to this far on either side.
+_SPIKE_REACH = 14
 # Added to the sums that a slope and a weekday factor rest on, to pull both to neutral where data is thin.
 _SLOPE_DAMPING = 100.0
 _WEEKDAY_DAMPING = 10.0
@@ -80,18 +83,19 @@ def level_shifts(counts: DataFrame, min_days: int = BASELINE_DAYS, min_score: fl
     )
 
 
-def forecast_mentions(counts: DataFrame, today: Column, days: int = 7) -> DataFrame:
-    """Each word's expected mentions on the `days` dates after `today`, learned from the counts up to it.
+def forecast_mentions(counts: DataFrame, today: Column, days: int = 7, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Each word's expected mentions on the `days` dates after `today`, learned from all counts up to it.
 
-    The model is a straight trend times a factor per weekday. It is fitted twice so that spikes don't
-    bend it: first without the days far above the median, then with those far from that fit replaced by it.
+    The model is a straight trend times a factor per weekday, fitted with weights that decay by age. It is fitted twice
+    so that spikes don't bend it: first without them, then with the days far from that fit replaced by it.
     """
+    around = Window.partitionBy("words").orderBy("date").rowsBetween(-_SPIKE_REACH, _SPIKE_REACH)
     series = (
         calendar_series(counts.where(F.col("date") <= today), until=F.date_add(today, days))
         .withColumn("day", F.datediff("date", today).cast("double"))
-        .where(F.col("day") > -_LEARNING_DAYS)
+        .withColumn("weight", F.pow(2.0, F.col("day") / half_life))
         .withColumn("seen", F.when(F.col("day") <= 0, F.col("total_mentions").cast("double")))
-        .withColumn("median", F.percentile("seen", 0.5).over(Window.partitionBy("words")))
+        .withColumn("median", F.percentile("seen", 0.5).over(around))
     )
     seen, fitted = F.col("seen"), F.col("fitted")
     rough = _fit(series, F.when(seen <= 2 * F.col("median") + _chance(F.col("median")), seen))
@@ -123,17 +127,20 @@ def _chance(expected: Column) -> Column:
 
 
 def _fit(series: DataFrame, target: Column) -> DataFrame:
-    """Add `fitted` for every day, learned from the days on which `target` isn't null."""
+    """Add `fitted` for every day, by weighted least squares over the days on which `target` isn't null."""
     word = Window.partitionBy("words")
     weekday = Window.partitionBy("words", F.weekday("date"))
-    y, x = F.col("target"), F.col("day")
-    mean = F.regr_avgy(y, x).over(word)
-    slope = F.regr_sxy(y, x).over(word) / (F.regr_sxx(y, x).over(word) + _SLOPE_DAMPING)
-    trend = F.greatest(mean + slope * (x - F.regr_avgx(y, x).over(word)), 0.1 * mean)
-    trend_so_far = F.sum(F.when(y.isNotNull(), F.col("trend"))).over(weekday)
-    weekday_factor = (F.sum(y).over(weekday) + _WEEKDAY_DAMPING) / (trend_so_far + _WEEKDAY_DAMPING)
+    y, x, mean = F.col("target"), F.col("day") - F.col("mean_day"), F.col("mean")
+
+    def total(value: Column, days: WindowSpec = word) -> Column:
+        return F.sum(F.when(y.isNotNull(), F.col("weight") * value)).over(days)
+
+    means = {name: F.try_divide(total(value), total(F.lit(1))) for name, value in [("mean", y), ("mean_day", F.col("day"))]}
+    slope = total(x * y) / (total(x * x) + _SLOPE_DAMPING)
+    weekday_factor = (total(y, weekday) + _WEEKDAY_DAMPING) / (total(F.col("trend"), weekday) + _WEEKDAY_DAMPING)
     return (
         series.withColumn("target", target)
-        .withColumn("trend", trend)
+        .withColumns(means)
+        .withColumn("trend", F.greatest(mean + slope * x, 0.1 * mean))
         .withColumn("fitted", F.col("trend") * F.coalesce(weekday_factor, F.lit(1.0)))
     )

@@ -5,69 +5,78 @@ chance explains (Levy, Goldberg and Dagan, "Improving Distributional Similarity"
 stay a sparse table, so the vocabulary needn't fit on one machine, and the result has no random element.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzgauge.functions.text import words_in_order
+from buzzgauge.functions.text import clean_words, clean_words_in_order
 from buzzgauge.operators.keywords import watched_keywords
 from buzzgauge.operators.lookups import fits_broadcast, lookup_join
 from buzzgauge.operators.posts import post_facts
 from buzzgauge.operators.relational import having, top_k
 from buzzgauge.session import checkpointed, written
 
-# Two words describe each other if they meet this many Poisson deviations more often than expected.
+# Two words describe each other as far as they meet more often than expected plus this many Poisson deviations.
 # Words that stand everywhere thus describe none, and can't tie every word to every keyword.
 _BEYOND_CHANCE = 3.0
+# A weight is halved if it rests on this many meetings, and a similarity if it rests on this many contexts.
+_DOUBTFUL_MEETINGS, _DOUBTFUL_CONTEXTS = 3, 3
 
 
-def word_vectors(posts: DataFrame, reach: int = 4, min_meetings: int = 2) -> DataFrame:
-    """Rows of `word`, `context` and `weight`, for words that met `min_meetings` times at most `reach` places apart.
+def word_vectors(posts: DataFrame, reach: int = 4) -> DataFrame:
+    """Rows of `word`, `context` and a positive `weight`, for cleaned words that met at most `reach` places apart.
 
-    Each word is paired with its next `reach` words only, so the work grows in step with a caption's
-    length. Identical captions count once: a repost says nothing new about how words are used.
+    Every meeting counts, but a weight shrinks the fewer it rests on. Each word is paired with its next `reach` words
+    only, so the work grows in step with a caption's length. Identical captions count once: a repost says nothing
+    new about how words are used.
     """
-    captions = written(having(post_facts(posts), "text").select("text").distinct())
-    word_lists = captions.select(F.array_remove(words_in_order("text"), "").alias("words"))
+    captions = having(post_facts(posts), "text").select("text").distinct()
+    word_lists = written(captions.select(clean_words_in_order(F.col("text")).alias("words")))
     placed = word_lists.select("words", F.posexplode("words").alias("place", "word"))
     before, after = F.col("place"), F.array_size("words") - 1 - F.col("place")
     neighbours = F.least(before, F.lit(reach)) + F.least(after, F.lit(reach))
     totals = written(placed.groupBy("word").agg(F.sum(neighbours).cast("double").alias("word_total")))
 
-    meetings = _meetings(placed, reach).where(F.col("meetings") >= min_meetings)
+    meetings = _meetings(placed, reach)
     small = fits_broadcast(totals)
     for side in ("word", "context"):
         meetings = lookup_join(meetings, totals.toDF(side, f"{side}_total"), [side], small=small)
     expected = F.col("word_total") * F.col("context_total") / totals.agg(F.sum("word_total")).scalar()
-    return (
-        meetings.withColumn("expected", expected)
-        .where(F.col("meetings") > F.col("expected") + _BEYOND_CHANCE * F.sqrt("expected"))
-        .select("word", "context", F.log(F.col("meetings") / F.col("expected")).alias("weight"))
-    )
+    surprise = F.log(F.col("meetings") / (F.col("expected") + _BEYOND_CHANCE * F.sqrt("expected")))
+    weight = (surprise * _trust(F.col("meetings"), _DOUBTFUL_MEETINGS)).alias("weight")
+    return meetings.withColumn("expected", expected).select("word", "context", weight).where("weight > 0")
 
 
 def suggest_keywords(posts: DataFrame, subscriptions: DataFrame, k: int = 10) -> DataFrame:
-    """For each watched keyword, the `k` words with the most similar contexts, by cosine."""
+    """For each watched keyword, the `k` other words with the most similar contexts.
+
+    A keyword is cleaned like a caption, and one of several words has the sum of their vectors. `similarity` is the
+    cosine, lowered where it rests on few `shared_contexts`.
+    """
     vectors = written(word_vectors(posts))
-    lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-    watched = watched_keywords(subscriptions).join(lengths, F.col("keyword") == F.col("word"))
-    unit_vectors = checkpointed(
-        lookup_join(vectors, checkpointed(watched), ["word"]).select(
-            "keyword", "context", (F.col("weight") / F.col("length")).alias("keyword_weight")
-        )
-    )
-    similar = (
-        lookup_join(vectors, unit_vectors, ["context"])
-        .where(F.col("word") != F.col("keyword"))
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
+    own_words = watched_keywords(subscriptions).withColumn("word", F.explode(clean_words(F.col("keyword"))))
+    own_words = checkpointed(own_words)
+    watched = lookup_join(vectors, own_words, ["word"]).groupBy("keyword", "context").agg(F.sum("weight").alias("weight"))
+    watched = checkpointed(watched)
+    overlaps = (
+        lookup_join(vectors, watched.withColumnRenamed("weight", "keyword_weight"), ["context"])
         .groupBy("keyword", "word")
         .agg(F.sum(F.col("weight") * F.col("keyword_weight")).alias("overlap"), F.count("*").alias("shared_contexts"))
-        .join(lengths, "word")
-        .withColumn("similarity", F.round(F.col("overlap") / F.col("length"), 9))
+        .join(own_words, ["keyword", "word"], "left_anti")
+        .join(vectors.groupBy("word").agg(length.alias("length")), "word")
     )
+    cosine = F.col("overlap") / F.col("length") / F.col("keyword_length")
+    similar = lookup_join(overlaps, watched.groupBy("keyword").agg(length.alias("keyword_length")), ["keyword"])
+    similar = similar.withColumn("similarity", F.round(cosine * _trust(F.col("shared_contexts"), _DOUBTFUL_CONTEXTS), 9))
     return top_k(similar, k, ["keyword"], [F.desc("similarity"), "word"]).select(
         "keyword", "position", F.col("word").alias("suggestion"), "similarity", "shared_contexts"
     )
 
 
+def _trust(evidence: Column, doubtful: int) -> Column:
+    return evidence / (evidence + doubtful)
+
+
 def _meetings(placed: DataFrame, reach: int) -> DataFrame:
     """How often each `word` and each other one, its `context`, stand within `reach` places, in both directions."""
     both_ways = F.array(

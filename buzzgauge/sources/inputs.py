@@ -7,6 +7,7 @@ from buzzgauge.sources.topics import FolderTopic
 
 INPUT_COLUMNS = {
     "post_archive": f"ingest_date date, value {POST.simpleString()}",
+    "post_captions": "post_id bigint, time_stamp double, text string",
     "post_dump": "file_name string, line_no bigint, line string",
     "word_counts": "date date, words string, total_mentions bigint",
     "word_stats": "date date, words string, avg_mentions double, std_mentions double",

@@ -13,6 +13,7 @@ from buzzgauge.models.rhythms import rhythm_clusters
 from buzzgauge.models.series import forecast_backtest, level_shifts
 from buzzgauge.models.similarity import suggest_keywords
 from buzzgauge.models.topics import emerging_topics
+from buzzgauge.operators.posts import timed_facts
 from buzzgauge.plans import learning
 from buzzgauge.plans.shared_sql import with_shared
 from tests.building import DAY, day, post
@@ -123,6 +124,12 @@ def test_the_forecast_knows_nothing_of_its_week_and_shrugs_off_a_spike(data):
     assert (forecasts["single"], forecasts["silent"]) == ([3.0] * 7, [0.0] * 7)
 
 
+def test_the_forecast_learns_from_all_history_and_most_from_the_last_weeks(data):
+    counts = data.series(steady=[100] * 130, grown=[90] * 50 + [100] * 80)
+    forecasts = dict(rows(forecast_backtest(counts).where(f"date = '{day(129)}'"), "words", "forecast_mentions"))
+    assert forecasts["steady"] == pytest.approx(100) and 100.1 < forecasts["grown"] < 103
+
+
 def relative_error(predictions: list[tuple]) -> float:
     label, prediction = np.array([row[1:] for row in predictions]).T
     return math.sqrt(np.mean((prediction - label) ** 2)) / label.std()
@@ -177,7 +184,7 @@ def test_fewer_words_than_clusters(data):
 
 
 def test_a_planted_theme_is_learned_and_seen_to_emerge(data):
-    shares = records(emerging_topics(data.archive(*themed_posts()), topics=3))
+    shares = records(emerging_topics(timed_facts(data.archive(*themed_posts())), topics=3))
     themes = {row["topic"]: {word.rstrip("0123456789") for word in row["top_words"]} for row in shares}
 
     assert sorted(map(list, themes.values())) == [["food"], ["sport"], ["storm"]]
@@ -185,6 +192,17 @@ def test_a_planted_theme_is_learned_and_seen_to_emerge(data):
     assert sum(row["share"] for row in shares) == pytest.approx(6)
 
 
+def test_themes_of_the_commonest_and_of_the_rarest_words_emerge_and_every_caption_counts(data):
+    chance, rare_words = random.Random(12), [f"niche{n}" for n in range(400)]
+    last_day = ["viral dance trend"] * 1250 + [" ".join(chance.sample(rare_words, 7)) for _ in range(150)]
+    added = [post(f"added {n}", text, 5 * DAY) for n, text in enumerate([*last_day, "", "!!", "unheard"])]
+    shares = records(emerging_topics(timed_facts(data.archive(*themed_posts(), *added)), topics=5))
+
+    emerging = [{word.rstrip("0123456789") for word in row["top_words"][:3]} for row in shares if row["emerging"]]
+    assert {"niche"} in emerging and {"viral", "dance", "trend"} in emerging
+    assert {(row["date"], row["posts"]) for row in shares} == {(day(n), 600 + len(added) * (n == 5)) for n in range(6)}
+
+
 def test_suggestions_come_from_the_keywords_own_theme(data):
     subscriptions = data.table("keyword_subscriptions", [(1, "food0"), (2, "storm3"), (2, "unposted"), (3, None)])
     found = rows(suggest_keywords(data.archive(*themed_posts()), subscriptions), "keyword", "position", "suggestion")
