@@ -1,92 +1,94 @@
 """Challenges that are used together: pairs, families and central ones.
 
 Here a post is a distinct id, and its challenges are those of all its sightings.
+
+The pairs within an ordinary post are listed, a bounded number for each of its challenges. Those within a *wide* post
+are not. Challenges with the same wide posts form a *crowd*, and only crowds are compared. So any number of spam posts
+with the same million challenges take a few million rows and not their square.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzgauge.operators.components import connected_components
 from buzzgauge.operators.lookups import fits_broadcast, lookup_join, repeated_lookups
 from buzzgauge.operators.posts import per_challenge, post_facts
 from buzzgauge.operators.relational import having
-from buzzgauge.session import checkpointed, written
+from buzzgauge.session import checkpointed, shuffle_tasks, written
 
 # A post with more challenges than this is wide. The number changes the plan, never the result.
 WIDE_POST = 32
 
+_PAIR = ["challenge_a", "challenge_b"]
+_CROWDS = ["crowd_a", "crowd_b"]
+
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class Hubs:
-    """The wide posts, whose pairs of challenges are not listed.
+class Crowds:
+    """The wide posts.
 
-    A challenge takes the widest of its wide posts as its *hub*, and is tied to the hub's other members
-    through it. So a post with a million challenges takes a million rows and not their square.
+    A crowd takes the one of its posts that has the most crowds as its *hub*. `overlaps` lists, in both directions and
+    including a crowd with itself, the pairs of crowds that share a post other than the first one's hub. That covers
+    all that share two posts or more.
     """
 
-    of_challenge: DataFrame  # challenge_id, hub, hub_size
-    members: DataFrame  # hub, other_id
+    members: DataFrame  # id, challenge_id, size of the post
+    of_challenge: DataFrame  # challenge_id, crowd, hub, hub_size
+    posts: DataFrame  # id, crowd
+    overlaps: DataFrame  # crowd_a, crowd_b, wide_posts that they share, shares_hub
 
 
 @dataclass(frozen=True)
 class ChallengeGraph:
-    """Which challenges share posts.
-
-    A tie's `weight` counts the posts that two challenges share, apart from the first one's hub;
-    `shares_hub` says whether the other one is in that as well. Ties are listed in both directions.
-    """
+    """Which challenges share posts. `ties` has each pair that shares an ordinary post once, the lesser id first."""
 
     nodes: DataFrame  # challenge_id, posts
-    ties: DataFrame  # challenge_id, other_id, weight, shares_hub
-    hubs: Hubs | None
+    ties: DataFrame  # challenge_a, challenge_b, narrow_posts, wide_posts
+    crowds: Crowds | None
+
 
+def build_graph(posts: DataFrame, wide_post: int = WIDE_POST, least_posts: int = 1) -> ChallengeGraph:
+    """Read the posts once and store the graph of their challenges in the shared folder.
 
-def build_graph(posts: DataFrame, wide_post: int = WIDE_POST) -> ChallengeGraph:
-    """Read the posts once and store the graph of their challenges in the shared folder."""
+    Challenges with fewer than `least_posts` get no ties, which loses none that rests on that many posts.
+    """
     members = written(per_challenge(having(post_facts(posts), "id"), "id").distinct())
     nodes = checkpointed(members.groupBy("challenge_id").agg(F.count("*").alias("posts")))
+    if least_posts > 1:
+        members = lookup_join(members, nodes.where(F.col("posts") >= least_posts), ["challenge_id"], "left_semi")
     wide_posts = checkpointed(members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") > wide_post))
     if wide_posts.isEmpty():
-        ties = _count_ties(_narrow_pairs(members)).withColumn("shares_hub", F.lit(False))
-        return ChallengeGraph(nodes, written(ties), None)
-
-    wide = checkpointed(lookup_join(members, wide_posts, ["id"]))
-    widest = [F.max_by("id", F.struct("size", "id")).alias("hub"), F.max("size").alias("hub_size")]
-    hubs = Hubs(checkpointed(wide.groupBy("challenge_id").agg(*widest)), wide.drop("size").toDF("hub", "other_id"))
-    pairs = _narrow_pairs(lookup_join(members, wide_posts, ["id"], "left_anti")).unionByName(_wide_pairs(hubs))
-    with_hub = lookup_join(_count_ties(pairs), hubs.of_challenge, ["challenge_id"], "left")
-    ties = with_hub.join(hubs.members.withColumn("shares_hub", F.lit(True)), ["hub", "other_id"], "left")
-    return ChallengeGraph(nodes, written(ties.fillna(False, ["shares_hub"]).drop("hub", "hub_size")), hubs)
+        return ChallengeGraph(nodes, written(_narrow_ties(members).withColumn("wide_posts", F.lit(0))), None)
+    crowds = _crowds(checkpointed(lookup_join(members, wide_posts, ["id"])))
+    ties = _narrow_ties(lookup_join(members, wide_posts, ["id"], "left_anti"))
+    return ChallengeGraph(nodes, written(_with_wide_posts(ties, crowds)), crowds)
 
 
 def pair_affinity(graph: ChallengeGraph) -> DataFrame:
     """Each pair of challenges that shares at least two posts, with the Jaccard index of their posts.
 
-    At most one of two shared posts is the hub, so every such pair is among the listed ties.
+    Crowds are spelled out only where they share two posts, so that every pair that is listed is part of the result.
     """
-    pairs = graph.ties.select(
-        F.col("challenge_id").alias("challenge_a"),
-        F.col("other_id").alias("challenge_b"),
-        (F.col("weight") + F.col("shares_hub").cast("int")).alias("shared_posts"),
-    ).where((F.col("challenge_a") < F.col("challenge_b")) & (F.col("shared_posts") >= 2))
-    small = fits_broadcast(graph.nodes)
-    for side in "ab":
-        sizes = graph.nodes.toDF(f"challenge_{side}", f"posts_{side}")
-        pairs = lookup_join(pairs, sizes, [f"challenge_{side}"], small=small)
-    jaccard = F.col("shared_posts") / (F.col("posts_a") + F.col("posts_b") - F.col("shared_posts"))
-    return pairs.select("challenge_a", "challenge_b", "shared_posts", "posts_a", "posts_b", jaccard.alias("jaccard"))
+    pairs = _tied_pairs(graph)
+    if graph.crowds:
+        overlaps = _close_crowds(graph.crowds)
+        firsts = lookup_join(_side(graph.crowds.of_challenge, "a", "crowd"), overlaps, ["crowd_a"])
+        spread = firsts.repartition(shuffle_tasks(firsts.sparkSession), "challenge_a")
+        wide = lookup_join(spread, _side(graph.crowds.of_challenge, "b", "crowd"), ["crowd_b"])
+        untied = wide.where("challenge_a < challenge_b").join(graph.ties, _PAIR, "left_anti")
+        pairs = pairs.unionByName(untied.select(pairs.columns))
+    return _with_posts(pairs, graph).withColumn("jaccard", _jaccard())
 
 
 def communities(graph: ChallengeGraph, min_jaccard: float = 0.05) -> DataFrame:
     """Families of challenges: those joined by chains of pairs with enough affinity, named by their least id."""
-    links = pair_affinity(graph).where(F.col("jaccard") >= min_jaccard)
-    roots = connected_components(links.select("challenge_a", "challenge_b")).toDF("challenge_id", "community_id")
+    roots = connected_components(community_links(graph, min_jaccard)).toDF("challenge_id", "community_id")
     sizes = roots.groupBy("community_id").agg((F.count("*") + 1).alias("community_size"))
     labelled = graph.nodes.join(roots, "challenge_id", "left").withColumn(
         "community_id", F.coalesce("community_id", "challenge_id")
@@ -96,43 +98,115 @@ def communities(graph: ChallengeGraph, min_jaccard: float = 0.05) -> DataFrame:
     )
 
 
+def community_links(graph: ChallengeGraph, min_jaccard: float) -> DataFrame:
+    """Enough of the pairs with that affinity to connect the same challenges as all of them.
+
+    All members of two crowds share the same wide posts, so among them the affinity only falls with a challenge's
+    own posts. Whoever is linked to any member of a crowd by these is thus linked to the one with the fewest posts.
+    """
+    pairs = _with_posts(_tied_pairs(graph), graph)
+    if graph.crowds:
+        members = graph.crowds.of_challenge.join(graph.nodes, "challenge_id")
+        rarest = members.groupBy("crowd").agg(F.min(F.struct("posts", "challenge_id")).alias("rarest"))
+        rarest = _side(rarest.select("crowd", "rarest.*"), "b", "crowd", "posts")
+        reached = checkpointed(_close_crowds(graph.crowds).join(rarest, "crowd_b"))
+        wide = lookup_join(_side(members, "a", "crowd", "posts"), reached, ["crowd_a"])
+        pairs = pairs.unionByName(wide.select(pairs.columns))
+    return pairs.where(_jaccard() >= min_jaccard).select(_PAIR)
+
+
 def influence_rank(graph: ChallengeGraph, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Weighted PageRank of the challenges, each score within about `tolerance` of its limit, relatively."""
-    ends = graph.ties.select("challenge_id", "weight", (~F.col("shares_hub")).cast("bigint").alias("neighbours"))
+    both_ways = [F.struct(F.col(a).alias("challenge_id"), F.col(b).alias("other_id")) for a, b in [_PAIR, _PAIR[::-1]]]
+    ties = graph.ties.select(F.inline(F.array(*both_ways)), "narrow_posts", "wide_posts")
+    ends = ties.selectExpr("challenge_id", "narrow_posts AS weight", "bigint(wide_posts = 0) AS neighbours")
     ends = ends.union(graph.nodes.select("challenge_id", F.lit(0), F.lit(0)))
-    if graph.hubs:
-        ends = ends.union(graph.hubs.of_challenge.select("challenge_id", F.col("hub_size") - 1, F.col("hub_size") - 1))
+    if graph.crowds:
+        ends = ends.union(graph.crowds.members.selectExpr("challenge_id", "size - 1", "0"))
+        ends = ends.union(_wide_neighbours(graph.crowds).selectExpr("challenge_id", "0", "neighbours"))
     # A node without ties is visited by jumps alone, whatever its degree; 1 avoids dividing by zero.
     nodes = ends.groupBy("challenge_id").agg(
         F.greatest(F.sum("weight"), F.lit(1)).alias("degree"), F.sum("neighbours").alias("neighbours")
     )
     nodes = checkpointed(nodes)
-    # Every pass looks up one number per node, which takes less room than the nodes themselves.
-    small = fits_broadcast(nodes)
-    with repeated_lookups(graph.ties.drop("shares_hub"), ["other_id"], small) as join_ties:
-        visits = _solve_visits(nodes, partial(_to_neighbours, join_ties, graph.hubs, small), damping, tolerance)
+    # Every pass looks up one number per node and per wide post, which take less room than these tables.
+    small = fits_broadcast(nodes) and (not graph.crowds or fits_broadcast(graph.crowds.posts))
+    with repeated_lookups(ties.drop("wide_posts"), ["other_id"], small) as join_ties:
+        visits = _solve_visits(nodes, partial(_to_neighbours, join_ties, graph.crowds, small), damping, tolerance)
     score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
     return visits.select("challenge_id", "neighbours", score.alias("score"))
 
 
-def _narrow_pairs(members: DataFrame) -> DataFrame:
-    """The pairs within posts that aren't wide: a bounded number for each row of `members`."""
-    lists = members.groupBy("id").agg(F.collect_list("challenge_id").alias("members"))
-    return lists.select(F.explode("members").alias("challenge_id"), "members").select(
-        "challenge_id", F.explode("members").alias("other_id")
-    )
+def _narrow_ties(members: DataFrame) -> DataFrame:
+    lists = members.groupBy("id").agg(F.sort_array(F.collect_list("challenge_id")).alias("members"))
+    firsts = lists.select("members", F.posexplode("members").alias("place", "challenge_a"))
+    later = F.explode(F.slice("members", F.col("place") + 2, F.size("members")))
+    return firsts.withColumn("challenge_b", later).groupBy(_PAIR).agg(F.count("*").alias("narrow_posts"))
+
+
+def _crowds(members: DataFrame) -> Crowds:
+    """A crowd is named by a 128-bit hash of its set of posts."""
+    name = F.concat_ws(":", *[F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "id"))) for seed in [1, 2]])
+    named = checkpointed(members.groupBy("challenge_id").agg(name.alias("crowd")))
+    posts = checkpointed(lookup_join(members, named, ["challenge_id"]).select("id", "size", "crowd").distinct())
+    counted = lookup_join(posts, posts.groupBy("id").agg(F.count("*").alias("crowds")), ["id"])
+    hubs = counted.groupBy("crowd").agg(F.max(F.struct("crowds", "id", "size")).alias("hub"))
+    hubs = checkpointed(hubs.select("crowd", F.col("hub.id").alias("hub"), F.col("hub.size").alias("hub_size")))
+    posts = posts.drop("size")
+
+    further = lookup_join(posts, hubs, ["crowd"]).where("id != hub").withColumnRenamed("crowd", "crowd_a")
+    spread = further.repartition(shuffle_tasks(members.sparkSession), "crowd_a")
+    met = lookup_join(spread, posts.toDF("id", "crowd_b"), ["id"]).groupBy(*_CROWDS, "hub").count()
+    overlaps = _with_shares_hub(met, posts).selectExpr(*_CROWDS, "count + int(shares_hub) AS wide_posts", "shares_hub")
+    return Crowds(members, checkpointed(lookup_join(named, hubs, ["crowd"])), posts, checkpointed(overlaps))
 
 
-def _wide_pairs(hubs: Hubs) -> DataFrame:
-    """The pairs within the wide posts that a challenge has besides its hub, spread by challenge over all tasks."""
-    further = hubs.members.toDF("hub", "challenge_id").join(hubs.of_challenge, ["hub", "challenge_id"], "left_anti")
-    spread = further.repartition(further.sparkSession.sparkContext.defaultParallelism, "challenge_id")
-    return lookup_join(spread, hubs.members, ["hub"]).drop("hub")
+def _with_shares_hub(pairs: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add `shares_hub`: whether `crowd_b` is in the post `hub`."""
+    in_hub = posts.toDF("hub", "crowd_b").withColumn("shares_hub", F.lit(True))
+    return lookup_join(pairs, in_hub, ["hub", "crowd_b"], "left").fillna(False, ["shares_hub"])
 
 
-def _count_ties(pairs: DataFrame) -> DataFrame:
-    distinct_ends = pairs.where(F.col("challenge_id") != F.col("other_id"))
-    return distinct_ends.groupBy("challenge_id", "other_id").agg(F.count("*").alias("weight"))
+def _with_wide_posts(ties: DataFrame, crowds: Crowds) -> DataFrame:
+    small = fits_broadcast(crowds.of_challenge)
+    firsts = _side(crowds.of_challenge, "a", "crowd", "hub").withColumnRenamed("hub_a", "hub")
+    ties = lookup_join(written(ties), firsts, ["challenge_a"], "left", small)
+    ties = lookup_join(ties, _side(crowds.of_challenge, "b", "crowd"), ["challenge_b"], "left", small)
+    ties = lookup_join(_with_shares_hub(ties, crowds.posts), crowds.overlaps.drop("shares_hub"), _CROWDS, "left")
+    return ties.selectExpr(*_PAIR, "narrow_posts", "coalesce(wide_posts, int(shares_hub)) AS wide_posts")
+
+
+def _wide_neighbours(crowds: Crowds) -> DataFrame:
+    """For each member of a wide post, the other challenges in its hub and in the crowds that it meets only elsewhere."""
+    sizes = crowds.of_challenge.groupBy(F.col("crowd").alias("crowd_b")).count()
+    elsewhere = lookup_join(crowds.overlaps.where("NOT shares_hub"), sizes, ["crowd_b"])
+    elsewhere = elsewhere.groupBy(F.col("crowd_a").alias("crowd")).agg(F.sum("count").alias("elsewhere"))
+    neighbours = (F.col("hub_size") - 1 + F.zeroifnull("elsewhere")).alias("neighbours")
+    return lookup_join(crowds.of_challenge, elsewhere, ["crowd"], "left").select("challenge_id", neighbours)
+
+
+def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
+    """`challenge_id` and `columns` under the names that they have on one side of a pair."""
+    return rows.select("challenge_id", *columns).toDF(*[f"{name}_{side}" for name in ["challenge", *columns]])
+
+
+def _tied_pairs(graph: ChallengeGraph) -> DataFrame:
+    return graph.ties.selectExpr(*_PAIR, "narrow_posts + wide_posts AS shared_posts").where("shared_posts >= 2")
+
+
+def _close_crowds(crowds: Crowds) -> DataFrame:
+    return crowds.overlaps.where("wide_posts >= 2").selectExpr(*_CROWDS, "wide_posts AS shared_posts")
+
+
+def _with_posts(pairs: DataFrame, graph: ChallengeGraph) -> DataFrame:
+    small = fits_broadcast(graph.nodes)
+    for side in "ab":
+        pairs = lookup_join(pairs, _side(graph.nodes, side, "posts"), [f"challenge_{side}"], small=small)
+    return pairs.select(*_PAIR, "shared_posts", "posts_a", "posts_b")
+
+
+def _jaccard() -> Column:
+    return F.col("shared_posts") / (F.col("posts_a") + F.col("posts_b") - F.col("shared_posts"))
 
 
 def _solve_visits(nodes: DataFrame, to_neighbours: Step, damping: float, tolerance: float) -> DataFrame:
@@ -165,19 +239,14 @@ def _solve_visits(nodes: DataFrame, to_neighbours: Step, damping: float, toleran
         state = state.withColumns({"x": x + length * step, "residual": residual - length * step_image})
 
 
-def _to_neighbours(join_ties: Step, hubs: Hubs | None, small: bool, values: DataFrame) -> DataFrame:
-    """From (node, value) to rows of (node, term) that add up to its neighbours' values times the posts they share."""
-    others = values.toDF("other_id", "value")
-    along_ties = join_ties(others).selectExpr("challenge_id", "weight * value")
-    if not hubs:
+def _to_neighbours(join_ties: Step, crowds: Crowds | None, small: bool, values: DataFrame) -> DataFrame:
+    """From (node, value) to rows of (node, term) that add up to its neighbours' values times the posts they share.
+
+    A wide post gives each member the sum of all its members' values, less the member's own.
+    """
+    along_ties = join_ties(values.toDF("other_id", "value")).selectExpr("challenge_id", "narrow_posts * value")
+    if not crowds:
         return along_ties
-    # There are no more hubs in use than nodes, so their sums fit wherever the nodes do.
-    hub_sums = (
-        lookup_join(hubs.members, others, ["other_id"], small=small)
-        .groupBy("hub")
-        .agg(F.sum("value").alias("hub_sum"))
-        .join(hubs.of_challenge.select("hub").distinct(), "hub", "left_semi")
-    )
-    own = hubs.of_challenge.join(values.toDF("challenge_id", "value"), "challenge_id")
-    through_hubs = lookup_join(own, hub_sums, ["hub"], small=small).selectExpr("challenge_id", "hub_sum - value")
-    return along_ties.union(through_hubs)
+    valued = lookup_join(crowds.members, values.toDF("challenge_id", "value"), ["challenge_id"], small=small)
+    sums = valued.groupBy("id").agg(F.sum("value").alias("post_sum"))
+    return along_ties.union(lookup_join(valued, sums, ["id"], small=small).selectExpr("challenge_id", "post_sum - value"))

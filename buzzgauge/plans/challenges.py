@@ -20,7 +20,7 @@ _PAIRS_SQL = """
 
 def challenge_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find challenges that are used together, so that a brand can follow the neighbours of its own."""
-    return pair_affinity(build_graph(read_input(spark, data_dir, "post_archive")))
+    return pair_affinity(build_graph(read_input(spark, data_dir, "post_archive"), least_posts=2))
 
 
 CHALLENGE_PAIR_AFFINITY_SQL = with_shared(f"""
@@ -30,7 +30,7 @@ CHALLENGE_PAIR_AFFINITY_SQL = with_shared(f"""
 
 def challenge_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group challenges that are used together into families, so that one trend under several names is one."""
-    return communities(build_graph(read_input(spark, data_dir, "post_archive")))
+    return communities(build_graph(read_input(spark, data_dir, "post_archive"), least_posts=2))
 
 
 CHALLENGE_COMMUNITIES_SQL = with_shared(f"""

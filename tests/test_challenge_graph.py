@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from buzzgauge.operators.challenge_graph import build_graph, connected_components, influence_rank, pair_affinity
+from buzzgauge.operators.challenge_graph import build_graph, communities, community_links, influence_rank, pair_affinity
+from buzzgauge.operators.components import connected_components
 from buzzgauge.plans.challenges import challenge_influence_rank
 from buzzgauge.plans.shared_sql import with_shared
 from tests.building import post
@@ -55,14 +56,38 @@ def test_pairs_are_exact_whichever_posts_count_as_wide(data, no_broadcasts):
     posts = [set(chance.sample("abcdefghijklmnop", chance.randint(1, 9))) for _ in range(25)]
     sightings = [post(str(n), challenges=[member]) for n, members in enumerate(posts) for member in members]
     expected = sorted((a, b, count) for (a, b), count in shared_posts(posts).items() if a < b and count >= 2)
-    pairs = pair_affinity(build_graph(data.archive(*sightings), wide_post=4))
-    assert rows(pairs, "challenge_a", "challenge_b", "shared_posts") == expected
+    graph = build_graph(data.archive(*sightings), wide_post=4)
+    pairs = rows(pair_affinity(graph))
+    assert [row[:3] for row in pairs] == expected
+    assert families(rows(community_links(graph, 0.4))) == families(row[:2] for row in pairs if row[-1] >= 0.4)
+
+
+def families(links) -> set[frozenset]:
+    found = set()
+    for link in (frozenset(link) for link in links if link[0] != link[1]):
+        touched = {family for family in found if family & link}
+        found = found - touched | {link.union(*touched)}
+    return found
+
+
+def test_two_posts_with_the_same_thousands_of_challenges_take_linear_work(data):
+    size = 20_000
+    spam = [post(name, challenges=[f"c{n:05}" for n in range(size)]) for name in ("spam", "more spam")]
+    # The first challenge is too popular to be linked with the rest. Every tenth has a post of its own as well.
+    own = [post(f"own {n}", challenges=[f"c{n:05}"]) for n in range(0, size, 10)]
+    graph = build_graph(data.archive(*spam, *own, *[post(str(n), challenges=["c00000"]) for n in range(40)]))
+
+    assert graph.ties.count() + graph.crowds.overlaps.count() + community_links(graph, 0.05).count() <= size
+    found = rows(communities(graph).groupBy("community_id", "community_size").count())
+    assert found == [("c00000", 1, 1), ("c00001", size - 1, size - 1)]
+    ranks = influence_rank(graph).select("neighbours", F.round(F.col("score") * size, 6))
+    assert rows(ranks.distinct()) == [(size - 1, 1.0)]
 
 
 def test_a_post_with_thousands_of_challenges_makes_no_pairs(data):
     everything = post("all", challenges=[f"c{n}" for n in range(20_000)])
     graph = build_graph(data.archive(everything, post("two", challenges=["c1", "c2"])))
-    assert graph.ties.count() == 2
+    assert graph.ties.count() == 1
     assert rows(pair_affinity(graph)) == [("c1", "c2", 2, 2, 2, 1.0)]
 
 
