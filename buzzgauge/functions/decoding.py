@@ -42,7 +42,11 @@ def with_record(
         found, reason = literals.parse_object(payload, python_literals)
         if reason:
             return {"reason": reason}
-        whole = literals.standard_json(found) if keep_json else None
+        try:
+            whole = literals.standard_json(found) if keep_json else None
+        except RecursionError:
+            # Python's parser stops far earlier, so only JSON can nest this deeply.
+            whole = payload.decode()
         return {"readable": json.dumps(literals.conform(found, schema)), "json": whole, "fields": len(found)}
 
     @F.arrow_udf("readable string, reason string, json string, fields int")
@@ -51,7 +55,8 @@ def with_record(
         no_texts, no_numbers = pa.nulls(len(texts), pa.string()), pa.nulls(len(texts), pa.int32())
         regular = [texts, no_texts, regular_form.double_quoted(texts) if keep_json else no_texts, no_numbers]
         irregular = texts.is_null()
-        repaired = pa.array([repair(payload) for payload in payloads.filter(irregular).to_pylist()], _RESPELLED)
+        with literals.integers_of_any_length():
+            repaired = pa.array([repair(payload) for payload in payloads.filter(irregular).to_pylist()], _RESPELLED)
         columns = [pc.replace_with_mask(most, irregular, rest) for most, rest in zip(regular, repaired.flatten())]
         return pa.StructArray.from_arrays(columns, fields=list(_RESPELLED))
 

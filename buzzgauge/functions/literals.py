@@ -6,14 +6,27 @@
 import ast
 import json
 import math
+import sys
 import warnings
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StructType
 
 _PARSE_ERRORS = (ValueError, SyntaxError, TypeError, OverflowError, MemoryError, RecursionError)
 
 
+@contextmanager
+def integers_of_any_length() -> Iterator[None]:
+    """Lift Python's limit on the digits of an integer that is read or written, for the length of a `with` block."""
+    limit = sys.get_int_max_str_digits()
+    sys.set_int_max_str_digits(0)
+    try:
+        yield
+    finally:
+        sys.set_int_max_str_digits(limit)
+
+
 def parse_object(payload: bytes | None, python_literals: bool = True) -> tuple[dict | None, str | None]:
     """The JSON object or Python dict literal in `payload`, or else the reason why there is none."""
     if not payload:

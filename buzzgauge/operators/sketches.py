@@ -21,7 +21,7 @@ def word_reach(posts: DataFrame) -> DataFrame:
     return (
         per_word(having(timed_facts(posts), "user_id"), "date", _author())
         .groupBy("date", "words")
-        .agg(F.count("*").alias("posts"), F.hll_sketch_estimate(_author_sketch()).alias("approx_authors"))
+        .agg(F.count("*").alias("posts"), _estimate(_author_sketch()).alias("approx_authors"))
     )
 
 
@@ -38,7 +38,7 @@ def trailing_reach(sketches: DataFrame, days: int = 7) -> DataFrame:
         "date",
         "challenge_id",
         F.count("*").over(span).cast("int").alias("active_days"),
-        F.hll_sketch_estimate(F.hll_union_agg("authors").over(span)).alias("approx_authors"),
+        _estimate(F.hll_union_agg("authors").over(span)).alias("approx_authors"),
     )
 
 
@@ -78,3 +78,8 @@ def _author() -> Column:
 
 def _author_sketch() -> Column:
     return F.hll_sketch_agg("author", HLL_LOG_REGISTERS)
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its input. Merged, it uses only its registers."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

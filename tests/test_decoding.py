@@ -163,3 +163,10 @@ def test_keys_are_words_only_if_they_are_utf8(data):
     keys = [None, b"", b"\xff", " W\u00f6rd"]
     messages = data.table("count_messages", [message(offset, "{}", key) for offset, key in enumerate(keys)])
     assert rows(decode_counts(messages), "msg_offset", "word") == [(0, None), (1, ""), (2, None), (3, " W\u00f6rd")]
+
+
+def test_numbers_of_any_length_and_deep_nesting_are_converted(data):
+    deep = '{"a": ' + "[" * 2000 + "1e999" + "]" * 2000 + "}"
+    values = ["{'a': " + hex(10**5000) + "}", "{'a': 1" + "0" * 5000 + "}", '{"a": 1' + "0" * 5000 + "}", deep]
+    found = rows(posts_as_json(data.messages(*values)), "msg_offset", "json", "field_count")
+    assert [row[1:] for row in found] == [(values[2], 1)] * 3 + [(deep, 1)]

@@ -5,8 +5,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from buzzgauge.operators.sketches import word_reach
 from buzzgauge.plans import estimates
 from buzzgauge.sources.inputs import read_input
+from tests.building import post
 from tests.comparing import rows, run_sql
 
 
@@ -66,3 +68,8 @@ def test_engagement_quantiles(spark, crowded_dir):
         for rank, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             first, last = max(math.floor((rank - 0.005) * size), 1), math.ceil((rank + 0.005) * size)
             assert value in exact[music_id][first - 1 : last]
+
+
+def test_repeating_rows_does_not_change_the_reach(data):
+    once = data.archive(*[post(text="a", user=str(n)) for n in range(20_000)])
+    assert rows(word_reach(once)) == rows(word_reach(once.union(once))) == rows(word_reach(once.repartition(7)))
