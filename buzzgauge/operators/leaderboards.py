@@ -68,7 +68,7 @@ def commerce_rollup(posts: DataFrame) -> DataFrame:
         .when(F.exists("value.challengeInfoList", lambda entry: entry.isNotNull()), "organic")
         .otherwise("none")
     )
-    # Summing per author first means that the cube repeats one row per author and day, not every post.
+    # Summing per author first means that the subtotals repeat one row per author and day, not every post.
     per_author = (
         timed_facts(posts)
         .groupBy("date", segment.alias("segment"), "user_id")
@@ -78,12 +78,15 @@ def commerce_rollup(posts: DataFrame) -> DataFrame:
             F.sum(F.col("engagement").cast("decimal(20,0)")).alias("engagement"),
         )
     )
-    return per_author.cube("date", "segment").agg(
-        F.sum("posts").alias("posts"),
+    totals = [
+        F.zeroifnull(F.sum("posts")).alias("posts"),
         F.count_distinct("user_id").alias("authors"),
         F.sum("engagement").try_cast("bigint").alias("total_engagement"),
         F.try_divide(F.sum("engagement").cast("double"), F.sum("measured")).alias("avg_engagement"),
-    )
+    ]
+    # A cube would give no overall row when there are no posts.
+    subtotals = per_author.groupingSets([["date", "segment"], ["date"], ["segment"]], "date", "segment").agg(*totals)
+    return subtotals.unionByName(per_author.agg(*totals), allowMissingColumns=True)
 
 
 def challenge_rank_movers(posts: DataFrame, k: int = 10) -> DataFrame:
@@ -144,16 +147,18 @@ def challenge_adoption(posts: DataFrame) -> DataFrame:
 def musician_momentum(posts: DataFrame, days: int = 3) -> DataFrame:
     """For each active day of a musician, the engagement of the last `days` days against the `days` before them."""
     calendar = Window.partitionBy("musician_name").orderBy(F.unix_date("date"))
-    recent = F.try_sum("total_engagement").over(calendar.rangeBetween(1 - days, 0))
-    earlier = F.try_sum("total_engagement").over(calendar.rangeBetween(1 - 2 * days, -days))
+    recent = F.sum("engagement").over(calendar.rangeBetween(1 - days, 0))
+    earlier = F.zeroifnull(F.sum("engagement").over(calendar.rangeBetween(1 - 2 * days, -days)))
     momentum = F.when(F.col("earlier_engagement") > 0, F.col("recent_engagement") / F.col("earlier_engagement"))
     return (
-        daily_engagement(having(timed_facts(posts), "engagement", "musician_name"), "musician_name")
+        having(timed_facts(posts), "engagement", "musician_name")
+        .groupBy("date", "musician_name")
+        .agg(F.sum(F.col("engagement").cast("decimal(20,0)")).alias("engagement"))
         .select(
             "date",
             "musician_name",
-            recent.alias("recent_engagement"),
-            F.coalesce(earlier, F.lit(0)).alias("earlier_engagement"),
+            recent.try_cast("bigint").alias("recent_engagement"),
+            earlier.try_cast("bigint").alias("earlier_engagement"),
         )
         .withColumn("momentum", momentum)
     )

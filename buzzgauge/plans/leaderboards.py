@@ -138,9 +138,10 @@ def musician_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MUSICIAN_MOMENTUM_SQL = with_shared("""
     SELECT DISTINCT date, musician_name,
-        (sum(engagement) OVER (days RANGE INTERVAL 2 DAYS PRECEDING))::BIGINT AS recent_engagement,
-        coalesce(sum(engagement) OVER (days RANGE BETWEEN INTERVAL 5 DAYS PRECEDING AND INTERVAL 3 DAYS PRECEDING), 0)
-            ::BIGINT AS earlier_engagement,
+        try_cast(sum(engagement) OVER (days RANGE INTERVAL 2 DAYS PRECEDING) AS BIGINT) AS recent_engagement,
+        try_cast(coalesce(
+            sum(engagement) OVER (days RANGE BETWEEN INTERVAL 5 DAYS PRECEDING AND INTERVAL 3 DAYS PRECEDING), 0
+        ) AS BIGINT) AS earlier_engagement,
         CASE WHEN earlier_engagement > 0 THEN recent_engagement / earlier_engagement END AS momentum
     FROM archived WHERE date IS NOT NULL AND engagement IS NOT NULL AND musician_name IS NOT NULL
     WINDOW days AS (PARTITION BY musician_name ORDER BY date)
