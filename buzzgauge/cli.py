@@ -8,6 +8,7 @@ import logging
 import pkgutil
 import signal
 import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -18,11 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge import plans
 from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule
-from buzzgauge.jobs import archive, daily, exports, merges, rebuilds
+from buzzgauge.jobs import archive, boards, daily, exports, merges, rebuilds, store
 from buzzgauge.session import build_session, settings_under
 from buzzgauge.sources.database import Database
 from buzzgauge.sources.lake import Lake
-from buzzgauge.sources.tables import ARCHIVE, BASELINES, LEADERBOARDS
+from buzzgauge.sources.tables import ARCHIVE, LEADERBOARDS
 from buzzgauge.sources.topics import FolderTopic, KafkaTopic, Start, Topic
 from buzzgauge.streaming import alerts, consumers, counts, keywords, leaderboard, post_state, publishers
 from buzzgauge.streaming.archive import start_archive
@@ -30,6 +31,8 @@ from buzzgauge.streaming.detection import Detector, compact_outliers, run_live
 from buzzgauge.streaming.runtime import LIVE, StreamOptions, post_stream, start_console, supervise
 
 KAFKA_SETTINGS_PREFIX = "spark.buzzgauge.kafka."
+# A database doesn't say when its baselines have changed, so they are read again after this long.
+DATABASE_REFRESH_SECONDS = 15 * 60
 
 
 def _start_position(text: str) -> Start:
@@ -48,6 +51,7 @@ _OPTIONS = {
     "--once": {"action": "store_true", "help": "work off the backlog and stop"},
     "--lateness": {"default": LIVE.lateness, "help": "how late a row may come, or 'none' (default: %(default)s)"},
     "--max-lead": {"type": int, "metavar": "SECONDS", "help": "don't count posts stamped this far ahead of arrival"},
+    "--files-per-batch": {"type": int, "help": "the most files of a folder topic in one batch (default: all)"},
     "--baseline": {"choices": ["newest", "oldest"], "default": "newest", "help": "which stored baseline judges a word"},
     "--baseline-table": {"help": "read baselines from this table of the configured database, not from the lake"},
     "--factor": {"type": float, "default": DEFAULT_RULE.factor, "help": "deviations above the mean that stand out"},
@@ -63,7 +67,7 @@ _OPTIONS = {
     "--folder": {"required": True, "help": "folder of text files with one JSON post per line"},
     "--export": {"required": True, "help": "a name for this delivery"},
 }
-_STREAM = ("--start", "--interval", "--once", "--lateness", "--max-lead")
+_STREAM = ("--start", "--interval", "--once", "--lateness", "--max-lead", "--files-per-batch")
 _DETECTOR = ("--baseline", "--baseline-table", "--factor", "--min-avg")
 
 
@@ -72,12 +76,13 @@ class Arguments(argparse.Namespace):
 
     spark: SparkSession
     lake: Lake
+    files_per_batch: int | None = None
 
     def topic(self, name: str = "posts") -> Topic:
         """Kafka topics take connector options from the settings under `spark.buzzgauge.kafka.`."""
         address = urlsplit(getattr(self, name))
         if address.scheme != "kafka":
-            return FolderTopic(getattr(self, name))
+            return FolderTopic(getattr(self, name), self.files_per_batch)
         return KafkaTopic(address.netloc, address.path.lstrip("/"), settings_under(self.spark, KAFKA_SETTINGS_PREFIX))
 
     def options(self) -> StreamOptions:
@@ -85,12 +90,11 @@ class Arguments(argparse.Namespace):
         return StreamOptions(self.start, None if self.once else self.interval, lateness, self.max_lead)
 
     def detector(self) -> Detector:
-        def read_stats() -> DataFrame:
-            if self.baseline_table:
-                return self.database().scan_by(self.spark, self.baseline_table, "date")
-            return self.lake.read(BASELINES)
-
-        return Detector(read_stats, self.baseline, OutlierRule(self.factor, self.min_avg))
+        rule = OutlierRule(self.factor, self.min_avg)
+        if not self.baseline_table:
+            return Detector.of_lake(self.lake, self.baseline, rule)
+        read_stats = partial(self.database().scan_by, self.spark, self.baseline_table, "date")
+        return Detector(read_stats, self.baseline, rule, lambda: time.time() // DATABASE_REFRESH_SECONDS)
 
     def database(self) -> Database:
         database = Database.configured(self.spark)
@@ -134,14 +138,19 @@ def _live(args: Arguments) -> None:
 
 @_command("nightly", "--days", "--archive", "--earlier-counts")
 def _nightly(args: Arguments) -> None:
-    """Load archive days into the daily tables, then rebuild the baselines."""
-    daily.run_nightly(args.archived(), args.lake, args.days, args.table("earlier_counts"))
+    """Load archive days into the daily tables and leaderboards, then refresh the baselines and send them."""
+    boards.load_leaderboards(args.archived(), args.lake, args.days)
+    if database := Database.configured(args.spark):
+        store.sync_baselines(args.archived(), args.lake, args.days, args.table("earlier_counts"), database)
+    else:
+        daily.run_nightly(args.archived(), args.lake, args.days, args.table("earlier_counts"))
 
 
 @_command("load", "--days", "--archive")
 def _load(args: Arguments) -> None:
-    """Load archive days into the flat post, word count and challenge tables."""
+    """Load archive days into the flat post, word count and challenge tables and the four leaderboards."""
     daily.load_days(args.archived(), args.lake, args.days)
+    boards.load_leaderboards(args.archived(), args.lake, args.days)
 
 
 @_command("baselines", "--earlier-counts", "--counts-table", "--since")
@@ -156,7 +165,7 @@ def _baselines(args: Arguments) -> None:
 
 @_command("leaderboards", "--archive")
 def _leaderboards(args: Arguments) -> None:
-    """Rebuild the daily leaderboards of challenges, authors, sounds and musicians."""
+    """Rebuild the daily leaderboards of challenges, authors, sounds and musicians from the whole archive."""
     for key in LEADERBOARDS:
         rebuilds.rebuild_leaderboard(args.archived(), args.lake, key)
 
@@ -196,7 +205,7 @@ def _quarantine(args: Arguments) -> None:
 @_command("to-database", "--days")
 def _to_database(args: Arguments) -> None:
     """Copy loaded days and their baselines to the configured database."""
-    daily.copy_to_database(args.lake, args.database(), args.days)
+    store.copy_to_database(args.lake, args.database(), args.days)
 
 
 @_command("backfill", "--posts")
@@ -277,7 +286,7 @@ def _load_post_state(args: Arguments) -> None:
 
 @_command("post-state", "--posts", *_STREAM)
 def _post_state(args: Arguments) -> StreamingQuery:
-    """Upsert new sightings into the table of current counts; choose a long interval."""
+    """Upsert new sightings into the table of current counts."""
     return post_state.start_post_state(args.topic(), args.lake, args.options())
 
 
@@ -340,20 +349,38 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="new Parquet folder for the result (default: print its first rows)")
+    query.add_argument("--set", dest="parameters", nargs="+", default=[], metavar="NAME=VALUE", help="its parameters")
     return parser
 
 
+def query_parameters(query: Callable[..., DataFrame]) -> dict[str, object]:
+    """The parameters of a query that can be given as text, with their defaults."""
+    optional = list(inspect.signature(query).parameters.values())[2:]
+    return {p.name: p.default for p in optional if isinstance(p.default, str | int | float) or p.annotation == str | None}
+
+
+def _with_parameters(query: Callable[..., DataFrame], given: Sequence[str]) -> Callable[..., DataFrame]:
+    """Each value is read as the type of its parameter's default."""
+    defaults, values = query_parameters(query), {}
+    for name, has_value, text in (setting.partition("=") for setting in given):
+        if name not in defaults or not has_value:
+            raise SystemExit(f"--set takes NAME=VALUE. {query.__name__} has: {', '.join(defaults) or 'no parameters'}.")
+        values[name] = text if defaults[name] is None else type(defaults[name])(text)
+    return partial(query, **values)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = build_parser().parse_args(argv, Arguments())
     if args.command == "queries":
         for name, query in sorted(ready_made_queries().items()):
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+            parameters = "".join(f" [{parameter}]" for parameter in query_parameters(query))
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}{parameters}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     args.spark = SparkSession.getActiveSession() or build_session(f"buzzgauge {args.command}")
     if args.command == "query":
-        result = ready_made_queries()[args.name](args.spark, args.data)
+        result = _with_parameters(ready_made_queries()[args.name], args.parameters)(args.spark, args.data)
         if args.output:
             result.write.parquet(args.output)
         else:

@@ -7,14 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzgauge.operators.baselines import rolling_baselines
+from buzzgauge.operators.baselines import last_counts, rolling_baselines
 from buzzgauge.operators.leaderboards import daily_engagement
 from buzzgauge.operators.mentions import daily_counts
 from buzzgauge.operators.posts import flatten_posts
-from buzzgauge.session import checkpointed
-from buzzgauge.sources.database import Database
-from buzzgauge.sources.lake import Lake
-from buzzgauge.sources.tables import BASELINES, LOADED_CHALLENGES, LOADED_WORD_COUNTS, POSTS
+from buzzgauge.session import checkpointed, written
+from buzzgauge.sources.files import Location
+from buzzgauge.sources.lake import Lake, distinct_days
+from buzzgauge.sources.tables import BASELINES, COUNT_TAILS, LOADED_CHALLENGES, LOADED_WORD_COUNTS, POSTS, STALE_DATES
+
+# A night whose posts are no later than this needn't read the whole history. It changes the work, never a result.
+USUAL_LATENESS = dt.timedelta(days=7)
 
 # The tables of the daily load, each with the column that its report adds up.
 LOADED_MEASURES = {
@@ -34,9 +37,12 @@ def days_or_yesterday(days: Sequence[dt.date] | None) -> list[dt.date]:
     return [yesterday()] if days is None else list(days)
 
 
-def load_posts(archive: DataFrame, lake: Lake) -> None:
-    """Write the flat post table for the days in `archive`. Both are filed by arrival, so nothing is shuffled."""
-    lake.replace(POSTS, flatten_posts(archive), rebalance=False)
+def load_posts(archive: DataFrame, lake: Lake, days: Sequence[dt.date] = ()) -> None:
+    """Write the flat post table for the days in `archive`, and empty those of `days` that it lacks.
+
+    Both are filed by arrival, so nothing is shuffled.
+    """
+    lake.replace(POSTS, flatten_posts(archive), rebalance=False, owned={"ingest_date": days})
 
 
 def load_days(archive: DataFrame, lake: Lake, days: Sequence[dt.date] | None = None) -> None:
@@ -44,12 +50,16 @@ def load_days(archive: DataFrame, lake: Lake, days: Sequence[dt.date] | None = N
 
     Each day is read from its own archive folder, counted on its own and written to folders of its
     own. So loading a day again replaces its rows only, and several days at once equal one after another.
+    The dates that the days had counts for, and those that they have now, are noted for the next baselines.
     """
     days = days_or_yesterday(days)
-    load_posts(archive.where(F.col("ingest_date").isin(days)), lake)
+    owned = {"ingest_date": days}
+    _note_stale_dates(lake, days)
+    load_posts(archive.where(F.col("ingest_date").isin(days)), lake, days)
     posts = lake.read(POSTS, days).withColumnRenamed("engagement_count", "engagement")
-    lake.replace(LOADED_WORD_COUNTS, daily_counts(posts, "ingest_date"))
-    lake.replace(LOADED_CHALLENGES, daily_engagement(posts, "ingest_date", "challenge_name"))
+    lake.replace(LOADED_WORD_COUNTS, daily_counts(posts, "ingest_date"), owned=owned)
+    lake.replace(LOADED_CHALLENGES, daily_engagement(posts, "ingest_date", "challenge_name"), owned=owned)
+    _note_stale_dates(lake, days)
 
 
 def load_report(lake: Lake) -> DataFrame:
@@ -74,43 +84,56 @@ def count_history(lake: Lake, earlier_counts: DataFrame | None = None) -> DataFr
 
 def refresh_baselines(counts: DataFrame, lake: Lake, since: dt.date | None = None) -> None:
     """Write the rolling baselines of `counts`. If no count before `since` has changed, earlier dates can be spared."""
-    baselines = rolling_baselines(counts)
-    lake.replace(BASELINES, baselines if since is None else baselines.where(F.col("date") >= since))
+    _write_baselines(counts, lake, since)
+    if lake.exists(COUNT_TAILS):
+        lake.replace(COUNT_TAILS, counts.limit(0), rebalance=False)
 
 
 def run_nightly(
     archive: DataFrame, lake: Lake, days: Sequence[dt.date] | None = None, earlier_counts: DataFrame | None = None
 ) -> None:
-    """Load `days` and, once that has succeeded, rewrite the baselines from the first date that they touch.
+    """Load `days` and, once that has succeeded, rewrite the baselines from the first date whose counts have changed.
 
-    After any failure, run it again for the same days. If `earlier_counts` have changed since the
-    last run, use `refresh_baselines` once to rewrite all dates.
-    """
-    load_days(archive, lake, days)
-    refresh_baselines(count_history(lake, earlier_counts), lake, since=_first_stale_date(lake, days))
+    The tables then equal those of a fresh build. After any failure, run it again for the same days. If
+    `earlier_counts` have changed since the last run, use `refresh_baselines` once to rewrite all dates.
 
-
-def copy_to_database(lake: Lake, database: Database, days: Sequence[dt.date] | None = None) -> None:
-    """Append loaded days, by default yesterday, and their baselines to database tables of the same names.
-
-    Only the rows that the database lacks are sent, so a failed copy can simply be run again. Nothing
-    is ever deleted there: a day that has changed in the lake since it was copied is refused.
+    A rare word's frame can reach back any distance. So that not every night shuffles the whole history, each word's
+    last counts before a recent date are kept, and stand in for everything before it while that stays unchanged.
     """
-    days = days_or_yesterday(days)
-    for table in [*LOADED_MEASURES, BASELINES]:
-        [day] = table.folders
-        rows = lake.read(table, days)
-        database.append(rows.limit(0), table.name)
-        copied = checkpointed(database.scan(lake.spark, table.name).where(F.col(day).isin(days)))
-        if not copied.exceptAll(rows).isEmpty():
-            raise RuntimeError(f"{table.name} holds an older version of these days; delete it there and copy again.")
-        database.append(rows.exceptAll(copied), table.name)
-
-
-def _first_stale_date(lake: Lake, days: Sequence[dt.date] | None) -> dt.date | None:
-    """The earliest event day among the counts of `days`, or the end of the baselines if that is earlier still."""
-    if not lake.exists(BASELINES):
-        return None
-    [(last_covered,)] = lake.read(BASELINES).agg(F.max("date")).collect()
-    [(first_loaded,)] = lake.read(LOADED_WORD_COUNTS, days_or_yesterday(days)).agg(F.min("date")).collect()
-    return min(last_covered, first_loaded) if last_covered and first_loaded else last_covered
+    load_days(archive, lake, days)
+    history, covered = count_history(lake, earlier_counts), lake.days(BASELINES)
+    if not covered or lake.version(BASELINES) is None:
+        _write_baselines(history, lake, None)
+        return
+    since = min([covered[-1], *distinct_days(lake.read(STALE_DATES), "date")])
+    settled, kept_until = max(lake.days(POSTS), default=since) - USUAL_LATENESS, _end_of_tails(lake)
+    if kept_until and kept_until <= min(since, settled):
+        history = written(history.where(F.col("date") >= kept_until).unionByName(lake.read(COUNT_TAILS)))
+    _write_tails(history, lake, settled)
+    _write_baselines(history, lake, since)
+
+
+def _note_stale_dates(lake: Lake, days: Sequence[dt.date]) -> None:
+    if lake.exists(BASELINES):
+        lake.append(STALE_DATES, lake.read(LOADED_WORD_COUNTS, days).select("date").distinct())
+
+
+def _write_baselines(counts: DataFrame, lake: Lake, since: dt.date | None) -> None:
+    """A stale date that has lost all its counts loses its baselines. Only then does it stop being stale."""
+    stale = distinct_days(lake.read(STALE_DATES), "date") if lake.exists(STALE_DATES) else []
+    is_due = F.lit(True) if since is None else F.col("date") >= since
+    due = [date for date in stale if since is None or date >= since]
+    lake.replace(BASELINES, rolling_baselines(counts).where(is_due), owned={"date": due})
+    if due:
+        lake.replace(STALE_DATES, checkpointed(lake.read(STALE_DATES).where(~is_due)), rebalance=False)
+
+
+def _write_tails(counts: DataFrame, lake: Lake, before: dt.date) -> None:
+    lake.replace(COUNT_TAILS, last_counts(counts.where(F.col("date") < before)), rebalance=False)
+    Location(lake.spark, f"{lake.path(COUNT_TAILS)}/_before_{before}").touch()
+
+
+def _end_of_tails(lake: Lake) -> dt.date | None:
+    """The date before which `COUNT_TAILS` stands for the history. Its marker is written last."""
+    markers = Location(lake.spark, lake.path(COUNT_TAILS)).matches("_before_*")
+    return dt.date.fromisoformat(markers[0].removeprefix("_before_")) if markers else None

@@ -31,9 +31,10 @@ def load_export(folder: str, lake: Lake, export: str) -> None:
     messages = lines.select("file_name", F.col("line").cast("binary").alias("value"), F.lit(export).alias("export"))
     with cached(with_record(messages, POST, python_literals=False)) as decoded:
         posts = decoded.where(F.col("reason").isNull()).withColumn("value", F.col("record"))
-        lake.replace(EXPORTED_POSTS, posts.withColumn("created_date", utc_date(creation_time())))
+        owned = {"export": [export]}
+        lake.replace(EXPORTED_POSTS, posts.withColumn("created_date", utc_date(creation_time())), owned=owned)
         invalid = decoded.where(F.col("reason").isNotNull())
-        lake.replace(EXPORT_QUARANTINE, invalid.withColumn("line", F.col("value").cast("string")))
+        lake.replace(EXPORT_QUARANTINE, invalid.withColumn("line", F.col("value").cast("string")), owned=owned)
 
 
 def export_overview(lake: Lake) -> DataFrame:

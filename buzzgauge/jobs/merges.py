@@ -44,6 +44,7 @@ def read_merged_counts(lake: Lake) -> DataFrame:
 
 def import_baselines(stats: DataFrame, lake: Lake) -> None:
     """Add the baselines of an append-only store for the dates and words that the baseline table lacks."""
+    lake.settle(BASELINES)
     lake.append(BASELINES, distinct_baselines(stats).join(lake.read(BASELINES), DATE_AND_WORD, "left_anti"))
 
 
@@ -60,12 +61,15 @@ def upsert_baselines(counts: DataFrame, lake: Lake) -> DataFrame:
 
 def _merge_shares(offers: DataFrame, lake: Lake) -> None:
     """Lay the offered `shares` over the stored ones. Only the dates on offer are read and rewritten."""
-    merged = offers.select(*DATE_AND_WORD, "shares")
-    if lake.exists(MERGED_WORD_COUNTS):
-        offers = checkpointed(merged.withColumnRenamed("shares", "offered"))
-        stored = lake.read(MERGED_WORD_COUNTS, distinct_days(offers, "date"))
-        others = F.map_filter("shares", lambda source, _: ~F.array_contains(F.map_keys("offered"), source))
-        shares = F.coalesce(F.map_concat(others, F.col("offered")), "offered", "shares")
-        merged = stored.join(offers, DATE_AND_WORD, "full").withColumn("shares", shares)
     total = F.aggregate(F.map_values("shares"), F.lit(0).cast("bigint"), lambda so_far, share: so_far + share)
-    lake.replace(MERGED_WORD_COUNTS, merged.withColumn("total_mentions", total))
+    if not lake.exists(MERGED_WORD_COUNTS):
+        lake.replace(MERGED_WORD_COUNTS, offers.withColumn("total_mentions", total))
+        return
+    offers = checkpointed(offers.select(*DATE_AND_WORD, F.col("shares").alias("offered")))
+    others = F.map_filter("shares", lambda source, _: ~F.array_contains(F.map_keys("offered"), source))
+    shares = F.coalesce(F.map_concat(others, F.col("offered")), "offered", "shares")
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return stored.join(offers, DATE_AND_WORD, "full").withColumn("shares", shares).withColumn("total_mentions", total)
+
+    lake.revise(MERGED_WORD_COUNTS, distinct_days(offers, "date"), merged)

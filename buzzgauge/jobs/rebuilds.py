@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzgauge.functions.times import utc_date
-from buzzgauge.operators.leaderboards import daily_engagement
+from buzzgauge.operators.leaderboards import total_engagement
 from buzzgauge.operators.mentions import daily_counts
 from buzzgauge.operators.messages import current_counts, usable_counts
 from buzzgauge.operators.posts import post_facts
@@ -26,8 +26,9 @@ def rebuild_word_counts(archive: DataFrame, lake: Lake) -> DataFrame:
 def rebuild_leaderboard(archive: DataFrame, lake: Lake, key: str) -> DataFrame:
     """Daily engagement per `challenge_name`, `user_id`, `music_id` or `musician_name`, greatest first."""
     table = LEADERBOARDS[key]
-    lake.replace(table, daily_engagement(post_facts(archive), key))
-    return lake.read(table).orderBy(F.desc_nulls_last("total_engagement"))
+    last_arrival = F.max("ingest_date").alias("last_ingest_date")
+    lake.replace(table, post_facts(archive).groupBy("date", key).agg(total_engagement(), last_arrival))
+    return lake.read(table).drop("last_ingest_date").orderBy(F.desc_nulls_last("total_engagement"))
 
 
 def rebuild_author_sketches(archive: DataFrame, lake: Lake) -> DataFrame:

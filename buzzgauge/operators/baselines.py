@@ -1,6 +1,8 @@
 """Baselines: how often a word is usually mentioned in a quarter hour, and how much that varies."""
 
+import datetime as dt
 import math
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule, sample_deviation
 from buzzgauge.functions.times import WINDOWS_PER_DAY
 from buzzgauge.operators.mentions import daily_totals, last_date
+from buzzgauge.operators.relational import having, top_k
 
 Pick = Literal["oldest", "newest"]
 
@@ -21,9 +24,58 @@ _ROUNDING_SLACK = 1e-12
 def rolling_baselines(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
     """Per date and word, the mean and deviation of its last `days` daily counts, scaled to a quarter hour.
 
-    Days on which the word has no row are skipped, so a rare word's frame reaches further back.
+    Days on which the word has no row are skipped, so a rare word's frame reaches further back. The counts are
+    already daily, so one shuffle by word serves both for adding up their shares and for the frames.
     """
-    return _with_baseline(daily_totals(counts), range(days)).drop("total_mentions")
+    return _with_baseline(daily_totals(counts.repartition("words")), range(days)).drop("total_mentions")
+
+
+def last_counts(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
+    """The daily totals of each word that the frames of later dates can still reach."""
+    return top_k(daily_totals(counts.repartition("words")), days - 1, ["words"], [F.desc("date")]).drop("position")
+
+
+def baseline_changes(shares: DataFrame, loads: Sequence[dt.date], days: int = BASELINE_DAYS) -> DataFrame:
+    """For each of `loads`, the rolling baselines whose frames hold a count that it created or raised, just after it.
+
+    `shares` are daily counts with the `ingest_date` of the load that added them, which is null for those that were
+    there before any load. `sync_action` is `inserted` if the load created the row's own count, else `updated`.
+    """
+    is_new, load = F.col("ingest_date").isin(list(loads)), F.col("load")
+    word, in_order = Window.partitionBy("words"), Window.partitionBy("words", "ingest_date").orderBy("date")
+    first_new = F.min(F.when(F.size("loads") > 0, F.col("date"))).over(word)
+    # Only the dates within reach of a word's new counts are repeated for each of its loads.
+    within_reach = (
+        having(shares, "date")
+        .repartition("words")
+        .groupBy("words", "date", "ingest_date")
+        .agg(F.sum("total_mentions").alias("added"))
+        .groupBy("words", "date")
+        .agg(
+            F.collect_list(F.struct("ingest_date", "added")).alias("shares"),
+            F.collect_list(F.when(is_new, F.col("ingest_date"))).alias("loads"),
+        )
+        .withColumn("is_near", F.coalesce(F.lead("date", days - 1).over(_word_days()), first_new) >= first_new)
+        .where("is_near")
+        .withColumn("loads", F.array_distinct(F.flatten(F.collect_list("loads").over(word))))
+    )
+    is_own = F.col("ingest_date").eqNullSafe(load)
+    after_each_load = (
+        within_reach.withColumn("load", F.explode("loads"))
+        .select("words", "date", "load", F.inline("shares"))
+        .where(F.isnull("ingest_date") | (F.col("ingest_date") <= load))
+        .groupBy("words", "load", "date")
+        .agg(
+            F.sum("added").alias("total_mentions"),
+            F.every(is_own).alias("created"),
+            F.some(is_own & (F.col("added") > 0)).alias("raised"),
+        )
+        .withColumnRenamed("load", "ingest_date")
+        .withColumn("changed", F.some(F.col("created") | F.col("raised")).over(in_order.rowsBetween(1 - days, 0)))
+    )
+    action = F.when(F.col("created"), "inserted").otherwise("updated").alias("sync_action")
+    changed = _with_baseline(after_each_load, range(days), in_order).where("changed")
+    return changed.select("ingest_date", "date", "words", "avg_mentions", "std_mentions", action)
 
 
 def prior_baselines(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
@@ -156,9 +208,9 @@ def _above_least(daily: DataFrame) -> DataFrame:
     return daily.withColumn("excess", F.col("total_mentions") - least)
 
 
-def _with_baseline(daily: DataFrame, rows_back: range) -> DataFrame:
+def _with_baseline(daily: DataFrame, rows_back: range, in_order: WindowSpec | None = None) -> DataFrame:
     """Add the mean and deviation, per quarter hour, of the word's counts that lie `rows_back` rows before each one."""
-    in_order = _word_days()
+    in_order = in_order or _word_days()
     frame = {f"back_{back}": F.lag("total_mentions", back).over(in_order) for back in rows_back}
     newest = next(iter(frame))
     # Sums of the differences from one of the counts lose no digits, however large the counts are.

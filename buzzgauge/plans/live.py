@@ -10,7 +10,7 @@ from buzzgauge.operators.baselines import Pick
 from buzzgauge.plans.shared_sql import IS_OUTLIER_SQL, rolling_stats_sql, with_shared
 from buzzgauge.sources.inputs import input_topic, read_input
 from buzzgauge.sources.lake import Lake
-from buzzgauge.sources.tables import BASELINES, SLIDING_COUNTS
+from buzzgauge.sources.tables import SLIDING_COUNTS
 from buzzgauge.streaming.alerts import flush_open_windows, read_alerts, start_alerts
 from buzzgauge.streaming.counts import (
     read_counts,
@@ -49,7 +49,7 @@ def detection_feedback_loop(spark: SparkSession, data_dir: str, lake_dir: str |
     history = archived.unionByName(read_input(spark, data_dir, "word_counts"))
     first_live_day = topic.read(spark).agg(utc_date(F.min("msg_time"))).scalar()
     refresh_baselines(history.where(F.col("date") < first_live_day), lake)
-    run_live(topic, Detector(lambda: lake.read(BASELINES)), lake, BACKLOG, keep_ids=False)
+    run_live(topic, Detector.of_lake(lake), lake, BACKLOG, keep_ids=False)
     return read_outliers(lake).select(
         "words", "window_start", "total_mentions", "avg_mentions", "std_mentions", "outlier"
     )

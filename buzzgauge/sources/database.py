@@ -1,10 +1,10 @@
 """Relational databases over JDBC, for handing tables to tools that don't read the lake."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from buzzgauge.session import checkpointed, is_single_process, settings_under
@@ -48,9 +48,34 @@ class Database:
         keyed = checkpointed(rows.repartition(self.connections).withColumn(ROW_KEY, key))
         keyed.write.format("jdbc").options(url=self.url, dbtable=table, **self.options).mode("append").save()
 
+    def mirror(self, rows: DataFrame, table: str, within: Column) -> None:
+        """Make the rows of `table` that satisfy `within` equal the distinct `rows`, sending only the differences.
+
+        Tasks write these to a staging table, which one transaction applies. So readers see all of the change or none.
+        """
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+        self.append(rows.limit(0), table)
+        stored = checkpointed(self._keyed(spark, table).where(within))
+        same = [stored[name].eqNullSafe(rows[name]) for name in rows.columns]
+        leaving = stored.join(rows, same, "left_anti").withColumnRenamed(ROW_KEY, "leaving")
+        changes = checkpointed(rows.join(stored, same, "left_anti").unionByName(leaving, allowMissingColumns=True))
+        if changes.isEmpty():
+            return
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        columns = ", ".join(map(quoted, [*rows.columns, ROW_KEY]))
+        remove = f"DELETE FROM {table} WHERE {quoted(ROW_KEY)} IN (SELECT {quoted('leaving')} FROM {staging})"
+        add = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE {quoted('leaving')} IS NULL"
+        self.append(changes, staging)
+        try:
+            if self._keyed(spark, staging).count() != changes.count():
+                raise RuntimeError(f"A task staged its rows twice, so {table} was left as it was. Send them again.")
+            self._execute(spark, [remove, add])
+        finally:
+            self._execute(spark, [f"DROP TABLE {staging}"])
+
     def scan(self, spark: SparkSession, table: str) -> DataFrame:
         """What `append` has stored in `table`, each row once, read over all connections in disjoint key ranges."""
-        return self._in_ranges(spark, table, ROW_KEY, -(2**63), 2**63 - 1).distinct().drop(ROW_KEY)
+        return self._keyed(spark, table).distinct().drop(ROW_KEY)
 
     def scan_by(self, spark: SparkSession, table: str, column: str) -> DataFrame:
         """Any table, read in disjoint ranges of a number, date or time column. Nulls come with the first range.
@@ -63,6 +88,24 @@ class Database:
         [(low, high)] = whole.agg(F.min(column).cast("string"), F.max(column).cast("string")).collect()
         return whole if low is None else self._in_ranges(spark, table, column, low, high)
 
+    def _keyed(self, spark: SparkSession, table: str) -> DataFrame:
+        return self._in_ranges(spark, table, ROW_KEY, -(2**63), 2**63 - 1)
+
+    def _execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        """Run statements as one transaction, for which Spark's JDBC source has no call."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         reader = spark.read.format("jdbc").option("fetchsize", 10_000)
         return reader.options(url=self.url, dbtable=table, **self.options)

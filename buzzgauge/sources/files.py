@@ -1,6 +1,7 @@
 """Looking at folders on whatever file system the cluster uses."""
 
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,14 +32,34 @@ class Location:
 
     def holds(self, pattern: str) -> bool:
         """Whether anything in the folder matches the glob `pattern`."""
-        return bool(self._files.globStatus(self._path.suffix(f"/{pattern}")))
+        return self.count(pattern) > 0
 
-    def folder_values(self, pattern: str) -> list[dict[str, str]]:
-        """The sub-folders that match a glob such as `date=*/batch_id=*`, each as the values that its path names."""
+    def touch(self) -> None:
+        """Write an empty marker file."""
+        self._files.create(self._path, True).close()
+
+    def rename(self, name: str) -> None:
+        """Give a marker file another name in its folder."""
+        if not self._files.rename(self._path, self._path.getParent().suffix(f"/{name}")):
+            raise OSError(f"Could not rename {self._path} to {name}.")
+
+    def modified_at(self) -> int | None:
+        """When the file was last written, in milliseconds; None if it isn't there."""
+        return self._files.getFileStatus(self._path).getModificationTime() if self.exists() else None
+
+    def count(self, pattern: str) -> int:
+        """How many entries of the folder match the glob `pattern`."""
+        return len(self._files.globStatus(self._path.suffix(f"/{pattern}")) or [])
+
+    def matches(self, pattern: str) -> list[str]:
+        """The relative paths that match the glob `pattern`."""
         entries = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
         levels = pattern.count("/") + 1
-        paths = [entry.getPath().toString().split("/")[-levels:] for entry in entries]
-        return [dict(name.split("=", 1) for name in names) for names in paths]
+        return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in entries]
+
+    def folder_values(self, pattern: str) -> list[dict[str, str]]:
+        """The paths that match a glob such as `date=*/batch_id=*`, each as the values that it names."""
+        return [named_values(path) for path in self.matches(pattern)]
 
     def leaves_cores_idle(self) -> bool:
         """Whether the files are too few and too small for a scan to give every core a share."""
@@ -48,6 +69,11 @@ class Location:
         return content.getFileCount() < cores and content.getLength() < cores * _SMALL_BYTES_PER_CORE
 
 
+def named_values(path: str) -> dict[str, str]:
+    """The values that the folders of a path such as `date=2024-01-01/batch_id=7` stand for."""
+    return {name: unquote(value) for name, _, value in (part.partition("=") for part in path.split("/")) if value}
+
+
 @cache
 def parse_columns(columns: str) -> StructType:
     """The schema that the DDL text `columns` describes."""

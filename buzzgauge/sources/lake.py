@@ -1,23 +1,34 @@
 """The lake: one root folder with the Parquet tables that the jobs write and their stream checkpoints."""
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from buzzgauge.session import checkpointed, scratch_folder
-from buzzgauge.sources.files import Location, parse_columns, read_parquet_or_empty
+from buzzgauge.sources.files import Location, named_values, parse_columns, read_parquet_or_empty
+
+# Spark's name for the folder of the rows whose value is null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's folder name, its columns as DDL, and those of them that name its sub-folders."""
+    """A table's folder name, its columns as DDL, and those of them that name its sub-folders.
+
+    A `journaled` table has one level of folders, whose stored rows `Lake.revise` may rewrite.
+    """
 
     name: str
     columns: str
     folders: tuple[str, ...]
+    journaled: bool = False
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, in their declared order and types."""
+        return rows.selectExpr([f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in parse_columns(self.columns)])
 
 
 class Lake:
@@ -47,14 +58,30 @@ class Lake:
         """Whether anything has begun to write the table."""
         return Location(self.spark, self.path(table)).exists()
 
-    def read(self, table: Table, days: Iterable[dt.date] | None = None) -> DataFrame:
+    def read(self, table: Table, days: Iterable[dt.date | None] | None = None) -> DataFrame:
         """The rows that the table holds now; none if it was never written.
 
         `days` picks top-level folders. A filter would give the same rows, but only after all files
         of the table were listed, which takes longer with every day that a stream has been running.
         """
         folders = None if days is None else _any_folder_of(table.folders[0], days)
-        return read_parquet_or_empty(self.spark, self.path(table), table.columns, folders)
+        stored = read_parquet_or_empty(self.spark, self.path(table), table.columns, folders)
+        if not self._has_open_revision(table):
+            return stored
+        [day] = table.folders
+        revised = [folder[day] for folder in Location(self.spark, self._journal(table)).folder_values(f"{day}=*")]
+        pending = read_parquet_or_empty(self.spark, self._journal(table), table.columns, folders)
+        return stored.where(~F.col(day).cast("string").isin(revised)).union(pending)
+
+    def version(self, table: Table) -> int | None:
+        """A number that changes with every finished write to a journaled table, known without listing its files."""
+        return Location(self.spark, f"{self.path(table)}/_version").modified_at()
+
+    def days(self, table: Table) -> list[dt.date]:
+        """The days that have a folder in the table."""
+        day = table.folders[0]
+        folders = Location(self.spark, self.path(table)).folder_values(f"{day}=[0-9]*")
+        return sorted(dt.date.fromisoformat(folder[day]) for folder in folders)
 
     def days_written(self, table: Table, batch_ids: Iterable[int]) -> list[dt.date]:
         """The days to which the given batches of a stream added rows, known from the folder names alone."""
@@ -69,34 +96,93 @@ class Lake:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows and leave the existing ones alone."""
+        self.settle(table)
         _writer(table, rows.hint("rebalance", *table.folders)).mode("append").parquet(self.path(table))
+        self._mark_version(table)
 
-    def replace(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+    def replace(
+        self, table: Table, rows: DataFrame, rebalance: bool = True, owned: Mapping[str, Iterable[object]] | None = None
+    ) -> None:
         """Make `rows` the content of the folders they fall in, and leave the other folders alone.
 
+        `owned` names folders by their values, such as the days of a load. Those of them that get no rows are emptied.
+
         Rebalancing gives files of even size: a small folder is written by one task and a hot one
         by many. Turn it off to save the shuffle when the rows already arrive grouped by folder.
         """
-        rows = rows.hint("rebalance", *table.folders) if rebalance else rows
-        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        self.settle(table)
+        earlier_files = self._a_file_of_each(table, owned) if owned else []
+        self._overwrite(table, rows.hint("rebalance", *table.folders) if rebalance else rows)
+        for file in earlier_files:
+            if Location(self.spark, file).exists():
+                self.read(table, []).drop(*table.folders).write.mode("overwrite").parquet(file.rpartition("/")[0])
+        self._mark_version(table)
 
     def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Store one batch of a stream in folders of its own, so that writing it again changes nothing."""
         self.replace(table, rows.withColumn("batch_id", F.lit(batch_id)), rebalance=False)
 
+    def revise(self, table: Table, days: Sequence[dt.date], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put `change` of the stored rows of `days` in their place, in a journaled table.
+
+        Swapping a folder first removes it, and the stored rows have no other source. So the new rows go to a journal,
+        and a marker makes them count. Until they are also in place, readers take them from there, and the next writer
+        finishes the swap. A failure at any point thus leaves all of the old rows or all of the new.
+        """
+        self.settle(table)
+        rows = change(self.read(table, days)).hint("rebalance", *table.folders)
+        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._journal(table))
+        Location(self.spark, f"{self._journal(table)}/_written").touch()
+        self.settle(table)
+
+    def settle(self, table: Table) -> None:
+        """Finish a revision that is still in the journal. Do so before reading rows that are to be written back."""
+        if self._has_open_revision(table):
+            self._overwrite(table, read_parquet_or_empty(self.spark, self._journal(table), table.columns))
+            self._mark_version(table)
+            Location(self.spark, f"{self._journal(table)}/_written").rename("_applied")
+
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Put `rows` in place of the stored rows with the same key, in a table with one folder per day.
+        """Put `rows` in place of the stored rows with the same key, in a journaled table.
 
         Only the days of `rows` are read and rewritten. Keys and days must not be null. Returns `rows`
         as they were before the write, since they may have been derived from the table itself.
         """
-        [day] = table.folders
         rows = checkpointed(rows)
-        stored = self.read(table, distinct_days(rows, day) if self.exists(table) else [])
-        kept = stored.join(rows, list(key), "left_anti")
-        self.replace(table, kept.unionByName(rows.select(stored.columns)))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return stored.join(rows, list(key), "left_anti").unionByName(rows.select(stored.columns))
+
+        if self.exists(table):
+            self.revise(table, distinct_days(rows, table.folders[0]), merged)
+        else:
+            self.replace(table, rows)
         return rows
 
+    def _journal(self, table: Table) -> str:
+        return f"{self.root}/journals/{table.name}"
+
+    def _has_open_revision(self, table: Table) -> bool:
+        return table.journaled and Location(self.spark, f"{self._journal(table)}/_written").exists()
+
+    def _mark_version(self, table: Table) -> None:
+        if table.journaled:
+            Location(self.spark, f"{self.path(table)}/_version").touch()
+
+    def _overwrite(self, table: Table, rows: DataFrame) -> None:
+        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+
+    def _a_file_of_each(self, table: Table, owned: Mapping[str, Iterable[object]]) -> list[str]:
+        """One file from each owned folder. Every write names its files anew, so if it lasts, the folder got no rows."""
+        wanted = {column: set(map(_folder_value, values)) for column, values in owned.items()}
+        folders = Location(self.spark, self.path(table)).matches("/".join(f"{name}=*" for name in table.folders))
+        paths = [
+            f"{self.path(table)}/{folder}"
+            for folder in folders
+            if all(named_values(folder)[column] in values for column, values in wanted.items())
+        ]
+        return [f"{path}/{file}" for path in paths for file in Location(self.spark, path).matches("part-*")[:1]]
+
 
 def distinct_days(rows: DataFrame, column: str) -> list[dt.date]:
     """The non-null values of a date column in order. The calendar bounds their number."""
@@ -105,9 +191,12 @@ def distinct_days(rows: DataFrame, column: str) -> list[dt.date]:
 
 def _any_folder_of(column: str, values: Iterable[object]) -> str:
     """A glob such as `date={2024-01-01,2024-01-02}`."""
-    return f"{column}={{{','.join(map(str, values))}}}"
+    return f"{column}={{{','.join(map(_folder_value, values))}}}"
+
+
+def _folder_value(value: object) -> str:
+    return _NULL_FOLDER if value in (None, "") else str(value)
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    declared = [f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in parse_columns(table.columns)]
-    return rows.selectExpr(declared).write.partitionBy(*table.folders)
+    return table.conformed(rows).write.partitionBy(*table.folders)

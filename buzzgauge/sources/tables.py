@@ -14,13 +14,21 @@ _REJECTED = f"ingest_date date, {_POSITION}, msg_time timestamp, value binary, r
 _WORD_COUNT = "date date, words string, total_mentions bigint"
 _WORD_WINDOW = "words string, window_start timestamp, window_end timestamp"
 _BASELINE = "avg_mentions double, std_mentions double"
-_JUDGED = f"{_WORD_WINDOW}, ids array<string>, total_mentions bigint, stats_date date, {_BASELINE}, outlier int"
+_JUDGED = f"{_WORD_WINDOW}, total_mentions bigint, stats_date date, {_BASELINE}, outlier int"
 
 
 def _by_date(name: str, columns: str) -> Table:
     return Table(name, columns, ("date",))
 
 
+def _revised(name: str, columns: str) -> Table:
+    return Table(name, columns, ("date",), journaled=True)
+
+
+def _by_batch(name: str, columns: str) -> Table:
+    return Table(name, f"{columns}, batch_id bigint", ("batch_id",))
+
+
 def _by_arrival(name: str, columns: str) -> Table:
     return Table(name, f"{columns}, ingest_date date", ("ingest_date",))
 
@@ -48,22 +56,27 @@ POSTS = _by_arrival(
 )
 LOADED_WORD_COUNTS = _by_arrival("wordcount", _WORD_COUNT)
 LOADED_CHALLENGES = _by_arrival("challenge", "date date, challenge_name string, total_engagement bigint")
+LEADERBOARD_SHARES = _by_arrival("leaderboard_shares", "board string, date date, entry string, engagement decimal(38,0)")
+BASELINE_CHANGES = _by_arrival("baseline_changes", f"date date, words string, {_BASELINE}, sync_action string")
+
+# What the nightly run remembers: the dates whose counts have changed since the baselines were made, and each word's
+# last counts before a recent date.
+STALE_DATES = Table("stale_dates", "date date", ())
+COUNT_TAILS = Table("count_tails", _WORD_COUNT, ())
 
 # One row per date and key.
 DAILY_WORD_COUNTS = _by_date("daily_word_counts", _WORD_COUNT)
-MERGED_WORD_COUNTS = _by_date("merged_word_counts", f"{_WORD_COUNT}, shares map<string,bigint>")
-BASELINES = _by_date("baselines", f"date date, words string, {_BASELINE}")
+MERGED_WORD_COUNTS = _revised("merged_word_counts", f"{_WORD_COUNT}, shares map<string,bigint>")
+BASELINES = _revised("baselines", f"date date, words string, {_BASELINE}")
 CHALLENGE_AUTHOR_SKETCHES = _by_date("challenge_author_sketches", "date date, challenge_id string, authors binary")
+BOARD_KEYS = {"challenge": "challenge_name", "author": "user_id", "music": "music_id", "musician": "musician_name"}
 LEADERBOARDS = {
-    key: _by_date(f"{subject}_leaderboard", f"date date, {key} string, total_engagement bigint")
-    for subject, key in [
-        ("challenge", "challenge_name"),
-        ("author", "user_id"),
-        ("music", "music_id"),
-        ("musician", "musician_name"),
-    ]
+    key: _by_date(f"{board}_leaderboard", f"date date, {key} string, total_engagement bigint, last_ingest_date date")
+    for board, key in BOARD_KEYS.items()
 }
-COMPACTED_OUTLIERS = _by_date("compacted_outliers", f"{_JUDGED}, date date")
+COMPACTED_OUTLIERS = Table(
+    "compacted_outliers", f"{_JUDGED}, ids array<string>, date date, batches int", ("date", "batches")
+)
 COMPACTED_COUNTS = _by_date(
     "compacted_counts",
     "word string, window_end timestamp, window_start timestamp, ids array<string>, total_mentions bigint, "
@@ -72,6 +85,8 @@ COMPACTED_COUNTS = _by_date(
 
 # Written by streams, batch by batch.
 OUTLIERS = _streamed("outliers", _JUDGED)
+OUTLIER_IDS = _streamed("outlier_ids", "words string, window_start timestamp, id string")
+FEED_COUNTS = _streamed("feed_counts", "words string, window_start timestamp, total_mentions bigint")
 WINDOW_COUNTS = _streamed("window_counts", f"{_WORD_WINDOW}, total_mentions bigint")
 SLIDING_COUNTS = _streamed("sliding_counts", f"{_WORD_WINDOW}, total_mentions bigint")
 UNIQUE_POST_COUNTS = _streamed("unique_post_counts", f"{_WORD_WINDOW}, new_posts bigint")
@@ -104,19 +119,20 @@ LATE_DATA = Table(
     ("batch_id",),
 )
 
-# Kept current by streams, in place.
-POST_STATE = _by_date(
+# The batches of a `ChangeLog`.
+POST_STATE = _by_batch(
     "post_state",
     "id string, first_seen timestamp, last_seen timestamp, digg_count bigint, comment_count bigint, "
-    "share_count bigint, user_id string, date date",
+    "share_count bigint, user_id string",
 )
-WORD_SUMS = Table(
+WORD_SUMS = _by_batch(
     "word_sums",
-    "words string, latest_endtime timestamp, windows bigint, total decimal(38,0), squares decimal(38,0), "
-    "has_news boolean, turn int",
-    ("turn",),
+    "words string, latest_endtime timestamp, windows bigint, high decimal(38,0), low decimal(38,0), "
+    "high_high decimal(38,0), high_low decimal(38,0), low_low decimal(38,0)",
 )
-HOURLY_LEADERBOARD = _by_date(
+
+# Kept current by a stream, in place.
+HOURLY_LEADERBOARD = _revised(
     "hourly_leaderboard",
     "hour_start timestamp, position int, challenge_id string, posts bigint, total_engagement bigint, date date",
 )

@@ -85,9 +85,10 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A stream takes all files that are new to it as one batch."""
+    """A topic kept as Parquet files. A stream takes all files that are new to it as one batch, or `files_per_batch`."""
 
     path: str
+    files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._spread(read_parquet_or_empty(spark, self.path, MESSAGE))
@@ -96,7 +97,8 @@ class FolderTopic:
         if isinstance(start, str) and start != "earliest":
             # A folder's end moves, so "latest" would skip whatever arrives while the job is down.
             raise ValueError(f"A folder starts at 'earliest' or at fixed offsets such as end_offsets(), not {start!r}.")
-        messages = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self.path)
+        limit = {} if self.files_per_batch is None else {"maxFilesPerTrigger": self.files_per_batch}
+        messages = spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, **limit).parquet(self.path)
         for partition, first_offset in ({} if start == "earliest" else start).items():
             messages = messages.where((F.col("msg_partition") != partition) | (F.col("msg_offset") >= first_offset))
         return self._spread(messages)

@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from buzzgauge.functions.times import utc_date
+from buzzgauge.functions.times import DAY, plus_seconds, utc_date
 from buzzgauge.operators.messages import decode_counts, decode_stats, key_word, usable_counts, usable_stats
-from buzzgauge.sources.lake import Lake, Table
+from buzzgauge.session import checkpointed
+from buzzgauge.sources.lake import Lake, Table, distinct_days
 from buzzgauge.sources.tables import COUNTS_WITH_STATS, DECODED_COUNTS, DECODED_STATS, JOIN_SPREAD
 from buzzgauge.sources.topics import Topic
 from buzzgauge.streaming.runtime import LIVE, StreamOptions, allow_lateness, read_state, start_query, state_partitions
 
 STATS_VALID_SECONDS = 30 * 60
 
+# A stream's watermark starts at 1970, which would make earlier rows late. So the join runs on clocks set far ahead.
+_CLOCK_LEAD = 3000 * 365 * DAY
 _COUNT_MESSAGE = ["count_partition", "count_offset"]
 
 
@@ -51,6 +54,7 @@ def start_stats_join(
         "word",
         "window_end",
         "total_mentions",
+        plus_seconds("window_end", _CLOCK_LEAD).alias("clock"),
         slot("window_end").alias("slot"),
         F.pmod(F.hash("msg_partition", "msg_offset"), salts).alias("salt"),
     )
@@ -63,16 +67,15 @@ def start_stats_join(
         "latest_endtime",
         "avg_mentions",
         "std_mentions",
+        plus_seconds("latest_endtime", _CLOCK_LEAD).alias("stats_clock"),
         F.explode(F.array(slot("latest_endtime"), slot("latest_endtime") + 1)).alias("stats_slot"),
         "stats_salt",
     )
     matches = F.expr(
-        "word = stats_word AND slot = stats_slot AND salt = stats_salt AND latest_endtime <= window_end "
-        f"AND latest_endtime >= window_end - INTERVAL {valid_for} SECONDS"
-    )
-    joined = allow_lateness(left, "window_end", options).join(
-        allow_lateness(right, "latest_endtime", options), matches, "left"
+        "word = stats_word AND slot = stats_slot AND salt = stats_salt AND stats_clock <= clock "
+        f"AND stats_clock >= clock - INTERVAL {valid_for} SECONDS"
     )
+    joined = allow_lateness(left, "clock", options).join(allow_lateness(right, "stats_clock", options), matches, "left")
     return _start_appending(joined, "window_end", COUNTS_WITH_STATS, lake, options)
 
 
@@ -81,8 +84,11 @@ def read_counts_with_stats(lake: Lake, include_waiting: bool = True) -> DataFram
     joined = lake.read(COUNTS_WITH_STATS).drop("date", "batch_id")
     if not include_waiting:
         return joined
-    held = read_state(lake, COUNTS_WITH_STATS.name, joinSide="left").select("value.*").drop("slot", "salt")
-    return joined.unionByName(held.join(joined, _COUNT_MESSAGE, "left_anti"), allowMissingColumns=True)
+    state = read_state(lake, COUNTS_WITH_STATS.name, joinSide="left")
+    held = checkpointed(state.select("value.*").drop("clock", "slot", "salt"))
+    days = distinct_days(held.withColumn("date", utc_date("window_end")), "date")
+    waiting = held.join(lake.read(COUNTS_WITH_STATS, days), _COUNT_MESSAGE, "left_anti")
+    return joined.unionByName(waiting, allowMissingColumns=True)
 
 
 def _salts_by_word(counts: Topic, lake: Lake) -> Column:

@@ -28,15 +28,19 @@ def mention_counts(posts: DataFrame, options: StreamOptions, length: str = WINDO
     return with_window_bounds(windowed.agg(F.count("*").alias("total_mentions")))
 
 
-def occurrence_counts(posts: DataFrame, options: StreamOptions, keep_ids: bool = True) -> DataFrame:
-    """Running mentions per word and quarter hour in which it occurs, with the ids of the posts behind them.
+def occurrences(posts: DataFrame, options: StreamOptions) -> DataFrame:
+    """`words`, `event_time` and `id` for each distinct word of each post that has a time."""
+    return allow_lateness(per_word(timed_facts(posts), "event_time", "id"), "event_time", options)
 
-    A frequent word's id list is one large value that is rewritten with every batch. Without
-    `keep_ids` the column is null and the state is one number per word and window.
+
+def occurrence_counts(occurring: DataFrame, keep_ids: bool) -> DataFrame:
+    """Running mentions per word and quarter hour of `occurrences`, with the ids of the posts behind them.
+
+    A frequent word's id list is one large value that is rewritten with every batch, so this is only for outputs that
+    need the whole list each time. Without `keep_ids` the column is null and the state is one number per word and window.
     """
-    occurrences = allow_lateness(per_word(timed_facts(posts), "event_time", "id"), "event_time", options)
     ids = F.sort_array(F.collect_list("id")) if keep_ids else F.lit(None).cast("array<string>")
-    windowed = occurrences.groupBy("words", F.window("event_time", WINDOW))
+    windowed = occurring.groupBy("words", F.window("event_time", WINDOW))
     return with_window_bounds(windowed.agg(ids.alias("ids"), F.count("id").alias("total_mentions")))
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import logging
 import threading
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,37 +13,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule
-from buzzgauge.functions.times import calendar_parts, utc_date
+from buzzgauge.functions.times import calendar_parts
 from buzzgauge.operators.baselines import Pick, pick_baselines
 from buzzgauge.operators.lookups import fits_broadcast, kept_by_key
+from buzzgauge.operators.mentions import quarter_hour
 from buzzgauge.operators.outliers import flag_outliers
-from buzzgauge.session import checkpointed
+from buzzgauge.operators.relational import having
+from buzzgauge.session import cached, checkpointed
+from buzzgauge.sources.files import Location
 from buzzgauge.sources.lake import Lake
-from buzzgauge.sources.tables import COMPACTED_OUTLIERS, OUTLIERS
+from buzzgauge.sources.tables import BASELINES, COMPACTED_OUTLIERS, OUTLIER_IDS, OUTLIERS
 from buzzgauge.sources.topics import Topic
 from buzzgauge.streaming.archive import start_archive
-from buzzgauge.streaming.counts import occurrence_counts, read_counts
+from buzzgauge.streaming.counts import occurrence_counts, occurrences, read_counts
 from buzzgauge.streaming.runtime import LIVE, StreamOptions, post_stream, start_query, supervise
 
 log = logging.getLogger(__name__)
 
+_WORD_WINDOW = ["words", "window_start"]
+
 
 class Detector:
     """Judges batches of window counts by stored baselines, and notices when those are rewritten.
 
-    `read_stats` opens the baseline table anew. Its whole history is reduced to one row per word
-    only when its files have changed; a source without files, such as a database, is read every time.
+    `read_stats` opens the baseline table anew. Its whole history is reduced to one row per word only when `version`
+    returns something new. Without that function, or while it returns None, the table's files are listed for every
+    batch instead, and a source without files is read every time.
     A read that fails, say while the nightly job swaps the files, is tried again with the next batch.
     Baselines that are too many to broadcast stay partitioned by word, so a batch shuffles only its own counts.
     """
 
-    def __init__(self, read_stats: Callable[[], DataFrame], pick: Pick = "newest", rule: OutlierRule = DEFAULT_RULE):
+    def __init__(
+        self,
+        read_stats: Callable[[], DataFrame],
+        pick: Pick = "newest",
+        rule: OutlierRule = DEFAULT_RULE,
+        version: Callable[[], object] = lambda: None,
+    ):
         self._read_stats = read_stats
         self._pick = pick
         self._rule = rule
-        self._files: set[str] = set()
+        self._version = version
+        self._loaded_version: object = None
         self._baselines: DataFrame | None = None
 
+    @classmethod
+    def of_lake(cls, lake: Lake, pick: Pick = "newest", rule: OutlierRule = DEFAULT_RULE) -> "Detector":
+        """A detector that follows the lake's own baseline table by its version marker."""
+        return cls(partial(lake.read, BASELINES), pick, rule, partial(lake.version, BASELINES))
+
     def judge(self, counts: DataFrame) -> DataFrame:
         """Add each word's current baseline and `outlier`."""
         try:
@@ -54,13 +73,12 @@ class Detector:
         return flag_outliers(counts, self._baselines, self._rule)
 
     def _refresh(self) -> None:
-        stats = self._read_stats()
-        files = set(stats.inputFiles())
-        if files and files == self._files:
+        version = self._version() or set(self._read_stats().inputFiles())
+        if version and version == self._loaded_version:
             return
-        picked, outdated = checkpointed(pick_baselines(stats, self._pick)), self._baselines
+        picked, outdated = checkpointed(pick_baselines(self._read_stats(), self._pick)), self._baselines
         self._baselines = F.broadcast(picked) if fits_broadcast(picked) else kept_by_key(picked, ["words"])
-        self._files = files
+        self._loaded_version = version
         if outdated is not None:
             outdated.unpersist()
 
@@ -68,13 +86,29 @@ class Detector:
 def start_detection(
     topic: Topic, detector: Detector, lake: Lake, options: StreamOptions = LIVE, keep_ids: bool = True
 ) -> StreamingQuery:
-    """Write each changed word and quarter hour to `OUTLIERS`, with its baseline and flag."""
+    """Write each changed word and quarter hour to `OUTLIERS`, with its baseline and flag.
+
+    The state is one number per word and window. With `keep_ids`, the ids behind the counts pass it by and are written
+    to `OUTLIER_IDS`, each once. A batch's ids count if their window is still open, which shows in a changed count.
+    """
 
-    def store(changed: DataFrame, batch_id: int) -> None:
+    def store_counts(changed: DataFrame, batch_id: int) -> None:
         lake.write_batch(OUTLIERS, detector.judge(changed), batch_id)
 
-    counts = occurrence_counts(post_stream(topic, lake, options), options, keep_ids)
-    return start_query(counts, store, lake, OUTLIERS.name, options)
+    def store_with_ids(both: DataFrame, batch_id: int) -> None:
+        with cached(both):
+            changed = both.where(F.isnull("id"))
+            # The calendar bounds the windows.
+            open_windows = F.broadcast(changed.select("window_start", "date").distinct())
+            lake.write_batch(OUTLIER_IDS, having(both, "id").drop("date").join(open_windows, "window_start"), batch_id)
+            store_counts(changed, batch_id)
+
+    occurring = occurrences(post_stream(topic, lake, options), options)
+    counts = occurrence_counts(occurring, keep_ids=False).drop("ids")
+    if not keep_ids:
+        return start_query(counts, store_counts, lake, OUTLIERS.name, options)
+    ids = having(occurring, "id").select("words", quarter_hour(), "id")
+    return start_query(counts.unionByName(ids, allowMissingColumns=True), store_with_ids, lake, OUTLIERS.name, options)
 
 
 def run_live(
@@ -94,13 +128,36 @@ def run_live(
 
 
 def read_outliers(lake: Lake, days: Sequence[dt.date] | None = None) -> DataFrame:
-    """The last version of each judged word and window, with the `year`, `month` and `day` on which it ends."""
-    judged = read_counts(lake, OUTLIERS, days)
-    verdict = ["stats_date", "avg_mentions", "std_mentions", "outlier"]
+    """The last version of each judged word and window, with the `year`, `month` and `day` on which it ends.
+
+    `ids` is null where none were kept. They are gathered only if the column is used. A day is read from its compact
+    copy unless the stream has written to it since.
+    """
+    days = sorted({*lake.days(OUTLIERS), *lake.days(COMPACTED_OUTLIERS)}) if days is None else days
+    copies = Location(lake.spark, lake.path(COMPACTED_OUTLIERS)).folder_values("date=*/batches=*")
+    newest = dict(sorted((dt.date.fromisoformat(copy["date"]), int(copy["batches"])) for copy in copies))
+    compact = [day for day in days if day in newest and newest[day] >= _batches_of(lake, day)]
+    judged = _with_ids(lake, [day for day in days if day not in compact])
+    if compact:
+        is_newest = F.concat_ws("/", "date", "batches").isin([f"{day}/{newest[day]}" for day in compact])
+        judged = judged.unionByName(lake.read(COMPACTED_OUTLIERS, compact).where(is_newest).select(judged.columns))
     calendar = [part.alias(name) for name, part in calendar_parts("window_end").items()]
-    return judged.select(*judged.drop(*verdict).columns, *calendar, *verdict)
+    verdict = ["stats_date", "avg_mentions", "std_mentions", "outlier"]
+    return judged.select(*_WORD_WINDOW, "window_end", "ids", "total_mentions", *calendar, *verdict)
 
 
 def compact_outliers(lake: Lake, days: Sequence[dt.date]) -> None:
     """Copy the last versions of finished days to `COMPACTED_OUTLIERS`: a few large files for 1,440 small folders."""
-    lake.replace(COMPACTED_OUTLIERS, read_counts(lake, OUTLIERS, days).withColumn("date", utc_date("window_start")))
+    for day in days:
+        copied = {"date": F.lit(day), "batches": F.lit(_batches_of(lake, day))}
+        lake.replace(COMPACTED_OUTLIERS, _with_ids(lake, [day]).withColumns(copied))
+
+
+def _batches_of(lake: Lake, day: dt.date) -> int:
+    return Location(lake.spark, lake.path(OUTLIERS)).count(f"date={day}/batch_id=*")
+
+
+def _with_ids(lake: Lake, days: Sequence[dt.date]) -> DataFrame:
+    lists = lake.read(OUTLIER_IDS, days).groupBy(_WORD_WINDOW).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    ids = F.when(F.col("total_mentions") == 0, F.array()).otherwise(F.col("ids"))
+    return read_counts(lake, OUTLIERS, days).join(lists, _WORD_WINDOW, "left").withColumn("ids", ids)

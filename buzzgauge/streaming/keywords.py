@@ -1,8 +1,4 @@
-"""Live views of watched keywords. Subscriptions are read when a stream starts.
-
-Keywords that are few enough to broadcast pick their mentions before any shuffle. Otherwise all words
-are summed per window first, which leaves no key hot, and the keywords are joined to the sums.
-"""
+"""Live views of watched keywords. Subscriptions are read when a stream starts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +10,10 @@ from buzzgauge.operators.keywords import active_subscriptions, watched_keywords
 from buzzgauge.operators.lookups import fits_broadcast, lookup_join
 from buzzgauge.operators.mentions import mentions, quarter_hour
 from buzzgauge.operators.posts import timed_facts
-from buzzgauge.operators.relational import for_each_period
-from buzzgauge.session import cached
-from buzzgauge.sources.lake import Lake, distinct_days
-from buzzgauge.sources.tables import KEYWORD_SPANS, SUBSCRIBER_FEED
+from buzzgauge.operators.relational import for_each_period, latest_per_key
+from buzzgauge.session import checkpointed
+from buzzgauge.sources.lake import Lake
+from buzzgauge.sources.tables import FEED_COUNTS, KEYWORD_SPANS, SUBSCRIBER_FEED
 from buzzgauge.sources.topics import Topic
 from buzzgauge.streaming.counts import WINDOW, with_window_bounds
 from buzzgauge.streaming.detection import Detector
@@ -46,17 +42,21 @@ def start_feed(
 
     A window's first post gives each subscription a row, with 0 if its keyword is silent. With
     `console`, the changes are also printed, at the interval of `options`.
+
+    All words are counted, and the subscriptions are joined to the sums. So a keyword that is added while a window is
+    open gets that window's whole count.
     """
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            days = distinct_days(changed, "date")
-            sent = lake.read(SUBSCRIBER_FEED, days).where(F.col("batch_id") < batch_id)
-            lake.write_batch(SUBSCRIBER_FEED, _feed_changes(detector.judge(changed), subscriptions, sent), batch_id)
+        lake.write_batch(FEED_COUNTS, changed, batch_id)
+        days = lake.days_written(FEED_COUNTS, [batch_id])
+        sent = lake.read(SUBSCRIBER_FEED, days).where(F.col("batch_id") < batch_id)
+        changes = _feed_changes(lake.read(FEED_COUNTS, days), batch_id, subscriptions, sent)
+        lake.write_batch(SUBSCRIBER_FEED, detector.judge(changes).withColumnRenamed("words", "keyword"), batch_id)
         if console:
             show_batch(lake.read(SUBSCRIBER_FEED, days).where(F.col("batch_id") == batch_id), batch_id)
 
-    counts = _watched_counts(post_stream(topic, lake, options), subscriptions, options)
+    counts = _word_counts(post_stream(topic, lake, options), options)
     return start_query(counts, store, lake, SUBSCRIBER_FEED.name, options)
 
 
@@ -70,6 +70,7 @@ def start_bursts(topic: Topic, subscriptions: DataFrame, lake: Lake, options: St
 
     No quiet quarter hour fits inside such a span, so bursts can be put together from spans alone.
     That needs neither state nor a lateness limit, and a frequent keyword is summed before any shuffle.
+    Keywords that are few enough to broadcast pick their mentions first; more are joined to the sums of all words.
     """
     watched = watched_keywords(subscriptions)
     few = fits_broadcast(watched)
@@ -105,29 +106,28 @@ def read_bursts(lake: Lake) -> DataFrame:
     )
 
 
-def _watched_counts(posts: DataFrame, subscriptions: DataFrame, options: StreamOptions) -> DataFrame:
-    """Running counts of the watched words. Every post also counts under a null word, which reveals its window."""
+def _word_counts(posts: DataFrame, options: StreamOptions) -> DataFrame:
+    """Running counts of all words. Every post also counts under a null word, which reveals its window."""
     no_word = F.array(F.lit(None).cast("string"))
     mentioned = F.when(F.col("id").isNotNull(), distinct_words("text"))
     words = timed_facts(posts).select(
         "event_time", F.explode(F.coalesce(F.concat(mentioned, no_word), no_word)).alias("words")
     )
-    watched = watched_keywords(subscriptions).select(F.col("keyword").alias("words"), F.lit(True).alias("watched"))
-    if fits_broadcast(watched):
-        words = words.join(F.broadcast(watched), "words", "left").where(F.col("watched") | F.col("words").isNull())
     windowed = allow_lateness(words, "event_time", options).groupBy("words", F.window("event_time", WINDOW))
     return with_window_bounds(windowed.agg(F.count("*").alias("total_mentions")))
 
 
-def _feed_changes(judged: DataFrame, subscriptions: DataFrame, sent: DataFrame) -> DataFrame:
-    """The changed counts for each of their subscribers, and a 0 for those that have no row for the window yet."""
-    windows = judged.select(F.struct("window_start", "date").alias("window"))
+def _feed_changes(versions: DataFrame, batch_id: int, subscriptions: DataFrame, sent: DataFrame) -> DataFrame:
+    """In the windows of a batch, the count of each subscription that has changed or has no row there yet."""
+    windows = versions.where(F.col("batch_id") == batch_id).select(F.struct("window_start", "date").alias("window"))
     due = for_each_period(active_subscriptions(subscriptions), windows).select("subscriber_id", "keyword", "window.*")
-    counts = judged.select(F.col("words").alias("keyword"), "window_start", "total_mentions", "outlier")
+    watched = lookup_join(versions.withColumnRenamed("words", "keyword"), watched_keywords(subscriptions), ["keyword"])
+    counts = checkpointed(latest_per_key(watched.drop("date"), ["keyword", "window_start"]))
     known = sent.select(_FEED_KEY).distinct().withColumn("known", F.lit(True))
     return (
         lookup_join(due, counts, ["keyword", "window_start"], "left")
         .join(known, _FEED_KEY, "left")
-        .where(F.col("total_mentions").isNotNull() | F.col("known").isNull())
-        .fillna(0, ["total_mentions", "outlier"])
+        .where((F.col("batch_id") == batch_id) | F.col("known").isNull())
+        .fillna(0, ["total_mentions"])
+        .withColumnRenamed("keyword", "words")
     )

@@ -1,16 +1,13 @@
 """A table with each post's current counts, started from the archive and kept up to date by the stream.
 
-A post stays in the folder of the day on which it was first stored. New sightings mostly concern
-recent posts, so a batch rewrites a few recent days and not the table.
+A batch writes one row for each post that it saw and reads nothing. Readers combine these with the last snapshot.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from buzzgauge.functions.times import utc_date
 from buzzgauge.operators.posts import combine_states, sighting_states
-from buzzgauge.session import checkpointed
+from buzzgauge.sources.change_log import COMPACT_EVERY, ChangeLog
 from buzzgauge.sources.lake import Lake
 from buzzgauge.sources.tables import POST_STATE
 from buzzgauge.sources.topics import Topic
@@ -21,26 +18,18 @@ HOURLY = StreamOptions(interval="1 hour")
 
 def load_post_state(archive: DataFrame, lake: Lake) -> None:
     """Bring the archive's sightings into `POST_STATE`. Newer ones that are already there stay."""
-    _upsert(sighting_states(archive), lake)
+    ChangeLog(lake, POST_STATE, combine_states).load(sighting_states(archive))
 
 
-def start_post_state(topic: Topic, lake: Lake, options: StreamOptions = HOURLY) -> StreamingQuery:
+def start_post_state(
+    topic: Topic, lake: Lake, options: StreamOptions = HOURLY, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Upsert each batch into `POST_STATE` by post id. Late, repeated and replayed messages do no harm."""
     sightings = sighting_states(post_stream(topic, lake, options, ["id", "user_id", "engagement"]))
-    return start_query(sightings, lambda batch, _: _upsert(batch, lake), lake, POST_STATE.name, options, "append")
+    states = ChangeLog(lake, POST_STATE, combine_states, compact_every)
+    return start_query(sightings, states.add, lake, POST_STATE.name, options, "append")
 
 
 def read_post_state(lake: Lake) -> DataFrame:
     """One row per post: when it was first and last seen, and its counts at the last sighting."""
-    return lake.read(POST_STATE).drop("date")
-
-
-def _upsert(sightings: DataFrame, lake: Lake) -> None:
-    incoming = combine_states(sightings)
-    if not lake.exists(POST_STATE):
-        lake.replace(POST_STATE, incoming.withColumn("date", utc_date("first_seen")))
-        return
-    incoming = checkpointed(incoming)
-    stored = lake.read(POST_STATE).join(incoming, "id", "left_semi")
-    merged = combine_states(stored.unionByName(incoming, allowMissingColumns=True), F.min("date").alias("date"))
-    lake.upsert(POST_STATE, merged.withColumn("date", F.coalesce("date", utc_date("first_seen"))), ["id"])
+    return ChangeLog(lake, POST_STATE, combine_states).current()

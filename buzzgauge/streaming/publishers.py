@@ -1,19 +1,24 @@
 """Streams that feed the count and statistics topics. A batch may be sent twice; a key's last message counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buzzgauge.functions.times import utc_date
+from buzzgauge.operators.lookups import lookup_join
 from buzzgauge.operators.messages import VERSION_ORDER, encode_counts, encode_stats, usable_counts
 from buzzgauge.operators.relational import latest_per_key
+from buzzgauge.sources.change_log import COMPACT_EVERY, ChangeLog
 from buzzgauge.sources.lake import Lake
 from buzzgauge.sources.tables import COUNT_VERSIONS, WORD_SUMS
 from buzzgauge.sources.topics import Topic
-from buzzgauge.streaming.counts import occurrence_counts
+from buzzgauge.streaming.counts import occurrence_counts, occurrences
 from buzzgauge.streaming.runtime import LIVE, StreamOptions, post_stream, start_query
 
 _WORD_WINDOW = ["word", "window_end"]
+# A count is summed as `high * _HALF + low`, since the square of a whole one would soon overflow any decimal.
+_HALF = 2**32
+_SUMS = ["high", "low", "high_high", "high_low", "low_low"]
 
 
 def start_publisher(
@@ -27,28 +32,27 @@ def start_count_publisher(
     posts: Topic, counts: Topic, lake: Lake, options: StreamOptions = LIVE, keep_ids: bool = True
 ) -> StreamingQuery:
     """Publish each changed quarter-hour count of the post topic, keyed by its word."""
-    changed = occurrence_counts(post_stream(posts, lake, options), options, keep_ids)
+    changed = occurrence_counts(occurrences(post_stream(posts, lake, options), options), keep_ids)
     return start_publisher(encode_counts(changed), counts, lake, "count_publisher", options)
 
 
-def start_stats_publisher(counts: Topic, stats: Topic, lake: Lake, options: StreamOptions = LIVE) -> StreamingQuery:
+def start_stats_publisher(
+    counts: Topic, stats: Topic, lake: Lake, options: StreamOptions = LIVE, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Publish the whole-history mean and deviation of each word that has news on the count topic.
 
     A count can be revised at any later time and must then replace its earlier version. So the
     versions live in `COUNT_VERSIONS`, not in stream state that could never be evicted. A batch reads
-    only its own days of them, and corrects one row of running sums per word. Batches write those sums
-    to two folders in turn, so that one which is run again still finds the sums from before it.
+    only its own days of them, and logs what it adds to the running sums of its own words.
     """
+    sums = ChangeLog(lake, WORD_SUMS, _added_up, compact_every)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         lake.write_batch(COUNT_VERSIONS, latest_per_key(batch, _WORD_WINDOW, VERSION_ORDER), batch_id)
         versions = lake.read(COUNT_VERSIONS, lake.days_written(COUNT_VERSIONS, [batch_id]))
-        turn = batch_id % 2
-        before = lake.read(WORD_SUMS).where(F.col("turn") != turn).drop("turn").withColumn("has_news", F.lit(False))
-        sums = _added_up(before.unionByName(_corrections(versions, batch_id)))
-        lake.replace(WORD_SUMS, sums.withColumn("turn", F.lit(turn)), rebalance=False)
-        changed = lake.read(WORD_SUMS).where((F.col("turn") == turn) & F.col("has_news"))
-        stats.publish(encode_stats(_mean_and_deviation(changed)))
+        sums.add(_corrections(versions, batch_id), batch_id)
+        changed = lookup_join(sums.rows(), lake.read(WORD_SUMS, [batch_id]).select("words"), ["words"])
+        stats.publish(encode_stats(_mean_and_deviation(_added_up(changed))))
 
     usable = usable_counts(counts.stream(lake.spark, options.start)).select(
         *_WORD_WINDOW, "total_mentions", *VERSION_ORDER, utc_date("window_end").alias("date")
@@ -58,13 +62,13 @@ def start_stats_publisher(counts: Topic, stats: Topic, lake: Lake, options: Stre
 
 def _corrections(versions: DataFrame, batch_id: int) -> DataFrame:
     """What each window of a batch adds to its word's sums. Decimals keep these exact through any number of changes."""
-    count, order = F.col("total_mentions").cast("decimal(19,0)"), F.struct(*VERSION_ORDER)
-    now, was = F.col("now"), F.zeroifnull("was")
+    order = F.struct(*VERSION_ORDER)
+    changes = zip(_SUMS, _terms(F.col("now")), _terms(F.zeroifnull("was")), strict=True)
     return (
         versions.groupBy(_WORD_WINDOW)
         .agg(
-            F.max_by(count, order).alias("now"),
-            F.max_by(count, F.when(F.col("batch_id") < batch_id, order)).alias("was"),
+            F.max_by("total_mentions", order).alias("now"),
+            F.max_by("total_mentions", F.when(F.col("batch_id") < batch_id, order)).alias("was"),
             F.bool_or(F.col("batch_id") == batch_id).alias("has_news"),
         )
         .where("has_news")
@@ -72,27 +76,29 @@ def _corrections(versions: DataFrame, batch_id: int) -> DataFrame:
             F.col("word").alias("words"),
             F.col("window_end").alias("latest_endtime"),
             F.col("was").isNull().cast("bigint").alias("windows"),
-            (now - was).alias("total"),
-            (now * now - was * was).alias("squares"),
-            "has_news",
+            *[(now - was).alias(name) for name, now, was in changes],
         )
     )
 
 
+def _terms(count: Column) -> list[Column]:
+    high, low = (half.cast("decimal(10,0)") for half in [F.shiftright(count, 32), count.bitwiseAND(_HALF - 1)])
+    return [high, low, high * high, high * low, low * low]
+
+
 def _added_up(terms: DataFrame) -> DataFrame:
-    """One row of sums per word. Squares that once left 38 digits stay unknown."""
-    return terms.groupBy("words").agg(
-        F.max("latest_endtime").alias("latest_endtime"),
-        F.sum("windows").alias("windows"),
-        F.sum("total").alias("total"),
-        F.when(F.every(F.col("squares").isNotNull()), F.try_sum("squares")).alias("squares"),
-        F.bool_or("has_news").alias("has_news"),
-    )
+    """One row of sums per word."""
+    sums = [F.sum(name).alias(name) for name in ["windows", *_SUMS]]
+    return terms.groupBy("words").agg(F.max("latest_endtime").alias("latest_endtime"), *sums)
 
 
 def _mean_and_deviation(sums: DataFrame) -> DataFrame:
     """Add `avg_mentions` and `std_mentions`, which is null for a single window."""
-    windows = F.col("windows")
-    spread = F.try_subtract(F.try_multiply(windows, "squares"), F.try_multiply("total", "total")).cast("double")
+    windows, pairs = F.col("windows"), [name.split("_") for name in _SUMS[2:]]
+    high, mixed, low = (windows * F.col(f"{one}_{other}") - F.col(one) * F.col(other) for one, other in pairs)
+    exact = F.try_add(F.try_multiply(F.try_add(F.try_multiply(high, F.lit(_HALF)), 2 * mixed), F.lit(_HALF)), low)
+    # Beyond 38 digits the parts can't cancel each other out, so doubles lose nothing.
+    spread = F.coalesce(exact.cast("double"), (high.cast("double") * _HALF + 2 * mixed) * _HALF + low)
+    mean = (F.col("high") * _HALF + F.col("low")).cast("double") / windows
     deviation = F.sqrt(F.try_divide(spread, windows * (windows - 1)))
-    return sums.withColumns({"avg_mentions": F.col("total").cast("double") / windows, "std_mentions": deviation})
+    return sums.withColumns({"avg_mentions": mean, "std_mentions": deviation})

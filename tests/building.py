@@ -99,6 +99,14 @@ class DataFolder:
         pq.write_table(arrow_table(name, rows), file)
         return self._spark.read.parquet(str(file))
 
+    def folder(self, **tables: Iterable[tuple]) -> str:
+        """A data folder for the ready-made queries, with the given tables."""
+        folder = self._path / str(len(list(self._path.iterdir())))
+        folder.mkdir()
+        for name, rows in tables.items():
+            pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+        return str(folder)
+
     def archive(self, *posts: dict | None, ingested: int = 0) -> DataFrame:
         return self.table("post_archive", [(day(ingested), value) for value in posts])
 

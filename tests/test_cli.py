@@ -9,6 +9,7 @@ from buzzgauge.sources import tables
 from buzzgauge.sources.database import SETTINGS_PREFIX, Database
 from buzzgauge.sources.topics import KafkaTopic
 from buzzgauge.streaming.detection import read_outliers
+from buzzgauge.streaming.post_state import read_post_state
 from buzzgauge.streaming.runtime import LIVE, StreamOptions
 from tests.building import DAY, HOUR, Inbox, count_body, day, post, stats_body
 from tests.comparing import rows
@@ -35,6 +36,32 @@ def test_one_days_archive_becomes_the_next_days_baseline(spark, lake, inbox):
     main(live)
     main(["compact-outliers", "--lake", lake.root, "--days", str(day(1))])
     assert rows(lake.read(tables.COMPACTED_OUTLIERS), "date", "total_mentions") == [(day(1), 2)]
+    assert all(tables.COMPACTED_OUTLIERS.name in file for file in read_outliers(lake, [day(1)]).inputFiles())
+    assert rows(read_outliers(lake), "total_mentions") == [(2,), (96,)]
+
+    inbox.send(post("after all", "sale", DAY), second=DAY)
+    main(live)
+    assert rows(read_outliers(lake), "total_mentions") == [(3,), (96,)]
+
+
+def test_the_post_state_is_started_from_an_archive(data, lake):
+    main(["load-post-state", "--lake", lake.root, "--archive", data.archive(post("1"), post("2")).inputFiles()[0]])
+    assert read_post_state(lake).count() == 2
+
+
+def test_a_backlog_can_be_worked_off_a_few_files_at_a_time(spark, lake, inbox):
+    for number in range(2):
+        inbox.send(post(str(number)))
+    main(["archive", "--lake", lake.root, "--posts", inbox.topic.path, "--once", "--files-per-batch", "1"])
+    assert rows(lake.read(tables.ARCHIVE), "batch_id") == [(0,), (1,)]
+
+
+def test_a_query_takes_parameters(spark, data, tmp_path):
+    lookup = ["query", "keyword_lookup", "--data", data.folder(post_archive=[(day(0), post("1", "a=b"))])]
+    main([*lookup, "--output", str(tmp_path / "found"), "--set", "keyword=a=b"])
+    assert rows(pq.read_table(tmp_path / "found"), "words", "total_mentions") == [("a=b", 1)]
+    with pytest.raises(SystemExit, match="keyword_lookup has: keyword"):
+        main([*lookup, "--set", "word=a"])
 
 
 def test_baselines_can_be_made_from_a_database_table(spark, data, lake):
@@ -58,7 +85,8 @@ def test_counts_are_printed(spark, lake, inbox, capsys):
         ("leaderboards --archive ARCHIVE", tables.LEADERBOARDS["musician_name"], 1),
         ("merge-counts --archive ARCHIVE --days 2024-01-01", tables.MERGED_WORD_COUNTS, 2),
         ("refile --archive ARCHIVE", tables.ARCHIVE_BY_EVENT_DATE, 2),
-        ("load-post-state --archive ARCHIVE", tables.POST_STATE, 2),
+        ("load --archive ARCHIVE --days 2024-01-02", tables.LEADERBOARDS["music_id"], 1),
+        ("post-state --posts POSTS --once", tables.POST_STATE, 1),
         ("backfill --posts POSTS", tables.ARCHIVE, 1),
         ("quarantine --posts POSTS", tables.TOPIC_QUARANTINE, 1),
         ("counts --posts POSTS --once", tables.LATE_DATA, 1),

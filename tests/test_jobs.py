@@ -7,12 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from buzzgauge.jobs import daily, merges
+from buzzgauge.jobs import boards, daily, merges, store
 from buzzgauge.jobs.archive import backfill, import_archive, quarantine_topic, refile_by_event_date
 from buzzgauge.jobs.exports import export_overview, load_export
 from buzzgauge.jobs.rebuilds import compact_counts, rebuild_leaderboard, rebuild_word_counts
 from buzzgauge.sources import tables
 from buzzgauge.sources.database import Database
+from buzzgauge.sources.lake import Lake
 from buzzgauge.sources.topics import FolderTopic
 from tests.building import DAY, at, challenge, count_body, day, message, post
 from tests.comparing import records, rows
@@ -70,6 +71,68 @@ def test_the_nightly_run_stops_at_a_failure_and_doubles_nothing_afterwards(data,
     ]
 
 
+def test_every_reload_equals_a_fresh_build(spark, data, lake, tmp_path):
+    first_day = [(day(0), post("1", "a b", likes=5))]
+    late = [post("2", "a", DAY - 1), post("3", "only", -3 * DAY)]
+    daily.run_nightly(data.table("post_archive", first_day), lake, [day(0)])
+    daily.run_nightly(data.archive(post("4", "a", DAY), *late, ingested=1), lake, [day(1)])
+
+    reloads = {"without its late posts": [post("4", "a", DAY)], "without captions": [post("4", None, DAY)], "empty": []}
+    for name, posts in reloads.items():
+        archive = data.table("post_archive", first_day + [(day(1), value) for value in posts])
+        if name == "without its late posts":
+            # A failure between the two tasks mustn't lose the dates that the day used to touch.
+            daily.load_days(archive, lake, [day(1)])
+        daily.run_nightly(archive, lake, [day(1)])
+        fresh = Lake(spark, str(tmp_path / name))
+        daily.run_nightly(archive, fresh, [day(0), day(1)])
+        for table in [*daily.LOADED_MEASURES, tables.BASELINES]:
+            assert rows(lake.read(table)) == rows(fresh.read(table)), (name, table.name)
+
+
+def test_an_ordinary_night_needs_only_the_last_counts_of_the_old_history(data, lake):
+    history, nothing = data.series(a=range(1, 11), rare=[5, 7]), data.series()
+    nights = [(30, history, 30), (31, history, 31), (32, nothing, 30), (33, history, 2)]
+    for number, earlier_counts, posted in nights:
+        archive = data.archive(post("1", "a rare", posted * DAY), ingested=number)
+        daily.run_nightly(archive, lake, [day(number)], earlier_counts)
+        assert rows(lake.read(tables.BASELINES)) == rows(daily.rolling_baselines(daily.count_history(lake, history)))
+
+
+def test_a_days_contribution_to_the_leaderboards_can_be_replaced_even_by_nothing(data, lake):
+    def load(number: int, *posts: dict) -> list[tuple]:
+        boards.load_leaderboards(data.archive(*posts, ingested=number), lake, [day(number)])
+        return [row[1:] for row in rows(boards.read_leaderboards(lake)) if row[0] == "author"]
+
+    load(1, post(likes=2**63 - 1), post(likes=9), post(second=None, user=None))
+    assert load(0, post(likes=-10)) == [(None, None, 0, day(1)), (day(0), "u", 2**63 - 2, day(1))]
+    assert load(1) == [(day(0), "u", -10, day(0))]
+
+
+def test_revised_baselines_reach_the_database_and_an_old_load_undoes_nothing(spark, data, lake, two_days):
+    database = Database.embedded(spark)
+    for archive, number in [(two_days, 0), (two_days, 1), (two_days, 0), (data.archive(ingested=1), 1)]:
+        store.sync_baselines(archive, lake, [day(number)], database=database)
+        assert rows(database.scan(spark, tables.BASELINES.name)) == rows(lake.read(tables.BASELINES)) != []
+
+
+def test_a_failure_while_folders_are_swapped_loses_no_stored_row(data, lake):
+    class HalfCommittingLake(Lake):
+        def _overwrite(self, table, rows):
+            rows.drop("date").limit(0).write.mode("overwrite").parquet(f"{self.path(table)}/date={day(0)}")
+            raise OSError("made-up crash, with the old folder gone and the new one not yet there")
+
+    def baseline(word: str, number: int = 0):
+        return data.table("word_stats", [(day(number), word, 1.0, 0.0)])
+
+    lake.upsert(tables.BASELINES, baseline("kept").union(baseline("other day", 1)), ["date", "words"])
+    with pytest.raises(OSError, match="made-up"):
+        HalfCommittingLake(lake.spark, lake.root).upsert(tables.BASELINES, baseline("new"), ["date", "words"])
+    assert rows(lake.read(tables.BASELINES), "words") == [("kept",), ("new",), ("other day",)]
+    lake.upsert(tables.BASELINES, baseline("later"), ["date", "words"])
+    assert rows(lake.read(tables.BASELINES), "words") == [("kept",), ("later",), ("new",), ("other day",)]
+
+
 def test_baselines_before_a_date_can_be_spared(data, lake):
     daily.refresh_baselines(data.series(a=[96, 96]), lake)
     daily.refresh_baselines(data.series(a=[192, 192]), lake, since=day(1))
@@ -80,13 +143,13 @@ def test_copying_to_a_database_sends_each_row_once_and_refuses_a_changed_day(spa
     database = Database.embedded(spark)
     daily.run_nightly(data.archive(post("1", "a"), post("1", "a"), None), lake, [day(0)])
     for _ in range(2):
-        daily.copy_to_database(lake, database, [day(0)])
+        store.copy_to_database(lake, database, [day(0)])
     for table in [*daily.LOADED_MEASURES, tables.BASELINES]:
         assert rows(database.scan(spark, table.name)) == rows(lake.read(table)) != []
 
     daily.load_posts(data.archive(post("2", "b")), lake)
     with pytest.raises(RuntimeError, match="older version"):
-        daily.copy_to_database(lake, database, [day(0)])
+        store.copy_to_database(lake, database, [day(0)])
 
 
 def test_rebuilding_adds_no_rows_and_leaderboards_come_in_order(data, lake):
@@ -179,3 +242,9 @@ def test_an_export_is_filed_by_creation_day_and_its_bad_lines_are_kept(lake, tmp
     ]
     assert sorted(row["line"] for row in records(lake.read(tables.EXPORT_QUARANTINE))) == lines[3:]
     assert folders(lake, tables.EXPORTED_POSTS)[0] == f"created_date={day(0)}"
+
+    (tmp_path / "corrected").write_text(line("4", "1"))
+    for name in ("august", "a/b: c"):
+        load_export(str(export), lake, name)
+        load_export(str(tmp_path / "corrected"), lake, name)
+    assert rows(export_overview(lake), "id") == [("4",), ("4",)]

@@ -18,9 +18,9 @@ from buzzgauge.sources.lake import Lake
 from buzzgauge.sources.topics import FolderTopic
 from buzzgauge.streaming import alerts, consumers, counts, keywords, leaderboard, post_state, publishers
 from buzzgauge.streaming.archive import start_archive
-from buzzgauge.streaming.detection import Detector, read_outliers, run_live
+from buzzgauge.streaming.detection import Detector, read_outliers, run_live, start_detection
 from buzzgauge.streaming.runtime import BACKLOG, StreamOptions, read_state, show_batch, start_query, supervise
-from tests.building import DAY, HOUR, MINUTE, Inbox, at, count_body, day, message, post, stats_body
+from tests.building import DAY, HOUR, MINUTE, START_SECOND, Inbox, at, count_body, day, message, post, stats_body
 from tests.comparing import assert_same, records, rows, run_sql
 
 QUARTER = 15 * MINUTE
@@ -112,7 +112,7 @@ def test_a_redelivered_post_counts_once_and_its_id_is_forgotten_with_its_window(
 
 def test_the_live_job_picks_up_new_baselines_and_stops_when_asked(spark, data, lake, inbox):
     stop = threading.Event()
-    detector = Detector(lambda: lake.read(tables.BASELINES))
+    detector = Detector.of_lake(lake)
     job = threading.Thread(target=run_live, args=(inbox.topic, detector, lake, RUNNING), kwargs={"stop": stop})
     job.start()
     try:
@@ -222,12 +222,13 @@ def test_the_leaderboard_is_current_after_each_batch(lake, inbox):
         assert rows(leaderboard.read_leaderboard(lake)) == [(at(-HOUR), 1, "z", 1, 0), (at(0), 1, *leader)]
 
 
-def test_post_state_ignores_order_and_replays_and_rewrites_only_affected_days(data, lake, inbox):
+def test_post_state_ignores_order_and_replays_and_writes_only_the_posts_of_a_batch(data, lake, inbox):
     post_state.load_post_state(data.archive(post("1", likes=5), post("old", second=-9 * DAY)), lake)
-    untouched = set(Path(lake.path(tables.POST_STATE), f"date={day(-9)}").iterdir())
+    untouched = set(Path(lake.root).rglob("*.parquet"))
     newer, older = post("1", second=DAY, likes=None), post("1", second=-DAY, likes=99)
-    inbox.send(newer, older, post("2", likes=1), post("2", likes=2))
-    crash_then_run(lambda target: post_state.start_post_state(inbox.topic, target, BACKLOG), lake)
+    for batch in ([newer, post("2", likes=1), post("2", likes=2)], [older]):
+        inbox.send(*batch)
+        crash_then_run(lambda target: post_state.start_post_state(inbox.topic, target, BACKLOG, compact_every=1), lake)
 
     assert rows(post_state.read_post_state(lake), "id", "first_seen", "last_seen", "digg_count") == [
         ("1", at(-DAY), at(DAY), None),
@@ -235,6 +236,38 @@ def test_post_state_ignores_order_and_replays_and_rewrites_only_affected_days(da
         ("old", at(-9 * DAY), at(-9 * DAY), 0),
     ]
     assert all(path.exists() for path in untouched)
+    assert rows(lake.read(tables.POST_STATE), "batch_id", "id") == [(0, "1"), (0, "2"), (1, "1")]
+    assert not [file for file in post_state.read_post_state(lake).inputFiles() if "batch_id=0" in file]
+
+
+def test_the_detector_keeps_only_counts_and_writes_each_id_once(lake, inbox, detector):
+    def start(target):
+        return start_detection(inbox.topic, detector, target, BACKLOG)
+
+    inbox.send(post("2", "a"), post("2", "a"), post(None, "b"))
+    crash_then_run(start, lake)
+    for batch in ([post("1", "a"), post("3", "a", HOUR)], [post("4", "a", HOUR)], [post("too late", "a b")]):
+        inbox.send(*batch)
+        supervise(start(lake))
+
+    assert rows(read_outliers(lake), "words", "window_start", "ids", "total_mentions") == [
+        ("a", at(0), ["1", "2", "2"], 3),
+        ("a", at(HOUR), ["3", "4"], 2),
+        ("b", at(0), [], 0),
+    ]
+    assert rows(lake.read(tables.OUTLIER_IDS), "batch_id", "id") == [(0, "2"), (0, "2"), (1, "1"), (1, "3"), (2, "4")]
+    assert read_state(lake, tables.OUTLIERS.name).select("value.*").dtypes == [("count", "bigint")]
+
+
+@pytest.mark.parametrize("route", ["spark", "no_broadcasts"])
+def test_a_keyword_that_is_added_in_an_open_window_gets_its_whole_count(request, data, lake, inbox, detector, route):
+    request.getfixturevalue(route)
+    for watched, text in [("a", "a b c"), ("abc", "b")]:
+        inbox.send(post("1", text))
+        subscriptions = data.table("keyword_subscriptions", [(1, keyword) for keyword in watched])
+        supervise(keywords.start_feed(inbox.topic, subscriptions, detector, lake, BACKLOG))
+    found = rows(keywords.read_feed(lake), "keyword", "total_mentions", "outlier")
+    assert found == [("a", 1, 1), ("b", 2, 1), ("c", 1, 0)]
 
 
 def test_published_counts_feed_published_statistics(spark, lake, inbox, tmp_path):
@@ -277,7 +310,26 @@ def test_running_sums_stay_exact_when_a_batch_is_published_twice(spark, lake, in
     supervise(publishers.start_stats_publisher(inbox.topic, FolderTopic(path), lake, BACKLOG))
 
     sent = rows(decode_stats(FolderTopic(path).read(spark)), "word", "msg_offset", "avg_mentions", "std_mentions")
-    assert [row[2:] for row in sent[1:]] == [(4.0, 2**0.5), (4.0, 2**0.5), (2.0**63, None)]
+    assert [row[2:] for row in sent[1:]] == [(4.0, 2**0.5), (4.0, 2**0.5), (2.0**63, 0.0)]
+
+
+def test_deviations_are_exact_for_any_counts_and_a_batch_writes_only_its_own_words(spark, lake, inbox, tmp_path):
+    stats_topic = FolderTopic(str(tmp_path / "stats"))
+    series = {"close": [2**32 - 1, 2**32, 2**32 + 1], "far": [0, 2**62 - 1, 2**63 - 2], "high": [2**63 - n for n in (1, 2, 3)]}
+    for word, counts_of_word in series.items():
+        inbox.send(*[count_body(n * QUARTER, count) for n, count in enumerate(counts_of_word)], key=word)
+        supervise(publishers.start_stats_publisher(inbox.topic, stats_topic, lake, BACKLOG, compact_every=2))
+
+    assert dict(rows(decode_stats(stats_topic.read(spark)), "word", "std_mentions")) == {"close": 1, "far": 2**62, "high": 1}
+    assert rows(lake.read(tables.WORD_SUMS), "batch_id", "words") == list(enumerate(series))
+
+
+def test_no_row_of_a_backlog_is_too_early_for_the_join(lake, inbox, tmp_path):
+    stats = Inbox(tmp_path / "stats")
+    inbox.send(count_body(-START_SECOND, 1), count_body(-START_SECOND - DAY, 2), key="a")
+    stats.send(stats_body(-START_SECOND - DAY, 0.5), key="a")
+    supervise(consumers.start_stats_join(inbox.topic, stats.topic, lake, BACKLOG))
+    assert rows(consumers.read_counts_with_stats(lake), "total_mentions", "avg_mentions") == [(1, None), (2, 0.5)]
 
 
 def test_published_statistics_of_the_sample(spark, odd_dir):
