@@ -5,16 +5,38 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from buzzgauge.cli import ready_made_queries
 from tests.comparing import assert_same, physical_plan, run_sql
 
 QUERIES = ready_made_queries()
 STATEMENTS = {name: vars(sys.modules[query.__module__]).get(f"{name.upper()}_SQL") for name, query in QUERIES.items()}
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, odd_dir) -> Iterator[dict[str, Future]]:
+def stored_plans(spark) -> Iterator[list[str]]:
+    """The plans of all frames that are written or checkpointed on the way to the results, by any thread."""
+    plans, frame = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame.checkpoint
+
+    def recording_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        return write(writer, *args, **options)
+
+    def recording_checkpoint(rows, *args):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows, *args)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", recording_write)
+        patched.setattr(frame, "checkpoint", recording_checkpoint)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, odd_dir, stored_plans) -> Iterator[dict[str, Future]]:
     """The selected queries, run side by side in one session. On tables this small each keeps only one core busy."""
 
     def run(name: str) -> tuple:
@@ -28,11 +50,11 @@ def runs(request, spark, odd_dir) -> Iterator[dict[str, Future]]:
 
 
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_query_agrees_with_its_sql(runs, odd_dir, name):
+def test_query_agrees_with_its_sql(runs, stored_plans, odd_dir, name):
     expected = run_sql(STATEMENTS[name], odd_dir)
     result, found = runs[name].result()
-    plan = physical_plan(result)
+    plans = [physical_plan(result), *(stored_plans.pop() for _ in range(len(stored_plans)))]
 
     assert expected.num_rows > 0
     assert_same(found, expected)
-    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert not [plan for plan in plans if any(step in plan for step in UNSCALABLE_STEPS)]
