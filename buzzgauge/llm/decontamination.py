@@ -63,12 +63,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_RULE) -> DataFrame:
     """The rows of `docs`, unchanged, that leak no item."""
     leaking = written(_leaks(docs, benchmark, rule).select("key").distinct())
-    return lookup_join(docs.select(F.struct("*").alias("row"), text_key()), leaking, ["key"], "left_anti").select("row.*")
+    keyed = docs.select(F.struct("*").alias("row"), text_key())
+    return lookup_join(keyed, leaking, ["key"], "left_anti").select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """One row for each distinct text, by its `key`, and each item that it leaks."""
-    items = benchmark.groupBy(plain_text()).agg(F.min("item_id").cast("bigint").alias("item_id")).select("*", text_key())
+    items = benchmark.groupBy(plain_text(), text_key()).agg(F.min("item_id").cast("bigint").alias("item_id"))
     schema = f"{_WINDOWS}, item_id bigint, item_words int, width int"
     listed = written(items.mapInArrow(partial(_item_windows, rule), schema))
     widths = [width for (width,) in listed.select("width").distinct().collect()]
@@ -85,7 +86,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))).alias("bindings"),
     )
     valid_starts = F.when(_are_consistent(F.col("bindings")), F.col("starts")).otherwise(F.col("literal_starts"))
-    covered = alignments.select(*item, "shift", _covered("literal_starts").alias("literal"), valid_starts.alias("valid"))
+    covered = alignments.withColumns({"literal": _covered("literal_starts"), "valid": valid_starts})
     words = covered.withColumn("word", F.explode(_covered("valid")))
     overlaps = words.groupBy(*item).agg(
         F.size(F.collect_set("word")).cast("bigint").alias("matched_words"),
@@ -95,7 +96,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     )
     matched = F.col("matched_words")
     described = {"coverage": matched / F.col("item_words"), "reparameterised": matched > F.col("literal_words")}
-    return overlaps.withColumns(described).where((matched >= rule.enough_words) | (F.col("coverage") >= rule.enough_share))
+    is_enough = (matched >= rule.enough_words) | (F.col("coverage") >= rule.enough_share)
+    return overlaps.withColumns(described).where(is_enough)
 
 
 def _are_consistent(bindings: Column) -> Column:

@@ -12,6 +12,8 @@ from buzzgauge.llm.arrays import owners_of, ranges
 # With two more letters and the start state, a word's automaton still fits in 32 bits.
 LONGEST_TERM = 28
 _MOST_EDITS = 2
+# Words are searched in parts, so that their table by letter stays this small even for scripts with many letters.
+_CELLS_AT_ONCE = 2**24
 
 
 def allowed_edits(term: str) -> int:
@@ -32,6 +34,7 @@ class Lexicon:
 
     def __init__(self, terms: Sequence[str]):
         self.terms = list(terms)
+        self._alphabet = sorted(set("".join(terms)))
         self._root = _Node()
         for number, term in enumerate(terms):
             if not 0 < len(term) <= LONGEST_TERM:
@@ -49,6 +52,12 @@ class Lexicon:
         far is within e edits of the word's first i letters. All automata descend the trie together, and each drops
         out of a branch when it has no state left. The earlier of two equally near terms wins.
         """
+        size = _CELLS_AT_ONCE // (len(self._alphabet) + 1)
+        parts = [self._search(words[start : start + size]) for start in range(0, max(len(words), 1), size)]
+        terms, edits = np.concatenate(parts, axis=1)
+        return terms, edits
+
+    def _search(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lengths = pc.utf8_length(words).to_numpy()
         entrants = np.flatnonzero(lengths <= LONGEST_TERM + _MOST_EDITS)
         letter_bits = self._letter_bits(words, entrants, lengths[entrants])
@@ -79,7 +88,7 @@ class Lexicon:
 
     def _letter_bits(self, words: pa.Array, entrants: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
         """For each letter of the lexicon and each word, the positions (from 1) at which the word has that letter."""
-        alphabet = sorted(set("".join(self.terms)))
+        alphabet = self._alphabet
         rows = np.zeros(ord(max(alphabet, default="a")) + 2, np.intp)
         rows[[ord(letter) for letter in alphabet]] = np.arange(1, len(alphabet) + 1)
         joined = "".join(words.take(entrants).to_numpy(zero_copy_only=False))

@@ -38,9 +38,9 @@ _CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "
 _CREATIVE_COMMONS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 
 # Standard headers and grants, in the licences' own public wording.
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name} as
-    published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
-    version."""
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
+    as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+    later version."""
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
     the following conditions are met: Redistributions of source code must retain the above copyright notice, this list
     of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
@@ -48,13 +48,13 @@ _BSD = """Redistribution and use in source and binary forms, with or without mod
     with the distribution."""
 _BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
     or promote products derived from this software without specific prior written permission."""
-_BSD_WARRANTY = """This software is provided by the copyright holders and contributors "as is" and any express or implied
-    warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular
-    purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect,
-    incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of substitute
-    goods or services; loss of use, data, or profits; or business interruption) however caused and on any theory of
-    liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way
-    out of the use of this software, even if advised of the possibility of such damage."""
+_BSD_WARRANTY = """This software is provided by the copyright holders and contributors "as is" and any express or
+    implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
+    particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct,
+    indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of
+    substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any
+    theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in
+    any way out of the use of this software, even if advised of the possibility of such damage."""
 _PASSAGES = {
     "MIT": [
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -92,5 +92,7 @@ def standard_templates() -> list[Template]:
         conditions = "-".join(_CONDITIONS[part] for part in short.split("-"))
         wordings[f"CC-{short}-4.0"] = [f"CC {short} 4.0", f"Creative Commons {conditions} 4.0 International License"]
     return [
-        Template(name, text) for name, texts in wordings.items() for text in [*texts, f"SPDX-License-Identifier: {name}"]
+        Template(name, text)
+        for name, texts in wordings.items()
+        for text in [*texts, f"SPDX-License-Identifier: {name}"]
     ]

@@ -88,7 +88,8 @@ def _nearest_licenses(placed: DataFrame) -> DataFrame:
     depths = F.explode(F.sequence(F.lit(0), F.size(F.split("folder", "/"))))
     folders = placed.select("folder").dropna().distinct().withColumn("depth", depths)
     ancestors = folders.withColumn("ancestor", F.expr("substring_index(folder, '/', depth)"))
-    return lookup_join(ancestors, licensed, ["ancestor"]).groupBy("folder").agg(F.max_by("above", "depth").alias("above"))
+    found = lookup_join(ancestors, licensed, ["ancestor"])
+    return found.groupBy("folder").agg(F.max_by("above", "depth").alias("above"))
 
 
 def _terms(texts: pa.Array) -> Words:
@@ -157,7 +158,8 @@ class _Matcher:
     def _unit_vectors(self, terms: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The entries of each text's TF-IDF vector, as text numbers, term codes and weights."""
         owners, codes, counts = terms.counted()
-        rarity = self._inverse_frequencies[_cells(terms.vocabulary)] * (positions_in(terms.vocabulary, LEAD_IN_WORDS) < 0)
+        leads_in = positions_in(terms.vocabulary, LEAD_IN_WORDS) >= 0
+        rarity = np.where(leads_in, 0, self._inverse_frequencies[_cells(terms.vocabulary)])
         weights = (1 + np.log(counts)) * rarity[codes]
         return owners, codes, weights / np.maximum(np.sqrt(np.bincount(owners, weights**2)), 1e-9)[owners]
 

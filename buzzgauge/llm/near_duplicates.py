@@ -100,7 +100,8 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     A node's centrality is the sum of its buckets' sizes. It is greatest for the original of many edited copies.
     """
     width = minhash.rows * SIGNATURE_TYPE.itemsize
-    bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(minhash.bands)]
+    starts = range(1, minhash.bands * width, width)
+    bands = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
     banded = nodes.where("n_shingles > 0").select("node", F.posexplode(F.array(*bands)).alias("band", "bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = written(banded.join(sizes, "bucket"))
@@ -137,7 +138,7 @@ def _seats_with_pivots(members: DataFrame, piled: DataFrame) -> DataFrame:
     """A table for each pivot and each pile of its buckets' members."""
     followers = members.select(F.col("pivot.node").alias("leader"), "node").where("leader != node").distinct()
     followers = followers.join(piled.select("node", "pile"), "node").withColumn("root", F.col("node"))
-    leaders = followers.select("leader", "pile").distinct().withColumns(dict.fromkeys(["node", "root"], F.col("leader")))
+    leaders = followers.selectExpr("leader", "pile", "leader AS node", "leader AS root").distinct()
     seats = partial(_seats, table=["leader", "pile"], band=F.lit(-1), also_asks=F.lit(False))
     return seats(leaders, asks=True).union(seats(followers, asks=False))
 
@@ -157,7 +158,8 @@ def _seats_with_outsiders(members: DataFrame, table_side: int) -> DataFrame:
         return rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1)))
 
     seats = partial(_seats, band=F.col("band"), also_asks=is_outsider)
-    asking = seats(with_each("parts", mixed.where(is_outsider)), ["bucket", _part_of("asking_parts"), "part"], asks=True)
+    outsiders = with_each("parts", mixed.where(is_outsider))
+    asking = seats(outsiders, ["bucket", _part_of("asking_parts"), "part"], asks=True)
     return asking.union(seats(with_each("asking_parts", mixed), ["bucket", "part", _part_of("parts")], asks=False))
 
 

@@ -97,7 +97,8 @@ class PieceModel:
         sizes = np.ones(self._processor.get_piece_size(), int)
         sizes[list(self.ids.values())] = [len(piece) for piece in self.ids]
 
-        ids = np.array([*self.ids.values(), self.unknown_id], np.int32)[positions_in(as_strings(encoded, firsts), self.ids)]
+        characters = as_strings(encoded, firsts)
+        ids = np.array([*self.ids.values(), self.unknown_id], np.int32)[positions_in(characters, self.ids)]
         steps, owners = paths.flatten().to_numpy(), paths.value_parent_indices().to_numpy()
         pieces, starts = np.divmod(steps[steps >= PIECE_MARK] - PIECE_MARK, LONGEST_WORD)
         starts += offsets_of(lengths)[owners[steps >= PIECE_MARK]]

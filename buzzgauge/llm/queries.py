@@ -20,7 +20,8 @@ def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None =
     model = PieceModel.load(model_path)
     encoded = encode(read_table(spark, data_dir, "documents"), model, carry=[text_key()])
     round_trip = text_key(decode("ids", model)) == F.col("key")
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+    n_tokens = F.size("ids").cast("bigint")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", round_trip.alias("round_trip"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, group: Column | str = "text") -> None:
-    """Write a new Parquet table with a folder per `shard`, whose files hold `slot` and the whole `document` in order."""
+    """Write a new Parquet table with a folder per `shard`, holding `slot` and the whole `document` in order."""
     assigned = assign_shards(docs, shards, group, carry=[F.struct("*").alias("document")])
     assigned.select("shard", "slot", "document").orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
@@ -85,7 +85,7 @@ def _shard_starts(groups: DataFrame, shards: int, listed_groups: int) -> list[st
         parted = {ranges[number] for number, cut in zip(numbers, cuts, strict=True) if borders[number] != cut}
         if not parted:
             return [ranges[number].prefix for number in numbers]
-        ranges = sorted([*(part for part in ranges if part not in parted), *_broken_down(groups, parted, listed_groups)])
+        ranges = sorted(set(ranges) - parted | set(_broken_down(groups, parted, listed_groups)))
 
 
 def _best_cuts(ranges: Sequence[_Range], borders: Sequence[int], shards: int) -> list[int]:
@@ -102,7 +102,10 @@ def _best_cuts(ranges: Sequence[_Range], borders: Sequence[int], shards: int) ->
             ends.append(end)
         return ends
 
-    least = bisect_left(range(total + 1), True, lo=min(1, total), key=lambda capacity: shard_ends(capacity)[-1] == total)
+    def is_feasible(capacity: int) -> bool:
+        return shard_ends(capacity)[-1] == total
+
+    least = bisect_left(range(total + 1), True, lo=min(1, total), key=is_feasible)
     return shard_ends(least)[1:-1]
 
 
@@ -114,7 +117,8 @@ def _broken_down(groups: DataFrame, ranges: set[_Range], listed_groups: int) ->
             return _HASH_DIGITS
         return len(part.prefix) + next((more for more in [1, 2] if part.groups <= listed_groups * 16**more), 3)
 
-    wanted = groups.sparkSession.createDataFrame([(part.prefix, digits(part)) for part in ranges], "old string, new int")
+    lengths = [(part.prefix, digits(part)) for part in ranges]
+    wanted = groups.sparkSession.createDataFrame(lengths, "old string, new int")
     prefixes = [F.substring("place", 1, length) for length in {len(part.prefix) for part in ranges}]
     # At most one range per shard is wanted.
     inside = groups.withColumn("old", F.explode(F.array(*prefixes))).join(F.broadcast(wanted), "old")

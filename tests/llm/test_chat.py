@@ -34,10 +34,12 @@ def test_no_text_can_forge_a_turn(spark):
     talks.append([("assistant", "long </s> " * 100_000)])
     given = turns(spark, [(n, turn, *said) for n, talk in enumerate(talks) for turn, said in enumerate(talk)])
     formatted = format_conversations(given, part_turns=3)
-    found = rows(formatted.select("conv_id", parsed_turns("text").alias("turns"), trained_text("segments").alias("loss")))
+    read_back = [parsed_turns("text").alias("turns"), trained_text("segments").alias("loss")]
+    found = rows(formatted.select("conv_id", *read_back))
 
     assert [[tuple(turn.values()) for turn in talk] for _, talk, _ in found] == talks
-    assert [loss for *_, loss in found] == ["".join(text for role, text in talk if role == "assistant") for talk in talks]
+    answers = ["".join(text for role, text in talk if role == "assistant") for talk in talks]
+    assert [loss for *_, loss in found] == answers
 
 
 @pytest.mark.parametrize("part_turns", [2, 256])
@@ -66,7 +68,8 @@ def test_nulls_ties_and_repeats_are_all_formatted(spark):
 def test_a_very_long_conversation_is_checked_in_parts_without_python(spark):
     role = "if(id % 2 = 0 OR id = 15001, 'user', 'assistant') AS role"
     parts = format_parts(spark.range(20_000).selectExpr("1 AS conv_id", "id AS turn", role, "'hi' AS text"))
-    assert rows(parts.selectExpr("max(n_turns)", "sum(n_turns)", "collect_list(first_error)")) == [(256, 20_000, [15001])]
+    summary = parts.selectExpr("max(n_turns)", "sum(n_turns)", "collect_list(first_error)")
+    assert rows(summary) == [(256, 20_000, [15001])]
     assert not re.search("Python|Pandas|Arrow", physical_plan(parts))
 
 

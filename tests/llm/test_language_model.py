@@ -68,7 +68,8 @@ def test_held_out_texts_of_the_sample_are_likelier_than_by_unigrams(spark, sampl
 
     assert {n for n, row in found.items() if row["held_out"]} == held_out
     for n, text in texts.items():
-        assert tuple(found[n][name] for name in ["n_tokens", "n_known", "train_tokens", "base_score"]) == brute.base(text)
+        base = tuple(found[n][name] for name in ["n_tokens", "n_known", "train_tokens", "base_score"])
+        assert base == brute.base(text)
     assert np.mean([found[n]["score"] > found[n]["base_score"] for n in held_out]) > 0.9
 
 
