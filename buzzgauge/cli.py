@@ -356,7 +356,8 @@ def build_parser() -> argparse.ArgumentParser:
 def query_parameters(query: Callable[..., DataFrame]) -> dict[str, object]:
     """The parameters of a query that can be given as text, with their defaults."""
     optional = list(inspect.signature(query).parameters.values())[2:]
-    return {p.name: p.default for p in optional if isinstance(p.default, str | int | float) or p.annotation == str | None}
+    plain = [p for p in optional if isinstance(p.default, str | int | float) or p.annotation == str | None]
+    return {parameter.name: parameter.default for parameter in plain}
 
 
 def _with_parameters(query: Callable[..., DataFrame], given: Sequence[str]) -> Callable[..., DataFrame]:

@@ -28,7 +28,10 @@ def load_leaderboards(archive: DataFrame, lake: Lake, days: Sequence[dt.date] |
     dates = [date for (date,) in touched.select("date").distinct().collect()]
     is_touched = F.col("date").isin([date for date in dates if date]) | (F.isnull("date") & F.lit(None in dates))
     current = shares.unionByName(lake.read(LEADERBOARD_SHARES).where(is_touched & ~is_loaded))
-    sums = [F.sum("engagement").try_cast("bigint").alias("total_engagement"), F.max("ingest_date").alias("last_ingest_date")]
+    sums = [
+        F.sum("engagement").try_cast("bigint").alias("total_engagement"),
+        F.max("ingest_date").alias("last_ingest_date"),
+    ]
     for board, key in BOARD_KEYS.items():
         totals = current.where(F.col("board") == board).groupBy("date", F.col("entry").alias(key)).agg(*sums)
         lake.replace(LEADERBOARDS[key], totals, owned={"date": dates})

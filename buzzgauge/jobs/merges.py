@@ -70,6 +70,7 @@ def _merge_shares(offers: DataFrame, lake: Lake) -> None:
     shares = F.coalesce(F.map_concat(others, F.col("offered")), "offered", "shares")
 
     def merged(stored: DataFrame) -> DataFrame:
-        return stored.join(offers, DATE_AND_WORD, "full").withColumn("shares", shares).withColumn("total_mentions", total)
+        laid_over = stored.join(offers, DATE_AND_WORD, "full").withColumn("shares", shares)
+        return laid_over.withColumn("total_mentions", total)
 
     lake.revise(MERGED_WORD_COUNTS, distinct_days(offers, "date"), merged)

@@ -135,7 +135,8 @@ def _fit(series: DataFrame, target: Column) -> DataFrame:
     def total(value: Column, days: WindowSpec = word) -> Column:
         return F.sum(F.when(y.isNotNull(), F.col("weight") * value)).over(days)
 
-    means = {name: F.try_divide(total(value), total(F.lit(1))) for name, value in [("mean", y), ("mean_day", F.col("day"))]}
+    weights = total(F.lit(1))
+    means = {"mean": F.try_divide(total(y), weights), "mean_day": F.try_divide(total(F.col("day")), weights)}
     slope = total(x * y) / (total(x * x) + _SLOPE_DAMPING)
     weekday_factor = (total(y, weekday) + _WEEKDAY_DAMPING) / (total(F.col("trend"), weekday) + _WEEKDAY_DAMPING)
     return (

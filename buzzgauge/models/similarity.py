@@ -56,8 +56,8 @@ def suggest_keywords(posts: DataFrame, subscriptions: DataFrame, k: int = 10) ->
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
     own_words = watched_keywords(subscriptions).withColumn("word", F.explode(clean_words(F.col("keyword"))))
     own_words = checkpointed(own_words)
-    watched = lookup_join(vectors, own_words, ["word"]).groupBy("keyword", "context").agg(F.sum("weight").alias("weight"))
-    watched = checkpointed(watched)
+    contexts = lookup_join(vectors, own_words, ["word"]).groupBy("keyword", "context")
+    watched = checkpointed(contexts.agg(F.sum("weight").alias("weight")))
     overlaps = (
         lookup_join(vectors, watched.withColumnRenamed("weight", "keyword_weight"), ["context"])
         .groupBy("keyword", "word")
@@ -67,7 +67,8 @@ def suggest_keywords(posts: DataFrame, subscriptions: DataFrame, k: int = 10) ->
     )
     cosine = F.col("overlap") / F.col("length") / F.col("keyword_length")
     similar = lookup_join(overlaps, watched.groupBy("keyword").agg(length.alias("keyword_length")), ["keyword"])
-    similar = similar.withColumn("similarity", F.round(cosine * _trust(F.col("shared_contexts"), _DOUBTFUL_CONTEXTS), 9))
+    trusted = cosine * _trust(F.col("shared_contexts"), _DOUBTFUL_CONTEXTS)
+    similar = similar.withColumn("similarity", F.round(trusted, 9))
     return top_k(similar, k, ["keyword"], [F.desc("similarity"), "word"]).select(
         "keyword", "position", F.col("word").alias("suggestion"), "similarity", "shared_contexts"
     )

@@ -177,7 +177,7 @@ def _with_wide_posts(ties: DataFrame, crowds: Crowds) -> DataFrame:
 
 
 def _wide_neighbours(crowds: Crowds) -> DataFrame:
-    """For each member of a wide post, the other challenges in its hub and in the crowds that it meets only elsewhere."""
+    """For each member of a wide post, the others in its hub and in the crowds that it meets only elsewhere."""
     sizes = crowds.of_challenge.groupBy(F.col("crowd").alias("crowd_b")).count()
     elsewhere = lookup_join(crowds.overlaps.where("NOT shares_hub"), sizes, ["crowd_b"])
     elsewhere = elsewhere.groupBy(F.col("crowd_a").alias("crowd")).agg(F.sum("count").alias("elsewhere"))
@@ -249,4 +249,5 @@ def _to_neighbours(join_ties: Step, crowds: Crowds | None, small: bool, values:
         return along_ties
     valued = lookup_join(crowds.members, values.toDF("challenge_id", "value"), ["challenge_id"], small=small)
     sums = valued.groupBy("id").agg(F.sum("value").alias("post_sum"))
-    return along_ties.union(lookup_join(valued, sums, ["id"], small=small).selectExpr("challenge_id", "post_sum - value"))
+    through_posts = lookup_join(valued, sums, ["id"], small=small).selectExpr("challenge_id", "post_sum - value")
+    return along_ties.union(through_posts)

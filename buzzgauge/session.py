@@ -103,10 +103,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a `with` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings for the length of a `with` block. Those that already hold are left to whoever set them."""
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name, None)) != value}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -37,14 +37,16 @@ class ChangeLog:
     def load(self, rows: DataFrame) -> None:
         """Take in rows from outside the stream, while that is stopped."""
         _, through = self._newest()
-        self._write_snapshot(self.rows().where(F.col("batch_id") <= through).drop("batch_id").unionByName(rows), through)
+        snapshot = self.rows().where(F.col("batch_id") <= through).drop("batch_id")
+        self._write_snapshot(snapshot.unionByName(rows), through)
 
     def rows(self) -> DataFrame:
         """Everything that still counts, with several rows per key, each with the `batch_id` up to which it reaches."""
         version, through = self._newest()
         spark, table = self._lake.spark, self._table
         snapshot = read_parquet_or_empty(spark, self._snapshot(version, through), table.columns)
-        batches = [int(folder["batch_id"]) for folder in Location(spark, self._lake.path(table)).folder_values("batch_id=*")]
+        folders = Location(spark, self._lake.path(table)).folder_values("batch_id=*")
+        batches = [int(folder["batch_id"]) for folder in folders]
         return snapshot.union(self._lake.read(table, [batch_id for batch_id in batches if batch_id > through]))
 
     def current(self) -> DataFrame:

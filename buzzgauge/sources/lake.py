@@ -28,7 +28,8 @@ class Table:
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in their declared order and types."""
-        return rows.selectExpr([f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in parse_columns(self.columns)])
+        fields = parse_columns(self.columns)
+        return rows.selectExpr([f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields])
 
 
 class Lake:

@@ -56,7 +56,7 @@ POSTS = _by_arrival(
 )
 LOADED_WORD_COUNTS = _by_arrival("wordcount", _WORD_COUNT)
 LOADED_CHALLENGES = _by_arrival("challenge", "date date, challenge_name string, total_engagement bigint")
-LEADERBOARD_SHARES = _by_arrival("leaderboard_shares", "board string, date date, entry string, engagement decimal(38,0)")
+LEADERBOARD_SHARES = _by_arrival("board_shares", "board string, date date, entry string, engagement decimal(38,0)")
 BASELINE_CHANGES = _by_arrival("baseline_changes", f"date date, words string, {_BASELINE}, sync_action string")
 
 # What the nightly run remembers: the dates whose counts have changed since the baselines were made, and each word's

@@ -37,7 +37,7 @@ def occurrence_counts(occurring: DataFrame, keep_ids: bool) -> DataFrame:
     """Running mentions per word and quarter hour of `occurrences`, with the ids of the posts behind them.
 
     A frequent word's id list is one large value that is rewritten with every batch, so this is only for outputs that
-    need the whole list each time. Without `keep_ids` the column is null and the state is one number per word and window.
+    need the whole list each time. Without `keep_ids` the column is null and the state holds only the counts.
     """
     ids = F.sort_array(F.collect_list("id")) if keep_ids else F.lit(None).cast("array<string>")
     windowed = occurring.groupBy("words", F.window("event_time", WINDOW))

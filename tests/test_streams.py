@@ -315,12 +315,17 @@ def test_running_sums_stay_exact_when_a_batch_is_published_twice(spark, lake, in
 
 def test_deviations_are_exact_for_any_counts_and_a_batch_writes_only_its_own_words(spark, lake, inbox, tmp_path):
     stats_topic = FolderTopic(str(tmp_path / "stats"))
-    series = {"close": [2**32 - 1, 2**32, 2**32 + 1], "far": [0, 2**62 - 1, 2**63 - 2], "high": [2**63 - n for n in (1, 2, 3)]}
+    series = {
+        "close": [2**32 - 1, 2**32, 2**32 + 1],
+        "far": [0, 2**62 - 1, 2**63 - 2],
+        "high": [2**63 - 3, 2**63 - 2, 2**63 - 1],
+    }
     for word, counts_of_word in series.items():
         inbox.send(*[count_body(n * QUARTER, count) for n, count in enumerate(counts_of_word)], key=word)
         supervise(publishers.start_stats_publisher(inbox.topic, stats_topic, lake, BACKLOG, compact_every=2))
 
-    assert dict(rows(decode_stats(stats_topic.read(spark)), "word", "std_mentions")) == {"close": 1, "far": 2**62, "high": 1}
+    deviations = dict(rows(decode_stats(stats_topic.read(spark)), "word", "std_mentions"))
+    assert deviations == {"close": 1, "far": 2**62, "high": 1}
     assert rows(lake.read(tables.WORD_SUMS), "batch_id", "words") == list(enumerate(series))
 
 

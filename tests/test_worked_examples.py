@@ -3,7 +3,7 @@
 import pytest
 
 from buzzgauge.plans import baselines, challenges, daily, ingestion, keywords, leaderboards, live, outliers, topics
-from tests.building import DAY, HOUR, MINUTE, at, challenge, day, message, post
+from tests.building import DAY, HOUR, MINUTE, at, day, message, post
 from tests.comparing import rows
 
 QUARTER = 15 * MINUTE
@@ -98,7 +98,7 @@ def test_musician_momentum(spark, data):
 
 def test_daily_top_posts(spark, data):
     posts = [post(f"p{n:02}", likes=5) for n in range(21)]
-    posts += [post("z", likes=1), post("z", likes=9), post("z", likes=None), post("z", second=DAY), post(None, likes=99)]
+    posts += [*(post("z", likes=n) for n in (1, 9, None)), post("z", second=DAY), post(None, likes=99)]
     assert rows(leaderboards.daily_top_posts(spark, data.folder(post_archive=filed(*posts)))) == [
         (day(0), 1, "z", 9, 2),
         *[(day(0), n + 2, f"p{n:02}", 5, 1) for n in range(19)],
@@ -177,7 +177,10 @@ def test_the_feedback_loop_learns_only_from_the_days_before_the_stream(spark, da
     folder = data.folder(
         word_counts=[(day(-1), "a", 95), (day(0), "a", 9999)],
         post_archive=filed(post("1", "a", -1), post("2", "a b", 0)),
-        post_messages=[message(0, post("3", "a b", HOUR), second=DAY - 1), message(1, post(None, "a", DAY), second=DAY)],
+        post_messages=[
+            message(0, post("3", "a b", HOUR), second=DAY - 1),
+            message(1, post(None, "a", DAY), second=DAY),
+        ],
     )
     assert rows(live.detection_feedback_loop(spark, folder)) == [
         ("a", at(HOUR), 1, 1.0, 0.0, 1),
@@ -200,7 +203,7 @@ def test_baseline_store_sync(spark, data):
     # The second load raises day -1, and adds nothing to day 0, which is revised all the same through its frame.
     archive = filed(post("1", "a")) + filed(post("2", "a", -1), post(None, "a b"), on=1)
     folder = data.folder(post_archive=archive, word_counts=[(day(-2), "a", 1), (day(-1), "a", 1), (day(0), "b", 4)])
-    assert rows(daily.baseline_store_sync(spark, folder), "ingest_date", "date", "words", "avg_mentions", "sync_action") == [
+    assert rows(daily.baseline_store_sync(spark, folder).drop("std_mentions")) == [
         (day(0), day(0), "a", 1 / 96, "inserted"),
         (day(1), day(-1), "a", 1.5 / 96, "updated"),
         (day(1), day(0), "a", pytest.approx(4 / 3 / 96), "updated"),
