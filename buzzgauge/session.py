@@ -83,11 +83,22 @@ def written(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFr
     The shuffle files behind it are freed at once, and the table itself when the application ends. So this is
     for the large steps of batch jobs, not for loops or streams. `options` go to the Parquet writer.
     """
+    return _written_to(scratch_folder(rows.sparkSession), rows, options or {})
+
+
+@contextmanager
+def written_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """`written`, for a table that nothing reads after the `with` block, at whose end it is freed."""
+    folder = scratch_folder(rows.sparkSession)
+    yield _written_to(folder, rows, {})
+    Location(rows.sparkSession, folder).remove_scratch()
+
+
+def _written_to(folder: str, rows: DataFrame, options: Mapping[str, str]) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
     with session_settings(spark, _WHILE_WRITING):
-        rows.write.options(compression="zstd", **(options or {})).parquet(folder)
-    Location(spark, folder).remove_at_exit()
+        rows.write.options(compression="zstd", **options).parquet(folder)
+    Location(spark, folder).remove_scratch(at_exit=True)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -26,9 +26,12 @@ class Location:
         """Whether the path belongs to the machine's own file system."""
         return self._files.getUri().getScheme() == "file"
 
-    def remove_at_exit(self) -> None:
-        """Have a scratch folder that this application made removed when it ends."""
-        self._files.deleteOnExit(self._path)
+    def remove_scratch(self, at_exit: bool = False) -> None:
+        """Remove a scratch folder that this application made, now or when it ends."""
+        if at_exit:
+            self._files.deleteOnExit(self._path)
+        else:
+            self._files.delete(self._path, True)
 
     def holds(self, pattern: str) -> bool:
         """Whether anything in the folder matches the glob `pattern`."""
