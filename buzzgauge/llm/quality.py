@@ -11,14 +11,16 @@ from buzzgauge.llm.arrays import as_lists
 from buzzgauge.llm.columns import doc_id, per_text
 from buzzgauge.llm.fitting import MAX_EXAMPLES, labelled_sample, sigmoid
 from buzzgauge.llm.network import Network, fit_network
-from buzzgauge.llm.random_indexing import POOLED_FEATURES, context_vectors, pooled
+from buzzgauge.llm.random_indexing import DIMENSIONS, POOLED_FEATURES, context_vectors, pooled
 
 # Losing a good text is taken to be worse than keeping a poor one.
 MIN_QUALITY = 0.3
 # A text counts as having this many average words more, so that a handful of words can't look extreme.
-_PRIOR_WORDS = 8
+_PRIOR_WORDS = 4
 # Features that vary less than this aren't magnified, since they are mostly noise.
 _LEAST_SPREAD = 0.05
+# The two measures of repetition together are scaled like a whole vector, or a few examples would drown them out.
+_WEIGHTS = np.repeat([1, (DIMENSIONS / 2) ** 0.5], [2 * DIMENSIONS, 2])
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAM
     rows = examples["row"].combine_chunks().flatten().to_numpy().reshape(-1, POOLED_FEATURES + 1)
     features, lengths = rows[:, :-1], rows[:, -1]
     seen = features if len(rows) else np.zeros((1, POOLED_FEATURES))
-    mean, spread = seen.mean(axis=0), np.maximum(seen.std(axis=0), _LEAST_SPREAD)
+    mean, spread = seen.mean(axis=0), np.maximum(seen.std(axis=0), _LEAST_SPREAD) / _WEIGHTS
     network = fit_network(_standardised(features, lengths, mean, spread), examples["label"].to_numpy())
     return QualityModel(contexts, mean, spread, network)
 
