@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 
-from buzzgauge.llm.arrays import as_lists, offsets_of, pack
+from buzzgauge.llm.arrays import as_lists, offsets_of, pack, unpack
 from buzzgauge.llm.columns import plain_text
 from buzzgauge.llm.words import Words, portions, text_sizes
 from buzzgauge.session import written
@@ -27,6 +27,8 @@ LARGE_ROWS = {
     "parquet.page.size.row.check.max": "16",
     "parquet.enable.dictionary": "false",
 }
+# Most words take one byte. This code stands for all others, which are listed apart.
+_RARE = 255
 
 Splitter = Callable[[pa.Array], pa.ListArray]
 
@@ -35,7 +37,7 @@ def coded_blocks(docs: DataFrame, split: Splitter, block_bytes: int) -> DataFram
     """Split every `text` into words, and store blocks of about `block_bytes` of text in the shared folder.
 
     A row has the `block` number, its documents' other columns in `rows`, their numbers of words in `lengths`, the
-    `vocabulary`, and the packed `codes` of all words.
+    `vocabulary`, and the packed codes of all words, which `word_codes` reads.
     """
     rows = docs.select(F.struct(*docs.drop("text").columns).alias("row"), plain_text())
     schema = (
@@ -44,6 +46,7 @@ def coded_blocks(docs: DataFrame, split: Splitter, block_bytes: int) -> DataFram
         .add("lengths", ArrayType(IntegerType()))
         .add("vocabulary", ArrayType(StringType()))
         .add("codes", BinaryType())
+        .add("rare_codes", BinaryType())
     )
     blocks = rows.mapInArrow(partial(_code_blocks, split, block_bytes), schema)
     return written(blocks.withColumn("block", F.monotonically_increasing_id()), LARGE_ROWS)
@@ -54,6 +57,13 @@ def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (block for batch in batches for block in batch.to_struct_array())
 
 
+def word_codes(block: pa.StructScalar) -> np.ndarray:
+    """For each word of a block's texts, its place in the vocabulary."""
+    codes = unpack(block["codes"].as_py(), np.uint32)
+    codes[codes == _RARE] = unpack(block["rare_codes"].as_py(), np.uint32)
+    return codes
+
+
 def _code_blocks(split: Splitter, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, parts, size = [], [], 0
     for portion in portions(batches):
@@ -83,4 +93,5 @@ def _block(rows: list[pa.Array], parts: list[Words]) -> pa.RecordBatch:
         "vocabulary": merged.dictionary.take(order),
     }
     columns = {name: as_lists(values, np.array([len(values)])) for name, values in lists.items()}
-    return pa.record_batch({**columns, "codes": [pack(codes)]})
+    rare = codes[codes >= _RARE]
+    return pa.record_batch({**columns, "codes": [pack(np.minimum(codes, _RARE))], "rare_codes": [pack(rare)]})

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzgauge.llm.arrays import mixed, offsets_of, pack, run_sums, unpack
-from buzzgauge.llm.blocks import LARGE_ROWS, coded_blocks, each_block
+from buzzgauge.llm.blocks import LARGE_ROWS, coded_blocks, each_block, word_codes
 from buzzgauge.llm.columns import doc_id, plain_text
 from buzzgauge.llm.interpolation import Totals, estimates, fit_weights, grid_cells
 from buzzgauge.llm.words import hashes_of, split_at_spaces
@@ -93,7 +93,7 @@ class _Block:
     def __init__(self, stored: pa.StructScalar):
         self.number, self.rows = stored["block"].as_py(), stored["rows"].values
         word_counts = stored["lengths"].values.to_numpy()
-        words = hashes_of(stored["vocabulary"].values)[unpack(stored["codes"].as_py(), np.int32)]
+        words = hashes_of(stored["vocabulary"].values)[word_codes(stored)]
         self.lengths = word_counts.astype(np.int64) + 1
         self.tokens = np.insert(words, offsets_of(word_counts)[1:], _END)
 

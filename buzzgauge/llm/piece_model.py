@@ -99,9 +99,8 @@ class PieceModel:
 
         characters = as_strings(encoded, firsts)
         ids = np.array([*self.ids.values(), self.unknown_id], np.int32)[positions_in(characters, self.ids)]
-        steps, owners = paths.flatten().to_numpy(), paths.value_parent_indices().to_numpy()
-        pieces, starts = np.divmod(steps[steps >= PIECE_MARK] - PIECE_MARK, LONGEST_WORD)
-        starts += offsets_of(lengths)[owners[steps >= PIECE_MARK]]
+        pieces, starts = np.divmod(paths.flatten().to_numpy() - PIECE_MARK, LONGEST_WORD)
+        starts += offsets_of(lengths)[paths.value_parent_indices().to_numpy()]
         ids[starts] = pieces
 
         as_bytes = (ids == self.unknown_id) & bool(self._byte_ids)

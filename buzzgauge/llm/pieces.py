@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from buzzgauge.llm.arrays import as_lists, as_strings, offsets_of, pack, ranges, run_sums, spans, unpack
-from buzzgauge.llm.blocks import LARGE_ROWS, coded_blocks, each_block
+from buzzgauge.llm.blocks import LARGE_ROWS, coded_blocks, each_block, word_codes
 from buzzgauge.llm.columns import doc_id
 from buzzgauge.llm.piece_model import PIECE_MARK, PieceModel
 from buzzgauge.llm.words import hashes_of
-from buzzgauge.session import shuffle_tasks, written
+from buzzgauge.session import shuffle_tasks, written, written_meanwhile
 
 # A task needs about four times a block's text in memory. The size changes the plan, never a result.
 BLOCK_BYTES = 48 * 1024 * 1024
@@ -54,9 +54,9 @@ def encode(
     shards = (asked_words or 0) // _WORDS_AT_ONCE + 1
     questions = blocks.select("block", "vocabulary").mapInArrow(partial(_ask, shards), _QUESTIONS).groupBy("shard")
     words = questions.applyInArrow(_distinct_words, "shard bigint, word string")
-    segmented = written(best_paths(words, model, max(shards, shuffle_tasks(docs.sparkSession))))
-    paired = questions.cogroup(segmented.groupBy("shard"))
-    answers = written(paired.applyInArrow(lambda asked, paths: _answer(model, asked, paths), _ANSWERS), LARGE_ROWS)
+    with written_meanwhile(best_paths(words, model, max(shards, shuffle_tasks(docs.sparkSession)))) as segmented:
+        paired = questions.cogroup(segmented.groupBy("shard"))
+        answers = written(paired.applyInArrow(lambda asked, paths: _answer(model, asked, paths), _ANSWERS), LARGE_ROWS)
     glossaries = answers.repartition("block").groupBy("block").agg(F.collect_list(F.struct("*")).alias("answers"))
     glossed = blocks.drop("vocabulary").join(glossaries, "block", "left")
     schema = StructType().add("row", blocks.schema["rows"].dataType.elementType).add("ids", ArrayType(IntegerType()))
@@ -78,7 +78,7 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
 
 def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
-    """Add to distinct rows with a `word` of several characters the best `path` through its lattice.
+    """Add to distinct rows with a `word` of several characters the records of the pieces on its best `path`.
 
     The words are shuffled once. Their edges stay in the same task, and the length of a word bounds their number.
     """
@@ -98,7 +98,8 @@ def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(end, start, "size", "step"))).alias("edges"),
         F.max("size").alias("longest_edge"),
     )
-    return lattices.select(*words.columns, _viterbi(model.is_unigram).alias("path"))
+    records = F.filter(_viterbi(model.is_unigram), lambda entry: entry >= PIECE_MARK)
+    return lattices.select(*words.columns, records.alias("path"))
 
 
 def _viterbi(is_unigram: bool) -> Column:
@@ -172,7 +173,7 @@ def _spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, pieces = (np.concatenate([unpack(a[name], np.int32) for a in answers]) for name in ["sizes", "pieces"])
         by_code = np.argsort(np.concatenate([np.cumsum(unpack(answer["codes"])) for answer in answers]))
         starts, sizes = offsets_of(sizes)[by_code], sizes[by_code]
-        codes, text_starts = unpack(block["codes"].as_py(), np.uint32), offsets_of(lengths)
+        codes, text_starts = word_codes(block), offsets_of(lengths)
         for span in spans(lengths + 1, _WORDS_AT_ONCE):
             words = codes[text_starts[span.start] : text_starts[span.stop]]
             ids = pieces[ranges(starts[words], sizes[words])]
