@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 PART_TURNS = 256
 
 _ESCAPE = "&"
-# The number of the state in which a machine stays once a turn was out of order.
-_BROKEN = 0
+# The numbers of the state in which a machine stays once a turn was out of order, and of the one in which it starts.
+_BROKEN, _START = 0, 1
 
 
 @dataclass(frozen=True)
@@ -99,56 +99,56 @@ INSTRUCT = ChatTemplate(
 )
 
 
+def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """One row per conversation, from a single shuffle. For those too long for a row there is `format_parts`.
+
+    Returns `conv_id`, `n_turns`, the `segments` (`text`, `loss`), their joined `text`, `first_error` (the position
+    from 0 of the first turn that is out of order), `valid` (there is none) and `complete` (it ends in a final state).
+    """
+    whole = turns.groupBy("conv_id").agg(_in_order("role", "text").alias("turns"))
+    checked = whole.withColumn("run", _run(F.col("turns.role"), F.lit(_START), template))
+    segmented = checked.withColumn("segments", _segments(F.col("turns"), F.lit(True), template))
+    state, names = F.col("run.state"), _states(template)
+    return segmented.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        "segments",
+        F.array_join("segments.text", "").alias("text"),
+        F.when(state == _BROKEN, F.col("run.accepted")).alias("first_error"),
+        (state != _BROKEN).alias("valid"),
+        state.isin([names.index(name) for name in template.final_states]).alias("complete"),
+    )
+
+
 def format_parts(turns: DataFrame, template: ChatTemplate = INSTRUCT, part_turns: int = PART_TURNS) -> DataFrame:
-    """One row for each `part` of `part_turns` turn numbers, so that no task needs all of a very long conversation.
+    """The same segments in one row for each `part` of `part_turns` turn numbers, so that no task needs them all.
 
-    Returns `conv_id`, `part` (ascending, null last), `n_turns`, the `segments` (`text`, `loss`), the machine's `state`
-    after the part (null once broken) and `first_error`, the position from 0 of the turn that broke it, if it is here.
+    Returns `conv_id`, `part` (ascending, null last), `n_turns`, `segments`, the machine's `state` after the part (null
+    once a turn was out of order) and `first_error`, if it is in this part.
 
     The machine runs through each part from every possible state. Chaining these small tables tells each part the
     state in which it really starts.
     """
-    turn = F.struct(F.col("turn"), *(F.coalesce(name, F.lit("")).alias(name) for name in ["role", "text"]))
-    grouped = turns.groupBy("conv_id", F.expr(f"turn DIV {part_turns:d}").alias("part"))
-    texts = grouped.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    # Without the texts, a part is a few kilobytes.
-    roles = grouped.agg(F.sort_array(F.collect_list(turn.dropFields("text"))).role.alias("roles"))
-    checked = _run_machine(roles, template).withColumnsRenamed({"conv_id": "its_id", "part": "its_part"})
-    same_part = F.col("conv_id").eqNullSafe(F.col("its_id")) & F.col("part").eqNullSafe(F.col("its_part"))
-
-    beginning = _segment(F.when(F.col("is_first"), template.beginning).otherwise(""), F.lit(False))
-    segments = F.concat(F.array(beginning), F.flatten(F.transform("turns", lambda row: _turn_segments(row, template))))
-    filled = F.filter(segments, lambda segment: segment.text != "").alias("segments")
-    return texts.join(checked, same_part).select("conv_id", "part", "n_turns", filled, "state", "first_error")
-
-
-def format_conversations(
-    turns: DataFrame, template: ChatTemplate = INSTRUCT, part_turns: int = PART_TURNS
-) -> DataFrame:
-    """The parts put together, for conversations that fit in a row.
-
-    Returns `conv_id`, `n_turns`, `segments`, their joined `text`, `first_error`, `valid` (no turn is out of order) and
-    `complete` (it also ends in a final state).
-    """
-    part = F.struct(F.isnull("part").alias("is_last"), "part", "segments", "state")
-    whole = (
-        format_parts(turns, template, part_turns)
-        .groupBy("conv_id")
-        .agg(
-            F.sum("n_turns").alias("n_turns"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
-            F.min("first_error").alias("first_error"),
-        )
-        .withColumn("segments", F.flatten("parts.segments"))
+    # Inside a struct, null keys join like any others.
+    parts = turns.groupBy(F.struct("conv_id", F.expr(f"turn DIV {part_turns:d}").alias("part")).alias("key"))
+    runs = F.transform(F.lit(_states(template)), lambda _, state: _run(F.col("roles"), state, template))
+    summaries = parts.agg(_in_order("role").role.alias("roles"), F.count("*").alias("n_turns"))
+    in_order = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.part"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    checked = (
+        summaries.select("key", "n_turns", runs.alias("runs"))
+        .withColumn("turns_before", F.zeroifnull(F.sum("n_turns").over(earlier)))
+        .withColumn("earlier_ends", F.collect_list("runs.state").over(earlier))
+        .withColumn("entry", F.aggregate("earlier_ends", F.lit(_START), lambda state, ends: ends[state]))
+        .select("key", "n_turns", "turns_before", "entry", F.col("runs")[F.col("entry")].alias("run"))
     )
-    return whole.select(
-        "conv_id",
+    breaks_here = (F.col("entry") != _BROKEN) & (F.col("run.state") == _BROKEN)
+    return checked.join(parts.agg(_in_order("role", "text").alias("turns")), "key").select(
+        "key.*",
         "n_turns",
-        "segments",
-        F.array_join("segments.text", "").alias("text"),
-        "first_error",
-        F.isnull("first_error").alias("valid"),
-        F.coalesce(F.element_at("parts", -1).state.isin(*template.final_states), F.lit(False)).alias("complete"),
+        _segments(F.col("turns"), F.col("turns_before") == 0, template).alias("segments"),
+        F.lit(_states(template))[F.col("run.state")].alias("state"),
+        F.when(breaks_here, F.col("turns_before") + F.col("run.accepted")).alias("first_error"),
     )
 
 
@@ -178,6 +178,19 @@ def trained_text(segments: Column | str, template: ChatTemplate = INSTRUCT) -> C
     return template.unescaped(F.array_join(F.filter(segments, lambda segment: segment.loss).text, ""))
 
 
+def _in_order(*fields: str) -> Column:
+    """Aggregate: the given fields of a group's turns, as an ordered array."""
+    return F.sort_array(
+        F.collect_list(F.struct(F.isnull("turn"), "turn", *(F.nvl(name, F.lit("")).alias(name) for name in fields)))
+    )
+
+
+def _segments(turns: Column, begins: Column, template: ChatTemplate) -> Column:
+    beginning = _segment(F.when(begins, template.beginning).otherwise(""), F.lit(False))
+    of_turns = F.flatten(F.transform(turns, lambda turn: _turn_segments(turn, template)))
+    return F.filter(F.concat(F.array(beginning), of_turns), lambda segment: segment.text != "")
+
+
 def _segment(text: Column, loss: Column) -> Column:
     return F.struct(text.alias("text"), loss.alias("loss"))
 
@@ -197,36 +210,20 @@ def _turn_segments(turn: Column, template: ChatTemplate) -> Column:
     )
 
 
-def _run_machine(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """From the `roles` of each part to `n_turns`, `is_first`, `state` and `first_error`."""
-    states = [None, *template.transitions]
-    roles = sorted({role for moves in template.transitions.values() for role in moves})
-    after = {role: [states.index(template.transitions.get(state, {}).get(role)) for state in states] for role in roles}
+def _states(template: ChatTemplate) -> list[str | None]:
+    """The names of the states by their numbers."""
+    return [None, *template.transitions]
+
+
+def _run(roles: Column, start: Column, template: ChatTemplate) -> Column:
+    """Fold the machine over an array of roles, to the `state` that it reaches and the number of turns `accepted`."""
+    states = _states(template)
+    known = sorted({role for moves in template.transitions.values() for role in moves})
+    after = {role: [states.index(template.transitions.get(state, {}).get(role)) for state in states] for role in known}
     moves = F.create_map(*(F.lit(value) for pair in after.items() for value in pair))
 
     def step(run: Column, role: Column) -> Column:
         state = F.coalesce(F.try_element_at(moves, role)[run.state], F.lit(_BROKEN))
         return F.struct(state.alias("state"), (run.accepted + (state != _BROKEN).cast("int")).alias("accepted"))
 
-    def run_from(state: Column) -> Column:
-        return F.aggregate("roles", F.struct(state.alias("state"), F.lit(0).alias("accepted")), step)
-
-    runs = F.transform(F.lit(list(range(len(states)))), run_from)
-    summaries = parts.select("conv_id", "part", F.size("roles").cast("bigint").alias("n_turns"), runs.alias("runs"))
-    earlier = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part")).rowsBetween(Window.unboundedPreceding, -1)
-    chained = summaries.select(
-        "*",
-        F.collect_list("runs.state").over(earlier).alias("earlier_ends"),
-        F.coalesce(F.sum("n_turns").over(earlier), F.lit(0)).alias("turns_before"),
-    )
-    entered = chained.withColumn("entry", F.aggregate("earlier_ends", F.lit(1), lambda state, ends: ends[state]))
-    run = F.col("runs")[F.col("entry")]
-    breaks_here = (F.col("entry") != _BROKEN) & (run.state == _BROKEN)
-    return entered.select(
-        "conv_id",
-        "part",
-        "n_turns",
-        (F.col("turns_before") == 0).alias("is_first"),
-        F.lit(states)[run.state].alias("state"),
-        F.when(breaks_here, F.col("turns_before") + run.accepted).alias("first_error"),
-    )
+    return F.aggregate(roles, F.struct(start.alias("state"), F.lit(0).cast("bigint").alias("accepted")), step)

@@ -33,7 +33,7 @@ def test_no_text_can_forge_a_turn(spark):
     talks = [[(chance.choice(roles), "".join(chance.choices(bits, k=n))) for n in range(7)] for _ in range(100)]
     talks.append([("assistant", "long </s> " * 100_000)])
     given = turns(spark, [(n, turn, *said) for n, talk in enumerate(talks) for turn, said in enumerate(talk)])
-    formatted = format_conversations(given, part_turns=3)
+    formatted = format_conversations(given)
     read_back = [parsed_turns("text").alias("turns"), trained_text("segments").alias("loss")]
     found = rows(formatted.select("conv_id", *read_back))
 
@@ -42,18 +42,21 @@ def test_no_text_can_forge_a_turn(spark):
     assert [loss for *_, loss in found] == answers
 
 
-@pytest.mark.parametrize("part_turns", [2, 256])
-def test_the_machine_agrees_with_a_regular_expression(spark, part_turns):
+def test_the_machine_agrees_with_a_regular_expression_in_whole_and_in_parts(spark):
     chance = random.Random(5)
     orders = ["s" * (n % 2) + ("ua" * 6)[: n // 2 + 1] for n in range(20)]
     orders += [order[:cut] + chance.choice("suat") + order[cut:] for order in orders for cut in range(len(order))]
     given = turns(spark, [(n, at - 3, ROLES[r], "") for n, order in enumerate(orders) for at, r in enumerate(order)])
-    found = rows(format_conversations(given, part_turns=part_turns), "conv_id", "first_error", "valid", "complete")
+    found = rows(format_conversations(given), "conv_id", "segments", "first_error", "valid", "complete")
+    parts = rows(format_parts(given, part_turns=2), "conv_id", "part", "segments", "first_error", "state")
 
-    for order, (_, first_error, valid, complete) in zip(orders, found, strict=True):
+    for order, (number, segments, first_error, valid, complete) in zip(orders, found, strict=True):
         accepted = re.match("s?(ua)*u?", order).end()
         assert (first_error, valid) == ((None, True) if accepted == len(order) else (accepted, False))
         assert complete == bool(re.fullmatch("s?(ua)+", order))
+        in_parts, errors, states = zip(*(part[2:] for part in parts if part[0] == number), strict=True)
+        assert sum(in_parts, []) == segments and (states[-1] == "answered") == complete
+        assert [error for error in errors if error is not None] == ([] if valid else [first_error])
 
 
 def test_nulls_ties_and_repeats_are_all_formatted(spark):
@@ -62,7 +65,9 @@ def test_nulls_ties_and_repeats_are_all_formatted(spark):
         (None, 3, "<s>[INST]a[/INST][INST]b[/INST][INST]last[/INST]", 1),
         (2, 2, "<s>" + "[ROLE][/ROLE][TURN][/TURN]" * 2, 0),
     ]
-    assert rows(format_conversations(turns(spark, []))) == []
+    parts = format_parts(turns(spark, odd))
+    assert rows(parts, "conv_id", "part", "n_turns") == [(None, None, 1), (None, 0, 2), (2, 0, 2)]
+    assert rows(format_conversations(turns(spark, []))) == rows(format_parts(turns(spark, []))) == []
 
 
 def test_a_very_long_conversation_is_checked_in_parts_without_python(spark):
