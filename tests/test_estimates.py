@@ -72,4 +72,5 @@ def test_engagement_quantiles(spark, crowded_dir):
 
 def test_repeating_rows_does_not_change_the_reach(data):
     once = data.archive(*[post(text="a", user=str(n)) for n in range(20_000)])
-    assert rows(word_reach(once)) == rows(word_reach(once.union(once))) == rows(word_reach(once.repartition(7)))
+    found = [rows(word_reach(posts), "approx_authors") for posts in (once, once.union(once), once.repartition(7))]
+    assert found[0] == found[1] == found[2] == [(pytest.approx(20_000, rel=0.02),)]
