@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from buzzgauge.llm.arrays import as_lists, as_strings, offsets_of, pack, ranges, run_sums, spans, unpack
 from buzzgauge.llm.blocks import LARGE_ROWS, coded_blocks, each_block, word_codes
-from buzzgauge.llm.columns import doc_id
+from buzzgauge.llm.columns import doc_id, text_key
 from buzzgauge.llm.piece_model import PIECE_MARK, PieceModel
 from buzzgauge.llm.words import hashes_of
 from buzzgauge.session import shuffle_tasks, written, written_meanwhile
@@ -77,6 +77,13 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return F.regexp_replace(text, "^ ", "") if model.adds_space else text
 
 
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """`doc_id`, `n_tokens`, `ids`, and `round_trip`: whether decoding them gives the text again."""
+    encoded = encode(docs, model, carry=[text_key()])
+    n_tokens, round_trip = F.size("ids").cast("bigint"), text_key(decode("ids", model)) == F.col("key")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+
+
 def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
     """Add to distinct rows with a `word` of several characters the records of the pieces on its best `path`.
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzgauge.llm.columns import text_key
 from buzzgauge.llm.decontamination import find_leaks
 from buzzgauge.llm.language_model import score_texts
 from buzzgauge.llm.near_duplicates import near_duplicate_classes
 from buzzgauge.llm.piece_model import PieceModel
-from buzzgauge.llm.pieces import decode, encode
+from buzzgauge.llm.pieces import encode_and_verify
 from buzzgauge.llm.quality import MIN_QUALITY, fit_quality, score_quality
 from buzzgauge.llm.sharding import assign_shards
 from buzzgauge.llm.tables import has_held_out_label, in_fold, read_table, training_labels
@@ -17,11 +16,7 @@ from buzzgauge.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and decode them again to show that nothing was lost."""
-    model = PieceModel.load(model_path)
-    encoded = encode(read_table(spark, data_dir, "documents"), model, carry=[text_key()])
-    round_trip = text_key(decode("ids", model)) == F.col("key")
-    n_tokens = F.size("ids").cast("bigint")
-    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+    return encode_and_verify(read_table(spark, data_dir, "documents"), PieceModel.load(model_path))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

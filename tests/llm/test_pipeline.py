@@ -43,4 +43,4 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, data_dir):
 def test_an_empty_corpus_goes_through_all_stages(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     result = corpus_pipeline.run(spark, data_dir)
-    assert (result.columns, rows(result)) == (["doc_id", "ids", "n_tokens"], [])
+    assert (result.columns, rows(result)) == (["doc_id", "n_tokens", "ids", "round_trip"], [])
