@@ -5,12 +5,11 @@ All but the last return the rows that they keep, unchanged. An empty table stays
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buzzgauge.llm.decontamination import drop_contaminated
 from buzzgauge.llm.near_duplicates import drop_near_duplicates
 from buzzgauge.llm.piece_model import PieceModel
-from buzzgauge.llm.pieces import encode
+from buzzgauge.llm.pieces import encode_and_verify
 from buzzgauge.llm.quality import drop_poor, fit_quality
 from buzzgauge.llm.tables import read_table, training_labels
 from buzzgauge.llm.toxicity import drop_toxic, fit_toxicity
@@ -38,8 +37,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, the SentencePiece `ids` and `n_tokens` of each document. A null or empty text has no ids."""
-    return encode(docs, PieceModel.load()).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Each document's SentencePiece `ids`, and whether they decode to its text. A null or empty text has none."""
+    return encode_and_verify(docs, PieceModel.load())
 
 
 STAGES = [
