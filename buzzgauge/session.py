@@ -87,10 +87,10 @@ def written(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFr
 
 
 @contextmanager
-def written_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+def written_meanwhile(rows: DataFrame, options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """`written`, for a table that nothing reads after the `with` block, at whose end it is freed."""
     folder = scratch_folder(rows.sparkSession)
-    yield _written_to(folder, rows, {})
+    yield _written_to(folder, rows, options or {})
     Location(rows.sparkSession, folder).remove_scratch()
 
 

@@ -13,10 +13,19 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from buzzgauge.functions.times import utc_date
 from buzzgauge.operators.mentions import mentions, per_word
 from buzzgauge.operators.posts import timed_facts
+from buzzgauge.operators.relational import having
 from buzzgauge.sources.lake import Lake, Table
 from buzzgauge.sources.tables import LATE_DATA, SLIDING_COUNTS, UNIQUE_POST_COUNTS, WINDOW_COUNTS
 from buzzgauge.sources.topics import Topic
-from buzzgauge.streaming.runtime import LIVE, StreamOptions, allow_lateness, post_stream, read_current, start_query
+from buzzgauge.streaming.runtime import (
+    LIVE,
+    StreamOptions,
+    allow_lateness,
+    post_stream,
+    read_current,
+    start_query,
+    state_partitions,
+)
 
 WINDOW = "15 minutes"
 
@@ -28,9 +37,15 @@ def mention_counts(posts: DataFrame, options: StreamOptions, length: str = WINDO
     return with_window_bounds(windowed.agg(F.count("*").alias("total_mentions")))
 
 
-def occurrences(posts: DataFrame, options: StreamOptions) -> DataFrame:
-    """`words`, `event_time` and `id` for each distinct word of each post that has a time."""
-    return allow_lateness(per_word(timed_facts(posts), "event_time", "id"), "event_time", options)
+def occurrences(posts: DataFrame, options: StreamOptions, read_twice: bool = False) -> DataFrame:
+    """`words`, `event_time` and `id` for each distinct word of each post that has a time.
+
+    Two branches of a stream would each fetch and decode the messages. With `read_twice` they share one shuffle of
+    the decoded captions instead.
+    """
+    facts = having(timed_facts(posts), "event_time").select("event_time", "id", "text")
+    facts = facts.repartition(state_partitions(posts.sparkSession)) if read_twice else facts
+    return allow_lateness(per_word(facts, "event_time", "id"), "event_time", options)
 
 
 def occurrence_counts(occurring: DataFrame, keep_ids: bool) -> DataFrame:

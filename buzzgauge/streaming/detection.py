@@ -97,17 +97,17 @@ def start_detection(
 
     def store_with_ids(both: DataFrame, batch_id: int) -> None:
         with cached(both):
-            changed = both.where(F.isnull("id"))
+            changed = having(both, "total_mentions")
             # The calendar bounds the windows.
             open_windows = F.broadcast(changed.select("window_start", "date").distinct())
             lake.write_batch(OUTLIER_IDS, having(both, "id").drop("date").join(open_windows, "window_start"), batch_id)
             store_counts(changed, batch_id)
 
-    occurring = occurrences(post_stream(topic, lake, options), options)
+    occurring = occurrences(post_stream(topic, lake, options), options, read_twice=keep_ids)
     counts = occurrence_counts(occurring, keep_ids=False).drop("ids")
     if not keep_ids:
         return start_query(counts, store_counts, lake, OUTLIERS.name, options)
-    ids = having(occurring, "id").select("words", quarter_hour(), "id")
+    ids = occurring.select("words", quarter_hour(), "id")
     return start_query(counts.unionByName(ids, allowMissingColumns=True), store_with_ids, lake, OUTLIERS.name, options)
 
 

@@ -14,7 +14,8 @@ from buzzgauge.plans import keywords, leaderboards, outliers
 from buzzgauge.session import session_settings
 from buzzgauge.sources.inputs import input_topic, read_input
 from buzzgauge.sources.tables import ARCHIVE
-from buzzgauge.streaming.detection import Detector
+from buzzgauge.streaming.detection import Detector, start_detection
+from buzzgauge.streaming.runtime import BACKLOG, supervise
 from tests.building import day, post
 from tests.comparing import assert_same, physical_plan, rows, run_sql
 
@@ -47,6 +48,13 @@ def test_a_message_is_parsed_once_whatever_is_filtered_later(spark, sample_dir):
     assert (plan.count("from_json("), plan.count("respell("), plan.count(") ArrowEvalPython")) == (1, 1, 1)
 
 
+def test_the_detector_decodes_a_message_once_for_its_counts_and_its_ids(data, lake, inbox):
+    inbox.send(post("1", "a"))
+    query = start_detection(inbox.topic, Detector(lambda: data.table("word_stats", [])), lake, BACKLOG)
+    supervise(query)
+    assert query.lastProgress.numInputRows == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 20, Partial" in physical_plan(leaderboards.daily_top_posts(spark, sample_dir))
 
