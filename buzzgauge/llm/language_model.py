@@ -1,17 +1,11 @@
 """Scoring texts with an n-gram language model of the corpus itself, smoothed by deleted interpolation.
 
-No n-gram is pruned and the counts are never in one place. Each block of documents sends its distinct n-grams, with
-its own counts of them, to the shards that own their hashes. A shard adds them up and answers every block with the
-corpus counts in the order asked. N-grams are told apart by 64-bit hashes.
-
-A tenth of the training texts is *deleted*: the mixture weights are those under which the counts of the other texts
-predict these best. The scores then use the counts of all training texts.
+No n-gram is pruned. A tenth of the training texts is *deleted*: the mixture weights are those under which the counts
+of the other texts predict these best. The scores then use the counts of all training texts.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from functools import partial, reduce
-from itertools import islice
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzgauge.llm.arrays import mixed, offsets_of, pack, run_sums, unpack
-from buzzgauge.llm.blocks import LARGE_ROWS, coded_blocks, each_block, word_codes
+from buzzgauge.llm.arrays import run_sums
+from buzzgauge.llm.blocks import coded_blocks
 from buzzgauge.llm.columns import doc_id, plain_text
+from buzzgauge.llm.gram_counts import GramBlock, corpus_counts
 from buzzgauge.llm.interpolation import Totals, estimates, fit_weights, grid_cells
-from buzzgauge.llm.words import hashes_of, split_at_spaces
-from buzzgauge.session import written
+from buzzgauge.llm.routing import FAN_OUT
+from buzzgauge.llm.words import split_at_spaces
 
 # A task needs about fifteen times a block's text in memory. The size changes the plan, never a result.
 BLOCK_BYTES = 12 * 1024 * 1024
 
 _DELETED_ONE_IN = 10
 _BYTES_PER_TOKEN = 6
-# What stands for the hash of a text's start and of its end token.
-_START, _END = np.uint64(1), np.uint64(2)
 
-_QUESTIONS = "shard bigint, block bigint, grams binary, trained binary, deleted binary"
-_ANSWERS = "shard bigint, block bigint, trained binary, deleted binary, distinct_grams bigint"
 _SCORES = (
     "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
     " base_score double, score double"
@@ -43,7 +34,11 @@ _SCORES = (
 
 
 def score_texts(
-    docs: DataFrame, trains: Column | None = None, order: int = 3, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    trains: Column | None = None,
+    order: int = 3,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score every whole text by a model of the rows for which `trains` is true, by default all.
 
@@ -66,7 +61,8 @@ def score_texts(
     sizes = blocks.select(F.inline(F.arrays_zip("rows", "lengths"))).groupBy("rows.trained", "rows.deleted")
     sizes = sizes.agg(F.count("*").alias("texts"), F.sum(F.col("lengths") + 1).alias("tokens")).collect()
     shards = sum(part.tokens for part in sizes) * _BYTES_PER_TOKEN // block_bytes + 1
-    by_order = [_corpus_counts(blocks, n, shards).withColumn("n", F.lit(n)) for n in range(1, order + 1)]
+    # One order at a time keeps the shuffle files small.
+    by_order = [corpus_counts(blocks, n, shards, fan_out).withColumn("n", F.lit(n)) for n in range(1, order + 1)]
     answers = reduce(DataFrame.union, by_order)
 
     [(distinct,)] = by_order[0].agg(F.sum("distinct_grams")).collect()
@@ -77,7 +73,7 @@ def score_texts(
     weights = _learn_weights(blocks, answers, order, kept)
 
     def score_block(block: pa.Table, its_answers: pa.Table) -> pa.Table:
-        return _scores(_Block(block.to_struct_array()[0]), its_answers, totals, weights)
+        return _scores(GramBlock(block.to_struct_array()[0]), its_answers, totals, weights)
 
     scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -87,93 +83,11 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     return split_at_spaces(pc.ascii_lower(texts))
 
 
-class _Block:
-    """A block's texts as one sequence of token hashes, end tokens included."""
-
-    def __init__(self, stored: pa.StructScalar):
-        self.number, self.rows = stored["block"].as_py(), stored["rows"].values
-        word_counts = stored["lengths"].values.to_numpy()
-        words = hashes_of(stored["vocabulary"].values)[word_codes(stored)]
-        self.lengths = word_counts.astype(np.int64) + 1
-        self.tokens = np.insert(words, offsets_of(word_counts)[1:], _END)
-
-    def marked(self, flag: str) -> np.ndarray:
-        """For each token, whether its text has the flag."""
-        return np.repeat(self.rows.field(flag).to_numpy(zero_copy_only=False), self.lengths)
-
-    def grams(self) -> Iterator[np.ndarray]:
-        """For n = 1, 2 and so on, the hash of the n-gram that ends at each token."""
-        grams = self.tokens
-        while True:
-            yield grams
-            grams = np.roll(grams, 1)
-            grams[offsets_of(self.lengths)[:-1]] = _START
-            grams = mixed(grams)
-            grams += self.tokens
-
-    def counts(self, answers: pa.Table, order: int, with_deleted: bool) -> list[np.ndarray]:
-        """For each order, the corpus count of the n-gram that ends at each token."""
-        counts = []
-        for n, grams in enumerate(islice(self.grams(), order), 1):
-            parts = answers.filter(pc.field("n") == n).sort_by("shard")
-            answered = _unpacked(parts["trained"]) - (0 if with_deleted else _unpacked(parts["deleted"]))
-            counts.append(answered[_ranked(grams)[1]])
-        return counts
-
-
-def _ranked(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes in order, and each hash's place among them, in half the memory that `np.unique` takes."""
-    by_hash = np.argsort(grams)
-    ordered = grams[by_hash]
-    is_new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    places = np.empty(len(grams), np.int32)
-    places[by_hash] = np.cumsum(is_new, dtype=np.int32) - 1
-    return ordered[is_new], places
-
-
-def _unpacked(parts: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([unpack(part.as_py()) for part in parts])
-
-
-def _corpus_counts(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    """The corpus counts of each block's n-grams. One order at a time keeps the shuffle files small."""
-    questions = blocks.mapInArrow(partial(_ask, n, shards), _QUESTIONS)
-    return written(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS), LARGE_ROWS)
-
-
-def _ask(n: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards own ranges of hashes, so a block's sorted hashes travel as small differences."""
-    lowest = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
-    for block in map(_Block, each_block(batches)):
-        grams, places = _ranked(next(islice(block.grams(), n - 1, None)))
-        cuts = np.append(np.searchsorted(grams, lowest), len(grams))
-        asked = np.flatnonzero(np.diff(cuts))
-        parts = [slice(cuts[shard], cuts[shard + 1]) for shard in asked]
-        questions = {"shard": asked, "block": np.full(len(asked), block.number)}
-        questions["grams"] = [pack(np.diff(grams[part], prepend=np.uint64(0))) for part in parts]
-        for flag in ["trained", "deleted"]:
-            counts = np.bincount(places[block.marked(flag)], minlength=len(grams))
-            questions[flag] = [pack(counts[part]) for part in parts]
-        yield pa.record_batch(questions)
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """The first answer of a shard also tells how many of its n-grams occur in training."""
-    asked = [np.cumsum(unpack(part.as_py(), np.uint64)) for part in questions["grams"]]
-    cuts = offsets_of(np.array([len(part) for part in asked]))[1:-1]
-    asked = np.concatenate(asked)
-    places = _ranked(asked)[1]
-    answers = {"shard": questions["shard"], "block": questions["block"]}
-    sums = {flag: np.bincount(places, _unpacked(questions[flag])) for flag in ["trained", "deleted"]}
-    answers |= {flag: [pack(counts[part]) for part in np.split(places, cuts)] for flag, counts in sums.items()}
-    return pa.table({**answers, "distinct_grams": [int(np.count_nonzero(sums["trained"]))] + [0] * len(cuts)})
-
-
 def _learn_weights(blocks: DataFrame, answers: DataFrame, order: int, kept: Totals) -> np.ndarray:
     """Count the tokens of all deleted texts in a grid of fixed size, and fit the weights to that."""
 
     def count_cells(stored: pa.Table, its_answers: pa.Table) -> pa.Table:
-        block = _Block(stored.to_struct_array()[0])
+        block = GramBlock(stored.to_struct_array()[0])
         stretches = estimates(block.counts(its_answers, order, with_deleted=False), block.lengths, kept)
         cells = np.concatenate([grid_cells(buckets, rows) for buckets, rows in stretches])
         return pa.table(list(np.unique(cells[block.marked("deleted")], return_counts=True)), ["cell", "tokens"])
@@ -186,7 +100,7 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, order: int, kept: Tota
     return fit_weights(grid["cell"].to_numpy(), grid["tokens"].to_numpy(), order)
 
 
-def _scores(block: _Block, answers: pa.Table, totals: Totals, weights: np.ndarray) -> pa.Table:
+def _scores(block: GramBlock, answers: pa.Table, totals: Totals, weights: np.ndarray) -> pa.Table:
     counts = block.counts(answers, len(weights) - 1, with_deleted=True)
     stretches = estimates(counts, block.lengths, totals)
     logs = np.concatenate([np.log10((weights[:, buckets] * rows).sum(axis=0)) for buckets, rows in stretches])

@@ -1,13 +1,7 @@
-"""SentencePiece encoding through a relational lattice, and decoding.
+"""SentencePiece encoding and decoding.
 
-Each distinct word of the corpus is segmented once. Its substrings are joined to the piece table, the resulting edges
-are grouped by word, and the Viterbi recursion is folded over them with Spark's `aggregate`. The words are dealt to
-shards by hash; each block of documents asks every shard for its words, and spells its texts out from the answers.
-
-For a unigram model a path costs the sum of its pieces' costs. For a BPE model it costs the sorted list of all merges
-inside its pieces, and lists compare like words in a dictionary. BPE always applies the best-ranked, leftmost merge
-that is possible, so its result is the path with the least such list, and the same recursion finds it exactly.
-Single characters cost nothing in either case, so the lattice needs no edges for them.
+Each distinct word of the corpus goes through the lattice once. Every block of documents asks the shards that own its
+words for their pieces, and spells its texts out from the answers.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -23,15 +17,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from buzzgauge.llm.arrays import as_lists, as_strings, offsets_of, pack, ranges, run_sums, spans, unpack
 from buzzgauge.llm.blocks import LARGE_ROWS, coded_blocks, each_block, word_codes
 from buzzgauge.llm.columns import doc_id, text_key
-from buzzgauge.llm.piece_model import PIECE_MARK, PieceModel
+from buzzgauge.llm.lattice import best_paths
+from buzzgauge.llm.piece_model import PieceModel
+from buzzgauge.llm.routing import FAN_OUT, routed, shards_of
 from buzzgauge.llm.words import hashes_of
 from buzzgauge.session import shuffle_tasks, written, written_meanwhile
 
 # A task needs about four times a block's text in memory. The size changes the plan, never a result.
 BLOCK_BYTES = 48 * 1024 * 1024
 
-# Ends every list of merges, so that a path with one more merge beats the path that stops short of it.
-_NO_MORE_MERGES = PIECE_MARK - 1
 _WORDS_AT_ONCE = 100_000
 # A character that Latin-1 lacks.
 _SEPARATOR = "‖"
@@ -41,7 +35,11 @@ _ANSWERS = "block bigint, codes binary, sizes binary, pieces binary"
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, carry: Sequence[Column] = (), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    model: PieceModel,
+    carry: Sequence[Column] = (),
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """`doc_id`, the small columns in `carry`, and the piece `ids` of every whole text.
 
@@ -52,11 +50,8 @@ def encode(
     blocks = coded_blocks(docs.select(doc_id(), *carry, "text"), model.split, block_bytes)
     [(asked_words,)] = blocks.agg(F.sum(F.size("vocabulary"))).collect()
     shards = (asked_words or 0) // _WORDS_AT_ONCE + 1
-    questions = blocks.select("block", "vocabulary").mapInArrow(partial(_ask, shards), _QUESTIONS).groupBy("shard")
-    words = questions.applyInArrow(_distinct_words, "shard bigint, word string")
-    with written_meanwhile(best_paths(words, model, max(shards, shuffle_tasks(docs.sparkSession)))) as segmented:
-        paired = questions.cogroup(segmented.groupBy("shard"))
-        answers = written(paired.applyInArrow(lambda asked, paths: _answer(model, asked, paths), _ANSWERS), LARGE_ROWS)
+    answer = partial(_answer, model, max(shards, shuffle_tasks(docs.sparkSession)))
+    answers = routed(_WordMessages(), partial(_ask, blocks), answer, shards, fan_out)
     glossaries = answers.repartition("block").groupBy("block").agg(F.collect_list(F.struct("*")).alias("answers"))
     glossed = blocks.drop("vocabulary").join(glossaries, "block", "left")
     schema = StructType().add("row", blocks.schema["rows"].dataType.elementType).add("ids", ArrayType(IntegerType()))
@@ -84,103 +79,74 @@ def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", round_trip.alias("round_trip"))
 
 
-def best_paths(words: DataFrame, model: PieceModel, tasks: int) -> DataFrame:
-    """Add to distinct rows with a `word` of several characters the records of the pieces on its best `path`.
-
-    The words are shuffled once. Their edges stay in the same task, and the length of a word bounds their number.
-    """
-    start, end, longest_piece = F.col("start"), F.col("end"), max(map(len, model.ids))
-    substrings = (
-        words.where(F.length("word") > 1)
-        .repartition(tasks, "word")
-        .withColumn("end", F.explode(F.sequence(F.lit(2), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest_piece, F.lit(0)), end - 2)))
-        .withColumn("piece", F.substring("word", start + 1, end - start))
-    )
-    # The model file bounds the piece table.
-    matched = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.piece_table())), "piece", "left")
-    # Every pair of neighbours is an edge, with or without a piece, so that the recursion visits every end.
-    edges = matched.withColumn("size", end - start).where("step IS NOT NULL OR size = 2")
-    lattices = edges.groupBy(words.columns).agg(
-        F.sort_array(F.collect_list(F.struct(end, start, "size", "step"))).alias("edges"),
-        F.max("size").alias("longest_edge"),
-    )
-    records = F.filter(_viterbi(model.is_unigram), lambda entry: entry >= PIECE_MARK)
-    return lattices.select(*words.columns, records.alias("path"))
-
-
-def _viterbi(is_unigram: bool) -> Column:
-    """The recursion over `edges` in the order of their ends, with the pair of neighbours last at each end.
-
-    A path is an array of its cost and then the records of its pieces, so the least array is the best path.
-    Element n of the state is the best path so far to the position n before the current end. Spark copies the state
-    at every step, so it reaches back no further than the longest edge.
-    """
-
-    def relax(best: Column, edge: Column) -> Column:
-        before = best[edge.size]
-        if is_unigram:
-            records = F.array_append(F.slice(before, 2, F.size(before)), edge.step[1] + edge.start)
-            extended = F.array_prepend(records, before[0] + edge.step[0])
-        else:
-            extended = F.sort_array(F.concat(before, F.transform(edge.step, lambda entry: entry + edge.start)))
-        leader = F.least(best[0], F.when(edge.step.isNotNull(), extended))
-        moves_on = (edge.size == 2).cast("int")
-        return F.concat(F.array_repeat(leader, 1 + moves_on), F.slice(best, 2, F.col("longest_edge") - moves_on))
-
-    no_pieces = F.lit([0 if is_unigram else _NO_MORE_MERGES])
-    return F.aggregate("edges", F.array_repeat(no_pieces, 3).cast("array<array<bigint>>"), relax)[0]
-
+class _WordMessages:
+    """The `Messages` of words and their lists of ids. `codes` are the steps between the words' places in the block."""
 
-def _ask(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One compressed row for the words of a block that belong to a shard, with the steps between their codes."""
-    for block in each_block(batches):
-        vocabulary = block["vocabulary"].values
-        shard_of = hashes_of(vocabulary) % np.uint64(shards)
-        asked, counts = np.unique(shard_of, return_counts=True)
+    def ask(self, block: int, keys: pa.Array, bits: int) -> pa.RecordBatch:
+        shards = shards_of(hashes_of(keys), bits)
+        asked, counts = np.unique(shards, return_counts=True)
         questions = []
-        for shard, codes in zip(asked, np.split(np.argsort(shard_of, kind="stable"), np.cumsum(counts)), strict=False):
-            words = vocabulary.take(codes)
+        for shard, codes in zip(asked, np.split(np.argsort(shards, kind="stable"), np.cumsum(counts)), strict=False):
+            words = keys.take(codes)
             lengths = pc.binary_length(words).to_numpy()
             letters = np.frombuffer(words.buffers()[2], np.uint8, lengths.sum())
             packed = {"codes": pack(np.diff(codes, prepend=0)), "lengths": pack(lengths), "letters": pack(letters)}
-            questions.append({"shard": int(shard), "block": block["block"].as_py(), **packed})
-        if questions:
-            yield pa.RecordBatch.from_pylist(questions)
+            questions.append({"shard": int(shard), "block": block, **packed})
+        return pa.RecordBatch.from_pylist(questions)
+
+    def merge(self, questions: pa.Table) -> tuple[pa.Array, Sequence[np.ndarray]]:
+        asked = [
+            as_strings(unpack(question["letters"], np.uint8), offsets_of(unpack(question["lengths"])))
+            for question in questions.to_pylist()
+        ]
+        coded = pa.chunked_array(asked).dictionary_encode().chunks
+        return coded[-1].dictionary, [words.indices.to_numpy() for words in coded]
+
+    def reply(self, questions: pa.Table, values: pa.ListArray, places: Sequence[np.ndarray]) -> pa.Table:
+        found = [values.take(part) for part in places]
+        sizes = [pack(lists.value_lengths().to_numpy()) for lists in found]
+        pieces = [pack(lists.flatten().to_numpy()) for lists in found]
+        return pa.table({"block": questions["block"], "codes": questions["codes"], "sizes": sizes, "pieces": pieces})
+
+    def read(self, answers: pa.Table) -> pa.ListArray:
+        pieces, sizes, steps = (
+            [unpack(part.as_py(), np.int32) for part in answers[name]] for name in ["pieces", "sizes", "codes"]
+        )
+        by_code = np.argsort(np.concatenate(list(map(np.cumsum, steps))))
+        return as_lists(np.concatenate(pieces), np.concatenate(sizes)).take(by_code)
+
+
+def _ask(blocks: DataFrame, bits: int) -> DataFrame:
+    def ask_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_block(batches):
+            yield _WordMessages().ask(block["block"].as_py(), block["vocabulary"].values, bits)
 
+    return blocks.select("block", "vocabulary").where(F.size("vocabulary") > 0).mapInArrow(ask_each, _QUESTIONS)
 
-def _asked_words(questions: pa.Table) -> pa.ChunkedArray:
-    """The words of each question as one chunk."""
-    chunks = []
-    for question in questions.to_pylist():
-        offsets, letters = offsets_of(unpack(question["lengths"])), unpack(question["letters"], np.uint8)
-        chunks.append(as_strings(letters, offsets))
-    return pa.chunked_array(chunks)
 
+def _answer(model: PieceModel, tasks: int, questions: DataFrame) -> DataFrame:
+    messages, by_shard = _WordMessages(), questions.groupBy("shard")
 
-def _distinct_words(questions: pa.Table) -> pa.Table:
-    words = _asked_words(questions).unique()
-    return pa.table({"shard": pa.repeat(questions["shard"][0], len(words)), "word": words})
+    def distinct_words(asked: pa.Table) -> pa.Table:
+        words, _ = messages.merge(asked)
+        return pa.table({"shard": pa.repeat(asked["shard"][0], len(words)), "word": words})
 
+    def answer_shard(asked: pa.Table, segmented: pa.Table) -> pa.Table:
+        words, places = messages.merge(asked)
+        paths = segmented["path"].take(pc.index_in(words, segmented["word"])).combine_chunks()
+        return messages.reply(asked, model.spell(words, paths), places)
 
-def _answer(model: PieceModel, questions: pa.Table, segmented: pa.Table) -> pa.Table:
-    asked = _asked_words(questions).dictionary_encode()
-    words = asked.chunks[-1].dictionary
-    ids = model.spell(words, segmented["path"].take(pc.index_in(words, segmented["word"])).combine_chunks())
-    found = [ids.take(chunk.indices) for chunk in asked.chunks]
-    sizes = [pack(lists.value_lengths().to_numpy()) for lists in found]
-    pieces = [pack(lists.flatten().to_numpy()) for lists in found]
-    return pa.table({"block": questions["block"], "codes": questions["codes"], "sizes": sizes, "pieces": pieces})
+    vocabulary = by_shard.applyInArrow(distinct_words, "shard bigint, word string")
+    with written_meanwhile(best_paths(vocabulary, model, tasks)) as stored:
+        return written(by_shard.cogroup(stored.groupBy("shard")).applyInArrow(answer_shard, _ANSWERS), LARGE_ROWS)
 
 
 def _spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in each_block(batches):
-        rows, lengths = block["rows"].values, block["lengths"].values.to_numpy()
-        answers = block["answers"].as_py() or [dict.fromkeys(["codes", "sizes", "pieces"], pack(lengths[:0]))]
-        sizes, pieces = (np.concatenate([unpack(a[name], np.int32) for a in answers]) for name in ["sizes", "pieces"])
-        by_code = np.argsort(np.concatenate([np.cumsum(unpack(answer["codes"])) for answer in answers]))
-        starts, sizes = offsets_of(sizes)[by_code], sizes[by_code]
-        codes, text_starts = word_codes(block), offsets_of(lengths)
+        rows, lengths, answers = block["rows"].values, block["lengths"].values.to_numpy(), block["answers"].values
+        glossary = pa.array([], pa.list_(pa.int32())) if answers is None else _WordMessages().read(pa.table(answers))
+        sizes, pieces = glossary.value_lengths().to_numpy(), glossary.flatten().to_numpy()
+        codes, text_starts, starts = word_codes(block), offsets_of(lengths), offsets_of(sizes)
         for span in spans(lengths + 1, _WORDS_AT_ONCE):
             words = codes[text_starts[span.start] : text_starts[span.stop]]
             ids = pieces[ranges(starts[words], sizes[words])]

@@ -42,11 +42,12 @@ class BruteForce:
         return weights[: len(estimates), len(usable) * LEVELS + level] @ estimates
 
 
-def test_scores_over_many_blocks_and_shards_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [2, 1024])
+def test_scores_over_many_blocks_and_shards_equal_brute_force(spark, monkeypatch, fan_out):
     learned = []
     monkeypatch.setattr(language_model, "fit_weights", lambda *args: learned.append(fit_weights(*args)) or learned[0])
     docs = [*((n, prose(n, 5 + n)) for n in range(150)), *odd_rows(20_000)]
-    scores = score_texts(documents(spark, docs, 4), trains=F.col("doc_id") % 4 != 1, block_bytes=20_000)
+    scores = score_texts(documents(spark, docs, 4), F.col("doc_id") % 4 != 1, block_bytes=30_000, fan_out=fan_out)
     found = rows(scores, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
     brute, [weights] = BruteForce(text for n, text in docs if n is not None and n % 4 != 1), learned

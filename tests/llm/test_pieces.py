@@ -49,12 +49,13 @@ def test_the_sample_gets_the_librarys_ids_and_decodes_to_itself(spark, sample_di
     assert all(encoded["round_trip"].to_pylist())
 
 
-def test_odd_texts_and_tied_merges_over_many_blocks(spark, model, library):
+def test_odd_texts_and_tied_merges_over_many_blocks_and_relays(spark, model, library, monkeypatch):
+    monkeypatch.setattr("buzzgauge.llm.pieces._WORDS_AT_ONCE", 1000)
     chance, pieces = random.Random(1), list(model.ids)
     glued = ["".join(chance.choices(pieces, k=6)).replace("▁", chance.choice(["", " "])) for _ in range(500)]
     runs = [f"x{unit * n}y" for unit in [" ", "a", "-", "ab", "\r", "."] for n in range(1, 40)]
     docs = [*enumerate([*glued, *runs, "<s> <unk> <0x41>", "▁ literal"]), *odd_rows()]
-    assert_like_library(encode(documents(spark, docs, 5), model, block_bytes=1000), docs, library)
+    assert_like_library(encode(documents(spark, docs, 5), model, block_bytes=1000, fan_out=2), docs, library)
 
 
 def test_a_word_beyond_the_longest_still_makes_the_round_trip(spark, model):
