@@ -141,10 +141,16 @@ def _answer(model: PieceModel, tasks: int, questions: DataFrame) -> DataFrame:
         return written(by_shard.cogroup(stored.groupBy("shard")).applyInArrow(answer_shard, _ANSWERS), LARGE_ROWS)
 
 
+def _glossary(answers: pa.ListScalar) -> pa.ListArray:
+    """The ids of each word of a block. One without words has no answers."""
+    if not answers.is_valid:
+        return pa.array([], pa.list_(pa.int32()))
+    return _WordMessages().read(pa.table(answers.values.flatten(), answers.values.type.names))
+
+
 def _spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in each_block(batches):
-        rows, lengths, answers = block["rows"].values, block["lengths"].values.to_numpy(), block["answers"].values
-        glossary = pa.array([], pa.list_(pa.int32())) if answers is None else _WordMessages().read(pa.table(answers))
+        rows, lengths, glossary = block["rows"].values, block["lengths"].values.to_numpy(), _glossary(block["answers"])
         sizes, pieces = glossary.value_lengths().to_numpy(), glossary.flatten().to_numpy()
         codes, text_starts, starts = word_codes(block), offsets_of(lengths), offsets_of(sizes)
         for span in spans(lengths + 1, _WORDS_AT_ONCE):

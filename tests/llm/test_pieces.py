@@ -58,6 +58,11 @@ def test_odd_texts_and_tied_merges_over_many_blocks_and_relays(spark, model, lib
     assert_like_library(encode(documents(spark, docs, 5), model, block_bytes=1000, fan_out=2), docs, library)
 
 
+def test_one_task_spells_out_several_blocks(spark, model, library, no_broadcasts):
+    docs = [(n, f"text number {n}") for n in range(20)]
+    assert_like_library(encode(documents(spark, docs, 5), model), docs, library)
+
+
 def test_a_word_beyond_the_longest_still_makes_the_round_trip(spark, model):
     text = "start " + "ab" * 20 * LONGEST_WORD + "c end"
     assert rows(encode(documents(spark, [(1, text)]), model).select(decode("ids", model))) == [(text,)]
