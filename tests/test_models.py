@@ -203,6 +203,15 @@ def test_themes_of_the_commonest_and_of_the_rarest_words_emerge_and_every_captio
     assert {(row["date"], row["posts"]) for row in shares} == {(day(n), 600 + len(added) * (n == 5)) for n in range(6)}
 
 
+def test_the_sample_captions_have_themes_that_grow_through_the_week(spark, large_sample_dir):
+    shares = records(learning.emerging_caption_topics(spark, large_sample_dir, "post_captions"))
+    by_topic = defaultdict(list)
+    for row in sorted(shares, key=lambda row: row["date"]):
+        by_topic[row["topic"]].append(row["share"])
+    grown = {topic for topic, daily in by_topic.items() if daily[-1] > 3 * daily[0]}
+    assert len(grown) >= 2 and {row["topic"] for row in shares if row["emerging"]} == grown
+
+
 def test_suggestions_come_from_the_keywords_own_theme(data):
     subscriptions = data.table("keyword_subscriptions", [(1, "food0"), (2, "storm3"), (2, "unposted"), (3, None)])
     found = rows(suggest_keywords(data.archive(*themed_posts()), subscriptions), "keyword", "position", "suggestion")
