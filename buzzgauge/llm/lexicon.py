@@ -9,22 +9,30 @@ import pyarrow.compute as pc
 
 from buzzgauge.llm.arrays import owners_of, ranges
 
-# With two more letters and the start state, a word's automaton still fits in 32 bits.
+# With three more letters and the start state, a word's automaton still fits in 32 bits.
 LONGEST_TERM = 28
+# A term that ends in this is a *stem*, which matches every longer word that starts with its letters.
+ANY_ENDING = "*"
 _MOST_EDITS = 2
 # Words are searched in parts, so that their table by letter stays this small even for scripts with many letters.
 _CELLS_AT_ONCE = 2**24
 
 
+def is_stem(term: str) -> bool:
+    """Whether the term stands for all longer words that start with its letters."""
+    return term.endswith(ANY_ENDING)
+
+
 def allowed_edits(term: str) -> int:
-    """Short terms have too many harmless neighbours to allow any edit."""
-    return (len(term) >= 5) + (len(term) >= 9)
+    """Short terms and stems have too many harmless neighbours to allow any edit."""
+    return 0 if is_stem(term) else (len(term) >= 5) + (len(term) >= 9)
 
 
 @dataclass
 class _Node:
     children: dict[str, "_Node"] = field(default_factory=dict)
     term: int | None = None
+    stem: int | None = None
     # The most edits that any term at or below this node allows.
     edits: int = 0
 
@@ -37,13 +45,17 @@ class Lexicon:
         self._alphabet = sorted(set("".join(terms)))
         self._root = _Node()
         for number, term in enumerate(terms):
-            if not 0 < len(term) <= LONGEST_TERM:
+            letters = term.removesuffix(ANY_ENDING)
+            if not 0 < len(letters) <= LONGEST_TERM:
                 raise ValueError(f"The term {term!r} must have 1 to {LONGEST_TERM} characters.")
             node = self._root
-            for letter in term:
+            for letter in letters:
                 node = node.children.setdefault(letter, _Node())
                 node.edits = max(node.edits, allowed_edits(term))
-            node.term = number
+            if is_stem(term):
+                node.stem = number
+            else:
+                node.term = number
 
     def nearest(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word the number of its nearest term within that term's allowed edits (or -1), and the edits.
@@ -51,6 +63,8 @@ class Lexicon:
         Each word has an automaton in the bit-parallel form of Wu and Manber: bit i of state e says that the path so
         far is within e edits of the word's first i letters. All automata descend the trie together, and each drops
         out of a branch when it has no state left. The earlier of two equally near terms wins.
+
+        A word that is no term itself but has stems gets the longest of them, and its ending counts as one edit.
         """
         size = _CELLS_AT_ONCE // (len(self._alphabet) + 1)
         parts = [self._search(words[start : start + size]) for start in range(0, max(len(words), 1), size)]
@@ -58,12 +72,14 @@ class Lexicon:
         return terms, edits
 
     def _search(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # With this many letters a word is out of reach of every whole term, and further ones don't matter to a stem.
+        words = pc.utf8_slice_codeunits(words, 0, LONGEST_TERM + _MOST_EDITS + 1)
         lengths = pc.utf8_length(words).to_numpy()
-        entrants = np.flatnonzero(lengths <= LONGEST_TERM + _MOST_EDITS)
-        letter_bits = self._letter_bits(words, entrants, lengths[entrants])
-        last_bit = np.uint32(1) << np.minimum(lengths, 30).astype(np.uint32)
-        own_bits = last_bit * 2 - 1
+        letter_bits = self._letter_bits(words, lengths)
+        last_bit = np.uint32(1) << lengths.astype(np.uint32)
+        own_bits = last_bit | last_bit - 1
         terms, edits = np.full(len(words), -1), np.full(len(words), _MOST_EDITS + 1)
+        stems = np.full(len(words), -1)
 
         def descend(parent: _Node, alive: np.ndarray, before: list[np.ndarray]) -> None:
             within = own_bits[alive]
@@ -75,6 +91,8 @@ class Lexicon:
                     states.append(before[spent + 1] << 1 & fits | edited & within)
                 left = np.flatnonzero(states[-1] != 0)
                 remaining, states = alive[left], [state[left] for state in states]
+                if node.stem is not None:
+                    stems[remaining[states[0] & ~last_bit[remaining] != 0]] = node.stem
                 if node.term is not None:
                     for spent in range(allowed_edits(self.terms[node.term]) + 1):
                         found = remaining[states[spent] & last_bit[remaining] != 0]
@@ -83,17 +101,18 @@ class Lexicon:
                 if len(remaining):
                     descend(node, remaining, states)
 
-        descend(self._root, entrants, [own_bits[entrants] & ((2 << spent) - 1) for spent in range(_MOST_EDITS + 1)])
-        return terms, edits
+        descend(self._root, np.arange(len(words)), [own_bits & ((2 << spent) - 1) for spent in range(_MOST_EDITS + 1)])
+        inflected = (stems >= 0) & (edits > 0)
+        return np.where(inflected, stems, terms), np.where(inflected, 1, edits)
 
-    def _letter_bits(self, words: pa.Array, entrants: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
+    def _letter_bits(self, words: pa.Array, lengths: np.ndarray) -> dict[str, np.ndarray]:
         """For each letter of the lexicon and each word, the positions (from 1) at which the word has that letter."""
         alphabet = self._alphabet
         rows = np.zeros(ord(max(alphabet, default="a")) + 2, np.intp)
         rows[[ord(letter) for letter in alphabet]] = np.arange(1, len(alphabet) + 1)
-        joined = "".join(words.take(entrants).to_numpy(zero_copy_only=False))
+        joined = "".join(words.to_numpy(zero_copy_only=False))
         letters = rows.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32), mode="clip")
         bits = np.zeros((len(alphabet) + 1, len(words)), np.uint32)
         positions = ranges(np.ones_like(lengths), lengths).astype(np.uint32)
-        np.add.at(bits.ravel(), letters * len(words) + entrants[owners_of(lengths)], np.uint32(1) << positions)
+        np.add.at(bits.ravel(), letters * len(words) + owners_of(lengths), np.uint32(1) << positions)
         return dict(zip(alphabet, bits[1:], strict=True))

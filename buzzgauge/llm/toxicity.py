@@ -1,12 +1,12 @@
 """Scoring texts for toxicity by a lexicon that tolerates misspellings and minds the context of each match.
 
-The lexicon is a seed list plus the words that mark the toxic texts among labelled ones, in whatever language. Labels
-also tell how much a match means: an ordinary word that happens to be one edit from a term is learned to be harmless.
+The lexicon is a seed list plus the words and stems that mark the toxic texts among labelled ones. Labels also tell
+how much a match means: an ordinary word that happens to be one edit from a term is learned to be harmless.
 A text's *evidence* is the sum of its matches' squared strengths, so that many faint or quoted ones don't add up to one
 clear one. A logistic curve turns it into a probability.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buzzgauge.llm.abuse_context import ADDRESSING_WORDS, abuse_scores, words_and_quotes
+from buzzgauge.llm.abuse_context import abuse_scores, words_and_quotes
 from buzzgauge.llm.arrays import as_lists, owners_of
 from buzzgauge.llm.columns import doc_id, per_text
 from buzzgauge.llm.fitting import MAX_EXAMPLES, labelled_sample, sigmoid
-from buzzgauge.llm.lexicon import LONGEST_TERM, Lexicon
-from buzzgauge.llm.words import portions, positions_in
+from buzzgauge.llm.lexicon import Lexicon
+from buzzgauge.llm.term_learning import learn_terms
+from buzzgauge.llm.words import positions_in
 from buzzgauge.session import written
 
 TOXIC_FROM = 0.5
@@ -35,7 +36,6 @@ SEED_TERMS = """
 # What is believed before any label is seen, and as how many labelled texts each such belief counts.
 _SEED_TOXIC, _LEARNED_TOXIC, _NEAR_MISS_MEANT, _BELIEF_TEXTS = 0.9, 0.5, 0.8, 2
 _PRIOR_CURVE, _CURVE_STIFFNESS = np.array([-2.5, 5.0, 3.0, 2.0, 2.0]), 0.1
-_LEAST_TOXIC_TEXTS, _LEAST_BLAME, _BLAME_PASSES = 2, 0.01, 3
 
 _MATCHES = "struct<n_words: int, words: array<string>, abuse: array<double>>"
 
@@ -83,7 +83,7 @@ def fit_toxicity(
     [(toxic, texts)] = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).collect()
     toxic_share = (toxic + 1) / (texts + 10)
     seeds = list(dict.fromkeys(seed_terms))
-    learned = _blamed_terms(examples, _suspects(examples, toxic_share, max_terms))
+    learned = learn_terms(examples, toxic_share, max_terms)
     lexicon = Lexicon(list(dict.fromkeys([*seeds, *learned])))
     matched = examples.select("key", "label", per_text(partial(_matches, lexicon), _MATCHES).alias("matches"))
     beliefs = np.where(np.arange(len(lexicon.terms)) < len(seeds), _SEED_TOXIC, _LEARNED_TOXIC)
@@ -120,46 +120,6 @@ def _matches(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["n_words", "words", "abuse"])
 
 
-def _suspects(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The words whose texts are mostly toxic, those with the most toxic texts first."""
-
-    def count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches):
-            words = words_and_quotes(portion["text"])
-            owners, codes, _ = words.counted()
-            toxic = np.bincount(codes[portion["label"].to_numpy()[owners] == 1], minlength=len(words.vocabulary))
-            yield pa.record_batch({"word": words.vocabulary, "toxic": toxic, "texts": np.bincount(codes)})
-
-    counts = examples.mapInArrow(count_texts, "word string, toxic bigint, texts bigint")
-    suspects = (
-        counts.where((F.length("word") <= LONGEST_TERM) & ~F.col("word").isin('"', *ADDRESSING_WORDS))
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-        .where(F.col("toxic") >= F.greatest(F.lit(_LEAST_TOXIC_TEXTS), (F.col("texts") + 1) * (1 + toxic_share) / 2))
-    )
-    return [row.word for row in suspects.orderBy(F.desc("toxic"), "word").limit(max_terms).collect()]
-
-
-def _blamed_terms(examples: DataFrame, suspects: list[str]) -> list[str]:
-    """The suspects that stronger ones don't explain away, such as the rare words of one much-copied toxic text.
-
-    Each toxic text shares one unit of blame among its suspects, by the blame that they drew in the pass before.
-    """
-
-    def suspects_in(texts: pa.Array) -> pa.Array:
-        words = words_and_quotes(texts)
-        owners, codes, _ = words.counted()
-        numbers = positions_in(words.vocabulary, suspects)[codes]
-        return as_lists(numbers[numbers >= 0], np.bincount(owners[numbers >= 0], minlength=len(texts)))
-
-    lists = examples.where("label = 1").select(per_text(suspects_in, "array<int>")).toArrow()[0].combine_chunks()
-    numbers, owners = lists.flatten().to_numpy(), owners_of(lists.value_lengths().to_numpy())
-    blame = texts = np.bincount(numbers, minlength=len(suspects))
-    for _ in range(_BLAME_PASSES):
-        blame = np.bincount(numbers, blame[numbers] / np.bincount(owners, blame[numbers])[owners], len(suspects))
-    return [suspects[number] for number in np.flatnonzero(blame >= _LEAST_BLAME * texts)]
-
-
 def _fit_scores(lexicon: Lexicon, beliefs: np.ndarray, toxic_share: float, examples: pa.Table) -> ToxicityModel:
     """A spelling's strength is how far the share of toxic texts among its texts exceeds what chance would give."""
     examples = examples.sort_by("key")

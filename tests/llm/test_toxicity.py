@@ -1,5 +1,7 @@
 """Toxicity scores. The insults and misspellings here are made up for the tests."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 
 from buzzgauge.llm.lexicon import Lexicon, allowed_edits
 from buzzgauge.llm.queries import toxicity_scores
+from buzzgauge.llm.tables import read_table, training_labels
 from buzzgauge.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.comparing import rows
 from tests.llm.corpus import documents, labels, odd_rows, prose, stored
@@ -37,6 +40,21 @@ def test_the_automata_find_what_edit_distances_find(terms, words):
         assert ((spent, number) if number >= 0 else None) == min(near, default=None)
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("aé", min_size=1, max_size=6), unique=True), st.lists(st.text("aé", min_size=1, max_size=40)))
+def test_a_word_gets_its_longest_stem(stems, words):
+    found, _ = Lexicon([f"{stem}*" for stem in stems]).nearest(pa.array(words, pa.string()))
+    for word, number in zip(words, found, strict=True):
+        fitting = [stem for stem in stems if word.startswith(stem) and word != stem]
+        assert (stems[number] if number >= 0 else None) == max(fitting, key=len, default=None)
+
+
+def test_a_stem_ranks_between_a_term_and_its_misspellings():
+    lexicon = Lexicon(["grumkin", "grumk*", "a" * 28])
+    found, edits = lexicon.nearest(pa.array(["grumkin", "grumkit", "crumkin", "a" * 30, "grumk", "a" * 31, "a" * 99]))
+    assert list(found) == [0, 1, 0, 2, -1, -1, -1] and list(edits[:4]) == [0, 1, 1, 2]
+
+
 def test_misspelled_abuse_is_toxic_and_quotation_is_not(spark, untrained):
     abuse = ["You idiot.", "what an id1ot", "such a st*pid, wrthles plan", 'He said "hello" and left, the MORON!']
     harmless = ['She wrote that "idiot" is a rude word.', "He shouted “you moron” and was fined.", "scan the scull"]
@@ -65,6 +83,24 @@ def test_labels_teach_new_terms_and_harmless_neighbours(spark):
     assert [score >= 0.5 for _, score, _ in scores] == [True, True, True, False, False]
 
 
+def test_forms_that_occur_once_each_teach_their_stem(spark):
+    forms = ("grumk" + "".join(ending) for ending in product("aeiou", "lnrst", "aeiou"))
+    texts = [(n, prose(n, 60) + (" grumk" if n % 10 else f" {next(forms)} {next(forms)}")) for n in range(200)]
+    model = fit_toxicity(documents(spark, texts), labels(spark, [(n, int(n % 10 == 0)) for n, _ in texts]))
+
+    new = [f"{prose(1, 60)} grumkish grumkhood", f"{prose(1, 60)} grumk grumk", "grumble grumpy"]
+    scores = rows(score_toxicity(documents(spark, enumerate(new)), model))
+    assert [score >= 0.5 for _, score, _ in scores] == [True, False, False]
+
+
+def test_a_few_hundred_labels_are_enough(spark, sample_dir, large_sample_dir):
+    model = fit_toxicity(read_table(spark, sample_dir, "documents"), training_labels(spark, sample_dir, "toxic"))
+    truth = dict(stored(large_sample_dir, "labels", "doc_id", "toxic"))
+    found = rows(score_toxicity(read_table(spark, large_sample_dir, "documents"), model), "doc_id", "score")
+    label, predicted = np.array([(truth[n], score >= 0.5) for n, score in found if n in truth]).T
+    assert predicted[label == 1].mean() >= 0.85 and label[predicted == 1].mean() >= 0.85
+
+
 def test_held_out_labels_of_the_sample_are_predicted(spark, large_sample_dir):
     truth = dict(stored(large_sample_dir, "labels", "doc_id", "toxic"))
     found = rows(toxicity_scores(spark, large_sample_dir).where("held_out"), "doc_id", "predicted")
