@@ -11,13 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from buzzgauge.llm.arrays import as_lists, as_strings, offsets_of, owners_of, ranges, run_sums
+from buzzgauge.llm.arrays import as_lists, as_strings, offsets_of, ranges, run_sums
 from buzzgauge.llm.words import positions_in
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # How the models write a space.
 SPACE_MARK = "▁"
-# The cost of a lattice grows with the square of its word's length, so longer words are cut into parts of this length.
+# The cost of a lattice grows with the square of its word's length, so longer words are cut between two of their pieces.
 LONGEST_WORD = 1024
 # In a path, a number from here on records a piece as `id * LONGEST_WORD + start`. Those below are costs.
 PIECE_MARK = 2**60
@@ -75,7 +75,10 @@ class PieceModel:
         return pa.table({"piece": list(steps), "step": list(steps.values())})
 
     def split(self, texts: pa.Array) -> pa.ListArray:
-        """Normalise the texts and cut them into words, between any two characters that no piece has side by side."""
+        """Normalise the texts and cut them into words, between any two characters that no piece has side by side.
+
+        Where that leaves a word beyond `LONGEST_WORD`, its text gets further cuts. No cut changes the ids.
+        """
         normalised = [self._processor.normalize(text) for text in texts.to_pylist()]
         text_starts = offsets_of(np.array([len(text) for text in normalised]))
         joined = "".join(normalised)
@@ -83,7 +86,10 @@ class PieceModel:
         is_cut = np.ones(len(joined) + 1, bool)
         is_cut[1:-1] = ~self._joinable[letters[:-1], letters[1:]]
         is_cut[text_starts] = True
-        cuts = _with_long_words_cut(np.flatnonzero(is_cut))
+        cuts = np.flatnonzero(is_cut)
+        for number in np.unique(np.searchsorted(text_starts, cuts[:-1][np.diff(cuts) > LONGEST_WORD], "right") - 1):
+            is_cut[text_starts[number] + self._further_cuts(texts[number].as_py())] = True
+        cuts = np.flatnonzero(is_cut)
 
         encoded = np.frombuffer(joined.encode() + b" ", np.uint8)
         words = as_strings(encoded, np.flatnonzero(encoded & 0xC0 != 0x80)[cuts])
@@ -114,6 +120,19 @@ class PieceModel:
         """By id, the UTF-8 bytes that each piece stands for."""
         return [self._surface(i) for i in range(self._processor.get_piece_size())]
 
+    def _further_cuts(self, text: str) -> np.ndarray:
+        """Places in the normalised text, less than `LONGEST_WORD` apart, at which the library ends a piece.
+
+        No merge and no edge of the best path crosses such a place, so both sides can be segmented alone.
+        """
+
+        def characters(piece: str) -> int:
+            is_byte = self._processor.is_byte(self._processor.piece_to_id(piece))
+            return int(piece[3:5], 16) & 0xC0 != 0x80 if is_byte else len(piece)
+
+        ends = np.cumsum([characters(piece) for piece in self._processor.encode(text, out_type=str)])
+        return ends[np.unique(ends // (LONGEST_WORD // 4), return_index=True)[1]]
+
     def _surface(self, piece_id: int) -> bytes:
         piece = self._processor.id_to_piece(piece_id)
         if self._processor.is_byte(piece_id):
@@ -146,10 +165,3 @@ def _merges(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
         merges.append(rank * LONGEST_WORD + middle)
         cuts.remove(middle)
     return merges
-
-
-def _with_long_words_cut(cuts: np.ndarray) -> np.ndarray:
-    parts = -(-np.diff(cuts) // LONGEST_WORD)
-    if parts.max(initial=1) == 1:
-        return cuts
-    return np.append(cuts[owners_of(parts)] + LONGEST_WORD * ranges(np.zeros_like(parts), parts), cuts[-1])

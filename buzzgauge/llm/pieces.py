@@ -44,8 +44,8 @@ def encode(
     """`doc_id`, the small columns in `carry`, and the piece `ids` of every whole text.
 
     A null or empty text has no ids. A character without a piece becomes its bytes, or one unknown id if the model has
-    no byte pieces. The ids are those of the SentencePiece library, except where two unigram paths tie and near
-    the cuts in a word of more than `LONGEST_WORD` characters. There they still decode to the same text.
+    no byte pieces. The ids are those of the SentencePiece library, for words of any length, except where two unigram
+    paths tie or unknown ids follow each other, which the library merges.
     """
     blocks = coded_blocks(docs.select(doc_id(), *carry, "text"), model.split, block_bytes)
     [(asked_words,)] = blocks.agg(F.sum(F.size("vocabulary"))).collect()

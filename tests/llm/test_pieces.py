@@ -68,6 +68,14 @@ def test_a_word_beyond_the_longest_still_makes_the_round_trip(spark, model):
     assert rows(encode(documents(spark, [(1, text)]), model).select(decode("ids", model))) == [(text,)]
 
 
+def test_words_beyond_the_longest_get_the_librarys_ids(spark, model, library):
+    chance = random.Random(3)
+    runs = [unit * 3 * LONGEST_WORD for unit in [" ", "-", "=", "a", "the"]]
+    runs += ["".join(chance.choices(letters, k=5 * LONGEST_WORD)) for letters in ["ACGT", "aeinrst"]]
+    docs = list(enumerate(["short", *runs, *(f"🙂 𐍈\n{run}é\t{run}" for run in runs), ""]))
+    assert_like_library(encode(documents(spark, docs), model), docs, library)
+
+
 def test_a_unigram_model_takes_the_likeliest_path(spark):
     chance = random.Random(2)
     spellings = ["".join(letters) for size in [1, 2, 3] for letters in product("abcdef", repeat=size)]
