@@ -21,7 +21,7 @@ from buzzgauge.llm.lexicon import ANY_ENDING, LONGEST_TERM, is_stem
 from buzzgauge.llm.words import Words, portions, positions_in
 
 _STEM_LENGTHS = range(4, 9)
-_LEAST_TOXIC_TEXTS, _LEAST_BLAME, _BLAME_PASSES = 2, 0.05, 3
+_LEAST_TOXIC_TEXTS, _LEAST_BLAME, _BLAME_PASSES = 2, 0.02, 3
 
 
 def learn_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
