@@ -58,6 +58,30 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE lowered AS (
+  SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents),
+words AS (
+  SELECT doc_id, len(listed) AS n_words, unnest(listed) AS word, generate_subscripts(listed, 1) AS place
+  FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS listed FROM lowered)),
+shingles AS (
+  SELECT DISTINCT doc_id,
+    string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+  FROM words QUALIFY place <= greatest(n_words - 4, 1)),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+  SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+  GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+  HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))),
+reached AS (
+  SELECT doc_id, doc_id AS other FROM sizes
+  UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def _with_predictions(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     further = scores.drop("doc_id", "score").columns

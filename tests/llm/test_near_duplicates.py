@@ -10,8 +10,8 @@ import pytest
 
 from buzzgauge.llm.minhash import MinHash, survivors
 from buzzgauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from buzzgauge.llm.queries import near_duplicates
-from tests.comparing import rows
+from buzzgauge.llm.queries import NEAR_DUPLICATES_SQL, near_duplicates
+from tests.comparing import assert_same, rows, run_sql
 from tests.llm.corpus import documents, odd_rows, prose, stored, words_of
 
 
@@ -33,8 +33,10 @@ def numbered(start: int, stop: int, stem: str = "w") -> str:
     return " ".join(f"{stem}{n}" for n in range(start, stop))
 
 
-def test_the_sample_equals_brute_force(spark, sample_dir):
-    assert rows(near_duplicates(spark, sample_dir)) == brute_force(stored(sample_dir, "documents", "doc_id", "text"))
+def test_the_sample_equals_brute_force_and_the_sql(spark, sample_dir):
+    classes = near_duplicates(spark, sample_dir).toArrow()
+    assert rows(classes) == brute_force(stored(sample_dir, "documents", "doc_id", "text"))
+    assert_same(classes, run_sql(NEAR_DUPLICATES_SQL, sample_dir))
 
 
 def test_borderline_families_chains_and_the_threshold_itself_over_small_tables(spark):
