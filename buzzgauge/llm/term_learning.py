@@ -93,12 +93,17 @@ def _blamed(suspects: Sequence[str], by_text: pa.ListArray) -> list[str]:
     """The suspects that stronger ones don't explain away, such as the rare words of one much-copied toxic text.
 
     Each toxic text shares one unit of blame among its suspects, by the blame that they drew in the pass before. A
-    suspect word under a blamed stem stays too, since only whole words are found in misspelled form.
+    suspect word under a blamed stem stays too, since only whole words are found in misspelled form. A stem under one
+    with more blame goes, since it would take the forms from which that one's strength is learned.
     """
     numbers, owners = by_text.flatten().to_numpy(), owners_of(by_text.value_lengths().to_numpy())
     blame = texts = np.bincount(numbers, minlength=len(suspects))
     for _ in range(_BLAME_PASSES):
         blame = np.bincount(numbers, blame[numbers] / np.bincount(owners, blame[numbers])[owners], len(suspects))
-    blamed = {suspects[number] for number in np.flatnonzero(blame >= _LEAST_BLAME * texts)}
-    blamed.update([term for term in suspects if not is_stem(term) and blamed.intersection(_wider_stems(term))])
-    return [term for term in suspects if term in blamed]
+    blamed = {suspects[number]: blame[number] for number in np.flatnonzero(blame >= _LEAST_BLAME * texts)}
+
+    def stays(term: str) -> bool:
+        own, wider = blamed.get(term, 0), max((blamed.get(stem, 0) for stem in _wider_stems(term)), default=0)
+        return own > wider if is_stem(term) else own + wider > 0
+
+    return list(filter(stays, suspects))
