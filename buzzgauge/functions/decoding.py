@@ -1,11 +1,12 @@
 """Decoding message bytes that hold a JSON object or a Python dict literal.
 
 One Arrow function makes every message fit for Spark's JSON reader, which then builds the records.
-Regular messages (see `regular_form`), which are nearly all, are respelled a batch at a time. Only the
+Regular messages (see `regular_form`), which are nearly all, are respelled a megabyte at a time. Only the
 others (broken, wrongly typed, unusually escaped) are read one by one. Both routes give the same values.
 """
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +22,8 @@ cloudpickle.register_pickle_by_value(literals)
 cloudpickle.register_pickle_by_value(regular_form)
 
 _RESPELLED = pa.struct({"readable": pa.string(), "reason": pa.string(), "json": pa.string(), "fields": pa.int32()})
+# Respelling holds several copies of its input at once, and a worker keeps the memory that it has once needed.
+_SLICE_BYTES = 1024 * 1024
 
 
 def with_record(
@@ -49,8 +52,7 @@ def with_record(
             whole = payload.decode()
         return {"readable": json.dumps(literals.conform(found, schema)), "json": whole, "fields": len(found)}
 
-    @F.arrow_udf("readable string, reason string, json string, fields int")
-    def respell(payloads: pa.Array, is_utf8: pa.Array) -> pa.Array:
+    def respell_slice(payloads: pa.Array, is_utf8: pa.Array) -> pa.Array:
         texts = regular_form.regular_texts(pc.if_else(is_utf8, payloads, None), patterns)
         no_texts, no_numbers = pa.nulls(len(texts), pa.string()), pa.nulls(len(texts), pa.int32())
         regular = [texts, no_texts, regular_form.double_quoted(texts) if keep_json else no_texts, no_numbers]
@@ -60,6 +62,14 @@ def with_record(
         columns = [pc.replace_with_mask(most, irregular, rest) for most, rest in zip(regular, repaired.flatten())]
         return pa.StructArray.from_arrays(columns, fields=list(_RESPELLED))
 
+    @F.arrow_udf("readable string, reason string, json string, fields int")
+    def respell(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for payloads, is_utf8 in batches:
+            for part in regular_form.slices(payloads, _SLICE_BYTES):
+                # Slices are copied, because Arrow's `if_else` misreads texts that start at an offset.
+                yield respell_slice(pa.concat_arrays([payloads[part]]), pa.concat_arrays([is_utf8[part]]))
+        pa.default_memory_pool().release_unused()
+
     # Later filters must not copy either step and run it twice. They move below neither a
     # non-deterministic function nor a generator.
     respelled = respell.asNondeterministic()("value", F.is_valid_utf8(F.col("value").cast("string")))

@@ -11,8 +11,10 @@ Arrow matches a pattern in one step per byte. On a pattern of this size that is
 import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
@@ -57,6 +59,13 @@ def regular_patterns(schema: StructType, python_literals: bool = True) -> list[s
     return [rf"\A{_typed_value(schema, spelling, _DEPTH)}\z" for spelling in spellings]
 
 
+def slices(payloads: pa.Array, size: int) -> list[slice]:
+    """Cut a batch into runs of whole messages that hold at most `size` bytes besides their last message."""
+    lengths = pc.binary_length(payloads).fill_null(0).to_numpy()
+    _, firsts = np.unique((lengths.cumsum() - lengths) // size, return_index=True)
+    return [slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(payloads)])]
+
+
 def regular_texts(utf8_payloads: pa.Array, patterns: Sequence[str]) -> pa.Array:
     """The text of each regular message, ready for the JSON reader; null for any other."""
     texts = utf8_payloads

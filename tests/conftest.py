@@ -4,10 +4,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from buzzgauge.functions import regular_form
 from buzzgauge.operators.lookups import BROADCAST_LIMIT_SETTING
 from buzzgauge.session import build_session, session_settings
+from buzzgauge.sources.files import Location
 from buzzgauge.sources.lake import Lake
-from tests.building import DataFolder, Inbox
+from tests.building import DataFolder, Inbox, day, message, post
 from tests.odd_rows import write_sample_with_odd_rows
 
 
@@ -76,3 +78,28 @@ def no_broadcasts(spark) -> Iterator[None]:
     """Take the ways that tables too large to broadcast would take."""
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def bulky_dir(data, monkeypatch) -> str:
+    """Tables with 40 made-up messages of 100 KB each. Decoding fails if it garbles one or takes over 2 MB at once."""
+    values = [post(str(n), "a") | {"padding": "x " * 50_000} for n in range(40)]
+    values[20:20] = [None, "{'cut': "]
+    messages = [message(offset, value) for offset, value in enumerate(values)]
+    sent, regular_texts = {row[-1] for row in messages}, regular_form.regular_texts
+
+    def guarded(payloads, patterns):
+        if payloads.nbytes > 2_000_000:
+            raise MemoryError(f"{payloads.nbytes} bytes are decoded at once")
+        if not set(payloads.to_pylist()) <= sent:
+            raise ValueError("A message was garbled")
+        return regular_texts(payloads, patterns)
+
+    monkeypatch.setattr(regular_form, "regular_texts", guarded)
+    monkeypatch.setattr(Location, "leaves_cores_idle", lambda _: False)
+    return data.folder(
+        post_messages=messages,
+        post_archive=[(day(0), post("0", "a"))],
+        word_stats=[(day(0), "a", 1.0, 0.0)],
+        keyword_subscriptions=[(1, "a")],
+    )
