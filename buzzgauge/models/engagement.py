@@ -9,14 +9,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzgauge.functions.text import distinct_words
 from buzzgauge.operators.lookups import fits_broadcast, lookup_join
 from buzzgauge.operators.posts import post_facts
 from buzzgauge.operators.relational import having
-from buzzgauge.session import cached, written
+from buzzgauge.session import cached, tasks_for, written
 
 # Each kind of trait, with the number of average posts that are mixed into a value's own to steady it.
 TRAIT_PRIORS = {"author": 1, "sound": 10, "challenge": 20, "word": 50}
@@ -38,9 +38,7 @@ class EngagementModel:
         """The `id`, `label` and `prediction` of each of `post_examples`. Unknown traits count as average."""
         if self.regression is None:
             return examples.select("id", "label", F.lit(0.0).alias("prediction"))
-        # A shuffle join first looks for hot traits, and so reads the examples twice.
-        examples = examples if self.is_small else written(examples)
-        features = _features(examples.withColumn("fold", F.lit(_ALL_FOLDS)), self.effects, self.is_small)
+        features = _features(_numbered(examples, F.lit(_ALL_FOLDS)), self.effects, self.is_small)
         return self.regression.transform(_as_vectors(features)).select("id", "label", "prediction")
 
 
@@ -67,7 +65,7 @@ def fit_engagement(examples: DataFrame) -> EngagementModel:
     An example's traits are described by the other folds only. Its own label would otherwise leak
     into its features, and the regression would trust rare traits far too much.
     """
-    examples = written(examples.withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(_FOLDS))))
+    examples = _numbered(examples, F.pmod(F.xxhash64("id"), F.lit(_FOLDS)))
     [(average,)] = examples.agg(F.avg("label")).collect()
     outside = [F.col("fold") != fold for fold in range(_ALL_FOLDS + 1)]
     deviation = F.col("label") - F.lit(average).cast("double")
@@ -95,6 +93,11 @@ def engagement_backtest(archive: DataFrame, test_days: int = 2) -> DataFrame:
     return fit_engagement(post_examples(earlier)).predict(new_posts)
 
 
+def _numbered(examples: DataFrame, fold: Column) -> DataFrame:
+    """Add each example's `fold`, and as `example` a number of its own. Writing them keeps the numbers fixed."""
+    return written(examples.withColumns({"example": F.monotonically_increasing_id(), "fold": fold}))
+
+
 def _per_trait(examples: DataFrame, *keep: str) -> DataFrame:
     """One row per example and `trait`, with the number of the trait's `kind` and that kind's `prior`."""
     values = {
@@ -115,16 +118,22 @@ def _per_trait(examples: DataFrame, *keep: str) -> DataFrame:
 
 
 def _features(examples: DataFrame, effects: DataFrame, is_small: bool) -> DataFrame:
-    """Each example's mean effect for every kind of trait, followed by its plain numbers."""
-    effect = F.zeroifnull(F.get("effects", F.col("fold").cast("int")))
-    means = [F.zeroifnull(F.avg(F.when(F.col("kind") == kind, effect))) for kind in range(len(TRAIT_PRIORS))]
-    example = ["id", "label", *_NUMBERS]
-    return (
-        lookup_join(_per_trait(examples, "fold", *example), effects, ["trait"], "left", is_small)
-        .groupBy(example)
-        .agg(F.array(*means, *_NUMBERS).alias("features"))
-        .select("id", "label", "features")
-    )
+    """Each `_numbered` example's mean effect for every kind of trait, followed by its plain numbers.
+
+    An example has many traits, so they travel with its number alone, and the rest is joined to their means.
+    """
+    traits = _per_trait(examples, "example", "fold").drop("prior")
+    tasks = tasks_for(examples.sparkSession, traits.count())
+    effect = F.zeroifnull(F.get("effects", F.col("fold").cast("int"))).alias("effect")
+    found = lookup_join(traits, effects, ["trait"], "left", is_small, tasks).select("example", "kind", effect)
+    # A shuffle join scatters an example's traits, so summing them before they are gathered would save nothing.
+    gathered = found if is_small else found.repartition(tasks, "example")
+    means = [
+        F.zeroifnull(F.avg(F.when(F.col("kind") == number, F.col("effect")))).alias(kind)
+        for number, kind in enumerate(TRAIT_PRIORS)
+    ]
+    described = examples.join(gathered.groupBy("example").agg(*means), "example")
+    return described.select("id", "label", F.array(*TRAIT_PRIORS, *_NUMBERS).alias("features"))
 
 
 def _as_vectors(features: DataFrame) -> DataFrame:

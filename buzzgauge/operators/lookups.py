@@ -19,33 +19,41 @@ _PROBED_SHARE = 0.01
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` against `spark.buzzgauge.broadcastLimitBytes`."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * (len(rows.columns) + 2)
-    [(size,)] = rows.agg(F.sum(row_bytes)).collect()
-    return (size or 0) <= limit
+    [(size,)] = rows.agg(F.sum(_row_bytes(rows))).collect()
+    return (size or 0) <= _broadcast_limit(rows)
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", small: bool | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    small: bool | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join batch rows whose keys are skewed with a lookup table; `how` is `inner` or one of the left joins.
 
-    A lookup that is measured to be small is broadcast, and a larger one goes through `salted_join`.
+    A lookup that is measured to be small is broadcast, and a larger one goes through `salted_join` with `tasks`.
     A loop can measure once with `fits_broadcast` and pass the answer as `small`.
     """
     if small is None:
         small = fits_broadcast(lookup)
-    return facts.join(F.broadcast(lookup), list(on), how) if small else salted_join(facts, lookup, on, how)
+    return facts.join(F.broadcast(lookup), list(on), how) if small else salted_join(facts, lookup, on, how, tasks)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each hot key of `facts` over all tasks.
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", tasks: int | None = None
+) -> DataFrame:
+    """A shuffle join that spreads each hot key of `facts` over all `tasks`, by default the session's number.
 
     Only the lookup rows of hot keys are repeated. A fact takes its salt from the task that reads it,
     which also splits exact copies.
     """
-    salts = _salts_per_key(facts, on)
-    return _with_one_salt(facts, salts).join(_with_every_salt(lookup, salts), [*on, "salt"], how).drop("salt")
+    salts, key = _salts_per_key(facts, on), [*on, "salt"]
+    facts, lookup = _with_one_salt(facts, salts), _with_every_salt(lookup, salts)
+    if tasks:
+        facts, lookup = facts.repartition(tasks, *key), lookup.repartition(tasks, *key)
+    return facts.join(lookup, key, how).drop("salt")
 
 
 @contextmanager
@@ -73,6 +81,14 @@ def kept_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return kept
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    return F.octet_length(F.to_json(F.struct("*"))) + 8 * (len(rows.columns) + 2)
+
+
 def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
     key = F.xxhash64(*on)
     return F.when(key.isin(_hot_values(facts, key)), 4 * shuffle_tasks(facts.sparkSession)).otherwise(1)
