@@ -10,7 +10,7 @@ from buzzgauge.operators.mentions import mentions, quarter_hour, window_volumes
 from buzzgauge.operators.outliers import WORD_WINDOW
 from buzzgauge.operators.posts import per_challenge, timed_facts
 from buzzgauge.operators.relational import having, top_k
-from buzzgauge.session import checkpointed
+from buzzgauge.session import checkpointed, tasks_for
 
 
 def top_posts_of_outliers(posts: DataFrame, outliers: DataFrame, k: int = 3) -> DataFrame:
@@ -82,8 +82,11 @@ def followers(posts: DataFrame, outliers: DataFrame, rule: OutlierRule = DEFAULT
     strengths = outliers.withColumn("strength", F.try_divide("total_mentions", rule.threshold()))
     outlier = [*WORD_WINDOW, "total_mentions"]
     strongest = F.first("words").over(Window.partitionBy("window_start", "id").orderBy(F.desc("strength"), "words"))
+    tasks = _tasks_for_mentions(posts)
+    # Nearly every mention is a group of its own, so they are dealt out by post before they are counted.
     return (
-        _mentions_behind(posts, strengths.select(*outlier, "strength"), "id")
+        _mentions_behind(posts, strengths.select(*outlier, "strength"), "id", tasks=tasks)
+        .repartition(tasks, "window_start", "id")
         .groupBy(*outlier, "strength", "id")
         .count()
         .withColumn("follows", strongest)
@@ -114,6 +117,11 @@ def crossing_times(posts: DataFrame, outliers: DataFrame, rule: OutlierRule = DE
     )
 
 
-def _mentions_behind(posts: DataFrame, outliers: DataFrame, *keep: str) -> DataFrame:
+def _mentions_behind(posts: DataFrame, outliers: DataFrame, *keep: str, tasks: int | None = None) -> DataFrame:
     """The single mentions that make up the outliers. Reading the posts again spares shuffling all the others."""
-    return lookup_join(mentions(posts, quarter_hour(), *keep), checkpointed(outliers), WORD_WINDOW)
+    tasks = tasks or _tasks_for_mentions(posts)
+    return lookup_join(mentions(posts, quarter_hour(), *keep), checkpointed(outliers), WORD_WINDOW, tasks=tasks)
+
+
+def _tasks_for_mentions(posts: DataFrame) -> int:
+    return tasks_for(posts.sparkSession, mentions(posts).count())
