@@ -12,6 +12,7 @@ from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule, sample_devia
 from buzzgauge.functions.times import WINDOWS_PER_DAY
 from buzzgauge.operators.mentions import daily_totals, last_date
 from buzzgauge.operators.relational import having, top_k
+from buzzgauge.session import tasks_for
 
 Pick = Literal["oldest", "newest"]
 
@@ -27,12 +28,12 @@ def rolling_baselines(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFrame
     Days on which the word has no row are skipped, so a rare word's frame reaches further back. The counts are
     already daily, so one shuffle by word serves both for adding up their shares and for the frames.
     """
-    return _with_baseline(daily_totals(counts.repartition("words")), range(days)).drop("total_mentions")
+    return _with_baseline(daily_totals(_by_word(counts)), range(days)).drop("total_mentions")
 
 
 def last_counts(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
     """The daily totals of each word that the frames of later dates can still reach."""
-    return top_k(daily_totals(counts.repartition("words")), days - 1, ["words"], [F.desc("date")]).drop("position")
+    return top_k(daily_totals(_by_word(counts)), days - 1, ["words"], [F.desc("date")]).drop("position")
 
 
 def baseline_changes(shares: DataFrame, loads: Sequence[dt.date], days: int = BASELINE_DAYS) -> DataFrame:
@@ -46,8 +47,7 @@ def baseline_changes(shares: DataFrame, loads: Sequence[dt.date], days: int = BA
     first_new = F.min(F.when(F.size("loads") > 0, F.col("date"))).over(word)
     # Only the dates within reach of a word's new counts are repeated for each of its loads.
     within_reach = (
-        having(shares, "date")
-        .repartition("words")
+        having(_by_word(shares, repeats=len(loads)), "date")
         .groupBy("words", "date", "ingest_date")
         .agg(F.sum("total_mentions").alias("added"))
         .groupBy("words", "date")
@@ -198,6 +198,11 @@ def moving_average(window_counts: DataFrame, preceding: int = 2, following: int
     return window_counts.select("words", "window_end", "total_mentions", smoothed)
 
 
+def _by_word(counts: DataFrame, repeats: int = 1) -> DataFrame:
+    """Deal stored counts out by word, to enough tasks for `repeats` copies of each row."""
+    return counts.repartition(tasks_for(counts.sparkSession, counts.count() * repeats), "words")
+
+
 def _word_days() -> WindowSpec:
     return Window.partitionBy("words").orderBy("date")
 
