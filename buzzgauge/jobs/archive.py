@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from buzzgauge.operators.messages import POSITION, decode_posts, rejected_messages, validate_posts
 from buzzgauge.operators.posts import post_facts
 from buzzgauge.operators.quality import missing_sightings
-from buzzgauge.session import checkpointed
+from buzzgauge.session import checkpointed, tasks_for
 from buzzgauge.sources.lake import Lake
 from buzzgauge.sources.tables import ARCHIVE, ARCHIVE_BY_EVENT_DATE, TOPIC_QUARANTINE
 from buzzgauge.sources.topics import Topic
@@ -15,6 +15,9 @@ from buzzgauge.sources.topics import Topic
 IMPORT_BATCH = -1
 BACKFILL_BATCH = -2
 
+# A whole post takes about as much memory as this many narrow rows.
+_ROWS_PER_POST = 10
+
 
 def import_archive(archive: DataFrame, lake: Lake) -> None:
     """Copy whole days of an existing archive into the lake's. Importing a day again replaces the earlier copy."""
@@ -36,9 +39,12 @@ def backfill(topic: Topic, lake: Lake) -> DataFrame:
 def refile_by_event_date(archive: DataFrame, lake: Lake) -> DataFrame:
     """Write the posts to folders by event day without their exact copies, and report on each day.
 
-    The source archive stays as it is.
+    The source archive stays as it is. Whole posts are shuffled only once: ranges of day and hash
+    bring copies together, and also give files of even size however the posts are spread over the days.
     """
-    lake.replace(ARCHIVE_BY_EVENT_DATE, post_facts(archive.select("value").distinct()))
+    posts = post_facts(archive).select("date", F.xxhash64("value").alias("hash"), "value")
+    filed = posts.repartitionByRange(tasks_for(lake.spark, _ROWS_PER_POST * archive.count()), "date", "hash")
+    lake.replace(ARCHIVE_BY_EVENT_DATE, filed.distinct(), rebalance=False)
     read = post_facts(archive).select("date", "ingest_date")
     kept = lake.read(ARCHIVE_BY_EVENT_DATE).select("date", F.lit(True).alias("kept"))
     return (
