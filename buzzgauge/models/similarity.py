@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from buzzgauge.functions.text import clean_words, clean_words_in_order
 from buzzgauge.operators.keywords import watched_keywords
-from buzzgauge.operators.lookups import fits_broadcast, lookup_join
+from buzzgauge.operators.lookups import lookup_join, tiered_join
 from buzzgauge.operators.posts import post_facts
 from buzzgauge.operators.relational import having, top_k
-from buzzgauge.session import checkpointed, written
+from buzzgauge.session import checkpointed, session_settings, tasks_for, written
 
 # Two words describe each other as far as they meet more often than expected plus this many Poisson deviations.
 # Words that stand everywhere thus describe none, and can't tie every word to every keyword.
@@ -31,19 +31,24 @@ def word_vectors(posts: DataFrame, reach: int = 4) -> DataFrame:
     """
     captions = having(post_facts(posts), "text").select("text").distinct()
     word_lists = written(captions.select(clean_words_in_order(F.col("text")).alias("words")))
-    placed = word_lists.select("words", F.posexplode("words").alias("place", "word"))
     before, after = F.col("place"), F.array_size("words") - 1 - F.col("place")
     neighbours = F.least(before, F.lit(reach)) + F.least(after, F.lit(reach))
-    totals = written(placed.groupBy("word").agg(F.sum(neighbours).cast("double").alias("word_total")))
+    totals = written(_placed(word_lists).groupBy("word").agg(F.sum(neighbours).cast("double").alias("word_total")))
+    [(grand_total,)] = totals.agg(F.zeroifnull(F.sum("word_total"))).collect()
 
-    meetings = _meetings(placed, reach)
-    small = fits_broadcast(totals)
-    for side in ("word", "context"):
-        meetings = lookup_join(meetings, totals.toDF(side, f"{side}_total"), [side], small=small)
-    expected = F.col("word_total") * F.col("context_total") / totals.agg(F.sum("word_total")).scalar()
+    # A weight is the same in both directions, so each pair is weighed once and mirrored last.
+    pairs = _meetings(word_lists, reach, tasks_for(posts.sparkSession, grand_total / 2))
+    for side in ("lesser", "greater"):
+        pairs = tiered_join(pairs, totals.toDF(side, f"{side}_total"), [side], f"{side}_total")
+    expected = F.col("lesser_total") * F.col("greater_total") / grand_total
     surprise = F.log(F.col("meetings") / (F.col("expected") + _BEYOND_CHANCE * F.sqrt("expected")))
     weight = (surprise * _trust(F.col("meetings"), _DOUBTFUL_MEETINGS)).alias("weight")
-    return meetings.withColumn("expected", expected).select("word", "context", weight).where("weight > 0")
+    both_ways = F.array(
+        F.struct(F.col("lesser").alias("word"), F.col("greater").alias("context")),
+        F.struct(F.col("greater").alias("word"), F.col("lesser").alias("context")),
+    )
+    weighed = pairs.withColumn("expected", expected).select("lesser", "greater", weight).where("weight > 0")
+    return weighed.select(F.inline(both_ways), "weight")
 
 
 def suggest_keywords(posts: DataFrame, subscriptions: DataFrame, k: int = 10) -> DataFrame:
@@ -58,8 +63,9 @@ def suggest_keywords(posts: DataFrame, subscriptions: DataFrame, k: int = 10) ->
     own_words = checkpointed(own_words)
     contexts = lookup_join(vectors, own_words, ["word"]).groupBy("keyword", "context")
     watched = checkpointed(contexts.agg(F.sum("weight").alias("weight")))
+    tasks = tasks_for(posts.sparkSession, vectors.count())
     overlaps = (
-        lookup_join(vectors, watched.withColumnRenamed("weight", "keyword_weight"), ["context"])
+        lookup_join(vectors, watched.withColumnRenamed("weight", "keyword_weight"), ["context"], tasks=tasks)
         .groupBy("keyword", "word")
         .agg(F.sum(F.col("weight") * F.col("keyword_weight")).alias("overlap"), F.count("*").alias("shared_contexts"))
         .join(own_words, ["keyword", "word"], "left_anti")
@@ -78,16 +84,21 @@ def _trust(evidence: Column, doubtful: int) -> Column:
     return evidence / (evidence + doubtful)
 
 
-def _meetings(placed: DataFrame, reach: int) -> DataFrame:
-    """How often each `word` and each other one, its `context`, stand within `reach` places, in both directions."""
-    both_ways = F.array(
-        F.struct(F.col("lesser").alias("word"), F.col("greater").alias("context")),
-        F.struct(F.col("greater").alias("word"), F.col("lesser").alias("context")),
-    )
-    return (
-        placed.select("word", F.explode(F.slice("words", F.col("place") + 2, reach)).alias("follower"))
+def _placed(word_lists: DataFrame) -> DataFrame:
+    return word_lists.select("words", F.posexplode("words").alias("place", "word"))
+
+
+def _meetings(word_lists: DataFrame, reach: int, tasks: int) -> DataFrame:
+    """How often each `lesser` word and each `greater` one stand within `reach` places, as a written table.
+
+    A small file of captions holds very many pairs. They are counted by `tasks` tasks on both sides of their shuffle.
+    """
+    pairs = (
+        _placed(word_lists.repartition(tasks, F.xxhash64("words")))
+        .select("word", F.explode(F.slice("words", F.col("place") + 2, reach)).alias("follower"))
         .where(F.col("word") != F.col("follower"))
         .groupBy(F.least("word", "follower").alias("lesser"), F.greatest("word", "follower").alias("greater"))
         .agg(F.count("*").alias("meetings"))
-        .select(F.inline(both_ways), "meetings")
     )
+    with session_settings(word_lists.sparkSession, {"spark.sql.shuffle.partitions": str(tasks)}):
+        return written(pairs)
