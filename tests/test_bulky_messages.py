@@ -17,3 +17,7 @@ def test_slices_hold_every_message_whole_and_in_order():
 def test_the_conversion_to_json_decodes_in_slices(spark, bulky_dir):
     found = rows(ingestion.message_to_json(spark, bulky_dir), "msg_offset", "post_text")
     assert found == [(offset, "a") for offset in range(42) if offset not in (20, 21)]
+
+
+def test_the_detector_decodes_in_slices(spark, bulky_dir):
+    assert rows(live.stream_outlier_detection(spark, bulky_dir), "words", "total_mentions") == [("a", 40)]
