@@ -21,3 +21,7 @@ def test_the_conversion_to_json_decodes_in_slices(spark, bulky_dir):
 
 def test_the_detector_decodes_in_slices(spark, bulky_dir):
     assert rows(live.stream_outlier_detection(spark, bulky_dir), "words", "total_mentions") == [("a", 40)]
+
+
+def test_bursts_are_decoded_in_slices(spark, bulky_dir):
+    assert rows(keywords.stream_keyword_bursts(spark, bulky_dir), "keyword", "total_mentions") == [("a", 40)]
