@@ -25,3 +25,7 @@ def test_the_detector_decodes_in_slices(spark, bulky_dir):
 
 def test_bursts_are_decoded_in_slices(spark, bulky_dir):
     assert rows(keywords.stream_keyword_bursts(spark, bulky_dir), "keyword", "total_mentions") == [("a", 40)]
+
+
+def test_the_backfill_decodes_in_slices(spark, bulky_dir):
+    assert rows(ingestion.topic_backfill(spark, bulky_dir), "id") == sorted((str(n),) for n in range(1, 40))
