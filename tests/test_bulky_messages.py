@@ -29,3 +29,8 @@ def test_bursts_are_decoded_in_slices(spark, bulky_dir):
 
 def test_the_backfill_decodes_in_slices(spark, bulky_dir):
     assert rows(ingestion.topic_backfill(spark, bulky_dir), "id") == sorted((str(n),) for n in range(1, 40))
+
+
+def test_the_quarantine_decodes_in_slices(spark, bulky_dir):
+    found = rows(ingestion.message_quarantine(spark, bulky_dir), "msg_offset", "reason")
+    assert found == [(20, "empty"), (21, "unparsable")]
