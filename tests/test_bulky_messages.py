@@ -34,3 +34,8 @@ def test_the_backfill_decodes_in_slices(spark, bulky_dir):
 def test_the_quarantine_decodes_in_slices(spark, bulky_dir):
     found = rows(ingestion.message_quarantine(spark, bulky_dir), "msg_offset", "reason")
     assert found == [(20, "empty"), (21, "unparsable")]
+
+
+def test_the_lateness_sweep_decodes_in_slices(spark, bulky_dir):
+    expected = run_sql(ingestion.LATENESS_LIMIT_SWEEP_SQL, bulky_dir)
+    assert_same(ingestion.lateness_limit_sweep(spark, bulky_dir), expected)
