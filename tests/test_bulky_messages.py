@@ -39,3 +39,7 @@ def test_the_quarantine_decodes_in_slices(spark, bulky_dir):
 def test_the_lateness_sweep_decodes_in_slices(spark, bulky_dir):
     expected = run_sql(ingestion.LATENESS_LIMIT_SWEEP_SQL, bulky_dir)
     assert_same(ingestion.lateness_limit_sweep(spark, bulky_dir), expected)
+
+
+def test_the_post_state_decodes_in_slices(spark, bulky_dir):
+    assert rows(ingestion.post_latest_upsert(spark, bulky_dir), "id") == sorted((str(n),) for n in range(40))
