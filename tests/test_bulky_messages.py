@@ -43,3 +43,7 @@ def test_the_lateness_sweep_decodes_in_slices(spark, bulky_dir):
 
 def test_the_post_state_decodes_in_slices(spark, bulky_dir):
     assert rows(ingestion.post_latest_upsert(spark, bulky_dir), "id") == sorted((str(n),) for n in range(40))
+
+
+def test_the_archive_decodes_in_slices(spark, bulky_dir):
+    assert rows(ingestion.stream_raw_archive(spark, bulky_dir), "id") == sorted((str(n),) for n in range(40))
