@@ -7,15 +7,17 @@ others (broken, wrongly typed, unusually escaped) are read one by one. Both rout
 
 import json
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buzzgauge.functions import literals, regular_form
+from buzzgauge.session import session_settings
 
 # The helpers travel inside the tasks, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(literals)
@@ -24,6 +26,16 @@ cloudpickle.register_pickle_by_value(regular_form)
 _RESPELLED = pa.struct({"readable": pa.string(), "reason": pa.string(), "json": pa.string(), "fields": pa.int32()})
 # Respelling holds several copies of its input at once, and a worker keeps the memory that it has once needed.
 _SLICE_BYTES = 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark send messages to Python a slice at a time, in the actions and streams that a `with` block starts.
+
+    Otherwise a worker takes in 10,000 messages at once and only then slices them, and a long task leaves it
+    with room for several such batches. A session that has chosen its own batch size keeps it.
+    """
+    return session_settings(spark, {BATCH_BYTES_SETTING: spark.conf.get(BATCH_BYTES_SETTING, str(_SLICE_BYTES))})
 
 
 def with_record(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from buzzgauge.functions.decoding import small_batches
 from buzzgauge.operators.messages import decode_posts
 from buzzgauge.operators.relational import latest_per_key
 from buzzgauge.session import cached, is_single_process, session_settings
@@ -100,7 +101,11 @@ def start_query(
     With `report_state_size` the progress reports count the rows of the state, at the price of a lookup for each write.
     """
     trigger = {"availableNow": True} if options.interval is None else {"processingTime": options.interval}
-    with _STARTING, session_settings(lake.spark, _stream_settings(lake, output_mode, report_state_size)):
+    with (
+        _STARTING,
+        session_settings(lake.spark, _stream_settings(lake, output_mode, report_state_size)),
+        small_batches(lake.spark),
+    ):
         return (
             rows.writeStream.foreachBatch(write_batch)
             .queryName(f"{name}_{zlib.crc32(lake.root.encode()):08x}")

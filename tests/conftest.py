@@ -103,3 +103,16 @@ def bulky_dir(data, monkeypatch) -> str:
         word_stats=[(day(0), "a", 1.0, 0.0)],
         keyword_subscriptions=[(1, "a")],
     )
+
+
+@pytest.fixture
+def small_batches_only(monkeypatch) -> None:
+    """Decoding fails if Spark sends a Python worker over 2 MB of messages at once."""
+    slices = regular_form.slices
+
+    def guarded(payloads, size):
+        if payloads.nbytes > 2_000_000:
+            raise MemoryError(f"{payloads.nbytes} bytes were sent at once")
+        return slices(payloads, size)
+
+    monkeypatch.setattr(regular_form, "slices", guarded)
