@@ -3,7 +3,7 @@
 import pytest
 
 from buzzgauge.functions import decoding
-from buzzgauge.plans import live
+from buzzgauge.plans import keywords, live
 from buzzgauge.session import session_settings
 from tests.comparing import rows
 
@@ -21,3 +21,7 @@ def test_the_session_keeps_its_own_batch_size(spark):
 
 def test_the_detector_is_sent_small_batches(spark, bulky_dir):
     assert rows(live.stream_outlier_detection(spark, bulky_dir), "words", "total_mentions") == [("a", 40)]
+
+
+def test_bursts_are_sent_small_batches(spark, bulky_dir):
+    assert rows(keywords.stream_keyword_bursts(spark, bulky_dir), "keyword", "total_mentions") == [("a", 40)]
