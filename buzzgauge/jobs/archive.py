@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buzzgauge.functions.decoding import small_batches
 from buzzgauge.operators.messages import POSITION, decode_posts, rejected_messages, validate_posts
 from buzzgauge.operators.posts import post_facts
 from buzzgauge.operators.quality import missing_sightings
@@ -32,7 +33,8 @@ def backfill(topic: Topic, lake: Lake) -> DataFrame:
     messages = topic.read(lake.spark)
     missing = checkpointed(missing_sightings(messages, lake.read(ARCHIVE)))
     posts = decode_posts(messages.join(missing, list(POSITION), "left_semi"))
-    lake.append(ARCHIVE, posts.withColumn("batch_id", F.lit(BACKFILL_BATCH)))
+    with small_batches(lake.spark):
+        lake.append(ARCHIVE, posts.withColumn("batch_id", F.lit(BACKFILL_BATCH)))
     return missing
 
 

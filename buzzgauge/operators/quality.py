@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buzzgauge.functions.decoding import small_batches
 from buzzgauge.functions.measures import DEFAULT_RULE
 from buzzgauge.functions.times import DAY, HOUR, QUARTER_HOUR, event_time, period_start, plus_seconds, utc_date
 from buzzgauge.operators.baselines import BASELINE_DAYS
@@ -120,11 +121,12 @@ def missing_sightings(messages: DataFrame, archive: DataFrame) -> DataFrame:
     """
     sighting = ["id", "event_time"]
     hour = period_start("event_time", HOUR).alias("hour")
-    delivered = checkpointed(
-        having(timed_facts(decode_posts(messages, ["id"])), "id")
-        .groupBy(*sighting)
-        .agg(F.count("*").alias("deliveries"), F.min(F.struct(*ARRIVAL_ORDER, "ingest_date")).alias("first"))
-    )
+    with small_batches(messages.sparkSession):
+        delivered = checkpointed(
+            having(timed_facts(decode_posts(messages, ["id"])), "id")
+            .groupBy(*sighting)
+            .agg(F.count("*").alias("deliveries"), F.min(F.struct(*ARRIVAL_ORDER, "ingest_date")).alias("first"))
+        )
     # The valid range of time stamps holds 600,000 hours.
     hours = F.broadcast(delivered.select(hour).distinct())
     in_those_hours = having(timed_facts(archive), "id").select(*sighting, hour).join(hours, "hour", "left_semi")

@@ -3,7 +3,7 @@
 import pytest
 
 from buzzgauge.functions import decoding
-from buzzgauge.plans import keywords, live
+from buzzgauge.plans import ingestion, keywords, live
 from buzzgauge.session import session_settings
 from tests.comparing import rows
 
@@ -25,3 +25,7 @@ def test_the_detector_is_sent_small_batches(spark, bulky_dir):
 
 def test_bursts_are_sent_small_batches(spark, bulky_dir):
     assert rows(keywords.stream_keyword_bursts(spark, bulky_dir), "keyword", "total_mentions") == [("a", 40)]
+
+
+def test_the_backfill_is_sent_small_batches(spark, bulky_dir):
+    assert rows(ingestion.topic_backfill(spark, bulky_dir), "id") == sorted((str(n),) for n in range(1, 40))
