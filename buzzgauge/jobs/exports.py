@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzgauge.functions.decoding import with_record
+from buzzgauge.functions.decoding import small_batches, with_record
 from buzzgauge.functions.times import utc_date
 from buzzgauge.operators.posts import creation_time, post_facts
 from buzzgauge.schemas import POST
@@ -29,7 +29,7 @@ def load_export(folder: str, lake: Lake, export: str) -> None:
     """
     lines = read_lines(lake.spark, folder).where(F.col("line").rlike(r"[^ \t]"))
     messages = lines.select("file_name", F.col("line").cast("binary").alias("value"), F.lit(export).alias("export"))
-    with cached(with_record(messages, POST, python_literals=False)) as decoded:
+    with small_batches(lake.spark), cached(with_record(messages, POST, python_literals=False)) as decoded:
         posts = decoded.where(F.col("reason").isNull()).withColumn("value", F.col("record"))
         owned = {"export": [export]}
         lake.replace(EXPORTED_POSTS, posts.withColumn("created_date", utc_date(creation_time())), owned=owned)

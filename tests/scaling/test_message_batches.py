@@ -1,10 +1,14 @@
 """Python workers are sent few messages at a time. All messages here are made up for the tests."""
 
+import json
+
 import pytest
 
 from buzzgauge.functions import decoding
-from buzzgauge.plans import ingestion, keywords, live
+from buzzgauge.jobs.exports import export_overview, load_export
+from buzzgauge.plans import ingestion, keywords, live, topics
 from buzzgauge.session import session_settings
+from tests.building import count_body, message, post
 from tests.comparing import rows
 
 pytestmark = pytest.mark.usefixtures("small_batches_only")
@@ -29,3 +33,21 @@ def test_bursts_are_sent_small_batches(spark, bulky_dir):
 
 def test_the_backfill_is_sent_small_batches(spark, bulky_dir):
     assert rows(ingestion.topic_backfill(spark, bulky_dir), "id") == sorted((str(n),) for n in range(1, 40))
+
+
+def test_the_quarantine_is_sent_small_batches(spark, bulky_dir):
+    found = rows(ingestion.message_quarantine(spark, bulky_dir), "msg_offset", "reason")
+    assert found == [(20, "empty"), (21, "unparsable")]
+
+
+def test_an_export_is_sent_in_small_batches(lake, tmp_path):
+    export = tmp_path / "posts.json"
+    export.write_text("\n".join(json.dumps(post(str(n)) | {"padding": "x " * 50_000}) for n in range(40)))
+    load_export(str(export), lake, "bulky")
+    assert rows(export_overview(lake), "id") == sorted((str(n),) for n in range(40))
+
+
+def test_the_compaction_of_counts_is_sent_small_batches(spark, data):
+    body = json.dumps(json.loads(count_body(900, 3)) | {"padding": "x " * 50_000})
+    folder = data.folder(count_messages=[message(0, body, "a")] * 40)
+    assert rows(topics.count_latest_version(spark, folder), "word", "total_mentions") == [("a", 3)]
