@@ -92,7 +92,8 @@ def topic_health(messages: DataFrame, delay_limit: int = LATENESS_SECONDS) -> Da
 def with_front(arrivals: DataFrame) -> DataFrame:
     """Add each post's `window_end`, and `front`: the newest event time among the posts that arrived ahead of it."""
     window_end = plus_seconds(period_start("event_time"), QUARTER_HOUR)
-    return with_max_so_far(arrivals, "event_time", ARRIVAL_ORDER, "front").withColumn("window_end", window_end)
+    with small_batches(arrivals.sparkSession):
+        return with_max_so_far(arrivals, "event_time", ARRIVAL_ORDER, "front").withColumn("window_end", window_end)
 
 
 def is_late(lateness: int) -> Column:

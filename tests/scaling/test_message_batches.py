@@ -9,7 +9,7 @@ from buzzgauge.jobs.exports import export_overview, load_export
 from buzzgauge.plans import ingestion, keywords, live, topics
 from buzzgauge.session import session_settings
 from tests.building import count_body, message, post
-from tests.comparing import rows
+from tests.comparing import assert_same, rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("small_batches_only")
 
@@ -51,3 +51,8 @@ def test_the_compaction_of_counts_is_sent_small_batches(spark, data):
     body = json.dumps(json.loads(count_body(900, 3)) | {"padding": "x " * 50_000})
     folder = data.folder(count_messages=[message(0, body, "a")] * 40)
     assert rows(topics.count_latest_version(spark, folder), "word", "total_mentions") == [("a", 3)]
+
+
+def test_the_lateness_sweep_is_sent_small_batches(spark, bulky_dir):
+    expected = run_sql(ingestion.LATENESS_LIMIT_SWEEP_SQL, bulky_dir)
+    assert_same(ingestion.lateness_limit_sweep(spark, bulky_dir), expected)
