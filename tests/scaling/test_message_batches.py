@@ -56,3 +56,7 @@ def test_the_compaction_of_counts_is_sent_small_batches(spark, data):
 def test_the_lateness_sweep_is_sent_small_batches(spark, bulky_dir):
     expected = run_sql(ingestion.LATENESS_LIMIT_SWEEP_SQL, bulky_dir)
     assert_same(ingestion.lateness_limit_sweep(spark, bulky_dir), expected)
+
+
+def test_the_post_state_is_sent_small_batches(spark, bulky_dir):
+    assert rows(ingestion.post_latest_upsert(spark, bulky_dir), "id") == sorted((str(n),) for n in range(40))
