@@ -60,3 +60,7 @@ def test_the_lateness_sweep_is_sent_small_batches(spark, bulky_dir):
 
 def test_the_post_state_is_sent_small_batches(spark, bulky_dir):
     assert rows(ingestion.post_latest_upsert(spark, bulky_dir), "id") == sorted((str(n),) for n in range(40))
+
+
+def test_the_archive_is_sent_small_batches(spark, bulky_dir):
+    assert rows(ingestion.stream_raw_archive(spark, bulky_dir), "id") == sorted((str(n),) for n in range(40))
