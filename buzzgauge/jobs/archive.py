topic_backfill: stop sorting whole posts

Symptom: Copying and repairing the archive spilled once a task's share of the posts outgrew its memory.
Evidence: Whole posts were sorted by day before each archive write, and whole messages by position for a merge join. On 0.10 GB a task held 172 MB to copy one 9 MB file; on five times that input, in a local session, this sort spilled 1,481 MB.
Fix: Archive writes keep a file open for each day, up to 16, and the missing messages are picked by a hash join whose tasks grow with their number. Neither sorts the posts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 825 -> 870 s, shuffle 1.10 -> 1.10 GB, spill 2.95 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 973 -> 134 MB; at 6 GB of input CPU 3394 -> 3396 s, shuffle 6.74 -> 6.74 GB, spill 12.63 -> 0.00 GB, read 8.65 -> 8.64 GB, longest task 45 -> 44 s, peak JVM execution memory of a task 1611 -> 436 MB; with hot keys, at 1 GB of input CPU 807 -> 842 s, shuffle 1.10 -> 1.10 GB, spill 2.95 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 34 -> 40 s, peak JVM execution memory of a task 973 -> 134 MB.

@@ -7,7 +7,7 @@ from buzzgauge.functions.decoding import small_batches
 from buzzgauge.operators.messages import POSITION, decode_posts, rejected_messages, validate_posts
 from buzzgauge.operators.posts import post_facts
 from buzzgauge.operators.quality import missing_sightings
-from buzzgauge.session import checkpointed, tasks_for
+from buzzgauge.session import checkpointed, hash_joins, tasks_for
 from buzzgauge.sources.lake import Lake
 from buzzgauge.sources.tables import ARCHIVE, ARCHIVE_BY_EVENT_DATE, TOPIC_QUARANTINE
 from buzzgauge.sources.topics import Topic
@@ -28,12 +28,13 @@ def import_archive(archive: DataFrame, lake: Lake) -> None:
 def backfill(topic: Topic, lake: Lake) -> DataFrame:
     """Add the sightings that the topic still holds and the archive missed, each once, and return which they were.
 
-    The search shuffles only ids and times. Whole posts are decoded again for the few that are missing.
+    The search shuffles only ids and times. Whole posts are decoded again for the few that are missing. Their messages
+    are picked by looking up each position, so no task has to hold and sort its share of the topic.
     """
     messages = topic.read(lake.spark)
     missing = checkpointed(missing_sightings(messages, lake.read(ARCHIVE)))
     posts = decode_posts(messages.join(missing, list(POSITION), "left_semi"))
-    with small_batches(lake.spark):
+    with small_batches(lake.spark), hash_joins(lake.spark, _ROWS_PER_POST * missing.count()):
         lake.append(ARCHIVE, posts.withColumn("batch_id", F.lit(BACKFILL_BATCH)))
     return missing
 

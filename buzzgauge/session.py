@@ -5,7 +5,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +67,19 @@ def tasks_for(spark: SparkSession, rows: float) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / per_task))
 
 
+def hash_joins(spark: SparkSession, rows: float) -> AbstractContextManager[None]:
+    """Have the shuffle joins of a `with` block hash their small side, of so many narrow `rows`, and sort neither side.
+
+    A hash table can't spill, so the tasks grow with `rows`. Unlike a hint, this leaves Spark free to broadcast.
+    """
+    partition_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": partition_size,
+        "spark.sql.shuffle.partitions": str(max(shuffle_tasks(spark), tasks_for(spark, rows))),
+    }
+    return session_settings(spark, settings)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

@@ -2,29 +2,36 @@
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from buzzgauge.session import checkpointed, scratch_folder
+from buzzgauge.session import checkpointed, scratch_folder, session_settings
 from buzzgauge.sources.files import Location, named_values, parse_columns, read_parquet_or_empty
 
 # Spark's name for the folder of the rows whose value is null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Every open file has buffers of its own, so a task that has met this many folders sorts the rest of its rows.
+DEFAULT_OPEN_FILES = 16
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's folder name, its columns as DDL, and those of them that name its sub-folders.
 
     A `journaled` table has one level of folders, whose stored rows `Lake.revise` may rewrite.
+    The rows of a `bulky` table go straight to their folder's file, where Spark would first sort them by folder.
     """
 
     name: str
     columns: str
     folders: tuple[str, ...]
     journaled: bool = False
+    bulky: bool = False
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in their declared order and types."""
@@ -98,7 +105,8 @@ class Lake:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows and leave the existing ones alone."""
         self.settle(table)
-        _writer(table, rows.hint("rebalance", *table.folders)).mode("append").parquet(self.path(table))
+        with _write_settings(table, rows):
+            _writer(table, rows.hint("rebalance", *table.folders)).mode("append").parquet(self.path(table))
         self._mark_version(table)
 
     def replace(
@@ -171,7 +179,8 @@ class Lake:
             Location(self.spark, f"{self.path(table)}/_version").touch()
 
     def _overwrite(self, table: Table, rows: DataFrame) -> None:
-        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        with _write_settings(table, rows):
+            _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
 
     def _a_file_of_each(self, table: Table, owned: Mapping[str, Iterable[object]]) -> list[str]:
         """One file from each owned folder. Every write names its files anew, so if it lasts, the folder got no rows."""
@@ -199,5 +208,14 @@ def _folder_value(value: object) -> str:
     return _NULL_FOLDER if value in (None, "") else str(value)
 
 
+def _write_settings(table: Table, rows: DataFrame) -> AbstractContextManager[None]:
+    """Let a task keep a file open for each folder of a bulky table. A session that has chosen a number keeps it."""
+    if not table.bulky:
+        return nullcontext()
+    # A stream's batch has a session of its own, which isn't the lake's.
+    spark = rows.sparkSession
+    return session_settings(spark, {OPEN_FILES_SETTING: spark.conf.get(OPEN_FILES_SETTING, str(DEFAULT_OPEN_FILES))})
+
+
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     return table.conformed(rows).write.partitionBy(*table.folders)

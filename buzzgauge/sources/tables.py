@@ -38,7 +38,7 @@ def _streamed(name: str, columns: str) -> Table:
 
 
 # Whole posts, and the input that couldn't be decoded.
-ARCHIVE = Table("archive", f"ingest_date date, {_POST}, batch_id bigint", ("ingest_date", "batch_id"))
+ARCHIVE = Table("archive", f"ingest_date date, {_POST}, batch_id bigint", ("ingest_date", "batch_id"), bulky=True)
 ARCHIVE_BY_EVENT_DATE = _by_date("archive_by_event_date", f"date date, {_POST}")
 STREAM_QUARANTINE = Table("stream_quarantine", f"{_REJECTED}, batch_id bigint", ("ingest_date", "batch_id"))
 TOPIC_QUARANTINE = Table("topic_quarantine", _REJECTED, ("ingest_date",))
