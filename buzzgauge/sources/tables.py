@@ -85,6 +85,7 @@ COMPACTED_COUNTS = _by_date(
 
 # Written by streams, batch by batch.
 OUTLIERS = _streamed("outliers", _JUDGED)
+# Here `words` holds a post's words with the spaces between them; `read_outliers` lists the ids by single word.
 OUTLIER_IDS = _streamed("outlier_ids", "words string, window_start timestamp, id string")
 FEED_COUNTS = _streamed("feed_counts", "words string, window_start timestamp, total_mentions bigint")
 WINDOW_COUNTS = _streamed("window_counts", f"{_WORD_WINDOW}, total_mentions bigint")

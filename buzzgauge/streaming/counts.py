@@ -37,15 +37,19 @@ def mention_counts(posts: DataFrame, options: StreamOptions, length: str = WINDO
     return with_window_bounds(windowed.agg(F.count("*").alias("total_mentions")))
 
 
-def occurrences(posts: DataFrame, options: StreamOptions, read_twice: bool = False) -> DataFrame:
-    """`words`, `event_time` and `id` for each distinct word of each post that has a time.
+def captions(posts: DataFrame, read_twice: bool = False) -> DataFrame:
+    """`event_time`, `id` and `text` of each post that has a time.
 
     Two branches of a stream would each fetch and decode the messages. With `read_twice` they share one shuffle of
     the decoded captions instead.
     """
     facts = having(timed_facts(posts), "event_time").select("event_time", "id", "text")
-    facts = facts.repartition(state_partitions(posts.sparkSession)) if read_twice else facts
-    return allow_lateness(per_word(facts, "event_time", "id"), "event_time", options)
+    return facts.repartition(state_partitions(posts.sparkSession)) if read_twice else facts
+
+
+def occurrences(posts: DataFrame, options: StreamOptions, read_twice: bool = False) -> DataFrame:
+    """`words`, `event_time` and `id` for each distinct word of each of the `captions`."""
+    return allow_lateness(per_word(captions(posts, read_twice), "event_time", "id"), "event_time", options)
 
 
 def occurrence_counts(occurring: DataFrame, keep_ids: bool) -> DataFrame:

@@ -16,7 +16,7 @@ from buzzgauge.functions.measures import DEFAULT_RULE, OutlierRule
 from buzzgauge.functions.times import calendar_parts
 from buzzgauge.operators.baselines import Pick, pick_baselines
 from buzzgauge.operators.lookups import fits_broadcast, kept_by_key
-from buzzgauge.operators.mentions import quarter_hour
+from buzzgauge.operators.mentions import per_word, quarter_hour
 from buzzgauge.operators.outliers import flag_outliers
 from buzzgauge.operators.relational import having
 from buzzgauge.session import cached, checkpointed
@@ -25,7 +25,7 @@ from buzzgauge.sources.lake import Lake
 from buzzgauge.sources.tables import BASELINES, COMPACTED_OUTLIERS, OUTLIER_IDS, OUTLIERS
 from buzzgauge.sources.topics import Topic
 from buzzgauge.streaming.archive import start_archive
-from buzzgauge.streaming.counts import occurrence_counts, occurrences, read_counts
+from buzzgauge.streaming.counts import captions, occurrence_counts, occurrences, read_counts
 from buzzgauge.streaming.runtime import LIVE, StreamOptions, post_stream, start_query, supervise
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,8 @@ def start_detection(
     """Write each changed word and quarter hour to `OUTLIERS`, with its baseline and flag.
 
     The state is one number per word and window. With `keep_ids`, the ids behind the counts pass it by and are written
-    to `OUTLIER_IDS`, each once. A batch's ids count if their window is still open, which shows in a changed count.
+    to `OUTLIER_IDS`, each once with its caption. A batch's ids count if their window is still open, which shows in a
+    changed count.
     """
 
     def store_counts(changed: DataFrame, batch_id: int) -> None:
@@ -100,14 +101,15 @@ def start_detection(
             changed = having(both, "total_mentions")
             # The calendar bounds the windows.
             open_windows = F.broadcast(changed.select("window_start", "date").distinct())
-            lake.write_batch(OUTLIER_IDS, having(both, "id").drop("date").join(open_windows, "window_start"), batch_id)
+            counted = having(both, "id", "words").drop("date").join(open_windows, "window_start")
+            lake.write_batch(OUTLIER_IDS, counted, batch_id)
             store_counts(changed, batch_id)
 
-    occurring = occurrences(post_stream(topic, lake, options), options, read_twice=keep_ids)
-    counts = occurrence_counts(occurring, keep_ids=False).drop("ids")
+    posts = post_stream(topic, lake, options)
+    counts = occurrence_counts(occurrences(posts, options, read_twice=keep_ids), keep_ids=False).drop("ids")
     if not keep_ids:
         return start_query(counts, store_counts, lake, OUTLIERS.name, options)
-    ids = occurring.select("words", quarter_hour(), "id")
+    ids = captions(posts, read_twice=True).select(F.col("text").alias("words"), quarter_hour(), "id")
     return start_query(counts.unionByName(ids, allowMissingColumns=True), store_with_ids, lake, OUTLIERS.name, options)
 
 
@@ -158,6 +160,7 @@ def _batches_of(lake: Lake, day: dt.date) -> int:
 
 
 def _with_ids(lake: Lake, days: Sequence[dt.date]) -> DataFrame:
-    lists = lake.read(OUTLIER_IDS, days).groupBy(_WORD_WINDOW).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    mentioned = per_word(lake.read(OUTLIER_IDS, days).withColumnRenamed("words", "text"), "window_start", "id")
+    lists = mentioned.groupBy(_WORD_WINDOW).agg(F.sort_array(F.collect_list("id")).alias("ids"))
     ids = F.when(F.col("total_mentions") == 0, F.array()).otherwise(F.col("ids"))
     return read_counts(lake, OUTLIERS, days).join(lists, _WORD_WINDOW, "left").withColumn("ids", ids)
