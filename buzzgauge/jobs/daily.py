@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buzzgauge.operators.baselines import last_counts, rolling_baselines
+from buzzgauge.operators.baselines import BASELINE_DAYS, last_counts, rolling_baselines
 from buzzgauge.operators.leaderboards import daily_engagement
 from buzzgauge.operators.mentions import daily_counts
 from buzzgauge.operators.posts import flatten_posts
@@ -82,11 +82,14 @@ def count_history(lake: Lake, earlier_counts: DataFrame | None = None) -> DataFr
     return loaded if earlier_counts is None else loaded.unionByName(earlier_counts.select(loaded.columns))
 
 
-def refresh_baselines(counts: DataFrame, lake: Lake, since: dt.date | None = None) -> None:
-    """Write the rolling baselines of `counts`. If no count before `since` has changed, earlier dates can be spared."""
+def refresh_baselines(counts: DataFrame, lake: Lake, since: dt.date | None = None, rows: float | None = None) -> None:
+    """Write the rolling baselines of `counts`. If no count before `since` has changed, earlier dates can be spared.
+
+    With an estimate of their `rows`, the counts are read only once. It changes the number of tasks, never a result.
+    """
     if lake.exists(COUNT_TAILS):
         lake.replace(COUNT_TAILS, counts.limit(0), rebalance=False)
-    _write_baselines(counts, lake, since)
+    _write_baselines(counts, lake, since, rows)
 
 
 def run_nightly(
@@ -118,12 +121,12 @@ def _note_stale_dates(lake: Lake, days: Sequence[dt.date]) -> None:
         lake.append(STALE_DATES, lake.read(LOADED_WORD_COUNTS, days).select("date").distinct())
 
 
-def _write_baselines(counts: DataFrame, lake: Lake, since: dt.date | None) -> None:
+def _write_baselines(counts: DataFrame, lake: Lake, since: dt.date | None, rows: float | None = None) -> None:
     """A stale date that has lost all its counts loses its baselines. Only then does it stop being stale."""
     stale = distinct_days(lake.read(STALE_DATES), "date") if lake.exists(STALE_DATES) else []
     is_due = F.lit(True) if since is None else F.col("date") >= since
     due = [date for date in stale if since is None or date >= since]
-    lake.replace(BASELINES, rolling_baselines(counts).where(is_due), owned={"date": due})
+    lake.replace(BASELINES, rolling_baselines(counts, BASELINE_DAYS, rows).where(is_due), owned={"date": due})
     if due:
         lake.replace(STALE_DATES, checkpointed(lake.read(STALE_DATES).where(~is_due)), rebalance=False)
 

@@ -22,13 +22,15 @@ BASELINE_DAYS = 7
 _ROUNDING_SLACK = 1e-12
 
 
-def rolling_baselines(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
+def rolling_baselines(counts: DataFrame, days: int = BASELINE_DAYS, rows: float | None = None) -> DataFrame:
     """Per date and word, the mean and deviation of its last `days` daily counts, scaled to a quarter hour.
 
     Days on which the word has no row are skipped, so a rare word's frame reaches further back. The counts are
     already daily, so one shuffle by word serves both for adding up their shares and for the frames.
+
+    Sizing that shuffle takes a further pass over `counts`, unless `rows` says about how many they are.
     """
-    return _with_baseline(daily_totals(_by_word(counts)), range(days)).drop("total_mentions")
+    return _with_baseline(daily_totals(_by_word(counts, rows=rows)), range(days)).drop("total_mentions")
 
 
 def last_counts(counts: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
@@ -198,9 +200,10 @@ def moving_average(window_counts: DataFrame, preceding: int = 2, following: int
     return window_counts.select("words", "window_end", "total_mentions", smoothed)
 
 
-def _by_word(counts: DataFrame, repeats: int = 1) -> DataFrame:
+def _by_word(counts: DataFrame, repeats: int = 1, rows: float | None = None) -> DataFrame:
     """Deal stored counts out by word, to enough tasks for `repeats` copies of each row."""
-    return counts.repartition(tasks_for(counts.sparkSession, counts.count() * repeats), "words")
+    rows = counts.count() if rows is None else rows
+    return counts.repartition(tasks_for(counts.sparkSession, rows * repeats), "words")
 
 
 def _word_days() -> WindowSpec:

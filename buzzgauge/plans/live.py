@@ -8,6 +8,7 @@ from buzzgauge.jobs.daily import refresh_baselines
 from buzzgauge.jobs.rebuilds import rebuild_word_counts
 from buzzgauge.operators.baselines import Pick
 from buzzgauge.plans.shared_sql import IS_OUTLIER_SQL, rolling_stats_sql, with_shared
+from buzzgauge.session import estimated_rows
 from buzzgauge.sources.inputs import input_topic, read_input
 from buzzgauge.sources.lake import Lake
 from buzzgauge.sources.tables import SLIDING_COUNTS
@@ -48,7 +49,7 @@ def detection_feedback_loop(spark: SparkSession, data_dir: str, lake_dir: str |
     archived = rebuild_word_counts(read_input(spark, data_dir, "post_archive"), lake)
     history = archived.unionByName(read_input(spark, data_dir, "word_counts"))
     first_live_day = topic.read(spark).agg(utc_date(F.min("msg_time"))).scalar()
-    refresh_baselines(history.where(F.col("date") < first_live_day), lake)
+    refresh_baselines(history.where(F.col("date") < first_live_day), lake, rows=estimated_rows(history))
     run_live(topic, Detector.of_lake(lake), lake, BACKLOG, keep_ids=False)
     return read_outliers(lake).select(
         "words", "window_start", "total_mentions", "avg_mentions", "std_mentions", "outlier"

@@ -14,6 +14,8 @@ from buzzgauge.sources.files import Location
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK_SETTING = "spark.buzzgauge.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
+# Parquet needs this much just to number a key among some ten thousands, so rows with varied keys take more.
+_LEAST_STORED_ROW_BYTES = 2
 
 # Results don't depend on any of these; they make long and large runs cheaper.
 STARTUP_SETTINGS = {
@@ -67,6 +69,14 @@ def tasks_for(spark: SparkSession, rows: float) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / per_task))
 
 
+def estimated_rows(stored: DataFrame) -> float:
+    """A generous estimate, for `tasks_for`, of the rows in a Parquet table or a union of such tables.
+
+    It comes from the file sizes that Spark has already listed, so nothing is read.
+    """
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() / _LEAST_STORED_ROW_BYTES
+
+
 def hash_joins(spark: SparkSession, rows: float) -> AbstractContextManager[None]:
     """Have the shuffle joins of a `with` block hash their small side, of so many narrow `rows`, and sort neither side.
 
